@@ -1,4 +1,7 @@
-"""Difference in differences between managed and organic riders, in total and week by week."""
+"""Difference in differences between managed and organic riders, in total and week by week.
+
+Means are taken of whole rides and divided by the weeks afterwards, so the order of summing cannot move them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +16,12 @@ def _in_arm(arm: str, value: Column) -> Column:
     return F.when(F.col("arm") == arm, value)
 
 
-def _contrast(value: Column) -> list[Column]:
-    """Aggregate to the gap between the arms' means, and its standard error for unequal variances."""
-    managed, organic = (_in_arm(arm, value) for arm in ARMS)
+def _contrast(rides: Column, weeks: int) -> list[Column]:
+    """Aggregate to the gap between the arms' mean rides per week, and its standard error for unequal variances."""
+    managed, organic = (_in_arm(arm, rides) for arm in ARMS)
+    gap = F.avg(managed) - F.avg(organic)
     variance = sum(F.try_divide(F.var_samp(arm), F.count(arm)) for arm in (managed, organic))
-    return [(F.avg(managed) - F.avg(organic)).alias("effect"), F.sqrt(variance).alias("std_error")]
+    return [(gap / weeks).alias("effect"), (F.sqrt(variance) / weeks).alias("std_error")]
 
 
 def rider_changes(totals: DataFrame) -> DataFrame:
@@ -31,12 +35,12 @@ def difference_in_differences(changes: DataFrame, settings: Settings) -> DataFra
     """Per outcome, how much more the weekly rides of managed riders changed than those of organic ones."""
 
     def estimate(outcome: str) -> Column:
-        change = F.col(outcome) / settings.panel_weeks
+        change, weeks = F.col(outcome), settings.panel_weeks
         return F.struct(
             F.lit(outcome).alias("outcome"),
             *(F.count(_in_arm(arm, change)).alias(f"{arm}_riders") for arm in ARMS),
-            *(F.avg(_in_arm(arm, change)).alias(f"{arm}_change") for arm in ARMS),
-            *_contrast(change),
+            *((F.avg(_in_arm(arm, change)) / weeks).alias(f"{arm}_change") for arm in ARMS),
+            *_contrast(change, weeks),
         )
 
     return changes.agg(F.array(*map(estimate, OUTCOMES)).alias("estimates")).select(F.inline("estimates"))
@@ -46,5 +50,5 @@ def event_study(panel: DataFrame, settings: Settings) -> DataFrame:
     """Per week, the gap between the arms in how far riders stray from their own mean before the launch."""
     rides = F.col("business_rides")
     means = [F.avg(_in_arm(arm, rides)).alias(f"{arm}_mean") for arm in ARMS]
-    deviation = rides - F.col("pre_rides") / settings.panel_weeks
-    return panel.groupBy("relative_week").agg(*means, *_contrast(deviation))
+    scaled_deviation = rides * settings.panel_weeks - F.col("pre_rides")
+    return panel.groupBy("relative_week").agg(*means, *_contrast(scaled_deviation, settings.panel_weeks))

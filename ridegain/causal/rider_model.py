@@ -24,6 +24,7 @@ FEATURES = [
     "pre_rides",
     "recent_rides",
     "earlier_rides",
+    "log_business_rides",
     "log_personal_rides",
     "log_years_active",
     "log_years_signed_up",
@@ -42,6 +43,7 @@ def _describe_riders(rides: DataFrame, settings: Settings) -> DataFrame:
     )
     derived = {
         "constant": F.lit(1.0),
+        "log_business_rides": F.log1p(F.col("pre_rides") + F.col("earlier_rides")),
         "log_personal_rides": F.log1p("pre_personal_rides"),
         "log_years_active": F.log1p(years_before_launch("activated_at", settings)),
         "log_years_signed_up": F.log1p(years_before_launch("joined_at", settings)),

@@ -1,11 +1,27 @@
 """Keeping the experiment lifts: a CSV log of what was typed, and the lookup that the report uses."""
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.operators.lifts import invalid_entries, latest_per_week, valid_entries
 from ridegain.outputs import Outputs
 from ridegain.sources.store import StoredTable
+from ridegain.sources.warehouse import Warehouse
+
+
+def record_lift(warehouse: Warehouse, monday: date, pre_existing: float, new_pp: float) -> int:
+    """Add one week's lifts to the log of entries, where they restate any earlier ones, and return their id."""
+    if monday.weekday() != 0:
+        raise ValueError(f"a week starts on a Monday, but {monday} is a {monday:%A}")
+    if not all(-1 < lift < math.inf for lift in (pre_existing, new_pp)):
+        raise ValueError("a lift must be a finite number above -1")
+    entry_id = warehouse.read("lift_entries").agg(F.zeroifnull(F.max("entry_id"))).first()[0] + 1
+    year, week, _ = monday.isocalendar()
+    warehouse.append("lift_entries", [(entry_id, week, year, monday.isoformat(), float(pre_existing), float(new_pp))])
+    return entry_id
 
 
 def append_lifts(entries: DataFrame, outputs: Outputs) -> DataFrame:

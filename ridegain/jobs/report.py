@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from ridegain.jobs.forecasts import export_forecasts
+from ridegain.jobs.forecasts import export_forecasts, load_models
 from ridegain.jobs.lifts import merge_lifts
 from ridegain.jobs.ride_fact import store_ride_fact
 from ridegain.jobs.training import fit_models
@@ -30,6 +30,12 @@ def ensure_models(study: Study) -> None:
         fit_models(study.activation_series, study.outputs, study.settings)
 
 
+def current_models(study: Study) -> DataFrame:
+    """The saved models, checked against the series, or newly fitted and saved ones if there are none."""
+    obtain = load_models if study.outputs.ar_models().exists() else fit_models
+    return obtain(study.activation_series, study.outputs, study.settings)
+
+
 def write_report(
     weeks: DataFrame, lifts: DataFrame, excess: DataFrame, outputs: Outputs, settings: Settings, rounded: bool = True
 ) -> DataFrame:

@@ -177,3 +177,33 @@ def unrounded_report(weeks: DataFrame, settings: Settings) -> DataFrame:
         "cum_total_incre_rides",
         "progress_t_target",
     )
+
+
+def report_range(weeks: DataFrame, lifts: DataFrame, intervals: DataFrame, settings: Settings) -> DataFrame:
+    """The report's totals for each `counterfactual`: the forecast, and the two ends of its interval.
+
+    Every week is put on the same end at once, so the cumulative range is a stress test, not a 95% interval.
+    """
+
+    def totals(name: str, column: str) -> DataFrame:
+        predictions = intervals.withColumn("predicted_managed", F.col(column))
+        excess = excess_activations(predictions, ["activation_type"], settings.launch)
+        report = weekly_report(with_lifts_and_shares(weeks, lifts, excess), settings)
+        kept = [WEEK, "total_incre_rides", "cum_total_incre_rides", "progress_t_target"]
+        return report.select(F.lit(name).alias("counterfactual"), *kept)
+
+    cases = {"lower_95": "lower_95", "forecast": "predicted_managed", "upper_95": "upper_95"}
+    return reduce(DataFrame.unionByName, (totals(name, column) for name, column in cases.items()))
+
+
+def missing_inputs(counts: DataFrame, lifts: DataFrame, excess: DataFrame) -> DataFrame:
+    """One row for each lift or share that a segment's week needs and lacks, with the rides left unvalued."""
+    needs = {
+        "pre_existing_rider_lift": list(SEGMENT_SUFFIXES),
+        "new_rider_pp_lift": [NEW_PP],
+        "pp_share": [NEW_PP],
+        "np_share": [NEW_NP],
+    }
+    lacking = [F.when(F.col("user_type").isin(segments) & F.isnull(name), name) for name, segments in needs.items()]
+    missing = F.explode(F.array_compact(F.array(*lacking))).alias("missing_input")
+    return with_lifts_and_shares(counts, lifts, excess).select(WEEK, "user_type", missing, "num_rides")

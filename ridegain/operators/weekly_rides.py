@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import utc_midnight, utc_week, week_end, within_days
@@ -15,22 +15,33 @@ from ridegain.settings import Settings
 WEEK = "starting_week_date"
 
 
-def counted_rides(fact: DataFrame, settings: Settings, since: date | None = None) -> DataFrame:
-    """The rides that the report counts, with their week, from the launch or `since` to the report's end.
-
-    A new rider's rides count once their most used program has been activated, between the launch and
-    the start of the week's Sunday. An activation later on that Sunday counts from the next week.
-    """
-    segment, week = F.col("user_type"), utc_week("requested_at")
-    is_activated = F.col("most_used_bp_activated_at").between(
-        utc_midnight(settings.launch), utc_midnight(week_end(week))
-    )
+def _managed_rides(fact: DataFrame, launch: date, first: date, last: date, activated_by: Column | date) -> DataFrame:
+    segment = F.col("user_type")
+    is_activated = F.col("most_used_bp_activated_at").between(utc_midnight(launch), utc_midnight(activated_by))
     return fact.where(
         F.col("has_requested_after_launch")
-        & within_days("requested_at", since or settings.launch, settings.report_end)
+        & within_days("requested_at", first, last)
         & (F.col("most_used_business_program_type_cleaned") == MANAGED)
         & ((segment == PRE_EXISTING) | (segment.isin(NEW_PP, NEW_NP) & is_activated))
-    ).withColumn(WEEK, week)
+    ).withColumn(WEEK, utc_week("requested_at"))
+
+
+def counted_rides(fact: DataFrame, settings: Settings) -> DataFrame:
+    """The rides that the report counts, with their week, from the launch to the report's end.
+
+    A new rider's rides count once their most used program has been activated, between the launch and
+    the start of the week's Sunday. An activation later on that Sunday counts from the next week.
+    """
+    sunday = week_end(utc_week("requested_at"))
+    return _managed_rides(fact, settings.launch, settings.launch, settings.report_end, activated_by=sunday)
+
+
+def window_rides(fact: DataFrame, launch: date, first: date, last: date) -> DataFrame:
+    """Managed riders' rides on any span of days since the launch, with their week.
+
+    A new rider counts throughout if they were activated between the launch and the start of the last day.
+    """
+    return _managed_rides(fact, launch, first, last, activated_by=last)
 
 
 def weekly_counts(counted: DataFrame) -> DataFrame:

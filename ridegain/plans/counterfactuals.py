@@ -4,21 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegain.jobs.forecasts import export_forecasts, load_models
-from ridegain.jobs.report import ensure_models, ensure_ride_fact
+from ridegain.jobs.report import current_models, ensure_models, ensure_ride_fact
 from ridegain.jobs.training import fit_models, fit_regional_models, train_and_score
 from ridegain.models import autoregressive, linear
 from ridegain.models.metrics import score
 from ridegain.models.summary import summarise
 from ridegain.operators.activations import BY_REGION_AND_TYPE, BY_TYPE
 from ridegain.settings import DEFAULTS, Settings
+from ridegain.sources.scratch import stage
 from ridegain.study import Study
 
 
-def _series_and_models(study: Study) -> tuple[DataFrame, DataFrame]:
-    obtain = load_models if study.outputs.ar_models().exists() else fit_models
-    return study.activation_series, obtain(study.activation_series, study.outputs, study.settings)
-
-
 def linear_model_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The straight line that explains managed activations by organic ones, per activation type."""
     return linear.fit(Study(spark, data_dir, settings).activation_matrix(), BY_TYPE, settings.launch)
@@ -58,20 +54,20 @@ def ar_model_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def ar_model_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The autoregressive models' one-step fits before the launch and their counterfactual after it."""
-    series, models = _series_and_models(Study(spark, data_dir, settings))
-    return autoregressive.predict(series, models, BY_TYPE, settings.launch)
+    study = Study(spark, data_dir, settings)
+    return autoregressive.predict(study.activation_series, current_models(study), BY_TYPE, settings.launch)
 
 
 def counterfactual_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The counterfactual's 95% intervals, and the weeks whose activations lie above them."""
-    series, models = _series_and_models(Study(spark, data_dir, settings))
-    return autoregressive.intervals(series, models, BY_TYPE, settings.launch)
+    study = Study(spark, data_dir, settings)
+    return autoregressive.intervals(study.activation_series, current_models(study), BY_TYPE, settings.launch)
 
 
 def ar_model_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fitted model's coefficients with their errors, its information criteria and its residual tests."""
-    series, models = _series_and_models(Study(spark, data_dir, settings))
-    return summarise(series, models, BY_TYPE, settings.launch)
+    study = Study(spark, data_dir, settings)
+    return summarise(study.activation_series, current_models(study), BY_TYPE, settings.launch)
 
 
 def ar_order_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,6 +83,14 @@ def regional_ar_fit(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return models.select(*BY_REGION_AND_TYPE, "train_weeks", is_fitted, *autoregressive.COEFFICIENTS, "sigma2")
 
 
+def regional_ar_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each region's autoregressive counterfactual with its 95% interval, to see where the excess is beyond noise."""
+    study = Study(spark, data_dir, settings)
+    series = stage(study.regional_series(), "regional-series")
+    models = fit_regional_models(series, study.outputs, settings)
+    return autoregressive.intervals(series, models, BY_REGION_AND_TYPE, settings.launch)
+
+
 def activation_model_training(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and score the linear and autoregressive models on the stored ride fact, and save the latter."""
     study = Study(spark, data_dir, settings)

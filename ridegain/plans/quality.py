@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.operators import activations, audits, lifts, weekly_rides
+from ridegain.operators import activations, audits, incrementality, lifts, weekly_rides
 from ridegain.session import concurrently
 from ridegain.settings import DEFAULTS, Settings
 from ridegain.sources.warehouse import SCHEMAS, Warehouse
@@ -48,6 +48,12 @@ def lift_entry_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     return lifts.audit_entries(Warehouse(spark, data_dir).read("lift_entries"))
 
 
+def report_input_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The missing lifts and shares for which the linear report leaves a week out of its running total."""
+    study = Study(spark, data_dir, settings)
+    return incrementality.missing_inputs(study.weekly_rides(), study.lifts(), study.linear_excess())
+
+
 def segment_definition_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the two definitions of NP and PP agree: the one by signup and the one by first ride."""
     study = Study(spark, data_dir, settings)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import week_end
 from ridegain.functions.rules import PRE_EXISTING
-from ridegain.jobs.report import run_report
+from ridegain.jobs.report import current_models, run_report
 from ridegain.jobs.weekly_run import describe_outputs, run_week
+from ridegain.models import autoregressive
 from ridegain.operators import incrementality, weekly_rides
+from ridegain.operators.activations import BY_TYPE
 from ridegain.operators.incrementality import (
     NP_COUNTS,
     NP_PARTS,
@@ -22,6 +24,7 @@ from ridegain.operators.incrementality import (
 )
 from ridegain.operators.lifts import LIFTS
 from ridegain.settings import DEFAULTS, Settings
+from ridegain.sources.scratch import stage
 from ridegain.study import Study
 
 
@@ -47,12 +50,20 @@ def new_rider_weekly_rides(spark: SparkSession, data_dir: str, settings: Setting
 def report_window_ride_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each managed segment's rides in the last whole week before the run date."""
     first, last = settings.report_start, settings.report_end
-    counted = weekly_rides.counted_rides(Study(spark, data_dir, settings).rider_rides(), settings, since=first)
+    counted = weekly_rides.window_rides(Study(spark, data_dir, settings).rider_rides(), settings.launch, first, last)
     return weekly_rides.on_every_week(weekly_rides.weekly_counts(counted), first, last).select(
         "user_type", F.col(WEEK).alias("report_start"), week_end(WEEK).alias("report_end"), "num_rides"
     )
 
 
+def segment_week_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each managed segment's weekly rides in hindsight: new riders count also in the weeks before they activated."""
+    fact = Study(spark, data_dir, settings).rider_rides()
+    counted = weekly_rides.window_rides(fact, settings.launch, settings.launch, settings.report_end)
+    labelled = incrementality.with_week_labels(weekly_rides.weekly_counts(counted), settings.launch)
+    return labelled.select(*WEEK_COLUMNS, "user_type", "num_rides")
+
+
 def pre_existing_incremental_rides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rides of pre-existing managed riders that each week's experiment lift explains."""
     study = Study(spark, data_dir, settings)
@@ -90,6 +101,14 @@ def weekly_incrementality_unrounded(spark: SparkSession, data_dir: str, settings
     return run_report(Study(spark, data_dir, settings), rounded=False)
 
 
+def incrementality_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The report's totals if the counterfactual had lain on its forecast, or on either end of its 95% interval."""
+    study = Study(spark, data_dir, settings)
+    intervals = autoregressive.intervals(study.activation_series, current_models(study), BY_TYPE, settings.launch)
+    weeks = stage(study.report_weeks(), "report-weeks")
+    return incrementality.report_range(weeks, study.lifts(), stage(intervals, "intervals"), settings)
+
+
 def weekly_run_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the weekly chain as far as the activations, restart it to finish, and describe what it stored."""
     study = Study(spark, data_dir, settings)

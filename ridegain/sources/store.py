@@ -48,6 +48,10 @@ class StoredTable:
         """The name of the latest finished version."""
         return next(iter(self._live_versions()), None)
 
+    def folder(self) -> str:
+        """Where the files of the latest finished version lie."""
+        return f"{self.path}/{self.version()}"
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version() is not None
@@ -105,8 +109,7 @@ class StoredTable:
         self.compact()
         columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.read().dtypes)
         view = ".".join(map(_quoted, name.split(".")))
-        files = _quoted(f"{self.path}/{self.version()}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{files}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{_quoted(self.folder())}")
 
     def _type(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -174,3 +177,7 @@ class CsvTable(StoredTable):
         # The reader turns both an unquoted empty field and this token into null, so no text may equal it.
         reader = self.spark.read.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False)
         return reader.csv(folder, self.schema, mode="FAILFAST", **self.OPTIONS)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,7 +1,7 @@
 """The raw tables of the ride service, read with declared schemas."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -100,6 +100,12 @@ class Warehouse:
         reader = self.spark.readStream.schema(_ddl(table)).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         return self._known(reader.parquet(path))
 
+    def append(self, table: str, rows: Sequence[tuple]) -> None:
+        """Add a few hand-typed rows to a table that is a folder."""
+        if Location(self.spark, self._path(table)).is_file():
+            raise ValueError(f"{self._path(table)} is a single file, to which nothing can be added")
+        self.spark.createDataFrame(rows, _ddl(table)).repartition(1).write.parquet(self._path(table), "append")
+
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise unless the tables have their declared columns; a missing one would be read as all null."""
         problems = [problem for table in tables for problem in self._schema_problems(table)]
