@@ -5,6 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column that names a week, by its Monday, in all tables of weekly rides.
+WEEK = "starting_week_date"
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import iso_labels
+from ridegain.functions.calendar import WEEK, iso_labels
 from ridegain.functions.rules import NEW_PP, PRE_EXISTING
 from ridegain.outputs import Outputs
 
-WEEK = "week_starting_date"
-KEYS = [WEEK, "user_type"]
+LEDGER_WEEK = "week_starting_date"
+KEYS = [LEDGER_WEEK, "user_type"]
 CSV_SEGMENTS = (PRE_EXISTING, NEW_PP)
 
 
 def _entries(counts: DataFrame) -> DataFrame:
     positive = counts.where(F.col("num_rides") > 0)
-    return positive.select(F.col("starting_week_date").alias(WEEK), "user_type", "num_rides")
+    return positive.select(F.col(WEEK).alias(LEDGER_WEEK), "user_type", "num_rides")
 
 
 def append_counts(counts: DataFrame, outputs: Outputs) -> DataFrame:
     """Add one run's weekly counts to the CSV ledger, so that a restated week keeps each of its counts."""
     entries = _entries(counts).where(F.col("user_type").isin(*CSV_SEGMENTS))
-    return outputs.ledger_csv().append_distinct(entries.withColumns(iso_labels(WEEK)))
+    return outputs.ledger_csv().append_distinct(entries.withColumns(iso_labels(LEDGER_WEEK)))
 
 
 def store_first_counts(counts: DataFrame, outputs: Outputs) -> None:

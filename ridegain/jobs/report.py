@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegain.jobs.forecasts import export_forecasts, load_models
 from ridegain.jobs.lifts import merge_lifts
@@ -19,9 +20,12 @@ log = logging.getLogger(__name__)
 
 
 def ensure_ride_fact(study: Study) -> None:
-    """Build and store the ride fact if no earlier job has."""
-    if not study.outputs.ride_fact().exists():
-        store_ride_fact(study.population.ride_fact(), study.outputs.ride_fact())
+    """Build and store the ride fact if no earlier job has, and warn of one that ends before the report does."""
+    table, report_end = study.outputs.ride_fact(), study.settings.report_end
+    if not table.exists():
+        store_ride_fact(study.population.ride_fact(), table)
+    elif table.read().where(F.col("ds") >= report_end).isEmpty():
+        log.warning("the stored ride fact ends before %s; build or refresh it", report_end)
 
 
 def ensure_models(study: Study) -> None:

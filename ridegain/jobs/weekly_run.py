@@ -9,7 +9,6 @@ import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from ridegain.jobs.lifts import merge_lifts
 from ridegain.jobs.report import write_report
 from ridegain.jobs.ride_fact import store_ride_fact
 from ridegain.jobs.training import fit_models
+from ridegain.operators.joins import union_all
 from ridegain.outputs import Outputs
 from ridegain.population import FACT_SOURCES
 from ridegain.sources.store import StoredTable
@@ -105,7 +105,7 @@ def run_week(study: Study, stop_after: str | None = None, redo_from: str | None
 
 def describe_outputs(outputs: Outputs) -> DataFrame:
     """The row count and date span of each stage's stored table."""
-    spans = (
+    return union_all(
         stage.table(outputs)
         .read()
         .agg(
@@ -116,4 +116,3 @@ def describe_outputs(outputs: Outputs) -> DataFrame:
         )
         for stage in STAGES
     )
-    return reduce(DataFrame.unionByName, spans)

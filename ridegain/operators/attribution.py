@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegain.functions.calendar import WEEK
 from ridegain.functions.rules import loaded_since
 from ridegain.functions.uplift import incremental_weight, segment_share
-from ridegain.operators.incrementality import WEEK, weekly_shares, with_lifts, with_lifts_and_shares
+from ridegain.operators.incrementality import weekly_shares, with_lifts, with_lifts_and_shares
 from ridegain.operators.ordering import first_per_group, with_rank
 from ridegain.operators.programs import PROGRAM_USER
 from ridegain.sources.scratch import stage

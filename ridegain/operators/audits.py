@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.functions.rules import FINISHED, loaded_since
-from ridegain.operators.joins import lookup_join
-from ridegain.operators.rides import distinct_rides, eligible_riders, enterprise_ride_ids
+from ridegain.operators.joins import lookup_join, union_all
+from ridegain.operators.rides import distinct_rides, eligible_riders, enterprise_ride_ids, with_confirmation
 from ridegain.sources.scratch import stage
 
 BEFORE_CUTOFF = "before_cutoff"
@@ -44,10 +43,6 @@ COMPARED_COLUMNS = {
 }
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _date_span(name: str, table: DataFrame) -> DataFrame:
     day = F.col("ds").cast("date")
     return (
@@ -65,7 +60,7 @@ def _date_span(name: str, table: DataFrame) -> DataFrame:
 
 def freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its size, the span of its `ds`, and the days missing from that span."""
-    spans = _union(_date_span(name, table) for name, table in tables.items())
+    spans = union_all(_date_span(name, table) for name, table in tables.items())
     return spans.withColumn("days_missing", F.datediff("max_ds", "min_ds") + 1 - F.col("days_present"))
 
 
@@ -94,7 +89,24 @@ def _link_effects(link: Link, left: DataFrame, right: DataFrame) -> DataFrame:
 
 def link_effects(tables: Mapping[str, DataFrame], links: Iterable[Link] = LINKS) -> DataFrame:
     """How many rows a join along each link would lose or multiply, from key counts and without joining rows."""
-    return _union(_link_effects(link, tables[link.left_table], tables[link.right_table]) for link in links)
+    return union_all(_link_effects(link, tables[link.left_table], tables[link.right_table]) for link in links)
+
+
+def _record_summaries(enterprise_rides: DataFrame) -> DataFrame:
+    """Per ride, its distinct records' number, and the range and number of their values in each compared column."""
+
+    def values(column: str) -> Column:
+        return F.struct(F.min(column).alias("least"), F.max(column).alias("greatest"), F.count(column).alias("filled"))
+
+    return (
+        enterprise_rides.distinct()
+        .groupBy("ride_id")
+        .agg(
+            F.count("*").alias("rows"),
+            (F.min("org_id") != F.max("org_id")).alias("several_orgs"),
+            *(values(recorded).alias(problem) for problem, (_, recorded) in COMPARED_COLUMNS.items()),
+        )
+    )
 
 
 def reconcile(rides: DataFrame, enterprise_rides: DataFrame) -> DataFrame:
@@ -103,23 +115,12 @@ def reconcile(rides: DataFrame, enterprise_rides: DataFrame) -> DataFrame:
     Some record differs from a value exactly if the least or the greatest does, or only some are null.
     So a ride's records are summarised first, and the join is one to one.
     """
-    summaries = [
-        F.struct(
-            F.min(recorded).alias("least"), F.max(recorded).alias("greatest"), F.count(recorded).alias("filled")
-        ).alias(problem)
-        for problem, (_, recorded) in COMPARED_COLUMNS.items()
-    ]
-    records = (
-        enterprise_rides.distinct()
-        .groupBy("ride_id")
-        .agg(F.count("*").alias("rows"), (F.min("org_id") != F.max("org_id")).alias("several_orgs"), *summaries)
-    )
     is_logged, is_recorded = F.col("is_logged").isNotNull(), F.col("rows").isNotNull()
     is_business = F.col("is_business_ride").eqNullSafe(True)
 
-    def differs(summary: Column, value: Column) -> Column:
-        same_range = summary["least"].eqNullSafe(value) & summary["greatest"].eqNullSafe(value)
-        return is_logged & is_recorded & ~(same_range & summary["filled"].isin(0, F.col("rows")))
+    def differs(values: Column, value: Column) -> Column:
+        same_range = values["least"].eqNullSafe(value) & values["greatest"].eqNullSafe(value)
+        return is_logged & is_recorded & ~(same_range & values["filled"].isin(0, F.col("rows")))
 
     problems = {
         "missing_enterprise": is_business & ~is_recorded,
@@ -128,34 +129,35 @@ def reconcile(rides: DataFrame, enterprise_rides: DataFrame) -> DataFrame:
         "several_orgs": F.col("several_orgs"),
         **{name: differs(F.col(name), F.col(logged)) for name, (logged, _) in COMPARED_COLUMNS.items()},
     }
-    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
         distinct_rides(rides)
         .withColumn("is_logged", F.lit(True))
-        .join(records, "ride_id", "full")
-        .select("ride_id", F.explode(found).alias("problem"), F.zeroifnull("rows").alias("enterprise_rows"))
+        .join(_record_summaries(enterprise_rides), "ride_id", "full")
+        .withColumns(problems)
+        .unpivot(["ride_id", "rows"], list(problems), "problem", "applies")
+        .where("applies")
+        .select("ride_id", "problem", F.zeroifnull("rows").alias("enterprise_rows"))
     )
 
 
 def ride_outcomes(rides: DataFrame, enterprise_rides: DataFrame, riders: DataFrame, since: date) -> DataFrame:
     """Every distinct ride with the first reason for which the fact drops it, or 'kept'."""
-    own_fault = (
-        F.when(~loaded_since(since), BEFORE_CUTOFF)
-        .when(~F.col("ride_status").eqNullSafe(FINISHED), "not_finished")
-        .when(~F.col("is_concierge_ride").eqNullSafe(False), "concierge")
-        .when(F.isnull("rider_payment_usd"), "unpaid")
-        .when(F.isnull("is_business_ride"), "unknown_purpose")
-        .when(F.isnull("rider_id"), "no_rider_id")
-        .when(F.col("is_business_ride") & F.isnull("is_confirmed"), "no_enterprise_row")
-    )
-    confirmations = enterprise_ride_ids(enterprise_rides, since).withColumn("is_confirmed", F.lit(True))
-    load_date = F.col("ds").cast("date").alias("load_date")
-    judged = stage(
-        distinct_rides(rides)
-        .join(confirmations, "ride_id", "left")
-        .select("ride_id", "rider_id", "is_business_ride", load_date, own_fault.alias("outcome")),
-        "ride-outcomes",
-    )
+    faults = {
+        "not_finished": ~F.col("ride_status").eqNullSafe(FINISHED),
+        "concierge": ~F.col("is_concierge_ride").eqNullSafe(False),
+        "unpaid": F.isnull("rider_payment_usd"),
+        "unknown_purpose": F.isnull("is_business_ride"),
+        "no_rider_id": F.isnull("rider_id"),
+    }
+    unconfirmed = F.when(F.col("is_business_ride") & F.isnull("is_confirmed"), "no_enterprise_row")
+    own_fault = F.coalesce(*(F.when(F.col(fault), fault) for fault in faults), unconfirmed)
+    # Flags and a date in place of text let the repeats be removed by hashing rather than by sorting.
+    flagged = rides.withColumns({**faults, "load_date": F.col("ds").cast("date")})
+    columns = ["ride_id", "rider_id", "is_business_ride", "load_date"]
+    old = distinct_rides(flagged.where(~loaded_since(since))).select(*columns, F.lit(BEFORE_CUTOFF).alias("outcome"))
+    recent = distinct_rides(flagged.where(loaded_since(since)))
+    recent = with_confirmation(recent, enterprise_ride_ids(enterprise_rides, since))
+    judged = stage(recent.select(*columns, own_fault.alias("outcome")), "ride-outcomes")
 
     # A ride without a fault of its own stands or falls with its rider.
     sound = judged.where(F.isnull("outcome")).drop("outcome")
@@ -164,5 +166,5 @@ def ride_outcomes(rides: DataFrame, enterprise_rides: DataFrame, riders: DataFra
         .join(riders.select("rider_id", F.lit(KEPT).alias("outcome")), "rider_id", "left")
         .select("rider_id", F.coalesce("outcome", F.lit("unknown_rider")).alias("outcome"))
     )
-    by_rider = lookup_join(sound, standing, "rider_id", spread_by="ride_id")
-    return judged.dropna(subset="outcome").unionByName(by_rider.fillna({"outcome": "rider_not_eligible"}))
+    by_rider = lookup_join(sound, standing, "rider_id", spread_by="ride_id").fillna({"outcome": "rider_not_eligible"})
+    return union_all([old, judged.dropna(subset="outcome"), by_rider])

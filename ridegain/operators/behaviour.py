@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import on_or_before, utc_week, weeks_between
+from ridegain.functions.calendar import WEEK, on_or_before, utc_week, weeks_between
 from ridegain.functions.rules import is_valid_ride, loaded_since
 from ridegain.operators.ordering import with_previous
 from ridegain.operators.rides import business_rides, distinct_rides
 from ridegain.operators.series import fill_weeks
 from ridegain.settings import Settings
 
-WEEK = "starting_week_date"
-
 
 def business_personal_mix(fact: DataFrame) -> DataFrame:
     """Business and personal rides per segment and week, and how many riders took both."""

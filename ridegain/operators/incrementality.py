@@ -8,14 +8,14 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import iso_labels, weeks_between
+from ridegain.functions.calendar import WEEK, iso_labels, weeks_between
 from ridegain.functions.rules import NEW_NP, NEW_PP, NP, PP, PRE_EXISTING
 from ridegain.functions.uplift import incremental_fraction, incremental_weight, whole
+from ridegain.operators.joins import union_all
 from ridegain.operators.lifts import LIFTS
 from ridegain.operators.series import running_total
 from ridegain.settings import Settings
 
-WEEK = "starting_week_date"
 SEGMENT_SUFFIXES = {PRE_EXISTING: "pre_existing", NEW_PP: "new_pp", NEW_NP: "new_np"}
 
 WEEK_COLUMNS = ["week_num", "year_num", WEEK, "post_reward_week_num"]
@@ -193,7 +193,7 @@ def report_range(weeks: DataFrame, lifts: DataFrame, intervals: DataFrame, setti
         return report.select(F.lit(name).alias("counterfactual"), *kept)
 
     cases = {"lower_95": "lower_95", "forecast": "predicted_managed", "upper_95": "upper_95"}
-    return reduce(DataFrame.unionByName, (totals(name, column) for name, column in cases.items()))
+    return union_all(totals(name, column) for name, column in cases.items())
 
 
 def missing_inputs(counts: DataFrame, lifts: DataFrame, excess: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""A many-to-one join that stays balanced when one key, or the null key, holds much of a table."""
+"""Combining tables, also when one key, or the null key, holds much of one of them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -15,6 +16,11 @@ MIN_SALTS = 64
 SALT = "_salt"
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

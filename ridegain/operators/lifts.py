@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import iso_labels
+from ridegain.functions.calendar import WEEK, iso_labels
 
-WEEK = "starting_week_date"
 LIFTS = ("pre_existing_rider_lift", "new_rider_pp_lift")
 
 # Exactly yyyy-MM-dd. A cast alone would also accept padding, short fields and a time of day.

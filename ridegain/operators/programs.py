@@ -26,14 +26,11 @@ def first_activations(
     A ride counts for every program user that it is tagged with. Only its earliest enterprise record can
     be anyone's first, so the records are reduced to that one and are never paired with each tag.
     """
-    finished = enterprise_rides.where(loaded_since(since) & (F.col("status") == FINISHED)).select(
-        "ride_id", "requested_at", "org_id", F.col("passenger_key").alias("rider_id")
-    )
-    records = _earliest(rides_of(finished, eligible), "ride_id")
-    tags = program_rides.where(loaded_since(since) & F.col(PROGRAM_USER).isNotNull())
-    tagged = lookup_join(
-        tags.select("ride_id", PROGRAM_USER), records, "ride_id", "inner", spread_by=PROGRAM_USER, as_set=True
-    )
+    records = enterprise_rides.withColumnRenamed("passenger_key", "rider_id")
+    finished = records.where(loaded_since(since) & (F.col("status") == FINISHED))
+    earliest = _earliest(rides_of(finished, eligible, probe=records), "ride_id")
+    tags = program_rides.where(loaded_since(since)).select("ride_id", PROGRAM_USER).dropna()
+    tagged = lookup_join(tags, earliest, "ride_id", "inner", spread_by=PROGRAM_USER, probe=program_rides, as_set=True)
     return _earliest(tagged, PROGRAM_USER).select(
         PROGRAM_USER,
         F.col("requested_at").alias("first_activated_at"),

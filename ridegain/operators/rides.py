@@ -21,10 +21,10 @@ def distinct_rides(rides: DataFrame) -> DataFrame:
     return rides.dropDuplicates(["ride_id"])
 
 
-def valid_rides(rides: DataFrame, since: date) -> DataFrame:
-    """Distinct valid rides of known purpose that were loaded since a day."""
+def valid_deliveries(rides: DataFrame, since: date) -> DataFrame:
+    """The rows of valid rides of known purpose that were loaded since a day, repeats included."""
     valid = rides.where(loaded_since(since) & is_valid_ride() & F.col("is_business_ride").isNotNull())
-    return distinct_rides(valid.select(*RIDE_COLUMNS))
+    return valid.select(*RIDE_COLUMNS)
 
 
 def enterprise_ride_ids(enterprise_rides: DataFrame, since: date) -> DataFrame:
@@ -32,9 +32,14 @@ def enterprise_ride_ids(enterprise_rides: DataFrame, since: date) -> DataFrame:
     return enterprise_rides.where(loaded_since(since)).select("ride_id").distinct()
 
 
+def with_confirmation(rides: DataFrame, enterprise_ids: DataFrame) -> DataFrame:
+    """Add `is_confirmed`: true for the rides that the business side has recorded, otherwise null."""
+    return rides.join(enterprise_ids.withColumn("is_confirmed", F.lit(True)), "ride_id", "left")
+
+
 def confirmed_rides(rides: DataFrame, enterprise_ids: DataFrame) -> DataFrame:
     """All personal rides, and the business rides that the business side confirms."""
-    matched = rides.join(enterprise_ids.withColumn("is_confirmed", F.lit(True)), "ride_id", "left")
+    matched = with_confirmation(rides, enterprise_ids)
     return matched.where(~F.col("is_business_ride") | F.col("is_confirmed")).select(*rides.columns)
 
 
@@ -54,9 +59,9 @@ def eligible_riders(confirmed: DataFrame) -> DataFrame:
     return business_rides(confirmed).groupBy("rider_id").agg(F.count("*").alias("business_rides"))
 
 
-def rides_of(rides: DataFrame, riders: DataFrame) -> DataFrame:
+def rides_of(rides: DataFrame, riders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """The rides of the listed riders."""
-    return lookup_join(rides, riders.select("rider_id"), "rider_id", "left_semi", spread_by="ride_id")
+    return lookup_join(rides, riders.select("rider_id"), "rider_id", "left_semi", spread_by="ride_id", probe=probe)
 
 
 def rider_ride_union(confirmed: DataFrame, eligible: DataFrame) -> DataFrame:

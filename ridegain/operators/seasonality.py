@@ -5,13 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import utc_week, within_days
+from ridegain.functions.calendar import WEEK, utc_week, within_days
 from ridegain.functions.rules import is_valid_business_ride
 from ridegain.operators.rides import distinct_rides
 from ridegain.operators.series import running_total, week_spine
 from ridegain.settings import Settings
 
-WEEK = "starting_week_date"
 WEEKS_PER_YEAR = 52
 
 

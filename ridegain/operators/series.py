@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import add_weeks, weeks_between
+from ridegain.functions.calendar import WEEK, add_weeks, weeks_between
 
 
 def week_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One `starting_week_date` for every week from the Monday `first` through the day `last`."""
     weeks = spark.range((last - first).days // 7 + 1, numPartitions=1)
-    return weeks.select(add_weeks(first, F.col("id").cast("int")).alias("starting_week_date"))
+    return weeks.select(add_weeks(first, F.col("id").cast("int")).alias(WEEK))
 
 
 def fill_weeks(
@@ -56,5 +56,5 @@ def split_at_launch(
 
 def running_total(value: str, by: Sequence[str] = ()) -> Column:
     """The running sum by `starting_week_date`. A null shows on its own row and is skipped afterwards."""
-    so_far = Window.partitionBy(*by).orderBy("starting_week_date")
+    so_far = Window.partitionBy(*by).orderBy(WEEK)
     return F.when(F.col(value).isNotNull(), F.sum(value).over(so_far))

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import hours_between, utc_date, utc_week
+from ridegain.functions.calendar import WEEK, hours_between, utc_date, utc_week
 from ridegain.functions.rules import is_after_launch, is_valid_business_ride, is_valid_ride, loaded_since
 from ridegain.operators.rides import distinct_rides
 from ridegain.settings import Settings
 from ridegain.sources.scratch import stage
 
-WEEK = "starting_week_date"
 REGION = "ride_request_region"
 
 HLL_PRECISION = 14  # 2**14 registers: a standard error of 0.8%

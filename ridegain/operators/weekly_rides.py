@@ -2,18 +2,16 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import utc_midnight, utc_week, week_end, within_days
+from ridegain.functions.calendar import WEEK, utc_midnight, utc_week, week_end, within_days
 from ridegain.functions.rules import MANAGED, NEW_NP, NEW_PP, PRE_EXISTING, USER_TYPES, loaded_since
+from ridegain.operators.joins import union_all
 from ridegain.operators.series import running_total, week_spine
 from ridegain.settings import Settings
 
-WEEK = "starting_week_date"
-
 
 def _managed_rides(fact: DataFrame, launch: date, first: date, last: date, activated_by: Column | date) -> DataFrame:
     segment = F.col("user_type")
@@ -79,4 +77,4 @@ def revisions(vintages: Mapping[date, DataFrame]) -> DataFrame:
         counts.select(F.lit(day).alias("known_at"), "user_type", WEEK, "num_rides") for day, counts in vintages.items()
     )
     previous = F.lag("num_rides").over(Window.partitionBy("user_type", WEEK).orderBy("known_at"))
-    return reduce(DataFrame.unionByName, editions).withColumn("revision", F.col("num_rides") - previous)
+    return union_all(editions).withColumn("revision", F.col("num_rides") - previous)

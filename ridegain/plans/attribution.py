@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegain.functions.calendar import WEEK
 from ridegain.models import linear
 from ridegain.operators import attribution
 from ridegain.operators.activations import BY_REGION_AND_TYPE
-from ridegain.operators.incrementality import WEEK, excess_activations
+from ridegain.operators.incrementality import excess_activations
 from ridegain.operators.joins import lookup_join
 from ridegain.operators.programs import PROGRAM_USER
 from ridegain.settings import DEFAULTS, Settings

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import week_end
+from ridegain.functions.calendar import WEEK, week_end
 from ridegain.functions.rules import PRE_EXISTING
 from ridegain.jobs.report import current_models, run_report
 from ridegain.jobs.weekly_run import describe_outputs, run_week
@@ -19,7 +19,6 @@ from ridegain.operators.incrementality import (
     PP_PARTS,
     PRE_EXISTING_COUNTS,
     PRE_EXISTING_PARTS,
-    WEEK,
     WEEK_COLUMNS,
 )
 from ridegain.operators.lifts import LIFTS

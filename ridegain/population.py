@@ -34,7 +34,7 @@ class Population:
 
     def valid_rides(self) -> DataFrame:
         """The distinct valid rides since the cutoff."""
-        return rides.valid_rides(self._read("rides"), self._settings.ride_cutoff)
+        return rides.distinct_rides(rides.valid_deliveries(self._read("rides"), self._settings.ride_cutoff))
 
     def confirmed_rides(self) -> DataFrame:
         """The valid rides, less the business rides that the business side does not know."""

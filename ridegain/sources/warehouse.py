@@ -68,7 +68,10 @@ SCHEMAS = {
     },
 }
 
-# A backlog is worked off in batches of this size, which also bounds what a hot key sends to one task.
+# Stored types that are read as a declared one without loss.
+READ_AS = {"int": "bigint", "float": "double", "timestamp_ntz": "timestamp"}
+
+# A stream works off a backlog in batches of this size, so that a stop costs at most one of them.
 MAX_BYTES_PER_BATCH = 8 * 1024**3
 
 
@@ -117,12 +120,13 @@ class Warehouse:
             found = dict(self.spark.read.parquet(self._path(table)).dtypes)
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
+        # Spark guesses that partition folders named by day hold dates; their names are text all the same.
         if found.get("ds") == "date" and "/ds=" in self.read(table).inputFiles()[0]:
             found["ds"] = "string"
         return [
             f"{table}.{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in SCHEMAS[table].items()
-            if found.get(column) != kind
+            if kind not in (found.get(column), READ_AS.get(found.get(column)))
         ]
 
     def _path(self, table: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import utc_date
 from ridegain.functions.rules import is_valid_business_ride, is_valid_ride, loaded_since
-from ridegain.operators.rides import distinct_rides
+from ridegain.streaming.repeats import first_deliveries
 from ridegain.streaming.sinks import StreamJob, appending
 from ridegain.study import Study
 
@@ -30,7 +30,7 @@ def ride_ingest(study: Study) -> StreamJob:
         F.col("ds").cast("date").alias("load_date"),
         F.when(is_incomplete, QUARANTINED).otherwise(STORED).alias("status"),
     )
-    return appending(distinct_rides(rides), study.outputs, "ingested_rides", partition_by=["status"])
+    return appending(first_deliveries(rides, ["ride_id"]), study.outputs, "ingested_rides", partition_by=["status"])
 
 
 def enterprise_matches(study: Study) -> StreamJob:
@@ -40,6 +40,7 @@ def enterprise_matches(study: Study) -> StreamJob:
     """
     is_recent = loaded_since(study.settings.ride_cutoff)
     rides = study.warehouse.stream("rides").where(is_recent & is_valid_business_ride())
+    rides = first_deliveries(rides.select("ride_id", "rider_id", "requested_at"), ["ride_id"])
     records = study.warehouse.stream("enterprise_rides").where(is_recent).select("ride_id", "org_id")
-    matches = records.distinct().join(distinct_rides(rides.select("ride_id", "rider_id", "requested_at")), "ride_id")
+    matches = first_deliveries(records, records.columns).join(rides, "ride_id")
     return appending(matches, study.outputs, "enterprise_matches")

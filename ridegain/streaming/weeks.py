@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import utc_week, within_days
+from ridegain.functions.calendar import WEEK, utc_week, within_days
 from ridegain.functions.rules import MANAGED, is_valid_ride
 from ridegain.operators.attribution import with_weights
-from ridegain.operators.rides import confirmed_rides, valid_rides
-from ridegain.operators.weekly_rides import WEEK, counted_rides, weekly_counts
+from ridegain.operators.rides import confirmed_rides, valid_deliveries
+from ridegain.operators.weekly_rides import counted_rides, weekly_counts
 from ridegain.session import concurrently
 from ridegain.sources.scratch import stage
+from ridegain.streaming.repeats import first_deliveries
 from ridegain.streaming.sinks import StreamJob, upserting
 from ridegain.study import Study
 
@@ -30,16 +31,15 @@ def region_weeks(study: Study) -> StreamJob:
     purpose = F.when(F.col("is_business_ride"), "business_rides").otherwise("personal_rides")
     ids = F.create_map(purpose, F.col("ride_id"), F.lit("active_riders"), F.col("rider_id"))
     measures = ("business_rides", "personal_rides", "active_riders")
-    counts = (
+    announcements = (
         study.warehouse.stream("rides")
         .where(is_valid_ride())
         .dropna(subset=["requested_at", "is_business_ride"])
         .select(utc_week("requested_at").alias(WEEK), "ride_request_region", F.explode(ids).alias("measure", "id"))
         .dropna(subset="id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(*(F.count_if(F.col("measure") == measure).alias(measure) for measure in measures))
     )
+    firsts = first_deliveries(announcements, announcements.columns)
+    counts = firsts.groupBy(*keys).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
     return upserting(counts, study.outputs.table("region_weeks", REGION_WEEKS, keys=keys))
 
 
@@ -65,8 +65,9 @@ def incremental_weeks(study: Study) -> StreamJob:
         incremental = F.col("num_rides") * F.col("incremental_weight")
         return with_weights(weeks, lifts, excess).withColumn("incremental_rides", incremental)
 
-    arrivals = study.warehouse.stream("rides").where(within_days("requested_at", settings.launch, settings.report_end))
-    confirmed = confirmed_rides(valid_rides(arrivals, settings.ride_cutoff), enterprise_ids)
+    in_report = within_days("requested_at", settings.launch, settings.report_end)
+    arrivals = valid_deliveries(study.warehouse.stream("rides").where(in_report), settings.ride_cutoff)
+    confirmed = confirmed_rides(first_deliveries(arrivals, ["ride_id"]), enterprise_ids)
     counts = weekly_counts(counted_rides(population.with_profiles(confirmed, profiles), settings))
     ledger = study.outputs.table("incremental_weeks", INCREMENTAL_WEEKS, keys=[WEEK, "user_type"])
     return upserting(counts, ledger, with_incremental_rides)

@@ -192,7 +192,8 @@ class _OddRows:
 
     def add_lift_entry(self, entry_id):
         monday = at("2025-08-04").date() + timedelta(weeks=self.random.randint(0, 22))
-        mistyped = [f" {monday}", f"{monday}\n", f"{monday:%m/%d/%Y}", "2025-09-31", "2025-8-4", "2025-08-05", "", '"a,b"']
+        mistyped = [f" {monday}", f"{monday}\n", f"{monday:%m/%d/%Y}", str(monday + timedelta(days=1))]
+        mistyped += ["2025-09-31", "2025-8-4", "", '"a,b"']
         odd_lifts = [None, 0.0, -1.0, -0.5, 1.0, float("inf"), float("nan")]
 
         def typed(usual, others):

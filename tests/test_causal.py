@@ -30,12 +30,13 @@ def test_bootstrap_agrees_with_the_analytic_error(case):
         effect, error = analytic["effect"], analytic["std_error"]
         assert (row["effect"], row["replicates"]) == (pytest.approx(effect), 500)
         assert row["std_error"] == pytest.approx(error, rel=0.12)
-        assert [row["ci_low"], row["ci_high"]] == pytest.approx([effect - 1.96 * error, effect + 1.96 * error], abs=error)
+        assert row["ci_low"] == pytest.approx(effect - 1.96 * error, abs=error)
+        assert row["ci_high"] == pytest.approx(effect + 1.96 * error, abs=error)
 
 
 def test_bootstrap_ignores_order_and_partitioning(spark):
-    random = np.random.default_rng(0)
-    riders = [(arm, b, p, b + p) for arm in ("managed", "organic") for b, p in random.integers(-9, 9, (200, 2)).tolist()]
+    changes = np.random.default_rng(0).integers(-9, 9, (400, 2)).tolist()
+    riders = [("managed" if rider < 200 else "organic", b, p, b + p) for rider, (b, p) in enumerate(changes)]
     first = tuples(bootstrap.bootstrap_effect(frame(spark, CHANGES, riders), Settings()))
     with session_options(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         reordered = frame(spark, CHANGES, riders[::-1]).repartition(5)
