@@ -1,14 +1,16 @@
 """How many business rides a rider would take without rewards, learned from the organic riders.
 
-The model is linear in earlier ride counts, so it extends to accounts far busier than any it has seen.
-Riders are weighted by the inverse of their activity, as counts vary about as much as they are large.
+A prediction is the rider's rides before the launch times the organic riders' overall growth, plus a ridge
+regression that corrects for chance, recency and tenure. The correction has only logarithms as features,
+so it fades for busy accounts, and the model holds for a travel desk far larger than any that it has seen.
+
 One pass gives each fold's normal equations, and every cross-validated model is a sum of those.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegain.causal.panel import rider_totals, rides_in_weeks, years_before_launch
@@ -19,17 +21,18 @@ from ridegain.sources.scratch import stage
 
 FOLDS = 5
 MIN_ORGANIC_RIDERS = 10
-FEATURES = [
-    "constant",
+RECENT_WEEKS = 8
+MEASURES = [
     "pre_rides",
     "recent_rides",
     "earlier_rides",
-    "log_business_rides",
-    "log_personal_rides",
-    "log_years_active",
-    "log_years_signed_up",
+    "all_rides",
+    "pre_personal_rides",
+    "years_active",
+    "years_signed_up",
 ]
-PENALTY = np.diag([0.0] + [1.0] * (len(FEATURES) - 1))
+FEATURES = ["constant", *(f"log_{measure}" for measure in MEASURES)]
+PENALTY = np.diag([0.0] + [1.0] * len(MEASURES))
 
 
 def _describe_riders(rides: DataFrame, settings: Settings) -> DataFrame:
@@ -37,26 +40,51 @@ def _describe_riders(rides: DataFrame, settings: Settings) -> DataFrame:
     totals = rider_totals(
         rides,
         settings,
-        rides_in_weeks(-8, -1).alias("recent_rides"),
+        rides_in_weeks(-RECENT_WEEKS, -1).alias("recent_rides"),
         F.count_if(before_panel).alias("earlier_rides"),
         F.min(F.least("signed_up_at", "user_first_bp_activated_at")).alias("joined_at"),
     )
     derived = {
-        "constant": F.lit(1.0),
-        "log_business_rides": F.log1p(F.col("pre_rides") + F.col("earlier_rides")),
-        "log_personal_rides": F.log1p("pre_personal_rides"),
-        "log_years_active": F.log1p(years_before_launch("activated_at", settings)),
-        "log_years_signed_up": F.log1p(years_before_launch("joined_at", settings)),
-        "fold": F.when(F.col("arm") == ORGANIC, F.pmod(F.hash("rider_id"), F.lit(FOLDS))),
+        "all_rides": F.col("pre_rides") + F.col("earlier_rides"),
+        "years_active": years_before_launch("activated_at", settings),
+        "years_signed_up": years_before_launch("joined_at", settings),
     }
-    return totals.withColumns(derived).select("rider_id", "arm", "fold", "post_rides", *FEATURES)
+    return totals.withColumns(derived).select(
+        "rider_id",
+        "arm",
+        "pre_rides",
+        "post_rides",
+        F.when(F.col("arm") == ORGANIC, F.pmod(F.hash("rider_id"), F.lit(FOLDS))).alias("fold"),
+        # Counts vary about as much as they are large.
+        (1 / (1 + F.col("all_rides"))).alias("weight"),
+        F.lit(1.0).alias("constant"),
+        *(F.log1p(measure).alias(f"log_{measure}") for measure in MEASURES),
+    )
+
+
+def _fold_sums(riders: DataFrame) -> list[Row]:
+    weight, periods = F.col("weight"), ("pre_rides", "post_rides")
+    folds = riders.where(F.col("arm") == ORGANIC).groupBy("fold")
+    return folds.agg(
+        F.count("*").alias("riders"),
+        weighted_products(FEATURES, weight).alias("products"),
+        *(F.sum(rides).alias(rides) for rides in periods),
+        *(weighted_sums(FEATURES, weight * F.col(rides)).alias(f"weighted_{rides}") for rides in periods),
+    ).collect()
 
 
-def _solve(folds: Sequence[Row]) -> np.ndarray:
+def _prediction(folds: Sequence[Row]) -> Column:
+    """A rider's rides by the model that these folds train."""
+
+    def total(name: str) -> np.ndarray:
+        return np.sum([fold[name] for fold in folds], axis=0)
+
     if not folds:
-        return np.zeros(len(FEATURES))
-    gram = symmetric_matrix(np.sum([fold.products for fold in folds], axis=0), len(FEATURES))
-    return np.linalg.solve(gram + PENALTY, np.sum([fold.targets for fold in folds], axis=0))
+        return F.col("pre_rides").cast("double")
+    growth = float(total("post_rides") / total("pre_rides")) if total("pre_rides") else 1.0
+    gram = symmetric_matrix(total("products"), len(FEATURES))
+    correction = np.linalg.solve(gram + PENALTY, total("weighted_post_rides") - growth * total("weighted_pre_rides"))
+    return F.greatest(growth * F.col("pre_rides") + dot(FEATURES, correction), F.lit(0.0))
 
 
 def predict_rides(rides: DataFrame, settings: Settings) -> DataFrame:
@@ -65,23 +93,11 @@ def predict_rides(rides: DataFrame, settings: Settings) -> DataFrame:
     An organic rider is predicted by the model that left out their fold, a managed one by that of all folds.
     """
     riders = stage(_describe_riders(rides, settings), "rider-features")
-    weight = 1 / (1 + F.col("pre_rides") + F.col("earlier_rides"))
-    folds = (
-        riders.where(F.col("arm") == ORGANIC)
-        .withColumn("weight", weight)
-        .groupBy("fold")
-        .agg(
-            F.count("*").alias("riders"),
-            weighted_products(FEATURES, F.col("weight")).alias("products"),
-            weighted_sums(FEATURES, F.col("weight") * F.col("post_rides")).alias("targets"),
-        )
-        .collect()
-    )
+    folds = _fold_sums(riders)
     predicted = F.lit(None).cast("double")
     if sum(fold.riders for fold in folds) >= MIN_ORGANIC_RIDERS:
-        score = dot(FEATURES, _solve(folds))
+        predicted = _prediction(folds)
         for held_out in folds:
             others = [fold for fold in folds if fold is not held_out]
-            score = F.when(F.col("fold") == held_out.fold, dot(FEATURES, _solve(others))).otherwise(score)
-        predicted = F.greatest(score, F.lit(0.0))
+            predicted = F.when(F.col("fold") == held_out.fold, _prediction(others)).otherwise(predicted)
     return riders.select("rider_id", "arm", "pre_rides", "post_rides", "fold", predicted.alias("predicted_rides"))

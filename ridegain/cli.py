@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, summary: str, needs_output: bool) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--data", required=True, help="folder of the source tables")
+        command.add_argument("--data", required=True, help="folder of the source tables, or catalog:DATABASE")
         command.add_argument("--output", required=needs_output, help="folder of the stored tables")
         command.add_argument("--master", help="Spark master, when not run by spark-submit")
         for field in FLAGGED_SETTINGS:

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegain.sources.files import Location
@@ -43,7 +43,7 @@ def lookup_join(
         probe: A table with the key columns and their skew, searched for hot keys in place of `rows`
             when those are a stream or costly to compute twice.
         as_set: Whether exact copies among `rows` may be dropped. No salt can spread copies, so they
-            are then collapsed if there is a hot key.
+            are then collapsed if a key is hot even together with `spread_by`.
     """
     if how not in ("left", "inner", "left_semi"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
@@ -51,16 +51,18 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = rows if probe is None else probe
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_values((rows if probe is None else probe).select(key_hash.alias("value")), partitions)
+    hot = _hot_values(probe, key_hash)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    salts = F.when(key_hash.isin(hot), max(partitions, MIN_SALTS)).otherwise(1)
-    spread = (rows.distinct() if as_set else rows).withColumn(SALT, F.pmod(F.hash(spread_by), salts))
+    row_hash = F.hash(spread_by)
+    if as_set and _hot_values(probe, F.xxhash64(*keys, spread_by)):
+        rows, row_hash = rows.distinct(), F.hash(*rows.columns)
+    salts = F.when(key_hash.isin(hot), max(_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, SALT], how).drop(SALT)
+    return rows.withColumn(SALT, F.pmod(row_hash, salts)).join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -77,13 +79,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_values(values: DataFrame, partitions: int) -> list[int]:
-    """The values that would fill half an average partition, so at most two per partition.
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_values(rows: DataFrame, hashed: Column) -> list[int]:
+    """The values of a hash that would fill half an average partition, so at most two per partition.
 
     They are estimated from a sample. It steers where rows go, never which rows there are.
     """
-    most = 2 * partitions
-    counts = values.sample(PROBE_FRACTION, seed=0).rollup("value").count()
+    most = 2 * _partitions(rows.sparkSession)
+    counts = rows.sample(PROBE_FRACTION, seed=0).select(hashed.alias("value")).rollup("value").count()
     largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
     total = largest.pop(None, 0)
     return [value for value, count in largest.items() if count * most >= total]

@@ -9,7 +9,6 @@ from ridegain.functions.calendar import hours_between, utc_midnight, utc_week
 from ridegain.functions.rules import FINISHED, clean_program_type, loaded_since
 from ridegain.operators.joins import lookup_join
 from ridegain.operators.ordering import first_per_group
-from ridegain.operators.rides import rides_of
 
 PROGRAM_USER = "business_program_user_id"
 
@@ -28,7 +27,16 @@ def first_activations(
     """
     records = enterprise_rides.withColumnRenamed("passenger_key", "rider_id")
     finished = records.where(loaded_since(since) & (F.col("status") == FINISHED))
-    earliest = _earliest(rides_of(finished, eligible, probe=records), "ride_id")
+    of_eligible = lookup_join(
+        finished.select("ride_id", "rider_id", "requested_at", "org_id"),
+        eligible.select("rider_id"),
+        "rider_id",
+        "left_semi",
+        spread_by="ride_id",
+        probe=records,
+        as_set=True,
+    )
+    earliest = _earliest(of_eligible, "ride_id")
     tags = program_rides.where(loaded_since(since)).select("ride_id", PROGRAM_USER).dropna()
     tagged = lookup_join(tags, earliest, "ride_id", "inner", spread_by=PROGRAM_USER, probe=program_rides, as_set=True)
     return _earliest(tagged, PROGRAM_USER).select(

@@ -1,13 +1,13 @@
 """The raw tables of the ride service, read with declared schemas."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ridegain.errors import SchemaError
 from ridegain.sources.files import Location
@@ -68,6 +68,8 @@ SCHEMAS = {
     },
 }
 
+CATALOG = "catalog:"
+
 # Stored types that are read as a declared one without loss.
 READ_AS = {"int": "bigint", "float": "double", "timestamp_ntz": "timestamp"}
 
@@ -81,8 +83,9 @@ def _ddl(table: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one Parquet file or folder per table, named `<table>.parquet`.
+    """A folder with one Parquet file or folder per table, named `<table>.parquet`, or a database.
 
+    A `root` of the form `catalog:<database>` reads tables or views from Spark's catalog instead.
     With `known_at`, rows loaded after that day are left out; tables without `ds` count whole.
     """
 
@@ -92,36 +95,41 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A table as a batch."""
-        return self._known(self.spark.read.schema(_ddl(table)).parquet(self._path(table)))
+        return self._load(self.spark.read, table, self._place(table))
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
-        path = self._path(table)
-        if Location(self.spark, path).is_file():
+        place = self._place(table)
+        if self._is_single_file(table):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = re.sub(r"t$", "[t]", path)
-        reader = self.spark.readStream.schema(_ddl(table)).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        return self._known(reader.parquet(path))
+            place = f"{place[:-1]}[{place[-1]}]"
+        return self._load(self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), table, place)
 
     def append(self, table: str, rows: Sequence[tuple]) -> None:
-        """Add a few hand-typed rows to a table that is a folder."""
-        if Location(self.spark, self._path(table)).is_file():
-            raise ValueError(f"{self._path(table)} is a single file, to which nothing can be added")
-        self.spark.createDataFrame(rows, _ddl(table)).repartition(1).write.parquet(self._path(table), "append")
+        """Add a few hand-typed rows to a table."""
+        if self._is_single_file(table):
+            raise ValueError(f"{self._place(table)} is a single file, to which nothing can be added")
+        typed = self.spark.createDataFrame(rows, _ddl(table)).repartition(1)
+        if self._is_catalog():
+            typed.select(*self.spark.table(self._place(table)).columns).write.insertInto(self._place(table))
+        else:
+            typed.write.parquet(self._place(table), mode="append")
 
     def check_schemas(self, tables: Iterable[str]) -> None:
-        """Raise unless the tables have their declared columns; a missing one would be read as all null."""
+        """Raise unless the tables have their declared columns; a file's missing one would be read as all null."""
         problems = [problem for table in tables for problem in self._schema_problems(table)]
         if problems:
             raise SchemaError("; ".join(problems))
 
     def _schema_problems(self, table: str) -> list[str]:
+        load = self.spark.table if self._is_catalog() else self.spark.read.parquet
         try:
-            found = dict(self.spark.read.parquet(self._path(table)).dtypes)
+            stored = load(self._place(table))
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
+        found = dict(stored.dtypes)
         # Spark guesses that partition folders named by day hold dates; their names are text all the same.
-        if found.get("ds") == "date" and "/ds=" in self.read(table).inputFiles()[0]:
+        if found.get("ds") == "date" and (self._is_catalog() or "/ds=" in stored.inputFiles()[0]):
             found["ds"] = "string"
         return [
             f"{table}.{column} should be {kind} but is {found.get(column, 'missing')}"
@@ -129,10 +137,20 @@ class Warehouse:
             if kind not in (found.get(column), READ_AS.get(found.get(column)))
         ]
 
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+    def _is_catalog(self) -> bool:
+        return str(self.root).startswith(CATALOG)
+
+    def _is_single_file(self, table: str) -> bool:
+        return not self._is_catalog() and Location(self.spark, self._place(table)).is_file()
+
+    def _place(self, table: str) -> str:
+        return f"{self.root.removeprefix(CATALOG)}.{table}" if self._is_catalog() else f"{self.root}/{table}.parquet"
 
-    def _known(self, rows: DataFrame) -> DataFrame:
-        if self.known_at is None or "ds" not in rows.columns:
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, place: str) -> DataFrame:
+        if self._is_catalog():
+            rows = reader.table(place).select(*(F.col(name).cast(kind) for name, kind in SCHEMAS[table].items()))
+        else:
+            rows = reader.schema(_ddl(table)).parquet(place)
+        if self.known_at is None or "ds" not in SCHEMAS[table]:
             return rows
         return rows.where(F.col("ds") <= self.known_at.isoformat())

@@ -128,6 +128,14 @@ def test_rider_model_is_accurate_on_held_out_riders(spark, sample_dir, with_samp
     assert error <= 1.05 * baseline_error
 
 
+def test_rider_model_extends_to_an_account_far_busier_than_all_others(spark, sample_dir, with_sample_fact):
+    rides = Study(spark, sample_dir, with_sample_fact).panel_rides()
+    # A made-up travel desk that books a copy of every ride.
+    desk = rides.withColumns({"rider_id": F.lit(-1), "arm": F.lit("organic")})
+    (predicted,) = rows(rider_model.predict_rides(rides.unionByName(desk), Settings()).where("rider_id = -1"))
+    assert predicted["predicted_rides"] == pytest.approx(predicted["post_rides"], rel=0.1)
+
+
 def test_rider_model_sees_neither_its_own_fold_nor_managed_outcomes(spark, sample_dir, with_sample_fact):
     rides = Study(spark, sample_dir, with_sample_fact).panel_rides()
     before = rider_model.predict_rides(rides, Settings())

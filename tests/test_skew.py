@@ -38,15 +38,23 @@ def test_salted_join_equals_a_plain_one(full_size_plans, skewed, lookup, how):
     assert_same(lookup_join(skewed, lookup, "key", how, spread_by="id"), skewed.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_hot_and_null_keys(full_size_plans, skewed, lookup):
-    def largest_share(joined):
-        sizes = joined.withColumn("partition", F.spark_partition_id()).groupBy("partition").count()
-        return sizes.agg(F.max("count")).first()[0] / ROWS
+def largest_share(joined):
+    sizes = joined.withColumn("partition", F.spark_partition_id()).groupBy("partition").count()
+    return sizes.agg(F.max("count")).first()[0] / ROWS
+
 
+def test_salted_join_spreads_hot_and_null_keys(full_size_plans, skewed, lookup):
     assert largest_share(skewed.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(lookup_join(skewed, lookup, "key", spread_by="id")) < 1 / 5
 
 
+def test_copies_of_one_row_are_collapsed_where_they_may_be(full_size_plans, skewed, lookup):
+    copies = skewed.withColumn("id", F.when(F.col("key") == 7, 0).otherwise(F.col("id")))
+    joined = lookup_join(copies, lookup, "key", spread_by="id", as_set=True)
+    assert_same(joined, copies.distinct().join(lookup, "key", "left"))
+    assert largest_share(joined) < 1 / 5
+
+
 def test_only_lookups_of_a_checked_size_are_broadcast(spark, lookup):
     stored = stage(lookup, "lookup")
     assert fits_broadcast(stored)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridegain.errors import MissingTableError, RideGainError, SchemaError
-from ridegain.plans.population import eligible_riders
+from ridegain.plans.catalog import QUERIES
 from ridegain.sources import store
 from ridegain.sources.scratch import CHECKPOINT_DIR, scratch_folder, stage
 from ridegain.sources.warehouse import SCHEMAS, Warehouse
@@ -36,7 +36,7 @@ def test_tables_partitioned_by_load_day_are_pruned(spark, odd_dir, tmp_path, cap
         by_year = Warehouse(spark, odd_dir).read(name).withColumn("ds", F.trunc("ds", "year").cast("string"))
         by_year.write.partitionBy("ds").parquet(str(tmp_path / f"{name}.parquet"))
     Warehouse(spark, str(tmp_path)).check_schemas(["rides", "enterprise_rides"])
-    result = eligible_riders(spark, str(tmp_path))
+    result = QUERIES["eligible_riders"](spark, str(tmp_path))
     result.explain("formatted")
     plan = capsys.readouterr().out
     assert sum("PartitionFilters" in line and ">= 2025-01-01" in line for line in plan.splitlines()) == 2
@@ -45,6 +45,20 @@ def test_tables_partitioned_by_load_day_are_pruned(spark, odd_dir, tmp_path, cap
     assert_same(result, by_sql("eligible_riders", odd_dir))
 
 
+def test_sources_can_be_catalog_tables_and_views(spark, odd_dir):
+    spark.sql("CREATE DATABASE raw")
+    for name in ("rides", "riders", "lift_entries"):
+        Warehouse(spark, odd_dir).read(name).write.saveAsTable(f"raw.{name}")
+    spark.sql(f"CREATE VIEW raw.enterprise_rides AS SELECT * FROM parquet.`{odd_dir}/enterprise_rides.parquet`")
+    warehouse = Warehouse(spark, "catalog:raw")
+    warehouse.check_schemas(["rides", "enterprise_rides"])
+    for name in ("eligible_riders", "stream_first_activation"):
+        assert_same(QUERIES[name](spark, warehouse.root), by_sql(name, odd_dir))
+    entry = (1_000, 1, 2026, "2025-12-29", 0.1, 0.2)
+    warehouse.append("lift_entries", [entry])
+    assert tuples(warehouse.read("lift_entries"))[-1] == entry
+
+
 def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
