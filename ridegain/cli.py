@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
+
 from ridegain.errors import RideGainError
 from ridegain.jobs.lifts import delete_lift_week, record_lift
 from ridegain.jobs.weekly_run import STAGE_NAMES, describe_outputs, run_week
@@ -122,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         chosen = {field.name: getattr(args, field.name) for field in FLAGGED_SETTINGS}
         settings = Settings(output_dir=args.output, **chosen)
         args.action(Study(build_session(args.master), args.data, settings), args)
-    except (RideGainError, ValueError) as error:
+    except (RideGainError, ValueError, AnalysisException, IllegalArgumentException) as error:
         print(f"ridegain: {error}", file=sys.stderr)
         return 1
     return 0

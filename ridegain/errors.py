@@ -14,7 +14,7 @@ class DuplicateKeyError(RideGainError):
 
 
 class MissingTableError(RideGainError):
-    """A job needs a stored table that no earlier job has finished."""
+    """A job needs a stored table that no earlier job has finished for these settings."""
 
 
 class ModelMismatchError(RideGainError):

@@ -1,6 +1,6 @@
 """Every table that the jobs store, with its schema and layout."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -50,11 +50,16 @@ UNROUNDED_REPORT = """
 
 @dataclass(frozen=True)
 class Outputs:
-    """The stored tables under one folder. Versions written through it carry its label."""
+    """The stored tables under one folder.
+
+    Versions written through it carry its label. With a `fact_definition`, a ride fact built for another
+    launch or other cutoffs is refused.
+    """
 
     spark: SparkSession
     root: str
     label: str = ""
+    fact_definition: str = ""
 
     def table(self, name: str, schema: str, **layout: list[str]) -> StoredTable:
         """A Parquet table under this folder."""
@@ -71,7 +76,8 @@ class Outputs:
         two flags, which takes no shuffle. Sorting by day lets Parquet skip within the files.
         """
         flags = ["has_requested_after_launch", "is_business_ride"]
-        return self.table("ride_fact", RIDE_FACT, keys=["ride_id"], partition_by=flags, order_by=["ds"])
+        table = self.table("ride_fact", RIDE_FACT, keys=["ride_id"], partition_by=flags, order_by=["ds"])
+        return replace(table, definition=self.fact_definition)
 
     def dropped_rides(self) -> StoredTable:
         """The quarantine of rides since the cutoff that the fact leaves out."""

@@ -66,6 +66,12 @@ class Settings:
         """Sunday of the last whole week before the run date."""
         return self.report_start + timedelta(days=6)
 
+    @property
+    def fact_definition(self) -> str:
+        """The dates that shape the ride fact, as text."""
+        cutoffs = (self.ride_cutoff, self.history_cutoff, self.event_cutoff, self.program_types_since)
+        return f"launch_{self.launch}_cutoffs_{'_'.join(map(str, cutoffs))}"
+
     @property
     def panel_start(self) -> date:
         """First Monday of the rider panel."""

@@ -34,6 +34,7 @@ class StoredTable:
         keys: The columns that identify a row in an upsert. Nulls equal each other.
         order_by: The order of the rows within each file.
         label: Recorded with every version written, so that a run can recognise its own work.
+        definition: The parameters that shape the rows. A version written with others cannot be read.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
     label: str = ""
+    definition: str = ""
 
     def version(self) -> str | None:
         """The name of the latest finished version."""
@@ -71,6 +73,8 @@ class StoredTable:
         versions = self._live_versions()
         if not versions:
             raise MissingTableError(f"no finished table in {self.path}")
+        if self.definition and not self._definition_file(f"{self.path}/{versions[-1]}").exists():
+            raise MissingTableError(f"{self.path} was not built for {self.definition}; build it again")
         *changes, whole = (self._read_folder(f"{self.path}/{name}") for name in versions)
         return self._merged(whole, changes) if changes else whole
 
@@ -132,8 +136,13 @@ class StoredTable:
         folder = Location(self.spark, self.path) / "-".join(filter(None, [f"{number:08d}", kind, self.label]))
         declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._type()))
         self._write_folder(declared, folder.path)
+        if self.definition:
+            self._definition_file(folder.path).touch()
         return folder
 
+    def _definition_file(self, folder: str) -> Location:
+        return Location(self.spark, f"{folder}/_FOR_{self.definition}")
+
     def _merged(self, whole: DataFrame, latest_first: Sequence[DataFrame]) -> DataFrame:
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(latest_first))
         changes = reduce(DataFrame.unionByName, aged)

@@ -29,9 +29,10 @@ class Study:
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self.warehouse = Warehouse(spark, data_dir, known_at)
+        self.warehouse = Warehouse(spark, str(data_dir).rstrip("/"), known_at)
         self.population = Population(self.warehouse, settings)
-        self.outputs = Outputs(spark, settings.output_dir or scratch_folder(spark, "outputs"))
+        output_dir = settings.output_dir or scratch_folder(spark, "outputs")
+        self.outputs = Outputs(spark, output_dir, fact_definition=settings.fact_definition)
 
     def as_of(self, day: date, run_date: date | None = None) -> "Study":
         """The study on the rows loaded through a day, with nothing stored yet."""

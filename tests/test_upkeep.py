@@ -1,16 +1,18 @@
 """The jobs that update stored tables: the ride fact, the lifts and the ledgers."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridegain import Settings
-from ridegain.errors import DuplicateKeyError
+from ridegain.errors import DuplicateKeyError, MissingTableError
 from ridegain.jobs import ledgers, lifts
 from ridegain.jobs.ride_fact import refresh_ride_fact, store_ride_fact
 from ridegain.plans.population import ride_fact_refresh
 from ridegain.sources.warehouse import Warehouse
+from ridegain.study import Study
 from tests.support import assert_same, by_sql, frame, rows, tuples
 
 FIRST, SECOND = date(2025, 12, 22), date(2025, 12, 29)
@@ -57,6 +59,12 @@ def test_a_fact_with_a_repeated_ride_is_not_stored(with_sample_fact, outputs):
     assert table.read().count() == span.rides
 
 
+def test_a_fact_built_for_another_launch_is_refused(spark, sample_dir, with_sample_fact):
+    Study(spark, sample_dir, replace(with_sample_fact, target_rides=5)).rider_rides()
+    with pytest.raises(MissingTableError, match="launch_2025-06-02"):
+        Study(spark, sample_dir, replace(with_sample_fact, launch=date(2025, 6, 2))).rider_rides()
+
+
 def test_lifts_do_not_depend_on_how_entries_arrive(spark, odd_dir, outputs):
     entries = Warehouse(spark, odd_dir).read("lift_entries")
     for batch in ("entry_id >= 50", "entry_id < 60", "entry_id BETWEEN 10 AND 20"):
