@@ -3,10 +3,13 @@
 Means are taken of whole rides and divided by the weeks afterwards, so the order of summing cannot move them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.causal.panel import ARMS
+from ridegain.functions.rules import ORGANIC
 from ridegain.settings import Settings
 
 OUTCOMES = ("business", "personal", "total")
@@ -24,26 +27,49 @@ def _contrast(rides: Column, weeks: int) -> list[Column]:
     return [(gap / weeks).alias("effect"), (F.sqrt(variance) / weeks).alias("std_error")]
 
 
-def rider_changes(totals: DataFrame) -> DataFrame:
+def rider_changes(totals: DataFrame, *carry: str) -> DataFrame:
     """Each rider's arm and, per outcome, their rides after the launch minus those before it."""
     business = F.col("post_rides") - F.col("pre_rides")
     personal = F.col("post_personal_rides") - F.col("pre_personal_rides")
-    return totals.select("arm", business, personal, business + personal).toDF("arm", *OUTCOMES)
+    return totals.select("arm", *carry, business, personal, business + personal).toDF("arm", *carry, *OUTCOMES)
+
+
+def _per_outcome(changes: DataFrame, aggregates: Callable[[Column], list[Column]]) -> DataFrame:
+    """One row for each outcome, even without riders, from a single pass."""
+    rows = [F.struct(F.lit(outcome).alias("outcome"), *aggregates(F.col(outcome))) for outcome in OUTCOMES]
+    return changes.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def difference_in_differences(changes: DataFrame, settings: Settings) -> DataFrame:
     """Per outcome, how much more the weekly rides of managed riders changed than those of organic ones."""
+    weeks = settings.panel_weeks
+
+    def estimate(change: Column) -> list[Column]:
+        sizes = [F.count(_in_arm(arm, change)).alias(f"{arm}_riders") for arm in ARMS]
+        means = [(F.avg(_in_arm(arm, change)) / weeks).alias(f"{arm}_change") for arm in ARMS]
+        return [*sizes, *means, *_contrast(change, weeks)]
+
+    return _per_outcome(changes, estimate)
+
+
+def weighted_difference(changes: DataFrame, settings: Settings) -> DataFrame:
+    """The difference in differences with riders weighted by their `control_weight`.
+
+    `effective_controls` is the number of equally weighted organic riders that would be as informative.
+    """
+    weight = F.col("control_weight")
+    control = _in_arm(ORGANIC, weight)
+    effective_controls = F.try_divide(F.pow(F.sum(control), 2), F.sum(control * control)).alias("effective_controls")
 
-    def estimate(outcome: str) -> Column:
-        change, weeks = F.col(outcome), settings.panel_weeks
-        return F.struct(
-            F.lit(outcome).alias("outcome"),
-            *(F.count(_in_arm(arm, change)).alias(f"{arm}_riders") for arm in ARMS),
-            *((F.avg(_in_arm(arm, change)) / weeks).alias(f"{arm}_change") for arm in ARMS),
-            *_contrast(change, weeks),
+    def estimate(change: Column) -> list[Column]:
+        managed, organic = (
+            F.try_divide(F.sum(_in_arm(arm, weight * change)), F.sum(_in_arm(arm, weight))) / settings.panel_weeks
+            for arm in ARMS
         )
+        effect = (managed - organic).alias("effect")
+        return [managed.alias("managed_change"), organic.alias("organic_change"), effect, effective_controls]
 
-    return changes.agg(F.array(*map(estimate, OUTCOMES)).alias("estimates")).select(F.inline("estimates"))
+    return _per_outcome(changes, estimate)
 
 
 def event_study(panel: DataFrame, settings: Settings) -> DataFrame:

@@ -59,26 +59,22 @@ def _fit(riders: DataFrame, managed_share: float) -> np.ndarray:
     raise ConvergenceError(f"the propensity model did not settle in {MAX_PASSES} passes")
 
 
-def propensity_scores(totals: DataFrame, settings: Settings) -> DataFrame:
-    """Each rider's propensity, and the weight that makes organic riders resemble managed ones.
+def with_propensity(totals: DataFrame, settings: Settings) -> DataFrame:
+    """Add each rider's `propensity`, and the `control_weight` that makes organic riders resemble managed ones.
 
     Both are null if an arm is empty.
     """
     is_managed = F.col("arm") == MANAGED
-    features = [
-        F.lit(1.0),
-        F.log1p("pre_rides"),
-        F.log1p("pre_personal_rides"),
-        years_before_launch("activated_at", settings),
-    ]
-    described = totals.select("rider_id", "arm", is_managed.cast("double"), *features)
-    riders = stage(described.toDF("rider_id", "arm", "label", *FEATURES), "propensity-features")
+    columns = {
+        "label": is_managed.cast("double"),
+        "constant": F.lit(1.0),
+        "log_business_rides": F.log1p("pre_rides"),
+        "log_personal_rides": F.log1p("pre_personal_rides"),
+        "years_active": years_before_launch("activated_at", settings),
+    }
+    riders = stage(totals.withColumns(columns), "propensity-features")
     managed_share = riders.agg(F.avg("label")).first()[0]
-    if managed_share in (None, 0, 1):
-        score = F.lit(None).cast("double")
-    else:
-        score = dot(FEATURES, _fit(riders, managed_share))
+    has_both_arms = managed_share not in (None, 0, 1)
+    score = dot(FEATURES, _fit(riders, managed_share)) if has_both_arms else F.lit(None).cast("double")
     weight = F.when(is_managed & score.isNotNull(), 1.0).otherwise(F.exp(score))
-    return riders.select(
-        "rider_id", "arm", _probability(score).alias("propensity"), weight.alias("control_weight")
-    )
+    return riders.select(*totals.columns, _probability(score).alias("propensity"), weight.alias("control_weight"))

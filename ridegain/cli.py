@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.errors import AnalysisException, IllegalArgumentException
 
 from ridegain.errors import RideGainError
-from ridegain.jobs.lifts import delete_lift_week, record_lift
+from ridegain.jobs.lifts import delete_lift_week, import_lifts, record_lift
 from ridegain.jobs.weekly_run import STAGE_NAMES, describe_outputs, run_week
 from ridegain.plans.catalog import QUERIES
 from ridegain.session import build_session
@@ -55,8 +55,11 @@ def _stream(study: Study, args: argparse.Namespace) -> None:
 
 
 def _add_lift(study: Study, args: argparse.Namespace) -> None:
-    entry_id = record_lift(study.warehouse, args.week, args.pre_existing, args.new_pp)
-    print(f"Recorded as entry {entry_id}")
+    record_lift(study.warehouse, args.week, args.pre_existing, args.new_pp)
+
+
+def _import_lifts(study: Study, args: argparse.Namespace) -> None:
+    import_lifts(study.warehouse, args.file)
 
 
 def _delete_lift(study: Study, args: argparse.Namespace) -> None:
@@ -68,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    def add_command(name: str, summary: str, needs_output: bool) -> argparse.ArgumentParser:
+    def add_command(name: str, summary: str, *, needs_output: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--data", required=True, help="folder of the source tables, or catalog:DATABASE")
         command.add_argument("--output", required=needs_output, help="folder of the stored tables")
@@ -79,30 +82,34 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=PARSERS[field.type], default=default, help="default: %(default)s")
         return command
 
-    run = add_command("run", "run or resume the chain from the raw tables to the weekly report", True)
+    run = add_command("run", "run or resume the chain from the raw tables to the weekly report", needs_output=True)
     run.add_argument("--stop-after", choices=STAGE_NAMES)
     run.add_argument("--redo-from", choices=STAGE_NAMES, help="run this stage and the later ones again")
     run.add_argument("--publish-as", metavar="VIEW", help="point this catalog view at the report")
     run.set_defaults(action=_run)
 
-    query = add_command("query", "show or save the result of one query", False)
+    query = add_command("query", "show or save the result of one query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     query.add_argument("--rows", type=int, default=60, help="how many rows to show; default: %(default)s")
     query.set_defaults(action=_query)
 
-    stream = add_command("stream", "keep a table current as source files arrive", True)
+    stream = add_command("stream", "keep a table current as source files arrive", needs_output=True)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.set_defaults(action=_stream)
 
-    add_lift = add_command("add-lift", "add one week's experiment lifts to the lift_entries table", False)
+    add_lift = add_command("add-lift", "add one week's experiment lifts to the lift_entries table")
     add_lift.add_argument("--week", type=date.fromisoformat, required=True, help="the week's Monday")
     add_lift.add_argument("--pre-existing", type=float, required=True, help="0.05 is a lift of 5%%")
     add_lift.add_argument("--new-pp", type=float, required=True)
     add_lift.set_defaults(action=_add_lift)
 
-    delete_lift = add_command("delete-lift", "delete a mistyped week from the CSV of typed lifts", True)
+    from_csv = add_command("import-lifts", "add the rows of a CSV to the lift_entries table")
+    from_csv.add_argument("file", help="with a header, and the columns of lift_entries after entry_id")
+    from_csv.set_defaults(action=_import_lifts)
+
+    delete_lift = add_command("delete-lift", "delete a mistyped week from the CSV of typed lifts", needs_output=True)
     delete_lift.add_argument("--week-num", type=int, required=True)
     delete_lift.add_argument("--year-num", type=int, required=True)
     delete_lift.set_defaults(action=_delete_lift)

@@ -7,21 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.operators.lifts import invalid_entries, latest_per_week, valid_entries
-from ridegain.outputs import Outputs
-from ridegain.sources.store import StoredTable
+from ridegain.outputs import TYPED_LIFTS, Outputs
+from ridegain.sources.store import StoredTable, read_csv
 from ridegain.sources.warehouse import Warehouse
 
+ENTRIES = "lift_entries"
 
-def record_lift(warehouse: Warehouse, monday: date, pre_existing: float, new_pp: float) -> int:
-    """Add one week's lifts to the log of entries, where they restate any earlier ones, and return their id."""
+
+def _record(warehouse: Warehouse, typed: DataFrame) -> None:
+    """Add a few rows to the log of entries, numbered on from its last in the order given."""
+    last_id = warehouse.read(ENTRIES).agg(F.max("entry_id")).first()[0] if warehouse.has(ENTRIES) else None
+    entry_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+    warehouse.append(ENTRIES, typed.coalesce(1).withColumn("entry_id", entry_id))
+
+
+def record_lift(warehouse: Warehouse, monday: date, pre_existing: float, new_pp: float) -> None:
+    """Add one week's lifts to the log of entries, where they restate any earlier ones."""
     if monday.weekday() != 0:
         raise ValueError(f"a week starts on a Monday, but {monday} is a {monday:%A}")
     if not all(-1 < lift < math.inf for lift in (pre_existing, new_pp)):
         raise ValueError("a lift must be a finite number above -1")
-    entry_id = warehouse.read("lift_entries").agg(F.zeroifnull(F.max("entry_id"))).first()[0] + 1
     year, week, _ = monday.isocalendar()
-    warehouse.append("lift_entries", [(entry_id, week, year, monday.isoformat(), float(pre_existing), float(new_pp))])
-    return entry_id
+    entry = (week, year, monday.isoformat(), float(pre_existing), float(new_pp))
+    _record(warehouse, warehouse.spark.createDataFrame([entry], TYPED_LIFTS))
+
+
+def import_lifts(warehouse: Warehouse, csv_file: str) -> None:
+    """Add the rows of a hand-kept CSV to the log of entries, as typed. Later rows restate earlier ones."""
+    _record(warehouse, read_csv(warehouse.spark, csv_file, TYPED_LIFTS))
 
 
 def append_lifts(entries: DataFrame, outputs: Outputs) -> DataFrame:

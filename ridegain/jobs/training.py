@@ -7,11 +7,9 @@ from ridegain.errors import ModelMismatchError
 from ridegain.models import autoregressive, linear
 from ridegain.models.metrics import score
 from ridegain.operators.activations import BY_REGION_AND_TYPE, BY_TYPE
+from ridegain.operators.joins import union_all
 from ridegain.outputs import Outputs
 from ridegain.settings import Settings
-from ridegain.sources.scratch import stage
-
-RELOAD_TOLERANCE = 1e-6
 
 
 def _training_rows(series: DataFrame, settings: Settings) -> DataFrame:
@@ -29,31 +27,16 @@ def fit_regional_models(series: DataFrame, outputs: Outputs, settings: Settings)
     return outputs.regional_ar_models().replace(models)
 
 
-def check_reloaded(models: DataFrame, scores: DataFrame) -> None:
-    """Raise unless the reloaded models make the training errors that were measured when they were fitted."""
-    training = models.join(scores.where(F.col("phase") == "train"), list(BY_TYPE), "left")
-    agrees = F.abs(F.col("mse") - F.col("sigma2")) <= RELOAD_TOLERANCE * (1 + F.col("sigma2"))
-    failed = training.where(F.col("sigma2").isNotNull() & ~agrees.eqNullSafe(True)).first()
-    if failed is not None:
-        raise ModelMismatchError(
-            f"the reloaded {failed.activation_type} model has a training error of {failed.mse}, "
-            f"not {failed.sigma2}"
-        )
-
-
 def train_and_score(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
     """Train both kinds of model and return their accuracy before and after the launch.
 
-    The autoregressive models replace the saved ones only after they have been reloaded and checked.
+    The autoregressive models replace the saved ones only if, once reloaded, they repeat their training predictions.
     """
     fitted = autoregressive.fit(_training_rows(series, settings), BY_TYPE)
     with outputs.ar_models().replacing(fitted) as reloaded:
-        predictions = autoregressive.predict(series, reloaded, BY_TYPE, settings.launch)
-        ar_scores = stage(score(predictions, BY_TYPE), "model-scores")
-        check_reloaded(reloaded, ar_scores)
-    linear_scores = score(linear.predict(series, BY_TYPE, settings.launch), BY_TYPE)
-
-    def labelled(scores: DataFrame, model: str) -> DataFrame:
-        return scores.select(*BY_TYPE, F.lit(model).alias("model"), *scores.drop(*BY_TYPE).columns)
-
-    return labelled(linear_scores, "linear").unionByName(labelled(ar_scores, "ar"))
+        by_ar = autoregressive.predict(series, reloaded, BY_TYPE, settings.launch)
+        if failed := autoregressive.unreproduced_models(by_ar, reloaded, BY_TYPE).first():
+            raise ModelMismatchError(f"the reloaded {failed.activation_type} model makes other training predictions")
+    predictions = {"linear": linear.predict(series, BY_TYPE, settings.launch), "ar": by_ar}
+    labelled = union_all(weeks.withColumn("model", F.lit(model)) for model, weeks in predictions.items())
+    return score(labelled, [*BY_TYPE, "model"])

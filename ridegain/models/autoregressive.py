@@ -23,7 +23,8 @@ Z_95 = 1.96
 AR_TERMS = [f"ar{lag}" for lag in range(1, MAX_P + 1)]
 COEFFICIENTS = ["intercept", "beta", *AR_TERMS]
 
-# `last_residuals` holds the final p + d values of u, latest first: the state that a forecast starts from.
+# `fitted_values` holds the one-step predictions after the first p + d training weeks, and `last_residuals` the
+# final p + d values of u, latest first: the state that a forecast starts from.
 MODEL_FIELDS = {
     "p": "int",
     "d": "int",
@@ -31,10 +32,11 @@ MODEL_FIELDS = {
     "last_train_week": "date",
     **dict.fromkeys([*COEFFICIENTS, "sigma2"], "double"),
     "training_weeks": "array<date>",
+    "fitted_values": "array<double>",
     "last_residuals": "array<double>",
 }
 MODEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MODEL_FIELDS.items())
-STATE_COLUMNS = ["training_weeks", "last_residuals"]
+STATE_COLUMNS = ["training_weeks", "fitted_values", "last_residuals"]
 
 
 def with_orders(series: DataFrame, orders: Sequence[ArOrder]) -> DataFrame:
@@ -66,10 +68,13 @@ def fit(training: DataFrame, by: Sequence[str], must_vary: Sequence[str] = ("org
             managed, organic = rows["managed"].to_numpy(float), rows["organic"].to_numpy(float)
             regression = Regression(managed, organic, model["p"], model["d"])
             best = regression.fit()
-            intercept, beta = best.regression
-            state = (managed - intercept - beta * organic)[::-1][: model["p"] + model["d"]]
-            model.update(zip(AR_TERMS, best.ar, strict=False))
-            model.update(intercept=intercept, beta=beta, sigma2=regression.sigma2(best), last_residuals=state)
+            (intercept, beta), lags = best.regression, model["p"] + model["d"]
+            model.update(
+                zip(COEFFICIENTS, [intercept, beta, *best.ar], strict=False),
+                sigma2=regression.sigma2(best),
+                fitted_values=managed[lags:] - regression.errors(best),
+                last_residuals=(managed - intercept - beta * organic)[::-1][:lags],
+            )
         return pd.DataFrame([model])
 
     schema = ", ".join([*(f"{name} {kind}" for name, kind in training.select(*by).dtypes), MODEL_SCHEMA])
@@ -154,6 +159,19 @@ def stale_models(series: DataFrame, models: DataFrame, by: Sequence[str], launch
     return compared.where(~F.col("weeks").eqNullSafe(F.col("training_weeks"))).select(*by)
 
 
+def unreproduced_models(predictions: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The series whose training predictions are not the ones that their model made when it was fitted."""
+    training = predictions.where((F.col("phase") == "train") & F.col("predicted_managed").isNotNull())
+    in_order = F.array_sort(F.collect_list(F.struct("week", "predicted_managed")))["predicted_managed"]
+    agreements = F.zip_with("fitted_values", "values", lambda old, new: F.abs(new - old) <= 1e-6 * (1 + F.abs(old)))
+    return (
+        models.where(F.col("fitted_values").isNotNull())
+        .join(training.groupBy(*by).agg(in_order.alias("values")), list(by), "left")
+        .where(~F.forall(agreements, lambda agrees: agrees).eqNullSafe(True))
+        .select(*by)
+    )
+
+
 def compare_orders(series: DataFrame, by: Sequence[str], launch: date, holdout: int = 12) -> DataFrame:
     """Fit every order without the last weeks before the launch, and mark the one that forecasts them best."""
     keys = [*by, "p", "d"]

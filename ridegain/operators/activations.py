@@ -64,7 +64,7 @@ def activation_matrix(weekly: DataFrame) -> DataFrame:
     )
 
 
-def regional_series(latest: DataFrame, home_regions: DataFrame, settings: Settings) -> DataFrame:
+def regional_series(home_regions: DataFrame, latest: DataFrame, settings: Settings) -> DataFrame:
     """Managed and organic activations per home region and activation type, for every week to the report's."""
     kind = F.col(CLEANED_TYPE)
     counts = (

@@ -4,9 +4,10 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegain.functions.calendar import utc_date
 from ridegain.functions.rules import FINISHED, loaded_since
 from ridegain.operators.joins import lookup_join, union_all
 from ridegain.operators.rides import distinct_rides, eligible_riders, enterprise_ride_ids, with_confirmation
@@ -35,6 +36,9 @@ LINKS = (
     Link("program_rides", "business_program_user_id", "program_users", "bp_user_id"),
 )
 
+# The column that says when each source's rows happened.
+EVENT_TIMES = {"rides": "requested_at", "enterprise_rides": "requested_at", "program_user_events": "occurred_at"}
+
 # Each kind of disagreement, with the column of the ride log and of the enterprise log that it compares.
 COMPARED_COLUMNS = {
     "rider_differs": ("rider_id", "passenger_key"),
@@ -64,6 +68,19 @@ def freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return spans.withColumn("days_missing", F.datediff("max_ds", "min_ds") + 1 - F.col("days_present"))
 
 
+def load_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, the rows loaded so many days after they happened, and the share that is in by then."""
+
+    def delays(name: str) -> DataFrame:
+        delay = F.datediff(F.col("ds").cast("date"), utc_date(EVENT_TIMES[name]))
+        return tables[name].select(F.lit(name).alias("table_name"), delay.alias("delay_days")).dropna()
+
+    source = Window.partitionBy("table_name")
+    share = F.sum("row_count").over(source.orderBy("delay_days")) / F.sum("row_count").over(source)
+    counts = union_all(map(delays, tables)).groupBy("table_name", "delay_days").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("loaded_share", share)
+
+
 def _link_effects(link: Link, left: DataFrame, right: DataFrame) -> DataFrame:
     def rows_per_key(table: DataFrame, key: str, name: str) -> DataFrame:
         return table.groupBy(F.col(key).alias("key")).agg(F.count("*").alias(name))
@@ -157,14 +174,14 @@ def ride_outcomes(rides: DataFrame, enterprise_rides: DataFrame, riders: DataFra
     old = distinct_rides(flagged.where(~loaded_since(since))).select(*columns, F.lit(BEFORE_CUTOFF).alias("outcome"))
     recent = distinct_rides(flagged.where(loaded_since(since)))
     recent = with_confirmation(recent, enterprise_ride_ids(enterprise_rides, since))
-    judged = stage(recent.select(*columns, own_fault.alias("outcome")), "ride-outcomes")
+    checked = stage(recent.select(*columns, own_fault.alias("outcome")), "ride-outcomes")
 
     # A ride without a fault of its own stands or falls with its rider.
-    sound = judged.where(F.isnull("outcome")).drop("outcome")
+    sound = checked.where(F.isnull("outcome")).drop("outcome")
     standing = (
         eligible_riders(sound)
         .join(riders.select("rider_id", F.lit(KEPT).alias("outcome")), "rider_id", "left")
         .select("rider_id", F.coalesce("outcome", F.lit("unknown_rider")).alias("outcome"))
     )
     by_rider = lookup_join(sound, standing, "rider_id", spread_by="ride_id").fillna({"outcome": "rider_not_eligible"})
-    return union_all([old, judged.dropna(subset="outcome"), by_rider])
+    return union_all([old, checked.dropna(subset="outcome"), by_rider])

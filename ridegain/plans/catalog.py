@@ -50,7 +50,7 @@ def has_sql(name: str) -> bool:
     return (SQL_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """A DuckDB statement over the source tables, for the default settings, to check a query against.
 
     A file names the other files that it reads from on `-- uses:` lines. They become its WITH clause.

@@ -39,7 +39,14 @@ def matched_rider_effect(spark: SparkSession, data_dir: str, settings: Settings
 
 def managed_propensity_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each rider's chance of being managed, and weights that make organic riders resemble managed ones."""
-    return propensity.propensity_scores(Study(spark, data_dir, settings).panel_totals(), settings)
+    scored = propensity.with_propensity(Study(spark, data_dir, settings).panel_totals(), settings)
+    return scored.select("rider_id", "arm", "propensity", "control_weight")
+
+
+def propensity_weighted_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The difference in differences against organic riders who are weighted to resemble the managed ones."""
+    scored = propensity.with_propensity(Study(spark, data_dir, settings).panel_totals(), settings)
+    return differences.weighted_difference(differences.rider_changes(scored, "control_weight"), settings)
 
 
 def synthetic_control_rides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

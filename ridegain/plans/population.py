@@ -29,9 +29,8 @@ def rider_ride_union(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def dominant_program(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The business program that each rider uses most."""
-    population = Study(spark, data_dir, settings).population
-    tagged = population.confirmed_rides().join(population.program_tags(), "ride_id", "left")
-    return riders.dominant_programs(riders.program_usage(tagged)).withColumnsRenamed(riders.AS_MOST_USED)
+    usage = riders.program_usage(Study(spark, data_dir, settings).population.tagged_rides())
+    return riders.dominant_programs(usage).withColumnsRenamed(riders.AS_MOST_USED)
 
 
 def program_first_activation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +49,7 @@ def program_type_cleaning(spark: SparkSession, data_dir: str, settings: Settings
     """Whether each program user and raw type is managed, organic or pre-btp, with its number of rides."""
     population = Study(spark, data_dir, settings).population
     pairs = population.ride_union().groupBy(*rides.TAG_COLUMNS).agg(F.count("*").alias("num_rides"))
-    cleaned = population.with_program(pairs, spread_by="business_program_type")
+    cleaned = population.with_program(pairs, spread_by="business_program_type", probe=population.program_usage)
     return cleaned.select(*rides.TAG_COLUMNS, "business_program_type_cleaned", "num_rides")
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegain.functions.calendar import utc_date
 from ridegain.operators import activations, audits, incrementality, lifts, weekly_rides
 from ridegain.session import concurrently
 from ridegain.settings import DEFAULTS, Settings
@@ -17,7 +18,14 @@ def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The size, date span and missing days of every dated source and of the ride fact."""
     study = Study(spark, data_dir, settings)
     sources = {name: study.warehouse.read(name) for name, columns in SCHEMAS.items() if "ds" in columns}
-    return audits.freshness({**sources, "ride_fact": study.rider_rides()})
+    fact_days = study.fact_rides().select(utc_date("requested_at").alias("ds"))
+    return audits.freshness({**sources, "ride_fact": fact_days})
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days the rows of each source take to load, which says when a reported week is final."""
+    warehouse = Warehouse(spark, data_dir)
+    return audits.load_delays({table: warehouse.read(table) for table in audits.EVENT_TIMES})
 
 
 def ride_exclusion_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,10 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import utc_date
-from ridegain.functions.rules import is_after_launch
 from ridegain.operators import programs, riders, rides
-from ridegain.operators.joins import lookup_join
 from ridegain.settings import Settings
 from ridegain.sources.scratch import stage
 from ridegain.sources.warehouse import Warehouse
@@ -19,14 +16,15 @@ FACT_SOURCES = ("rides", "enterprise_rides", "program_rides", "riders", "orgs",
 class Population:
     """The rides, programs and riders that a study covers.
 
-    Two intermediate tables feed several steps each, and are staged when first asked for: the recent
-    rides with their tags, and the program directory. All else is lazy. Whatever describes a rider is
-    put together at one row per rider, so the rides themselves pass through only two more joins.
+    The three properties feed several steps each, and are staged when first asked for; the methods are
+    lazy. Whatever describes a rider is put together at one row per rider, so the rides themselves pass
+    through only two more joins.
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
         self._read = warehouse.read
         self._settings = settings
+        self._staged_rides: DataFrame | None = None
 
     def enterprise_ride_ids(self) -> DataFrame:
         """The rides that the business side has recorded since the cutoff."""
@@ -44,26 +42,28 @@ class Population:
         """The program user and type of each ride tagged since the cutoff."""
         return rides.program_tags(self._read("program_rides"), self._settings.ride_cutoff)
 
-    @cached_property
     def tagged_rides(self) -> DataFrame:
         """The confirmed rides with their program tags."""
-        return stage(self.confirmed_rides().join(self.program_tags(), "ride_id", "left"), "tagged-rides")
+        return self.confirmed_rides().join(self.program_tags(), "ride_id", "left")
 
-    def eligible_riders(self) -> DataFrame:
-        """The riders with a confirmed business ride."""
-        return rides.eligible_riders(self.tagged_rides)
+    @property
+    def staged_rides(self) -> DataFrame:
+        """The tagged rides. A step that needs them asks for them first, so that the usage is counted from them."""
+        if self._staged_rides is None:
+            self._staged_rides = stage(self.tagged_rides(), "tagged-rides")
+        return self._staged_rides
 
-    def ride_union(self) -> DataFrame:
-        """The confirmed business rides, and the personal rides of eligible riders."""
-        return rides.rider_ride_union(self.tagged_rides, self.eligible_riders())
+    @cached_property
+    def program_usage(self) -> DataFrame:
+        """Each rider's business rides per program: all that the rider-level steps need of the recent rides."""
+        tagged = self.tagged_rides() if self._staged_rides is None else self._staged_rides
+        return stage(riders.program_usage(tagged), "program-usage")
 
     def program_activations(self) -> DataFrame:
         """Each program user's first activation and its organisation."""
+        eligible = self.program_usage.select("rider_id").distinct()
         return programs.first_activations(
-            self._read("program_rides"),
-            self._read("enterprise_rides"),
-            self.eligible_riders(),
-            self._settings.history_cutoff,
+            self._read("program_rides"), self._read("enterprise_rides"), eligible, self._settings.history_cutoff
         )
 
     @cached_property
@@ -74,10 +74,9 @@ class Population:
         )
         return stage(directory, "program-directory")
 
-    def with_program(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def with_program(self, rows: DataFrame, spread_by: str, probe: DataFrame | None = None) -> DataFrame:
         """Add the activation time and the cleaned type of each row's program user and type."""
-        since = self._settings.program_types_since
-        return programs.with_program(rows, self.program_directory, since, spread_by, probe=self.tagged_rides)
+        return programs.with_program(rows, self.program_directory, self._settings.program_types_since, spread_by, probe)
 
     def first_business_rides(self) -> DataFrame:
         """Each rider's first business ride in the long history."""
@@ -85,42 +84,31 @@ class Population:
 
     def rider_profiles(self) -> DataFrame:
         """The most used program and the segments of each known, eligible rider."""
-        return riders.rider_profiles(
-            self.tagged_rides,
-            self.first_business_rides(),
-            self._read("riders"),
-            self.program_directory,
-            self._settings,
-        )
+        usage, first_rides = self.program_usage, self.first_business_rides()
+        return riders.rider_profiles(usage, first_rides, self._read("riders"), self.program_directory, self._settings)
 
-    def with_profiles(self, confirmed: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The confirmed rides that have a profile, with it and with the fact's day and launch flags."""
-        launch = self._settings.launch
-        described = lookup_join(
-            confirmed, profiles, "rider_id", "inner", spread_by="ride_id", probe=self.tagged_rides
-        )
-        return described.withColumns(
-            {
-                "ds": utc_date("requested_at"),
-                "has_signed_up_after_launch": is_after_launch("signed_up_at", launch),
-                "has_requested_after_launch": is_after_launch("requested_at", launch),
-            }
-        )
+    def ride_union(self) -> DataFrame:
+        """The confirmed business rides, and the personal rides of eligible riders."""
+        return rides.rider_ride_union(self.staged_rides, rides.eligible_riders(self.staged_rides))
+
+    def fact_rides(self) -> DataFrame:
+        """The rides that the fact holds, with only their own columns and tags."""
+        known = rides.eligible_riders(self.staged_rides).join(self._read("riders"), "rider_id", "left_semi")
+        return rides.rides_of(self.staged_rides, known)
+
+    def program_rides(self) -> DataFrame:
+        """The fact's business rides with what it says about their own programs."""
+        known = rides.rides_of(rides.business_rides(self.staged_rides), self._read("riders"))
+        return self.with_program(known, spread_by="ride_id", probe=self.staged_rides)
 
     def rider_rides(self) -> DataFrame:
-        """The rows of the ride fact, without what it says of the ride's own program and of creation times."""
-        return self.with_profiles(self.tagged_rides, self.rider_profiles())
+        """The fact's rides with what it says about their riders, creation times aside."""
+        return riders.with_profiles(self.staged_rides, self.rider_profiles(), self._settings.launch)
 
     def ride_fact(self) -> DataFrame:
         """The whole ride fact. Both of its creation times are those of the rider's most used program."""
-        most_used = f"most_used_{programs.PROGRAM_USER}"
+        with_programs = self.with_program(self.staged_rides, spread_by="ride_id")
         created = programs.creation_times(self._read("program_user_events"), self._settings.event_cutoff)
-        profiles = lookup_join(
-            self.rider_profiles(),
-            created.toDF(most_used, "most_used_bp_created_at"),
-            most_used,
-            spread_by="rider_id",
-            probe=self.tagged_rides.withColumnRenamed(programs.PROGRAM_USER, most_used),
-        )
-        fact = self.with_profiles(self.with_program(self.tagged_rides, spread_by="ride_id"), profiles)
+        profiles = riders.with_creation_time(self.rider_profiles(), created, self.program_usage)
+        fact = riders.with_profiles(with_programs, profiles, self._settings.launch, probe=self.staged_rides)
         return fact.withColumn("bp_created_at", F.col("most_used_bp_created_at"))

@@ -25,6 +25,14 @@ MARKER = "_FINISHED"
 # Readers merge the changes into the last whole version, until there are this many.
 MAX_CHANGE_VERSIONS = 16
 
+CSV_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -165,14 +173,6 @@ class CsvTable(StoredTable):
     Text comes back exactly as it was written, with its white space, and empty text stays apart from null.
     """
 
-    OPTIONS = {
-        "header": True,
-        "dateFormat": "yyyy-MM-dd",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-
     def append_distinct(self, rows: DataFrame) -> DataFrame:
         """Rewrite the file, which is created if need be, with the rows added and exact repeats dropped."""
         self.create_if_missing()
@@ -180,12 +180,17 @@ class CsvTable(StoredTable):
         return self.replace(stored.unionByName(rows.select(*stored.columns)).distinct())
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
-        rows.repartition(1).sortWithinPartitions(*self.order_by, *rows.columns).write.csv(folder, **self.OPTIONS)
+        rows.repartition(1).sortWithinPartitions(*self.order_by, *rows.columns).write.csv(folder, **CSV_OPTIONS)
 
     def _read_folder(self, folder: str) -> DataFrame:
-        # The reader turns both an unquoted empty field and this token into null, so no text may equal it.
-        reader = self.spark.read.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False)
-        return reader.csv(folder, self.schema, mode="FAILFAST", **self.OPTIONS)
+        return read_csv(self.spark, folder, self.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a small CSV whose header must match the schema. A malformed row is an error."""
+    # The reader turns both an unquoted empty field and this token into null, so no text may equal it.
+    reader = spark.read.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema, mode="FAILFAST", **CSV_OPTIONS)
 
 
 def _quoted(identifier: str) -> str:

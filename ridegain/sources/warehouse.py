@@ -1,6 +1,6 @@
 """The raw tables of the ride service, read with declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -81,6 +81,10 @@ def _ddl(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
+def _declared(rows: DataFrame, table: str) -> DataFrame:
+    return rows.select(*(F.col(column).cast(kind) for column, kind in SCHEMAS[table].items()))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder with one Parquet file or folder per table, named `<table>.parquet`, or a database.
@@ -105,15 +109,18 @@ class Warehouse:
             place = f"{place[:-1]}[{place[-1]}]"
         return self._load(self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), table, place)
 
-    def append(self, table: str, rows: Sequence[tuple]) -> None:
-        """Add a few hand-typed rows to a table."""
+    def has(self, table: str) -> bool:
+        """Whether a table exists."""
+        place = self._place(table)
+        return self.spark.catalog.tableExists(place) if self._is_catalog() else Location(self.spark, place).exists()
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a hand-kept table, which is created if need be."""
         if self._is_single_file(table):
             raise ValueError(f"{self._place(table)} is a single file, to which nothing can be added")
-        typed = self.spark.createDataFrame(rows, _ddl(table)).repartition(1)
-        if self._is_catalog():
-            typed.select(*self.spark.table(self._place(table)).columns).write.insertInto(self._place(table))
-        else:
-            typed.write.parquet(self._place(table), mode="append")
+        writer = _declared(rows, table).write.mode("append")
+        save = writer.saveAsTable if self._is_catalog() else writer.parquet
+        save(self._place(table))
 
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise unless the tables have their declared columns; a file's missing one would be read as all null."""
@@ -148,7 +155,7 @@ class Warehouse:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str, place: str) -> DataFrame:
         if self._is_catalog():
-            rows = reader.table(place).select(*(F.col(name).cast(kind) for name, kind in SCHEMAS[table].items()))
+            rows = _declared(reader.table(place), table)
         else:
             rows = reader.schema(_ddl(table)).parquet(place)
         if self.known_at is None or "ds" not in SCHEMAS[table]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridegain.functions.calendar import WEEK, utc_week, within_days
 from ridegain.functions.rules import MANAGED, is_valid_ride
 from ridegain.operators.attribution import with_weights
+from ridegain.operators.riders import with_profiles
 from ridegain.operators.rides import confirmed_rides, valid_deliveries
 from ridegain.operators.weekly_rides import counted_rides, weekly_counts
 from ridegain.session import concurrently
@@ -47,6 +48,7 @@ def incremental_weeks(study: Study) -> StreamJob:
     """Keep the observed and incremental rides per week and segment.
 
     Segments, enterprise matches, lifts and shares are staged when the job is set up, not once per batch.
+    The weeks are the report's, so a run date ahead of today lets the job follow the current week too.
     """
     settings, population = study.settings, study.population
     managed = population.rider_profiles().where(F.col("most_used_business_program_type_cleaned") == MANAGED)
@@ -68,6 +70,7 @@ def incremental_weeks(study: Study) -> StreamJob:
     in_report = within_days("requested_at", settings.launch, settings.report_end)
     arrivals = valid_deliveries(study.warehouse.stream("rides").where(in_report), settings.ride_cutoff)
     confirmed = confirmed_rides(first_deliveries(arrivals, ["ride_id"]), enterprise_ids)
-    counts = weekly_counts(counted_rides(population.with_profiles(confirmed, profiles), settings))
+    described = with_profiles(confirmed, profiles, settings.launch, probe=study.warehouse.read("rides"))
+    counts = weekly_counts(counted_rides(described, settings))
     ledger = study.outputs.table("incremental_weeks", INCREMENTAL_WEEKS, keys=[WEEK, "user_type"])
     return upserting(counts, ledger, with_incremental_rides)

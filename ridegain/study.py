@@ -1,5 +1,6 @@
 """One study of the launch: its sources, its stored tables, and the tables that many analyses start from."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
@@ -39,34 +40,32 @@ class Study:
         settings = replace(self.settings, run_date=run_date or self.settings.run_date, output_dir=None)
         return Study(self.spark, self.warehouse.root, settings, known_at=day)
 
-    def _stored_fact(self) -> DataFrame | None:
+    def _stored_fact_or(self, derive: Callable[[], DataFrame]) -> DataFrame:
         table = self.outputs.ride_fact()
-        return table.read() if table.exists() else None
+        return table.read() if table.exists() else derive()
+
+    def fact_rides(self) -> DataFrame:
+        """The fact's rides with their own columns."""
+        return self._stored_fact_or(self.population.fact_rides)
 
     def rider_rides(self) -> DataFrame:
         """The fact's rides with what it says about their riders."""
-        stored = self._stored_fact()
-        return self.population.rider_rides() if stored is None else stored
+        return self._stored_fact_or(self.population.rider_rides)
 
     def program_rides(self) -> DataFrame:
         """The fact's business rides with what it says about their own programs."""
-        if (stored := self._stored_fact()) is not None:
-            return rides.business_rides(stored)
-        known = rides.rides_of(rides.business_rides(self.population.tagged_rides), self.warehouse.read("riders"))
-        return self.population.with_program(known, spread_by="ride_id")
+        return rides.business_rides(self._stored_fact_or(self.population.program_rides))
 
     def home_regions(self) -> DataFrame:
         """The region with most of each rider's business rides."""
-        stored = self._stored_fact()
-        return riders.home_regions(self.population.tagged_rides if stored is None else stored)
+        return riders.home_regions(self._stored_fact_or(lambda: self.population.staged_rides))
 
     def latest_activations(self) -> DataFrame:
         """Each rider's most recently activated program."""
-        if (stored := self._stored_fact()) is not None:
-            uses = rides.business_rides(stored)
+        if self.outputs.ride_fact().exists():
+            uses = self.program_rides()
         else:
-            usage = riders.program_usage(self.population.tagged_rides)
-            uses = self.population.with_program(usage, spread_by="rider_id")
+            uses = self.population.with_program(self.population.program_usage, spread_by="rider_id")
         return activations.latest_activations(uses, self.warehouse.read("riders"))
 
     def activation_matrix(self) -> DataFrame:
@@ -80,7 +79,7 @@ class Study:
 
     def regional_series(self) -> DataFrame:
         """The weekly activations of each home region and activation type."""
-        return activations.regional_series(self.latest_activations(), self.home_regions(), self.settings)
+        return activations.regional_series(self.home_regions(), self.latest_activations(), self.settings)
 
     def linear_predictions(self) -> DataFrame:
         """The activation matrix with the linear counterfactual."""

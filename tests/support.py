@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridegain.plans.catalog import reference_sql
+from ridegain.plans.catalog import plain_sql
 from ridegain.sources.warehouse import SCHEMAS
 
 
@@ -47,7 +47,7 @@ def duck(data_dir, known_at=None):
 
 def by_sql(name, data_dir, known_at=None):
     """What the plain SQL of a query returns."""
-    return duck(data_dir, known_at).sql(reference_sql(name)).to_arrow_table()
+    return duck(data_dir, known_at).sql(plain_sql(name)).to_arrow_table()
 
 
 def assert_same(result, expected):

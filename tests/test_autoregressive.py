@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from ridegain import Settings
 from ridegain.errors import MissingTableError, ModelMismatchError
 from ridegain.jobs.forecasts import export_forecasts
-from ridegain.jobs.training import check_reloaded, fit_models
+from ridegain.jobs.training import fit_models, train_and_score
 from ridegain.models import autoregressive
-from ridegain.models.metrics import score
 from ridegain.models.summary import summarise
 from ridegain.operators.activations import BY_TYPE
 from ridegain.plans import counterfactuals
@@ -181,11 +180,12 @@ def test_training_scores_both_models(spark, sample_dir, with_sample_fact, output
     assert dict(training) == pytest.approx(dict(tuples(outputs.ar_models().read(), "activation_type", "sigma2")))
 
 
-def test_a_damaged_model_fails_the_reload_check(spark, outputs):
-    series = frame(spark, SERIES, simulated("PP", 40))
-    damaged = fit_models(series, outputs, Settings()).withColumn("beta", F.round("beta", 1))
+def test_a_model_that_does_not_survive_saving_is_not_published(spark, outputs, monkeypatch):
+    fit = autoregressive.fit
+    monkeypatch.setattr(autoregressive, "fit", lambda *args: fit(*args).withColumn("beta", F.round("beta", 2)))
     with pytest.raises(ModelMismatchError):
-        check_reloaded(damaged, score(autoregressive.predict(series, damaged, BY_TYPE, LAUNCH), BY_TYPE))
+        train_and_score(frame(spark, SERIES, simulated("PP", 40)), outputs, Settings())
+    assert not outputs.ar_models().exists()
 
 
 def test_short_or_flat_series_get_no_fit_and_null_forecasts(spark, outputs):

@@ -66,12 +66,24 @@ def test_propensities_minimise_the_penalised_loss(case):
     assert scores.control_weight.to_numpy() == pytest.approx(np.where(is_managed, 1, odds))
 
 
+def test_weighted_effect_applies_the_control_weights(case):
+    weights = causal.managed_propensity_scores(*case).toArrow().to_pandas().set_index("rider_id")
+    panel = by_sql("rider_week_panel", case[1]).to_pandas().eval("total_rides = business_rides + personal_rides")
+    controls = weights.control_weight[weights.arm == "organic"]
+    for row in rows(causal.propensity_weighted_effect(*case)):
+        means = panel.groupby([panel.relative_week >= 0, "rider_id"])[f"{row['outcome']}_rides"].mean()
+        change = means[True] - means[False]
+        expected = change.drop(controls.index).mean() - np.average(change[controls.index], weights=controls)
+        assert row["effect"] == pytest.approx(expected)
+        assert row["effective_controls"] == pytest.approx(controls.sum() ** 2 / (controls**2).sum())
+
+
 def test_propensities_of_separable_and_empty_arms(spark, sample_dir, with_sample_fact):
     totals = Study(spark, sample_dir, with_sample_fact).panel_totals()
     separable = totals.withColumn("arm", F.when(F.col("pre_rides") > 25, "managed").otherwise("organic"))
-    scores = rows(propensity.propensity_scores(separable, Settings()))
+    scores = rows(propensity.with_propensity(separable, Settings()))
     assert sum(row["propensity"] for row in scores) == pytest.approx(sum(row["arm"] == "managed" for row in scores))
-    one_arm = propensity.propensity_scores(totals.where("arm = 'managed'"), Settings())
+    one_arm = propensity.with_propensity(totals.where("arm = 'managed'"), Settings())
     assert set(tuples(one_arm, "propensity", "control_weight")) == {(None, None)}
 
 

@@ -44,3 +44,12 @@ def test_a_lift_can_be_added_restated_and_deleted(outputs, tmp_path, capsys):
     assert main(["query", "lift_lookup_append", *places]) == 0
     assert main(["delete-lift", *places, "--week-num", "1", "--year-num", "2026"]) == 0
     assert outputs.lift_log_csv().read().isEmpty()
+
+
+def test_a_hand_kept_csv_starts_the_log_of_entries(outputs, tmp_path):
+    header = "week_num,year_num,starting_week_date,pre_existing_rider_lift,new_rider_pp_lift"
+    (tmp_path / "lifts.csv").write_text(f"{header}\r\n32,2025,2025-08-04,0.2,1.5\r\n32,2025,2025-08-04,0.02,\r\n")
+    places = ["--data", str(tmp_path / "data"), "--output", outputs.root]
+    assert main(["import-lifts", str(tmp_path / "lifts.csv"), *places]) == 0
+    assert main(["query", "lift_lookup_upsert", *places]) == 0
+    assert tuples(outputs.lift_lookup().read()) == [(date(2025, 8, 4), 32, 2025, 0.02, None, 2)]

@@ -12,7 +12,7 @@ from ridegain.errors import SchemaError
 from ridegain.jobs.weekly_run import STAGE_NAMES, STAGES, run_week
 from ridegain.outputs import Outputs
 from ridegain.plans import report
-from ridegain.plans.catalog import reference_sql
+from ridegain.plans.catalog import plain_sql
 from ridegain.plans.counterfactuals import activation_forecast_export, ar_model_predictions
 from ridegain.sources.store import CsvTable
 from ridegain.study import Study
@@ -46,7 +46,7 @@ def test_report_follows_from_the_exported_forecasts(spark, sample_dir, with_samp
     first_csv, models = csv_rows(outputs.report_csv()), outputs.ar_models().version()
     connection = duck(sample_dir)
     connection.register("exported", outputs.forecasts().read().toArrow())
-    sql = reference_sql("incrementality_report_linear").replace("JOIN excess_activation_share", "JOIN exported")
+    sql = plain_sql("incrementality_report_linear").replace("JOIN excess_activation_share", "JOIN exported")
     assert_same(first, connection.sql(sql).to_arrow_table())
     assert [row[WEEK] for row in first_csv] == [str(week) for (week,) in tuples(first, WEEK)]
 

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridegain.errors import MissingTableError, RideGainError, SchemaError
+from ridegain.outputs import TYPED_LIFTS
 from ridegain.plans.catalog import QUERIES
 from ridegain.sources import store
 from ridegain.sources.scratch import CHECKPOINT_DIR, scratch_folder, stage
@@ -55,7 +56,7 @@ def test_sources_can_be_catalog_tables_and_views(spark, odd_dir):
     for name in ("eligible_riders", "stream_first_activation"):
         assert_same(QUERIES[name](spark, warehouse.root), by_sql(name, odd_dir))
     entry = (1_000, 1, 2026, "2025-12-29", 0.1, 0.2)
-    warehouse.append("lift_entries", [entry])
+    warehouse.append("lift_entries", frame(spark, f"entry_id bigint, {TYPED_LIFTS}", [entry]))
     assert tuples(warehouse.read("lift_entries"))[-1] == entry
 
 
