@@ -1,5 +1,7 @@
 """The riders who can be compared, and their rides in the weeks around the launch."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ def panel_rides(fact: DataFrame, settings: Settings) -> DataFrame:
 
     Each gets its rider's `arm` and its `relative_week`, which is 0 in the launch week.
     """
+    last_week = settings.launch + timedelta(weeks=settings.panel_weeks - 1)
+    if settings.panel_start < settings.ride_cutoff or last_week > settings.report_start:
+        raise ValueError(f"the rides do not cover {settings.panel_weeks} weeks on either side of the launch")
     arm = F.col("most_used_business_program_type_cleaned")
     is_established = F.col("user_first_bp_activated_at") < utc_midnight(settings.panel_start)
     relative_week = weeks_between(settings.launch, utc_date("requested_at"))

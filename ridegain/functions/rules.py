@@ -39,11 +39,7 @@ def loaded_since(day: date) -> Column:
 
 def is_valid_ride() -> Column:
     """A finished, paid ride that the rider took themselves. Zero and negative payments count."""
-    return (
-        (F.col("ride_status") == FINISHED)
-        & ~F.col("is_concierge_ride")
-        & F.col("rider_payment_usd").isNotNull()
-    )
+    return (F.col("ride_status") == FINISHED) & ~F.col("is_concierge_ride") & F.col("rider_payment_usd").isNotNull()
 
 
 def is_valid_business_ride() -> Column:

@@ -3,12 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridegain.jobs.forecasts import export_forecasts, load_models
+from ridegain.jobs.forecasts import ensure_models, export_forecasts
 from ridegain.jobs.lifts import merge_lifts
-from ridegain.jobs.ride_fact import store_ride_fact
-from ridegain.jobs.training import fit_models
+from ridegain.jobs.ride_fact import ensure_ride_fact
 from ridegain.operators.incrementality import unrounded_report, weekly_report, with_lifts_and_shares
 from ridegain.outputs import Outputs
 from ridegain.session import concurrently
@@ -19,33 +17,13 @@ from ridegain.study import Study
 log = logging.getLogger(__name__)
 
 
-def ensure_ride_fact(study: Study) -> None:
-    """Build and store the ride fact if no earlier job has, and warn of one that ends before the report does."""
-    table, report_end = study.outputs.ride_fact(), study.settings.report_end
-    if not table.exists():
-        store_ride_fact(study.population.ride_fact(), table)
-    elif table.read().where(F.col("ds") >= report_end).isEmpty():
-        log.warning("the stored ride fact ends before %s; build or refresh it", report_end)
-
-
-def ensure_models(study: Study) -> None:
-    """Fit and save the models if no earlier job has."""
-    if not study.outputs.ar_models().exists():
-        fit_models(study.activation_series, study.outputs, study.settings)
-
-
-def current_models(study: Study) -> DataFrame:
-    """The saved models, checked against the series, or newly fitted and saved ones if there are none."""
-    obtain = load_models if study.outputs.ar_models().exists() else fit_models
-    return obtain(study.activation_series, study.outputs, study.settings)
-
-
 def write_report(
     weeks: DataFrame, lifts: DataFrame, excess: DataFrame, outputs: Outputs, settings: Settings, rounded: bool = True
 ) -> DataFrame:
     """Replace the report's CSV and table, and return the table as read back."""
     edition = weekly_report if rounded else unrounded_report
-    with outputs.report(rounded).replacing(edition(with_lifts_and_shares(weeks, lifts, excess), settings)) as report:
+    rows = edition(with_lifts_and_shares(weeks, lifts, excess), settings)
+    with outputs.report(rounded).replacing(rows) as report:
         outputs.report_csv(rounded).replace(report)
     log.info("reported the weeks from %s through %s", settings.launch, settings.report_end)
     return report

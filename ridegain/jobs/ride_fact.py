@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridegain.errors import DuplicateKeyError
 from ridegain.sources.scratch import stage
 from ridegain.sources.store import StoredTable
+from ridegain.study import Study
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,7 @@ class FactSpan(NamedTuple):
 def store_ride_fact(fact: DataFrame, table: StoredTable) -> FactSpan:
     """Replace the stored fact, unless a ride occurs twice in the new one, and report its span."""
     with table.replacing(fact) as written:
-        rows, *measures = written.agg(
-            F.count("*"), F.count_distinct("ride_id"), F.min("ds"), F.max("ds")
-        ).first()
+        rows, *measures = written.agg(F.count("*"), F.count_distinct("ride_id"), F.min("ds"), F.max("ds")).first()
         span = FactSpan(*measures)
         if rows != span.rides:
             raise DuplicateKeyError(f"the ride fact has {rows} rows for {span.rides} rides")
@@ -35,11 +34,21 @@ def store_ride_fact(fact: DataFrame, table: StoredTable) -> FactSpan:
     return span
 
 
+def ensure_ride_fact(study: Study) -> None:
+    """Build and store the ride fact if no earlier job has, and warn of one that ends before the report does."""
+    table, report_end = study.outputs.ride_fact(), study.settings.report_end
+    if not table.exists():
+        store_ride_fact(study.population.ride_fact(), table)
+    elif table.read().where(F.col("ds") >= report_end).isEmpty():
+        log.warning("the stored ride fact ends before %s; build or refresh it", report_end)
+
+
 def refresh_ride_fact(fact: DataFrame, table: StoredTable) -> DataFrame:
     """Make the stored fact equal a newly derived one by writing only the rides that differ, and list them.
 
     One late row can change a rider's segment, or a program's activation, and with it rides of any age.
-    So the two facts are compared whole rather than by recent days.
+    So the two facts are compared whole rather than by recent days. Readers merge the changes in as they
+    read; `table.compact()` does that once for all of them.
     """
     stored = table.read()
     row = F.struct(*stored.columns)

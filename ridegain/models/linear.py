@@ -64,9 +64,7 @@ def _errors_from_every_origin(series: DataFrame, by: Sequence[str], first: int,
     )
 
 
-def backtest(
-    series: DataFrame, by: Sequence[str], launch: date, min_weeks: int = 20, horizons: int = 4
-) -> DataFrame:
+def backtest(series: DataFrame, by: Sequence[str], launch: date, min_weeks: int = 20, horizons: int = 4) -> DataFrame:
     """Errors per horizon of forecasts made and scored before the launch. The series must have no gaps."""
     error = F.col("error")
     return (
@@ -82,9 +80,7 @@ def backtest(
     )
 
 
-def placebo_test(
-    series: DataFrame, by: Sequence[str], launch: date, first_placebo: date, weeks: int
-) -> DataFrame:
+def placebo_test(series: DataFrame, by: Sequence[str], launch: date, first_placebo: date, weeks: int) -> DataFrame:
     """The excess found in the `weeks` from the launch, and from each earlier Monday whose weeks end before it."""
     origin, error = F.col("origin"), F.col("error")
     is_placebo = (origin >= first_placebo) & (F.datediff(F.lit(launch), origin) >= 7 * weeks)

@@ -44,9 +44,7 @@ REPORT_COLUMNS = [
 ]
 
 
-def excess_activations(
-    predictions: DataFrame, by: Sequence[str], launch: date, *, rounded: bool = True
-) -> DataFrame:
+def excess_activations(predictions: DataFrame, by: Sequence[str], launch: date, *, rounded: bool = True) -> DataFrame:
     """From the launch on, the whole managed activations above the counterfactual, and their share.
 
     With `rounded`, the prediction is first rounded half to even. Floating-point noise is removed

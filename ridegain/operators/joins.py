@@ -1,14 +1,14 @@
 """Combining tables, also when one key, or the null key, holds much of one of them."""
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegain.session import broadcast_limit, shuffle_partitions
 from ridegain.sources.files import Location
 
 PROBE_FRACTION = 0.01
@@ -60,7 +60,7 @@ def lookup_join(
     row_hash = F.hash(spread_by)
     if as_set and _hot_values(probe, F.xxhash64(*keys, spread_by)):
         rows, row_hash = rows.distinct(), F.hash(*rows.columns)
-    salts = F.when(key_hash.isin(hot), max(_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
+    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn(SALT, F.pmod(row_hash, salts)).join(copied, [*keys, SALT], how).drop(SALT)
 
@@ -68,27 +68,17 @@ def lookup_join(
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether all the files behind a lookup together fit the broadcast limit; false if it has none."""
     spark = lookup.sparkSession
-    limit, files = _broadcast_limit(spark), lookup.inputFiles()
+    limit, files = broadcast_limit(spark), lookup.inputFiles()
     sizes = (Location(spark, unquote(file)).size() for file in files)
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_values(rows: DataFrame, hashed: Column) -> list[int]:
     """The values of a hash that would fill half an average partition, so at most two per partition.
 
     They are estimated from a sample. It steers where rows go, never which rows there are.
     """
-    most = 2 * _partitions(rows.sparkSession)
+    most = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.sample(PROBE_FRACTION, seed=0).select(hashed.alias("value")).rollup("value").count()
     largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
     total = largest.pop(None, 0)

@@ -58,9 +58,7 @@ def with_program(
     programs = directory.select(
         PROGRAM_USER, F.col("first_activated_at").alias("bp_activated_at"), "bp_rewards_eligible"
     )
-    cleaned = clean_program_type(
-        "business_program_type", "bp_activated_at", "bp_rewards_eligible", types_since
-    )
+    cleaned = clean_program_type("business_program_type", "bp_activated_at", "bp_rewards_eligible", types_since)
     return lookup_join(rows, programs, PROGRAM_USER, spread_by=spread_by, probe=probe).select(
         *rows.columns, "bp_activated_at", cleaned.alias("business_program_type_cleaned")
     )

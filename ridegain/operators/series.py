@@ -15,9 +15,7 @@ def week_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     return weeks.select(add_weeks(first, F.col("id").cast("int")).alias(WEEK))
 
 
-def fill_weeks(
-    series: DataFrame, by: Sequence[str], last: date | None = None, fill: int | None = 0
-) -> DataFrame:
+def fill_weeks(series: DataFrame, by: Sequence[str], last: date | None = None, fill: int | None = 0) -> DataFrame:
     """Give each series a row for every `week` from its first through the Monday `last`, or its own last."""
     following = F.lead("week").over(Window.partitionBy(*by).orderBy("week"))
     span = weeks_between("week", F.coalesce(following, add_weeks(last or "week", 1)))

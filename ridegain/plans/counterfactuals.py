@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.jobs.forecasts import export_forecasts
-from ridegain.jobs.report import current_models, ensure_models, ensure_ride_fact
+from ridegain.jobs.forecasts import current_models, ensure_models, export_forecasts
+from ridegain.jobs.ride_fact import ensure_ride_fact
 from ridegain.jobs.training import fit_models, fit_regional_models, train_and_score
 from ridegain.models import autoregressive, linear
 from ridegain.models.metrics import score

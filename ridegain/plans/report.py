@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import WEEK, week_end
 from ridegain.functions.rules import PRE_EXISTING
-from ridegain.jobs.report import current_models, run_report
+from ridegain.jobs.forecasts import current_models
+from ridegain.jobs.report import run_report
 from ridegain.jobs.weekly_run import describe_outputs, run_week
 from ridegain.models import autoregressive
 from ridegain.operators import incrementality, weekly_rides

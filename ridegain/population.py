@@ -1,6 +1,6 @@
 """From the raw tables to the ride fact."""
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ class Population:
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._read = warehouse.read
+        # Each source is listed once, so all steps see the same files even while new ones arrive.
+        self._read = cache(warehouse.read)
         self._settings = settings
         self._staged_rides: DataFrame | None = None
 

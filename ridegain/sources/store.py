@@ -32,6 +32,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a local disk Hadoop keeps a checksum beside each file, and would take an edit by hand for damage.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 @dataclass(frozen=True)
@@ -168,7 +173,7 @@ class StoredTable:
 
 
 class CsvTable(StoredTable):
-    """A table of a few rows per week that people open by hand: one sorted CSV file with a header.
+    """A table of a few rows per week that people open and edit by hand: one sorted CSV file with a header.
 
     Text comes back exactly as it was written, with its white space, and empty text stays apart from null.
     """
@@ -189,7 +194,7 @@ class CsvTable(StoredTable):
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a small CSV whose header must match the schema. A malformed row is an error."""
     # The reader turns both an unquoted empty field and this token into null, so no text may equal it.
-    reader = spark.read.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False, **WITHOUT_LOCAL_CHECKSUMS)
     return reader.csv(path, schema, mode="FAILFAST", **CSV_OPTIONS)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ridegain.errors import SchemaError
+from ridegain.session import shuffle_partitions
 from ridegain.sources.files import Location
 
 # `ds` is the day on which a row was loaded, written yyyy-MM-dd. It may be a partition column.
@@ -73,8 +74,10 @@ CATALOG = "catalog:"
 # Stored types that are read as a declared one without loss.
 READ_AS = {"int": "bigint", "float": "double", "timestamp_ntz": "timestamp"}
 
-# A stream works off a backlog in batches of this size, so that a stop costs at most one of them.
-MAX_BYTES_PER_BATCH = 8 * 1024**3
+# A stream works off a backlog in batches that fill the cluster once, so that a stop costs at most one of them.
+BATCH_BYTES_PER_PARTITION = 128 * 1024**2
+# By default a stream would silently skip a file that is a week older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def _ddl(table: str) -> str:
@@ -107,7 +110,9 @@ class Warehouse:
         if self._is_single_file(table):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             place = f"{place[:-1]}[{place[-1]}]"
-        return self._load(self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), table, place)
+        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
+        return self._load(reader, table, place)
 
     def has(self, table: str) -> bool:
         """Whether a table exists."""

@@ -19,7 +19,8 @@ def ride_ingest(study: Study) -> StreamJob:
     once and both advance in the same commit.
     """
     is_incomplete = F.isnull("rider_id") | F.isnull("requested_at") | F.isnull("is_business_ride")
-    rides = study.warehouse.stream("rides").where(is_valid_ride()).select(
+    valid = study.warehouse.stream("rides").where(is_valid_ride())
+    rides = valid.select(
         "ride_id",
         "rider_id",
         "requested_at",

@@ -26,11 +26,13 @@ def at(text):
 
 
 def deliver(data_dir, table, records):
-    """Add one file of rows to a table. Columns that a row leaves out are null."""
+    """Add one file of rows to a table and return it. Columns that a row leaves out are null."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in SCHEMAS[table].items()])
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    return file
 
 
 def write_tables(data_dir, **tables):

@@ -1,5 +1,6 @@
 """The fitted and resampled estimators, against their optimality conditions and held-out accuracy."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -24,6 +25,11 @@ def case(request, spark):
     return spark, request.getfixturevalue("odd_dir"), Settings(output_dir=request.getfixturevalue("outputs").root)
 
 
+def test_a_panel_that_the_rides_do_not_cover_is_refused(spark, sample_dir, with_sample_fact):
+    with pytest.raises(ValueError, match="22 weeks"):
+        causal.rider_week_panel(spark, sample_dir, replace(with_sample_fact, run_date=date(2025, 12, 31)))
+
+
 def test_bootstrap_agrees_with_the_analytic_error(case):
     exact = rows(by_sql("launch_difference_in_differences", case[1]), "outcome")
     for row, analytic in zip(rows(causal.bootstrap_launch_effect(*case), "outcome"), exact, strict=True):

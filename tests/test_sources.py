@@ -125,3 +125,13 @@ def test_csv_returns_text_and_numbers_exactly(spark, outputs):
     assert_same(table.replace(written), written)
     (file,) = Path(table.folder()).glob("*.csv")
     assert file.read_text().startswith("text,number\n")
+
+
+def test_rows_typed_into_a_csv_by_hand_are_kept(spark, outputs):
+    table = outputs.csv("typed", SCHEMA, order_by="key")
+    table.append_distinct(frame(spark, SCHEMA, [("c", 3)]))
+    (file,) = Path(table.folder()).glob("*.csv")
+    file.write_text(file.read_text() + "a,1\n")
+    table.append_distinct(frame(spark, SCHEMA, [("b", 2), ("c", 3)]))
+    (file,) = Path(table.folder()).glob("*.csv")
+    assert file.read_text() == "key,value\na,1\nb,2\nc,3\n"

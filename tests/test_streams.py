@@ -1,5 +1,6 @@
 """Streams reach the batch result however their rows arrive, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -57,7 +58,7 @@ def test_a_stop_between_writing_and_committing_a_batch(spark, tmp_path, tables,
     for table, records in tables.items():
         for delivery in thirds(records) if table == "rides" else [records]:
             deliver(data_dir, table, delivery)
-    monkeypatch.setattr("ridegain.sources.warehouse.MAX_BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("ridegain.sources.warehouse.BATCH_BYTES_PER_PARTITION", 1)
     upsert, batches = StoredTable.upsert, []
 
     def stop_after_the_second(table, rows):
@@ -92,3 +93,12 @@ def test_ingest_quarantines_incomplete_rides_and_ignores_stray_files(spark, tmp_
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_dir):
     name = "stream_program_user_state"
     assert_same(QUERIES[name](spark, sample_dir), by_sql(name, sample_dir))
+
+
+def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, tmp_path, tables):
+    name, settings = "stream_program_user_state", Settings(output_dir=str(tmp_path / "outputs"))
+    events = tables["program_user_events"]
+    data_dir = write_tables(tmp_path / "data", program_user_events=events[:100])
+    QUERIES[name](spark, data_dir, settings)
+    os.utime(deliver(data_dir, "program_user_events", events[100:]), (1e9, 1e9))
+    assert_same(QUERIES[name](spark, data_dir, settings), by_sql(name, data_dir))
