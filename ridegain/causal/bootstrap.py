@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegain.causal.differences import OUTCOMES, difference_in_differences
 from ridegain.causal.panel import ARMS
+from ridegain.functions.algebra import array_sum
 from ridegain.functions.rules import MANAGED, ORGANIC
 from ridegain.settings import Settings
 from ridegain.sources.scratch import stage
@@ -49,8 +50,8 @@ def _resampled_sums(changes: DataFrame, replicates: int, seed: int) -> DataFrame
 
 def _standard_deviation(values: Column) -> Column:
     """The sample standard deviation of an array, summed in its order so that every digit is reproducible."""
-    mean = F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-    squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value - mean, 2))
+    mean = array_sum(values) / F.size(values)
+    squares = array_sum(F.transform(values, lambda value: F.pow(value - mean, 2)))
     return F.sqrt(squares / (F.size(values) - 1))
 
 

@@ -1,103 +1,51 @@
-"""A synthetic control (Abadie, Diamond and Hainmueller, 2010): a blend of regions that tracks the managed riders.
+"""A synthetic control (Abadie, Diamond and Hainmueller, 2010) for the managed riders' weekly rides.
 
-The weights minimise |target - blend|**2 + RIDGE * |weights|**2 over the simplex. The problem is solved
-in its dual, which has one unknown per week before the launch plus one, however many donors there are.
-A donor's weight is max(0, terms . dual) / RIDGE, where its terms are its scaled weeks and a 1.
+The organic riders of each region are a donor. Every series is divided by its own mean before the launch, and
+the donors are weighted to track the managed riders over those weeks.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.causal.panel import relative_weeks
-from ridegain.errors import ConvergenceError
+from ridegain.causal.simplex import blend_weight
 from ridegain.functions.rules import MANAGED, ORGANIC
 from ridegain.settings import Settings
 
 RIDGE = 0.01
-MAX_PASSES = 200
-STEP_SIZES = 0.6 ** np.arange(40)
-# Up to this many donors fit in a few megabytes and are fetched once. More are scanned on every pass.
+# This many donors take a few megabytes.
 FETCHED_DONORS = 10_000
 
-Grams = Callable[[np.ndarray], np.ndarray]
-
 
 def arm_series(rides: DataFrame, home_regions: DataFrame, settings: Settings) -> DataFrame:
     """Weekly business `rides` as an array, and their `pre_mean`: for managed riders, and per organic region."""
-    rider_weeks = rides.groupBy("rider_id", "arm", "relative_week").agg(F.count_if("is_business_ride").alias("n"))
-    region = F.when(F.col("arm") == ORGANIC, F.col("home_region")).alias("home_region")
     week = F.col("relative_week")
-    by_week = F.map_from_entries(F.collect_list(F.when(week.isNotNull(), F.struct(week, "n"))))
-    before = F.sum(F.when(week.between(-settings.panel_weeks, -1), F.col("n")).otherwise(0))
-    weeks = F.transform(relative_weeks(settings), lambda each: F.zeroifnull(F.try_element_at("by_week", each)))
+    weekly = (
+        rides.groupBy("rider_id", "arm", week)
+        .agg(F.count_if("is_business_ride").alias("rides"))
+        .join(home_regions, "rider_id", "left")
+        .groupBy("arm", F.when(F.col("arm") == ORGANIC, F.col("home_region")).alias("home_region"), week)
+        .agg(F.sum("rides").alias("rides"))
+    )
+    by_week = F.map_from_entries(F.collect_list(F.when(week.isNotNull(), F.struct(week, "rides"))))
+    pre_rides = F.sum(F.when(week.between(-settings.panel_weeks, -1), F.col("rides")).otherwise(0))
+    every_week = F.transform(relative_weeks(settings), lambda each: F.zeroifnull(F.try_element_at("by_week", each)))
     return (
-        rider_weeks.join(home_regions, "rider_id", "left")
-        .groupBy("arm", region, week)
-        .agg(F.sum("n").alias("n"))
-        .groupBy("arm", "home_region")
-        .agg(by_week.alias("by_week"), (before / settings.panel_weeks).alias("pre_mean"))
-        .select("arm", "home_region", weeks.alias("rides"), "pre_mean")
+        weekly.groupBy("arm", "home_region")
+        .agg(by_week.alias("by_week"), (pre_rides / settings.panel_weeks).alias("pre_mean"))
+        .select("arm", "home_region", every_week.alias("rides"), "pre_mean")
     )
 
 
-def _gram_source(donors: DataFrame, fetch_limit: int) -> Grams:
-    """A function from candidate duals to the Gram matrix of the donors that each gives a positive weight."""
-
-    def grams(terms: np.ndarray, duals: np.ndarray) -> np.ndarray:
-        return np.stack([terms[used].T @ terms[used] for used in duals @ terms.T > 0])
-
-    def scanned(duals: np.ndarray) -> np.ndarray:
-        def partition_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            cells = np.ravel(sum((grams(np.stack(batch["terms"]), duals) for batch in batches), 0.0))
-            yield pd.DataFrame({"cell": np.arange(len(cells)), "value": cells})
-
-        parts = donors.select("terms").mapInPandas(partition_sums, "cell bigint, value double")
-        cells = sorted(parts.groupBy("cell").sum("value").collect())
-        return np.reshape([value for _, value in cells], (*duals.shape, -1))
-
-    fetched = np.array([donor.terms for donor in donors.select("terms").take(fetch_limit + 1)])
-    return scanned if len(fetched) > fetch_limit else lambda duals: grams(fetched, duals)
-
-
-def _solve_dual(grams: Grams, target: np.ndarray) -> np.ndarray:
-    """Maximise the piecewise quadratic dual by Newton steps, trying all step sizes in the same pass."""
-    goal = np.append(target, 1.0)
-    base = np.diag(np.append(np.ones(len(target)), 0.0))
-    dual = np.append(np.zeros(len(target)), RIDGE)
-    curvature = base + grams(dual[None])[0] / RIDGE
-    for _ in range(MAX_PASSES):
-        candidates = dual + STEP_SIZES[:, None] * (np.linalg.solve(curvature, goal) - dual)
-        curvatures = base + grams(candidates) / RIDGE
-        values = 2 * candidates @ goal - np.einsum("ci,cij,cj->c", candidates, curvatures, candidates)
-        best = values.argmax()
-        # A full step that keeps the same donors has found the optimum of its piece, and so of the whole.
-        if np.allclose(curvatures[0], curvature, rtol=1e-12, atol=0):
-            return candidates[0]
-        if values[best] <= 2 * dual @ goal - dual @ curvature @ dual:
-            return dual
-        dual, curvature = candidates[best], curvatures[best]
-    raise ConvergenceError(f"the donor weights did not settle in {MAX_PASSES} passes")
-
-
-def _scaled(rides: Column) -> Column:
-    return F.transform(rides, lambda count: count / F.col("pre_mean"))
-
-
 def donor_weights(series: DataFrame, settings: Settings, fetch_limit: int = FETCHED_DONORS) -> DataFrame:
     """The `weight` of each donor region; no rows if there is no donor or nothing to track."""
-    before = _scaled(F.slice("rides", 1, settings.panel_weeks))
+    scaled = F.transform(F.slice("rides", 1, settings.panel_weeks), lambda rides: rides / F.col("pre_mean"))
     usable = series.where(F.col("pre_mean") > 0)
-    target = usable.where(F.col("arm") == MANAGED).select(before).first()
-    donors = usable.where(F.col("home_region").isNotNull()).withColumn("terms", F.array_append(before, 1.0))
+    target = usable.where(F.col("arm") == MANAGED).select(scaled).first()
+    donors = usable.where(F.col("home_region").isNotNull())
     if target is None or donors.isEmpty():
         return donors.select("home_region", F.lit(0.0).alias("weight")).where(F.lit(False))
-    dual = _solve_dual(_gram_source(donors, fetch_limit), np.array(target[0]))
-    score = sum(F.col("terms")[position] * value for position, value in enumerate(dual.tolist()))
-    return donors.select("home_region", F.greatest(score / RIDGE, F.lit(0.0)).alias("weight"))
+    return donors.select("home_region", blend_weight(donors, scaled, target[0], RIDGE, fetch_limit).alias("weight"))
 
 
 def blend(series: DataFrame, weights: DataFrame, settings: Settings) -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array in its order; null if any element is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(features: Sequence[str], coefficients: Sequence[float]) -> Column:
     """A row's linear score."""
     return sum(F.col(name) * float(value) for name, value in zip(features, coefficients, strict=True))

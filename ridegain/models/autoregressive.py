@@ -1,6 +1,8 @@
 """Regressions with autoregressive errors, which give the report its counterfactual.
 
-Models are rows of a table. Each is fitted in a task of its own; predicting from them is plain Spark SQL.
+    managed = intercept + beta * organic + u,  where u, after d differences, is autoregressive of order p
+
+Models are rows of a table. Each is fitted from its own group of weeks; predicting from them is plain Spark SQL.
 Rows count as successive steps, whether or not weeks are missing between them.
 """
 
@@ -11,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegain.functions.algebra import array_sum
 from ridegain.models.estimation import Regression
 from ridegain.operators.series import split_at_launch
 from ridegain.settings import ArOrder
@@ -90,9 +93,8 @@ def _level_weights() -> Column:
 
 
 def _expected(preceding: Column) -> Column:
-    """The expected u after the given values of u, latest first."""
-    terms = F.transform("weights", lambda weight, lag: weight * F.get(preceding, lag))
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    """The expected u after the given values of u, latest first; null if there are fewer than p + d."""
+    return array_sum(F.transform("weights", lambda weight, lag: weight * F.get(preceding, lag)))
 
 
 def _steps_ahead(state: Column, steps: Column) -> Column:

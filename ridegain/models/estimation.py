@@ -4,15 +4,14 @@ The fit is conditional Gaussian maximum likelihood, reached by alternating least
 (Cochrane and Orcutt, 1949).
 """
 
-import sys
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ridegain.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MAX_SWEEPS = 5_000
 RELATIVE_GAIN = 1e-10

@@ -1,21 +1,19 @@
 """How well the autoregressive models are determined, and whether their errors look like white noise."""
 
 import math
-import sys
 from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.models.autoregressive import AR_TERMS, COEFFICIENTS, Z_95
 from ridegain.models.estimation import NOISE, Fit, Regression
+from ridegain.session import ship_with_tasks
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 TERM_STATISTICS = ["estimate", "std_error", "z_value", "p_value", "ci_low", "ci_high"]
 CRITERIA = ["log_likelihood", "aic", "bic", "hqic"]

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL returns in DuckDB."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -33,12 +35,26 @@ LOOKUP_USERS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    """The selected queries and their rows, run a few at a time because each leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, odd_dir)
+        return result, result.toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if "odd_results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    expected = by_sql(name, odd_dir)
-    result = QUERIES[name](spark, odd_dir)
-    assert expected.num_rows > 0
-    assert_same(result, expected)
+def test_on_odd_rows(odd_results, odd_dir, name, capsys):
+    result, actual = odd_results[name].result()
+    assert actual.num_rows > 0
+    assert_same(actual, by_sql(name, odd_dir))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", FACT_READERS)
