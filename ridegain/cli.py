@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the source tables, or catalog:DATABASE")
         command.add_argument("--output", required=needs_output, help="folder of the stored tables")
         command.add_argument("--master", help="Spark master, when not run by spark-submit")
+        command.add_argument("--report-every-week", action="store_true", help="also weeks without pre-existing rides")
         for field in FLAGGED_SETTINGS:
             default = datetime.now(timezone.utc).date() if field.name == "run_date" else field.default
             flag = f"--{field.name.replace('_', '-')}"
@@ -129,7 +130,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ridegain").setLevel(logging.INFO)
     try:
         chosen = {field.name: getattr(args, field.name) for field in FLAGGED_SETTINGS}
-        settings = Settings(output_dir=args.output, **chosen)
+        settings = Settings(output_dir=args.output, report_every_week=args.report_every_week, **chosen)
         args.action(Study(build_session(args.master), args.data, settings), args)
     except (RideGainError, ValueError, AnalysisException, IllegalArgumentException) as error:
         print(f"ridegain: {error}", file=sys.stderr)

@@ -99,9 +99,9 @@ def segments_side_by_side(weekly: DataFrame, launch: date) -> DataFrame:
     return with_week_labels(weekly.groupBy(WEEK).agg(*counts), launch)
 
 
-def reported_weeks(weeks: DataFrame) -> DataFrame:
-    """The weeks that the report shows: those in which pre-existing riders rode."""
-    return weeks.where(F.col("num_rides_pre_existing") > 0)
+def reported_weeks(weeks: DataFrame, settings: Settings) -> DataFrame:
+    """The weeks that the report shows: unless all are asked for, those in which pre-existing riders rode."""
+    return weeks if settings.report_every_week else weeks.where(F.col("num_rides_pre_existing") > 0)
 
 
 def with_pre_existing_increment(weeks: DataFrame) -> DataFrame:
@@ -136,15 +136,15 @@ def _total(columns: Sequence[str]) -> Column:
     return reduce(add, map(F.col, columns))
 
 
-def _with_totals(weeks: DataFrame, increments: Sequence[str], target: int) -> DataFrame:
+def _with_totals(weeks: DataFrame, increments: Sequence[str], settings: Settings) -> DataFrame:
     observed = [f"num_rides_{suffix}" for suffix in SEGMENT_SUFFIXES.values()]
     totals = {"total_incre_rides": _total(increments), "total_observed_rides": _total(observed)}
     return (
-        reported_weeks(weeks)
+        reported_weeks(weeks, settings)
         .withColumns(totals)
         .withColumns({f"cum_{total}": running_total(total) for total in totals})
         .withColumn("cum_baseline_rides", F.col("cum_total_observed_rides") - F.col("cum_total_incre_rides"))
-        .withColumn("progress_t_target", F.col("cum_total_incre_rides") / target)
+        .withColumn("progress_t_target", F.col("cum_total_incre_rides") / settings.target_rides)
     )
 
 
@@ -155,7 +155,7 @@ def weekly_report(weeks: DataFrame, settings: Settings) -> DataFrame:
     """
     increments = ["pre_existing_incr_rides", *(part for part in PP_PARTS + NP_PARTS if "_incre_" in part)]
     parts = with_new_rider_parts(with_pre_existing_increment(weeks))
-    return _with_totals(parts, increments, settings.target_rides).select(*REPORT_COLUMNS)
+    return _with_totals(parts, increments, settings).select(*REPORT_COLUMNS)
 
 
 def unrounded_report(weeks: DataFrame, settings: Settings) -> DataFrame:
@@ -165,7 +165,7 @@ def unrounded_report(weeks: DataFrame, settings: Settings) -> DataFrame:
         name: F.col(f"num_rides_{SEGMENT_SUFFIXES[segment]}") * incremental_weight(F.lit(segment))
         for name, segment in segments.items()
     }
-    return _with_totals(weeks.withColumns(increments), list(increments), settings.target_rides).select(
+    return _with_totals(weeks.withColumns(increments), list(increments), settings).select(
         WEEK,
         "total_observed_rides",
         "pp_share",

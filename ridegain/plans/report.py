@@ -34,7 +34,7 @@ def _linear_weeks(study: Study) -> DataFrame:
 
 def pre_existing_weekly_rides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly and cumulative rides of pre-existing managed riders since the launch."""
-    weeks = incrementality.reported_weeks(Study(spark, data_dir, settings).report_weeks())
+    weeks = incrementality.reported_weeks(Study(spark, data_dir, settings).report_weeks(), settings)
     return weeks.select(*WEEK_COLUMNS, *PRE_EXISTING_COUNTS)
 
 
@@ -67,7 +67,7 @@ def segment_week_counts(spark: SparkSession, data_dir: str, settings: Settings =
 def pre_existing_incremental_rides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rides of pre-existing managed riders that each week's experiment lift explains."""
     study = Study(spark, data_dir, settings)
-    weeks = incrementality.with_lifts(incrementality.reported_weeks(study.report_weeks()), study.lifts())
+    weeks = incrementality.with_lifts(incrementality.reported_weeks(study.report_weeks(), settings), study.lifts())
     explained = incrementality.with_pre_existing_increment(weeks)
     return explained.select(*WEEK_COLUMNS, *PRE_EXISTING_COUNTS, *PRE_EXISTING_PARTS)
 

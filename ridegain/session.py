@@ -11,23 +11,34 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these options: the library works in any session.
-SESSION_OPTIONS = {
+# Results do not depend on any of these options: the library works in any session.
+STARTUP_OPTIONS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("ridegain").config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session for the jobs. The master and the SQL options given to spark-submit are respected."""
+    builder = SparkSession.builder.appName("ridegain").config(map={**STARTUP_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    supply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def supply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set the options that the session leaves open, and return their names."""
+    open_options = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_options:
+        spark.conf.set(key, defaults[key])
+    return open_options
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,6 +21,7 @@ class Settings:
         launch: The Monday on which rewards went live.
         run_date: The day of the run. Reports end on the Sunday before its week.
         target_rides: The incremental rides that the launch should bring within a year.
+        report_every_week: Whether the report also shows the weeks in which no pre-existing rider rode.
         ride_cutoff: First load day of the rides in the ride fact.
         history_cutoff: First load day searched for first activations.
         event_cutoff: First load day of the program user events that count.
@@ -37,6 +38,7 @@ class Settings:
     launch: date = date(2025, 8, 4)
     run_date: date = date(2026, 1, 7)
     target_rides: int = 713_894
+    report_every_week: bool = False
     ride_cutoff: date = date(2025, 1, 1)
     history_cutoff: date = date(2021, 5, 1)
     event_cutoff: date = date(2017, 1, 1)

@@ -29,6 +29,7 @@ CSV_OPTIONS = {
     "header": True,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

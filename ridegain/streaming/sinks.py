@@ -1,13 +1,13 @@
 """The two ways in which a stream reaches a table: appended exactly once, or upserted by key."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegain.outputs import Outputs
+from ridegain.session import supply_defaults
 from ridegain.sources.store import StoredTable
 
 # State grows with the history, so it belongs on disk rather than on the heap.
@@ -20,19 +20,6 @@ STATE_OPTIONS = {
 }
 
 
-@contextmanager
-def _state_options(spark: SparkSession) -> Iterator[None]:
-    """Supply the options that the session leaves open while a query starts and copies them."""
-    open_options = [key for key in STATE_OPTIONS if spark.conf.get(key, None) is None]
-    for key in open_options:
-        spark.conf.set(key, STATE_OPTIONS[key])
-    try:
-        yield
-    finally:
-        for key in open_options:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to `read` the table that it keeps."""
@@ -44,8 +31,13 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_options(self.spark):
+        # A query copies the session's options as it starts, so they can be taken back afterwards.
+        supplied = supply_defaults(self.spark, STATE_OPTIONS)
+        try:
             return self.writer.trigger(**trigger).start()
+        finally:
+            for option in supplied:
+                self.spark.conf.unset(option)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
@@ -67,9 +59,9 @@ def appending(rows: DataFrame, outputs: Outputs, name: str, partition_by: Sequen
 def upserting(
     aggregate: DataFrame, table: StoredTable, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamJob:
-    """Upsert the groups that each batch changes. A replayed batch writes the same rows, so it does no harm.
+    """Upsert the groups that each batch touches. A replayed batch writes the same rows, so it does no harm.
 
-    `finish` turns a batch of changed groups into rows of the table.
+    `finish` turns a batch of such groups into rows of the table.
     """
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(finish(rows)))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegain import Settings
 from ridegain.functions import calendar, rules, uplift
+from ridegain.operators.incrementality import weekly_report, with_lifts_and_shares
 from ridegain.operators.series import fill_weeks, running_total, with_lags
 from ridegain.study import Study
 from tests.made_up import Scenario, at
@@ -154,3 +155,10 @@ def test_fact_holds_the_sound_rides_of_known_business_riders(story):
 def test_activation_during_sunday_counts_from_the_next_week(story):
     first, second = date(2025, 8, 4), date(2025, 8, 11)
     assert tuples(story.counted_rides(), "rider_id", "starting_week_date") == [(5, first), (5, second), (6, second)]
+
+
+def test_weeks_without_pre_existing_rides_are_reported_only_on_request(story):
+    weeks = with_lifts_and_shares(story.report_weeks(), story.lifts(), story.linear_excess())
+    assert weekly_report(weeks, Settings()).isEmpty()
+    every_week = rows(weekly_report(weeks, Settings(report_every_week=True)), "starting_week_date")
+    assert [row["cum_total_observed_rides"] for row in every_week] == [1] + [3] * 21

@@ -117,7 +117,7 @@ def test_a_published_view_shows_the_current_rows(spark, outputs):
 def test_csv_returns_text_and_numbers_exactly(spark, outputs):
     # Made-up text that a CSV reader could mangle.
     texts = [None, "", " ", " a ", "a,b", '"', '""', '"a"', "a\nb", "a\r\nb", "a\r"]
-    texts += ["\\", '\\"', "#a", "null", "\t", "é"]
+    texts += ["\\", '\\"', "#a", "null", "\t", "é", "\0,"]
     numbers = [None, 0.1, -1e-300, 1e22, float("inf"), float("-inf"), float("nan")]
     schema = "text string, number double"
     written = frame(spark, schema, [(text, number) for text in texts for number in numbers])
