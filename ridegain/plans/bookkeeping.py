@@ -18,7 +18,10 @@ def _first_and_latest_counts(study: Study) -> tuple[DataFrame, DataFrame]:
 
 
 def lift_lookup_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the typed lift entries to their CSV, and return it with the number of versions of each week."""
+    """Append the typed lift entries to their CSV, and return it with the number of versions of each week.
+
+    The CSV is the record of what was typed: mistyped and restated weeks stay, and only exact repeats go.
+    """
     study = Study(spark, data_dir, settings)
     typed = lifts.append_lifts(study.warehouse.read("lift_entries"), study.outputs)
     return typed.withColumn("versions", F.count("*").over(Window.partitionBy("starting_week_date")))
@@ -34,13 +37,19 @@ def lift_week_delete(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def lift_lookup_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the typed lift entries into a lookup with one row per week, and quarantine the invalid ones."""
+    """Merge the typed lift entries into a lookup with one row per week, and quarantine the invalid ones.
+
+    The report joins this lookup, so a restated or mistyped entry cannot multiply its rows.
+    """
     study = Study(spark, data_dir, settings)
     return lifts.merge_lifts(study.warehouse.read("lift_entries"), study.outputs)
 
 
 def segment_ledger_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append every week's first and latest ride counts to the CSV ledger, dropping exact repeats."""
+    """Append every week's first and latest ride counts to the CSV ledger, dropping exact repeats.
+
+    It covers pre-existing and new PP riders. A week has two rows where late rides changed its count.
+    """
     study = Study(spark, data_dir, settings)
     first, latest = _first_and_latest_counts(study)
     ledgers.append_counts(first, study.outputs)

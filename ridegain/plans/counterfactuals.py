@@ -92,14 +92,22 @@ def regional_ar_forecasts(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def activation_model_training(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train and score the linear and autoregressive models on the stored ride fact, and save the latter."""
+    """Train and score the linear and autoregressive models on the stored ride fact, and save the latter.
+
+    The result has one row per activation type, model and phase. The launch week trains the line but tests
+    the autoregressive model. Test errors include the launch's own effect, so they are expected to be larger.
+    """
     study = Study(spark, data_dir, settings)
     ensure_ride_fact(study)
     return train_and_score(study.activation_series, study.outputs, settings)
 
 
 def activation_forecast_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast managed activations from the saved models, and export them with the excess over them."""
+    """Forecast managed activations from the saved models, and export them with the excess over them.
+
+    Models are fitted only if none are saved, so the counterfactual stays put from week to week. Saved models
+    are refused once the series has other weeks before the launch than they were trained on.
+    """
     study = Study(spark, data_dir, settings)
     ensure_models(study)
     return export_forecasts(study.activation_series, study.outputs, settings)

@@ -67,7 +67,11 @@ def program_user_lifecycle(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def ride_fact_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build and store one row per ride of a business rider, with programs, activations and segments."""
+    """Build and store one row per ride of a business rider, with programs, activations and segments.
+
+    Every other analysis starts from this table. It replaces the stored one only if no ride occurs twice, and
+    its first and last day are logged so that a stale source shows.
+    """
     study = Study(spark, data_dir, settings)
     table = study.outputs.ride_fact()
     store_ride_fact(study.population.ride_fact(), table)

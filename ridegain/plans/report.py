@@ -92,7 +92,11 @@ def incrementality_report_linear(spark: SparkSession, data_dir: str, settings: S
 
 
 def weekly_incrementality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Produce and store the weekly report of the rides that the launch added, cumulated against the target."""
+    """Produce and store the weekly report of the rides that the launch added, cumulated against the target.
+
+    It runs from the launch through the Sunday before the run date. The lift lookup is brought up to date, the
+    stored fact and saved models are read, or made if missing, and forecasts and report are also written as CSV.
+    """
     return run_report(Study(spark, data_dir, settings))
 
 
@@ -110,7 +114,11 @@ def incrementality_range(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def weekly_run_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the weekly chain as far as the activations, restart it to finish, and describe what it stored."""
+    """Run the weekly chain as far as the activations, restart it to finish, and describe what it stored.
+
+    This is the drill for a stopped run: the second call shares nothing with the first but the output folder.
+    A scheduled run calls `run_week` once.
+    """
     study = Study(spark, data_dir, settings)
     run_week(study, stop_after="activations")
     run_week(Study(spark, data_dir, replace(settings, output_dir=study.outputs.root)))

@@ -61,6 +61,15 @@ def test_an_earlier_run_date_gives_the_first_weeks(spark, sample_dir, with_sampl
     assert rows(report.incrementality_report_linear(spark, sample_dir, earlier), WEEK) == expected
 
 
+def test_weekly_counts_scan_the_stored_fact_once_and_only_since_the_launch(spark, sample_dir, with_sample_fact, capsys):
+    Study(spark, sample_dir, with_sample_fact).report_weeks().explain("formatted")
+    plan = capsys.readouterr().out.splitlines()
+    (partitions,) = (line for line in plan if line.startswith("PartitionFilters"))
+    (columns,) = (line for line in plan if line.startswith("ReadSchema"))
+    assert "has_requested_after_launch" in partitions
+    assert len(columns.split(",")) == 4
+
+
 def test_unrounded_report_keeps_fractions(spark, sample_dir, with_sample_fact, outputs):
     result = rows(report.weekly_incrementality_unrounded(spark, sample_dir, with_sample_fact), WEEK)
     shares = {}
