@@ -2,14 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.session import broadcast_limit, shuffle_partitions
-from ridegain.sources.files import Location
 
 PROBE_FRACTION = 0.01
 MIN_SALTS = 64
@@ -33,7 +30,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup with at most one row per key. The result equals a plain join's.
 
-    A lookup whose files fit the session's broadcast limit is broadcast. Any other is shuffled: the rows
+    A lookup whose sources fit the session's broadcast limit is broadcast. Any other is shuffled: the rows
     of each hot key are spread over all partitions, and only the hot keys' lookup rows are copied.
 
     Args:
@@ -66,11 +63,13 @@ def lookup_join(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all the files behind a lookup together fit the broadcast limit; false if it has none."""
-    spark = lookup.sparkSession
-    limit, files = broadcast_limit(spark), lookup.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
-    return bool(files) and all(total <= limit for total in accumulate(sizes))
+    """Whether all the tables behind a lookup together fit the broadcast limit; false if one's size is unknown.
+
+    A lookup only filters, reduces or matches their rows, so this bound holds where an estimate might not.
+    """
+    tables = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(tables.apply(position).stats().sizeInBytes() for position in range(tables.size()))
+    return size <= broadcast_limit(lookup.sparkSession)
 
 
 def _hot_values(rows: DataFrame, hashed: Column) -> list[int]:

@@ -23,10 +23,6 @@ class Location:
         """Whether this is an existing file rather than a folder."""
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

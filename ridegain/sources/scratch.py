@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegain.errors import RideGainError
+from ridegain.session import is_local
 from ridegain.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RideGainError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ridegain-"))
     return context.getCheckpointDir()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegain.outputs import Outputs
-from ridegain.session import supply_defaults
+from ridegain.session import is_local, supply_defaults
 from ridegain.sources.store import StoredTable
 
 # State grows with the history, so it belongs on disk rather than on the heap.
@@ -20,6 +20,13 @@ STATE_OPTIONS = {
 }
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return STATE_OPTIONS
+    # Every partition opens its own stores, and Spark's default number of them is meant for a cluster.
+    return STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to `read` the table that it keeps."""
@@ -32,7 +39,7 @@ class StreamJob:
         """Look for new files at an interval such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query copies the session's options as it starts, so they can be taken back afterwards.
-        supplied = supply_defaults(self.spark, STATE_OPTIONS)
+        supplied = supply_defaults(self.spark, _state_options(self.spark))
         try:
             return self.writer.trigger(**trigger).start()
         finally:

@@ -58,7 +58,9 @@ def test_copies_of_one_row_are_collapsed_where_they_may_be(full_size_plans, skew
 def test_only_lookups_of_a_checked_size_are_broadcast(spark, lookup):
     stored = stage(lookup, "lookup")
     assert fits_broadcast(stored)
-    assert not fits_broadcast(lookup)
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int")
+    assert not fits_broadcast(unknown_size)
+    assert not fits_broadcast(unknown_size.join(stored, "key", "left_semi"))
     for limit in ("1k", "1000b", "-1"):
         with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert not fits_broadcast(stored)
