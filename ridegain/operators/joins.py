@@ -1,7 +1,9 @@
 """Combining tables, also when one key, or the null key, holds much of one of them."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,14 @@ from pyspark.sql import functions as F
 from ridegain.session import broadcast_limit, shuffle_partitions
 
 PROBE_FRACTION = 0.01
-MIN_SALTS = 64
+# Fewer sampled rows than this are too few to tell a share by, and stand for too few rows to burden a task.
+MIN_SAMPLED_ROWS = 10
+MIN_SALTS_FOR_ALL_ROWS = 128
 SALT = "_salt"
 
+# Gives the share of the rows that each hot key holds, by the key's hash.
+Probe = Callable[[], dict[int, float]]
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
@@ -24,23 +31,21 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
-    probe: DataFrame | None = None,
-    as_set: bool = False,
+    spread_by: Column | str,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with at most one row per key. The result equals a plain join's.
 
-    A lookup whose sources fit the session's broadcast limit is broadcast. Any other is shuffled: the rows
-    of each hot key are spread over all partitions, and only the hot keys' lookup rows are copied.
+    A lookup whose sources fit the session's broadcast limit is broadcast. Any other is shuffled, and each hot key
+    is spread over a number of salts in proportion to its share. Only hot keys' lookup rows are copied, fewer than
+    four times the number of partitions in all on a cluster.
 
     Args:
         how: 'left', 'inner' or 'left_semi'.
-        spread_by: A column of `rows` that varies within a key. The salt is its hash, not a random
+        spread_by: Something of `rows` that varies within a key. The salt is its hash, not a random
             number, so a task that is run again sends each row where it went before.
-        probe: A table with the key columns and their skew, searched for hot keys in place of `rows`
-            when those are a stream or costly to compute twice.
-        as_set: Whether exact copies among `rows` may be dropped. No salt can spread copies, so they
-            are then collapsed if a key is hot even together with `spread_by`.
+        probe: Where to learn the hot keys when `rows` are a stream or costly to compute twice: a table with the
+            key columns and the same skew, or one of its `probes`.
     """
     if how not in ("left", "inner", "left_semi"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
@@ -48,18 +53,25 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    probe = rows if probe is None else probe
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_values(probe, key_hash)
-    if not hot:
+    shares = probe() if callable(probe) else _hot_shares(rows if probe is None else probe, [key_hash])[0]
+    if not shares:
         return rows.join(lookup, keys, how)
 
-    row_hash = F.hash(spread_by)
-    if as_set and _hot_values(probe, F.xxhash64(*keys, spread_by)):
-        rows, row_hash = rows.distinct(), F.hash(*rows.columns)
-    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
+    salts = _salts(key_hash, shares, shuffle_partitions(rows.sparkSession))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn(SALT, F.pmod(row_hash, salts)).join(copied, [*keys, SALT], how).drop(SALT)
+    return rows.withColumn(SALT, F.pmod(F.hash(spread_by), salts)).join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def and_input_split(column: str) -> Column:
+    """A `spread_by` for rows straight from a scan that also parts exact copies, by the split they are read from."""
+    return F.hash(column, F.spark_partition_id())
+
+
+def probes(table: DataFrame, *columns: str) -> dict[str, Probe]:
+    """A probe for each of a table's key columns. They share one scan, made when a join first needs any of them."""
+    found = cache(lambda: dict(zip(columns, _hot_shares(table, list(map(F.xxhash64, columns))), strict=True)))
+    return {column: lambda column=column: found()[column] for column in columns}
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -72,13 +84,26 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= broadcast_limit(lookup.sparkSession)
 
 
-def _hot_values(rows: DataFrame, hashed: Column) -> list[int]:
-    """The values of a hash that would fill half an average partition, so at most two per partition.
+def _hot_shares(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, float]]:
+    """For each hash, the values that would fill over half an average partition, so fewer than two per partition.
 
     They are estimated from a sample. It steers where rows go, never which rows there are.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.sample(PROBE_FRACTION, seed=0).select(hashed.alias("value")).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
-    total = largest.pop(None, 0)
-    return [value for value, count in largest.items() if count * most >= total]
+    sampled = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(F.array(*hashes)).alias("key", "value"))
+    counts = sampled.groupingSets([["key"], ["key", "value"]], "key", "value").count()
+    largest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(len(hashes) * (most + 1))
+    total = max((count for _, _, count in largest), default=0)
+    shares: list[dict[int, float]] = [{} for _ in hashes]
+    for key, value, count in largest:
+        if value is not None and count * most > total:
+            shares[key][value] = count / total
+    return shares
+
+
+def _salts(key_hash: Column, shares: dict[int, float], partitions: int) -> Column:
+    """Each key's number of salts. They are powers of two, so that a few set lookups find them."""
+    by_salts = defaultdict(list)
+    for value, share in shares.items():
+        by_salts[2 ** math.ceil(math.log2(share * max(2 * partitions, MIN_SALTS_FOR_ALL_ROWS)))].append(value)
+    return F.coalesce(*(F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()), F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import hours_between, utc_midnight, utc_week
 from ridegain.functions.rules import FINISHED, clean_program_type, loaded_since
-from ridegain.operators.joins import lookup_join
+from ridegain.operators.joins import Probe, and_input_split, lookup_join
 from ridegain.operators.ordering import first_per_group
 
 PROGRAM_USER = "business_program_user_id"
@@ -18,7 +18,7 @@ def _earliest(records: DataFrame, key: str) -> DataFrame:
 
 
 def first_activations(
-    program_rides: DataFrame, enterprise_rides: DataFrame, eligible: DataFrame, since: date
+    program_rides: DataFrame, enterprise_rides: DataFrame, eligible: DataFrame, since: date, probe: Probe | None = None
 ) -> DataFrame:
     """When each program user first finished an eligible rider's ride, and under which organisation.
 
@@ -32,13 +32,12 @@ def first_activations(
         eligible.select("rider_id"),
         "rider_id",
         "left_semi",
-        spread_by="ride_id",
-        probe=records,
-        as_set=True,
+        spread_by=and_input_split("ride_id"),
+        probe=probe,
     )
     earliest = _earliest(of_eligible, "ride_id")
     tags = program_rides.where(loaded_since(since)).select("ride_id", PROGRAM_USER).dropna()
-    tagged = lookup_join(tags, earliest, "ride_id", "inner", spread_by=PROGRAM_USER, probe=program_rides, as_set=True)
+    tagged = lookup_join(tags, earliest, "ride_id", "inner", spread_by=and_input_split(PROGRAM_USER))
     return _earliest(tagged, PROGRAM_USER).select(
         PROGRAM_USER,
         F.col("requested_at").alias("first_activated_at"),
@@ -46,13 +45,13 @@ def first_activations(
     )
 
 
-def program_directory(activations: DataFrame, orgs: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+def program_directory(activations: DataFrame, orgs: DataFrame, probe: Probe | None = None) -> DataFrame:
     """First activations with their organisation's reward eligibility."""
     return lookup_join(activations, orgs, "org_id", spread_by=PROGRAM_USER, probe=probe)
 
 
 def with_program(
-    rows: DataFrame, directory: DataFrame, types_since: date, spread_by: str, probe: DataFrame | None = None
+    rows: DataFrame, directory: DataFrame, types_since: date, spread_by: str, probe: Probe | None = None
 ) -> DataFrame:
     """Add `bp_activated_at` and `business_program_type_cleaned` to rows with a program user and type."""
     programs = directory.select(

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridegain import Settings
-from ridegain.operators.joins import fits_broadcast, lookup_join
+from ridegain.operators.joins import _salts, and_input_split, fits_broadcast, lookup_join, probes
 from ridegain.operators.ordering import first_per_group, with_previous, with_rank
 from ridegain.operators.programs import first_activations
 from ridegain.sources.scratch import stage
@@ -48,13 +48,25 @@ def test_salted_join_spreads_hot_and_null_keys(full_size_plans, skewed, lookup):
     assert largest_share(lookup_join(skewed, lookup, "key", spread_by="id")) < 1 / 5
 
 
-def test_copies_of_one_row_are_collapsed_where_they_may_be(full_size_plans, skewed, lookup):
-    copies = skewed.withColumn("id", F.when(F.col("key") == 7, 0).otherwise(F.col("id")))
-    joined = lookup_join(copies, lookup, "key", spread_by="id", as_set=True)
-    assert_same(joined, copies.distinct().join(lookup, "key", "left"))
+def test_copies_of_one_row_are_spread_and_all_kept(spark, full_size_plans, lookup):
+    number = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    copies = spark.range(0, ROWS, numPartitions=64).select(number.alias("id"), number.alias("key"))
+    joined = lookup_join(copies, lookup, "key", spread_by=and_input_split("id"))
+    assert_same(joined, copies.join(lookup, "key", "left"))
     assert largest_share(joined) < 1 / 5
 
 
+@pytest.mark.parametrize(("key", "hot_keys"), [("id", 0), ("if(id % 3 = 0, 7, id)", 1), ("id % 300", 300)])
+def test_lookup_copies_stay_within_a_few_times_the_partitions(spark, key, hot_keys):
+    partitions, keyed = 20_000, spark.range(3_000_000).selectExpr(f"{key} AS key")
+    with session_options(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        shares = probes(keyed, "key")["key"]()
+    assert len(shares) == hot_keys
+    salts = [count for (count,) in tuples(spark.range(300).select(_salts(F.xxhash64("id"), shares, partitions)))]
+    assert sum(salts) < 4 * partitions + len(salts)
+    assert max(salts) >= max(shares.values(), default=0) * partitions
+
+
 def test_only_lookups_of_a_checked_size_are_broadcast(spark, lookup):
     stored = stage(lookup, "lookup")
     assert fits_broadcast(stored)
