@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.llm import bpe, pii, quality, tables
+from ridegain.llm import bpe, extraction, jaccard, mixing, neighbours, pii, quality, secret_scan, tables
+from ridegain.llm.secret_scan.scan import THRESHOLD
 from ridegain.llm.spans import listed
+from ridegain.sources.scratch import stage
 
 FOLDS, HELD_OUT_FOLD = 3, 1
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
+QUERY_EVERY, NEIGHBOURS = 20, 20
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by weights learned from the pages that declare their article."""
+    pages = tables.read(spark, data_dir, "pages")
+    extracted = extraction.extract(pages, extraction.train(extraction.self_labelled(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
@@ -22,6 +32,51 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of candidates, and the places, scores and digests of those that are secrets."""
+    forest = secret_scan.train(secret_scan.starter_findings(spark))
+    found = secret_scan.find(tables.read(spark, data_dir, "documents"), forest, path="source")
+    secrets = F.filter("candidates", lambda candidate: candidate["score"] >= THRESHOLD)
+
+    def without_value(secret: Column) -> Column:
+        return secret.withField("sha256", F.sha2(secret["value"], 256)).dropFields("value", "before", "after")
+
+    return found.select(
+        "doc_id",
+        F.size("candidates").cast("long").alias("n_candidates"),
+        F.size(secrets).cast("long").alias("n_secrets"),
+        F.transform(secrets, without_value).alias("secrets"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the least doc_id of its group of near duplicates."""
+    groups = jaccard.near_duplicates(tables.read(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`near_duplicate_groups` with the number of documents that each one links with directly."""
+    groups = jaccard.link_counts(tables.read(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every draw of a document in the default mixture, which evens out the sources at the corpus's own size."""
+    docs = tables.read(spark, data_dir, "documents")
+    sizes = stage(docs.select("doc_id", "source", mixing.word_count("text").alias("n_tokens")), "word-counts")
+    return mixing.mix(sizes, tokens=F.col("n_tokens"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, with the recall that brute force measures for a sample of them."""
+    vectors = tables.read(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    index = neighbours.Index.build(vectors)
+    found = stage(index.search(queries, NEIGHBOURS, index.radius_for(queries, NEIGHBOURS)), "nearest-neighbours")
+    return found.withColumn("sample_recall", F.lit(index.recall_of(found, queries, NEIGHBOURS)))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data.
 
