@@ -39,8 +39,8 @@ def _scanned_grams(terms: DataFrame, duals: np.ndarray) -> np.ndarray:
             sums += _grams(np.stack(batch["terms"]), duals)
         yield pd.DataFrame({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    cells = terms.mapInPandas(task_sums, "cell bigint, value double").groupBy("cell").sum("value").collect()
-    return np.reshape([value for _, value in sorted(cells)], shape)
+    cells = terms.mapInPandas(task_sums, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    return cells.sort_by("cell")[1].to_numpy().reshape(shape)
 
 
 def _solve_dual(grams: Callable[[np.ndarray], np.ndarray], target: np.ndarray, ridge: float) -> np.ndarray:
@@ -66,15 +66,9 @@ def _solve_dual(grams: Callable[[np.ndarray], np.ndarray], target: np.ndarray, r
     raise ConvergenceError(f"the weights did not settle in {MAX_PASSES} passes")
 
 
-def blend_weight(rows: DataFrame, values: Column, target: list[float], ridge: float, fetch_limit: int) -> Column:
-    """The optimal weight of each of one or more rows, as an expression of its array of `values`.
-
-    Up to `fetch_limit` rows are fetched once; a larger table is scanned on every pass.
-    """
+def blend_weight(rows: DataFrame, values: Column, target: list[float], ridge: float) -> Column:
+    """The optimal weight of each of one or more rows, as an expression of its array of `values`."""
     terms = F.array_append(values, 1.0)
-    table = rows.select(terms.alias("terms"))
-    fetched = np.array([row.terms for row in table.take(fetch_limit + 1)])
-    grams = partial(_grams, fetched) if len(fetched) <= fetch_limit else partial(_scanned_grams, table)
-    dual = _solve_dual(grams, np.array(target), ridge)
+    dual = _solve_dual(partial(_scanned_grams, rows.select(terms.alias("terms"))), np.array(target), ridge)
     products = F.zip_with(terms, F.lit(dual.tolist()), lambda term, factor: term * factor)
     return F.greatest(array_sum(products) / ridge, F.lit(0.0))

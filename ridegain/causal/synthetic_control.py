@@ -13,8 +13,6 @@ from ridegain.functions.rules import MANAGED, ORGANIC
 from ridegain.settings import Settings
 
 RIDGE = 0.01
-# This many donors take a few megabytes.
-FETCHED_DONORS = 10_000
 
 
 def arm_series(rides: DataFrame, home_regions: DataFrame, settings: Settings) -> DataFrame:
@@ -37,7 +35,7 @@ def arm_series(rides: DataFrame, home_regions: DataFrame, settings: Settings) ->
     )
 
 
-def donor_weights(series: DataFrame, settings: Settings, fetch_limit: int = FETCHED_DONORS) -> DataFrame:
+def donor_weights(series: DataFrame, settings: Settings) -> DataFrame:
     """The `weight` of each donor region; no rows if there is no donor or nothing to track."""
     scaled = F.transform(F.slice("rides", 1, settings.panel_weeks), lambda rides: rides / F.col("pre_mean"))
     usable = series.where(F.col("pre_mean") > 0)
@@ -45,7 +43,7 @@ def donor_weights(series: DataFrame, settings: Settings, fetch_limit: int = FETC
     donors = usable.where(F.col("home_region").isNotNull())
     if target is None or donors.isEmpty():
         return donors.select("home_region", F.lit(0.0).alias("weight")).where(F.lit(False))
-    return donors.select("home_region", blend_weight(donors, scaled, target[0], RIDGE, fetch_limit).alias("weight"))
+    return donors.select("home_region", blend_weight(donors, scaled, target[0], RIDGE).alias("weight"))
 
 
 def blend(series: DataFrame, weights: DataFrame, settings: Settings) -> DataFrame:

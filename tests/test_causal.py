@@ -117,13 +117,13 @@ def test_synthetic_control_is_the_best_blend(case, outputs):
     assert [row["synthetic_rides"] for row in result] == pytest.approx(weights @ donors.to_numpy() * target[:22].mean())
 
 
-@pytest.mark.parametrize(("regions", "fetch_limit"), [(1, 10), (3, 10), (2_000, 10_000), (40, 10)])
-def test_donor_weights_for_few_and_many_donors(spark, regions, fetch_limit):
+@pytest.mark.parametrize("regions", [1, 3, 40, 2_000])
+def test_donor_weights_for_few_and_many_donors(spark, regions):
     counts = np.random.default_rng(regions).poisson(3, (regions + 1, 44))
     means = counts[:, :22].mean(axis=1)
     series = [("organic", f"{region:04d}", counts[region].tolist(), means[region]) for region in range(regions)]
     series = frame(spark, ARM_SERIES, [*series, ("managed", None, counts[-1].tolist(), means[-1])])
-    weights = tuples(synthetic_control.donor_weights(series.coalesce(2), Settings(), fetch_limit))
+    weights = tuples(synthetic_control.donor_weights(series.coalesce(2), Settings()))
     scaled = counts / means[:, None]
     assert_best_blend(np.array([weight for _, weight in weights]), scaled[:-1], scaled[-1])
 
