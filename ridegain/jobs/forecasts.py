@@ -1,15 +1,16 @@
 """Forecasting from the saved models, and exporting the forecasts."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.errors import ModelMismatchError
-from ridegain.jobs.training import fit_models
+from ridegain.jobs.training import fit_models, fit_regional_models
 from ridegain.models import autoregressive
-from ridegain.operators.activations import BY_TYPE
+from ridegain.operators.activations import BY_REGION_AND_TYPE, BY_TYPE
 from ridegain.operators.incrementality import excess_activations
 from ridegain.outputs import Outputs
 from ridegain.session import concurrently
@@ -19,24 +20,35 @@ from ridegain.study import Study
 log = logging.getLogger(__name__)
 
 
-def load_models(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
-    """The saved models, if they were trained on exactly the weeks that the series has before the launch."""
-    models = outputs.ar_models().read()
-    stale = autoregressive.stale_models(series, models, BY_TYPE, settings.launch).first()
+def _checked(models: DataFrame, series: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    """The models, if they were trained on exactly the weeks that the series has before the launch."""
+    stale = autoregressive.stale_models(series, models, by, settings.launch).first()
     if stale is not None:
         raise ModelMismatchError(
-            f"the {stale.activation_type} series has other weeks before the launch than its saved model "
+            f"the {', '.join(stale)} series has other weeks before the launch than its saved model "
             "was trained on; train the models again"
         )
     return models
 
 
-def ensure_models(study: Study) -> None:
-    """Fit and save the models if no earlier job has."""
-    if not study.outputs.ar_models().exists():
+def load_models(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
+    """The saved models, checked against the series."""
+    return _checked(outputs.ar_models().read(), series, BY_TYPE, settings)
+
+
+def ensure_models(study: Study, retrain: bool = False) -> None:
+    """Fit and save the models if no earlier job has, or in any case to `retrain`."""
+    if retrain or not study.outputs.ar_models().exists():
         fit_models(study.activation_series, study.outputs, study.settings)
 
 
+def current_regional_models(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
+    """The saved regional models, checked against the series, or newly fitted and saved ones if there are none."""
+    if not outputs.regional_ar_models().exists():
+        return fit_regional_models(series, outputs, settings)
+    return _checked(outputs.regional_ar_models().read(), series, BY_REGION_AND_TYPE, settings)
+
+
 def current_models(study: Study) -> DataFrame:
     """The saved models, checked against the series, or newly fitted and saved ones if there are none."""
     obtain = load_models if study.outputs.ar_models().exists() else fit_models

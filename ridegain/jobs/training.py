@@ -1,6 +1,10 @@
 """Training the counterfactual models and saving them as tables."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridegain.errors import ModelMismatchError
@@ -10,21 +14,37 @@ from ridegain.operators.activations import BY_REGION_AND_TYPE, BY_TYPE
 from ridegain.operators.joins import union_all
 from ridegain.outputs import Outputs
 from ridegain.settings import Settings
+from ridegain.sources.store import StoredTable
+
+log = logging.getLogger(__name__)
 
 
 def _training_rows(series: DataFrame, settings: Settings) -> DataFrame:
     return autoregressive.with_orders(series.where(F.col("week") < settings.launch), settings.ar_orders)
 
 
+@contextmanager
+def _saving(models: DataFrame, by: Sequence[str], table: StoredTable) -> Iterator[DataFrame]:
+    """Save models as `replacing` does, and warn of those that did not converge, which the write itself counts."""
+    unsettled, seen = F.when(~F.col("converged"), F.concat_ws(", ", *by)), Observation()
+    observed = models.observe(seen, F.count(unsettled).alias("fits"), F.min(unsettled).alias("example"))
+    with table.replacing(observed) as saved:
+        if seen.get["fits"]:
+            log.warning("%(fits)d fits did not converge, such as %(example)s; see the column `converged`", seen.get)
+        yield saved
+
+
 def fit_models(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
     """Replace the saved model of each activation type, and return the models as read back."""
-    return outputs.ar_models().replace(autoregressive.fit(_training_rows(series, settings), BY_TYPE))
+    with _saving(autoregressive.fit(_training_rows(series, settings), BY_TYPE), BY_TYPE, outputs.ar_models()) as saved:
+        return saved
 
 
 def fit_regional_models(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
     """Replace the saved model of each region and type. A series with nothing to explain stays unfitted."""
     models = autoregressive.fit(_training_rows(series, settings), BY_REGION_AND_TYPE, ("managed", "organic"))
-    return outputs.regional_ar_models().replace(models)
+    with _saving(models, BY_REGION_AND_TYPE, outputs.regional_ar_models()) as saved:
+        return saved
 
 
 def train_and_score(series: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
@@ -33,7 +53,7 @@ def train_and_score(series: DataFrame, outputs: Outputs, settings: Settings) ->
     The autoregressive models replace the saved ones only if, once reloaded, they repeat their training predictions.
     """
     fitted = autoregressive.fit(_training_rows(series, settings), BY_TYPE)
-    with outputs.ar_models().replacing(fitted) as reloaded:
+    with _saving(fitted, BY_TYPE, outputs.ar_models()) as reloaded:
         by_ar = autoregressive.predict(series, reloaded, BY_TYPE, settings.launch)
         if failed := autoregressive.unreproduced_models(by_ar, reloaded, BY_TYPE).first():
             raise ModelMismatchError(f"the reloaded {failed.activation_type} model makes other training predictions")

@@ -34,12 +34,13 @@ MODEL_FIELDS = {
     "train_weeks": "bigint",
     "last_train_week": "date",
     **dict.fromkeys([*COEFFICIENTS, "sigma2"], "double"),
+    "converged": "boolean",
     "training_weeks": "array<date>",
     "fitted_values": "array<double>",
     "last_residuals": "array<double>",
 }
 MODEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MODEL_FIELDS.items())
-STATE_COLUMNS = ["training_weeks", "fitted_values", "last_residuals"]
+STATE_COLUMNS = ["converged", "training_weeks", "fitted_values", "last_residuals"]
 
 
 def with_orders(series: DataFrame, orders: Sequence[ArOrder]) -> DataFrame:
@@ -58,7 +59,8 @@ def _order(p: int, d: int) -> Column:
 def fit(training: DataFrame, by: Sequence[str], must_vary: Sequence[str] = ("organic",)) -> DataFrame:
     """Fit one model per series and order, given by the columns `p` and `d`, on all of its rows.
 
-    A series that is too short, or constant in a `must_vary` column, gets a row with null coefficients.
+    A series that is too short, or constant in a `must_vary` column, gets a row with null coefficients. One
+    whose fit did not settle keeps its best coefficients, with `converged` false.
     """
     keys = [*by, "p", "d"]
 
@@ -75,6 +77,7 @@ def fit(training: DataFrame, by: Sequence[str], must_vary: Sequence[str] = ("org
             model.update(
                 zip(COEFFICIENTS, [intercept, beta, *best.ar], strict=False),
                 sigma2=regression.sigma2(best),
+                converged=best.converged,
                 fitted_values=managed[lags:] - regression.errors(best),
                 last_residuals=(managed - intercept - beta * organic)[::-1][:lags],
             )

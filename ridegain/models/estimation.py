@@ -23,6 +23,7 @@ class Fit(NamedTuple):
 
     regression: np.ndarray
     ar: np.ndarray
+    converged: bool = False
 
 
 class Regression:
@@ -51,7 +52,10 @@ class Regression:
         return np.column_stack([self._design @ np.append(1, -fit.ar), self._residuals(fit.regression)[:, 1:]])
 
     def fit(self) -> Fit:
-        """Re-estimate the lag and the regression coefficients in turn, until neither lowers the error."""
+        """Re-estimate the lag and the regression coefficients in turn, until neither lowers the error.
+
+        After `MAX_SWEEPS` the best fit so far is returned as not `converged`.
+        """
         best = self._refit_regression(Fit(np.zeros(2), np.zeros(self._p)))
         least = self.sigma2(best)
         for _ in range(MAX_SWEEPS):
@@ -62,7 +66,7 @@ class Regression:
                 if error < least * (1 - RELATIVE_GAIN) - NOISE:
                     best, least = candidate, error
             if least == before:
-                break
+                return best._replace(converged=True)
         return best
 
     def _residuals(self, regression: np.ndarray) -> np.ndarray:

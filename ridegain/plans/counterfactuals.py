@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.jobs.forecasts import current_models, ensure_models, export_forecasts
+from ridegain.jobs.forecasts import current_models, current_regional_models, ensure_models, export_forecasts
 from ridegain.jobs.ride_fact import ensure_ride_fact
 from ridegain.jobs.training import fit_models, fit_regional_models, train_and_score
 from ridegain.models import autoregressive, linear
@@ -84,10 +84,10 @@ def regional_ar_fit(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def regional_ar_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each region's autoregressive counterfactual with its 95% interval, to see where the excess is beyond noise."""
+    """Each region's counterfactual by its saved model, with 95% intervals to see where the excess is beyond noise."""
     study = Study(spark, data_dir, settings)
     series = stage(study.regional_series(), "regional-series")
-    models = fit_regional_models(series, study.outputs, settings)
+    models = current_regional_models(series, study.outputs, settings)
     return autoregressive.intervals(series, models, BY_REGION_AND_TYPE, settings.launch)
 
 

@@ -154,11 +154,14 @@ def test_order_selection_scores_each_order_on_the_held_out_weeks(spark, sample_d
         assert model["holdout_rmse"] == pytest.approx(math.sqrt(np.mean(errors**2)))
 
 
-def test_regional_models_are_optimal_even_for_sparse_series(spark, odd_dir):
+def test_regional_models_are_optimal_even_for_sparse_series(spark, odd_dir, outputs):
     by = ("home_region", "activation_type")
     all_series = grouped(by_sql("regional_activation_series", odd_dir), *by)
-    models = rows(counterfactuals.regional_ar_fit(spark, odd_dir))
-    forecasts = grouped(counterfactuals.regional_ar_forecasts(spark, odd_dir), *by)
+    settings = Settings(output_dir=outputs.root)
+    models = rows(counterfactuals.regional_ar_fit(spark, odd_dir, settings))
+    saved = outputs.regional_ar_models().version()
+    forecasts = grouped(counterfactuals.regional_ar_forecasts(spark, odd_dir, settings), *by)
+    assert outputs.regional_ar_models().version() == saved
     assert len(models) == sum(bool(before_launch(series)) for series in all_series.values())
     assert {model["is_fitted"] for model in models} == {True, False}
     for model in models:
@@ -188,6 +191,14 @@ def test_a_model_that_does_not_survive_saving_is_not_published(spark, outputs, m
     assert not outputs.ar_models().exists()
 
 
+def test_a_fit_that_does_not_settle_is_flagged_and_logged(spark, outputs, monkeypatch, caplog):
+    series = frame(spark, SERIES, simulated("PP", 40))
+    assert tuples(fit_models(series, outputs, Settings()), "converged") == [(True,)]
+    monkeypatch.setattr("ridegain.models.estimation.MAX_SWEEPS", 1)
+    assert tuples(fit_models(series, outputs, Settings()), "converged") == [(False,)]
+    assert caplog.text.count("1 fits did not converge, such as PP") == 1
+
+
 def test_short_or_flat_series_get_no_fit_and_null_forecasts(spark, outputs):
     flat = [(kind, week, managed, 5) for kind, week, managed, _ in simulated("PP", 40)]
     series = frame(spark, SERIES, simulated("NP", 19) + flat)
