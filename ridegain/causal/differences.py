@@ -5,12 +5,14 @@ Means are taken of whole rides and divided by the weeks afterwards, so the order
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegain.causal.panel import ARMS
-from ridegain.functions.rules import ORGANIC
+from ridegain.functions.rules import MANAGED, ORGANIC
+from ridegain.models.autoregressive import Z_95
 from ridegain.settings import Settings
+from ridegain.sources.scratch import stage
 
 OUTCOMES = ("business", "personal", "total")
 
@@ -52,6 +54,40 @@ def difference_in_differences(changes: DataFrame, settings: Settings) -> DataFra
     return _per_outcome(changes, estimate)
 
 
+def clustered_difference(changes: DataFrame, settings: Settings) -> DataFrame:
+    """The difference in differences with a standard error that is clustered by `org_id`, and its 95% interval.
+
+    A rider without an organisation is a cluster alone. Riders are totalled per cluster, map side first, and
+    `changes` is read twice: for the arms' means, and for the clusters' deviations from them.
+    """
+    plain = stage(difference_in_differences(changes, settings), "plain-effects")
+
+    def score(estimate: Row) -> Column:
+        def part(arm: str) -> Column:
+            deviation = F.col(estimate.outcome) / settings.panel_weeks - F.lit(estimate[f"{arm}_change"])
+            return _in_arm(arm, F.try_divide(deviation, F.lit(estimate[f"{arm}_riders"])))
+
+        return F.sum(F.coalesce(part(MANAGED), -part(ORGANIC))).alias(estimate.outcome)
+
+    alone = F.when(F.isnull("org_id"), F.col("rider_id")).alias("alone")
+    scores = changes.groupBy("org_id", alone).agg(*map(score, plain.collect()))
+    spread = _per_outcome(scores, lambda total: [F.count("*").alias("clusters"), F.sum(total * total).alias("squares")])
+
+    clusters, sizes = F.col("clusters"), [F.col(f"{arm}_riders") for arm in ARMS]
+    correction = clusters / (clusters - 1) * (sum(sizes) - 1) / (sum(sizes) - 2)
+    std_error = F.when(F.least(clusters, *sizes) >= 2, F.sqrt(F.col("squares") * correction))
+    return plain.join(spread, "outcome").select(
+        "outcome",
+        *sizes,
+        clusters,
+        "effect",
+        F.col("std_error").alias("rider_std_error"),
+        std_error.alias("std_error"),
+        (F.col("effect") - Z_95 * std_error).alias("ci_low"),
+        (F.col("effect") + Z_95 * std_error).alias("ci_high"),
+    )
+
+
 def weighted_difference(changes: DataFrame, settings: Settings) -> DataFrame:
     """The difference in differences with riders weighted by their `control_weight`.
 

@@ -16,14 +16,14 @@ from ridegain.jobs.weekly_run import STAGE_NAMES, describe_outputs, run_week
 from ridegain.plans.catalog import QUERIES
 from ridegain.session import build_session
 from ridegain.settings import Settings
-from ridegain.streaming import entities, rides, weeks
+from ridegain.streaming import entities, ledger, rides, weeks
 from ridegain.study import Study
 
 STREAMS = {
     "ride_ingest": rides.ride_ingest,
     "enterprise_matches": rides.enterprise_matches,
     "region_weeks": weeks.region_weeks,
-    "incremental_weeks": weeks.incremental_weeks,
+    "incremental_weeks": ledger.incremental_weeks,
     "first_activations": entities.first_activations,
     "program_user_states": entities.program_user_states,
 }
@@ -36,8 +36,6 @@ FLAGGED_SETTINGS = [field for field in fields(Settings) if field.type in PARSERS
 def _run(study: Study, args: argparse.Namespace) -> None:
     run_week(study, args.stop_after, args.redo_from)
     if args.stop_after in (None, STAGE_NAMES[-1]):
-        if args.publish_as:
-            study.outputs.report().publish(args.publish_as)
         describe_outputs(study.outputs).show()
         print(f"The report is in {study.outputs.report_csv().folder()}")
 
@@ -63,7 +61,8 @@ def _import_lifts(study: Study, args: argparse.Namespace) -> None:
 
 
 def _delete_lift(study: Study, args: argparse.Namespace) -> None:
-    print(f"{delete_lift_week(study.outputs, args.week_num, args.year_num).count()} rows remain")
+    delete_lift_week(study.warehouse.read("lift_entries"), study.outputs, args.week_num, args.year_num)
+    print(f"The lookup is in {study.outputs.lift_lookup().folder()}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=needs_output, help="folder of the stored tables")
         command.add_argument("--master", help="Spark master, when not run by spark-submit")
         command.add_argument("--report-every-week", action="store_true", help="also weeks without pre-existing rides")
+        command.add_argument("--fact-table", metavar="NAME", help="publish the stored fact as this catalog table")
+        command.add_argument("--report-table", metavar="NAME", help="publish the stored report as this catalog table")
         for field in FLAGGED_SETTINGS:
             default = datetime.now(timezone.utc).date() if field.name == "run_date" else field.default
             flag = f"--{field.name.replace('_', '-')}"
@@ -86,7 +87,6 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", "run or resume the chain from the raw tables to the weekly report", needs_output=True)
     run.add_argument("--stop-after", choices=STAGE_NAMES)
     run.add_argument("--redo-from", choices=STAGE_NAMES, help="run this stage and the later ones again")
-    run.add_argument("--publish-as", metavar="VIEW", help="point this catalog view at the report")
     run.set_defaults(action=_run)
 
     query = add_command("query", "show or save the result of one query")
@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     from_csv.add_argument("file", help="with a header, and the columns of lift_entries after entry_id")
     from_csv.set_defaults(action=_import_lifts)
 
-    delete_lift = add_command("delete-lift", "delete a mistyped week from the CSV of typed lifts", needs_output=True)
+    delete_lift = add_command("delete-lift", "leave a week without lifts until it is typed anew", needs_output=True)
     delete_lift.add_argument("--week-num", type=int, required=True)
     delete_lift.add_argument("--year-num", type=int, required=True)
     delete_lift.set_defaults(action=_delete_lift)
@@ -129,8 +129,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ridegain").setLevel(logging.INFO)
     try:
-        chosen = {field.name: getattr(args, field.name) for field in FLAGGED_SETTINGS}
-        settings = Settings(output_dir=args.output, report_every_week=args.report_every_week, **chosen)
+        chosen = {field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args}
+        settings = Settings(output_dir=args.output, **chosen)
         args.action(Study(build_session(args.master), args.data, settings), args)
     except (RideGainError, ValueError, AnalysisException, IllegalArgumentException) as error:
         print(f"ridegain: {error}", file=sys.stderr)

@@ -17,6 +17,10 @@ class MissingTableError(RideGainError):
     """A job needs a stored table that no earlier job has finished for these settings."""
 
 
+class StaleTableError(RideGainError):
+    """A stored table ends before the report does, and its sources have moved on."""
+
+
 class ModelMismatchError(RideGainError):
     """A saved model does not belong to the series that it is asked to predict."""
 

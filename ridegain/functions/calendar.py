@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The column that names a week, by its Monday, in all tables of weekly rides.
 WEEK = "starting_week_date"
+# The same Monday as the partition column of the ride fact.
+RIDE_WEEK = "ride_week"
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
@@ -44,6 +46,11 @@ def within_days(instant: str, first: date, last: date) -> Column:
     return (F.col(instant) >= utc_midnight(first)) & on_or_before(instant, last)
 
 
+def monday_of(day: date) -> date:
+    """The Monday that starts a day's week."""
+    return day - timedelta(days=day.weekday())
+
+
 def week_end(monday: Day) -> Column:
     """The Sunday that ends a week."""
     return F.date_add(_day(monday), 6)

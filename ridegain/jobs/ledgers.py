@@ -33,11 +33,11 @@ def store_first_counts(counts: DataFrame, outputs: Outputs) -> None:
 
 
 def merge_later_counts(counts: DataFrame, outputs: Outputs) -> DataFrame:
-    """Update the ledger rows whose count has changed, insert the new ones, and return the ledger."""
+    """Update the counts that have changed, insert new ones, remove those that fell to 0, and return the ledger."""
     ledger = outputs.ledger()
     ledger.create_if_missing()
-    stored = ledger.read().select(*KEYS, "first_num_rides", F.col("num_rides").alias("stored_rides"))
-    count = F.col("num_rides")
-    changed = _entries(counts).join(stored, KEYS, "left").where(~count.eqNullSafe(F.col("stored_rides")))
-    ledger.upsert(changed.withColumn("restated", ~count.eqNullSafe(F.col("first_num_rides"))))
-    return ledger.read()
+    later = counts.select(F.col(WEEK).alias(LEDGER_WEEK), "user_type", F.col("num_rides").alias("later_rides"))
+    count = F.coalesce("later_rides", "num_rides")
+    merged = ledger.read().join(later, KEYS, "full").where(count > 0)
+    restated = ~count.eqNullSafe(F.col("first_num_rides"))
+    return ledger.replace(merged.withColumns({"num_rides": count, "restated": restated}))

@@ -1,12 +1,17 @@
-"""Keeping the experiment lifts: a CSV log of what was typed, and the lookup that the report uses."""
+"""Keeping the experiment lifts: a CSV log of what was typed, and the CSV lookup that every report reads.
+
+Both files take in each entry only once. So a row that is deleted or edited, by a command or by hand, stays that
+way until its week is typed anew.
+"""
 
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.operators.lifts import invalid_entries, latest_per_week, valid_entries
+from ridegain.functions.calendar import WEEK, iso_labels
+from ridegain.operators.lifts import check_entries, invalid_entries, latest_per_week, valid_entries
 from ridegain.outputs import TYPED_LIFTS, Outputs
 from ridegain.sources.store import StoredTable, read_csv
 from ridegain.sources.warehouse import Warehouse
@@ -21,15 +26,18 @@ def _record(warehouse: Warehouse, typed: DataFrame) -> None:
     warehouse.append(ENTRIES, typed.coalesce(1).withColumn("entry_id", entry_id))
 
 
-def record_lift(warehouse: Warehouse, monday: date, pre_existing: float, new_pp: float) -> None:
-    """Add one week's lifts to the log of entries, where they restate any earlier ones."""
+def _entry(spark: SparkSession, monday: date, pre_existing: float, new_pp: float) -> DataFrame:
     if monday.weekday() != 0:
         raise ValueError(f"a week starts on a Monday, but {monday} is a {monday:%A}")
     if not all(-1 < lift < math.inf for lift in (pre_existing, new_pp)):
         raise ValueError("a lift must be a finite number above -1")
     year, week, _ = monday.isocalendar()
-    entry = (week, year, monday.isoformat(), float(pre_existing), float(new_pp))
-    _record(warehouse, warehouse.spark.createDataFrame([entry], TYPED_LIFTS))
+    return spark.createDataFrame([(week, year, monday.isoformat(), float(pre_existing), float(new_pp))], TYPED_LIFTS)
+
+
+def record_lift(warehouse: Warehouse, monday: date, pre_existing: float, new_pp: float) -> None:
+    """Add one week's lifts to the log of entries, where they restate any earlier ones."""
+    _record(warehouse, _entry(warehouse.spark, monday, pre_existing, new_pp))
 
 
 def import_lifts(warehouse: Warehouse, csv_file: str) -> None:
@@ -38,19 +46,39 @@ def import_lifts(warehouse: Warehouse, csv_file: str) -> None:
 
 
 def append_lifts(entries: DataFrame, outputs: Outputs) -> DataFrame:
-    """Add entries to the CSV as they were typed, dropping only exact repeats, and return its rows."""
-    return outputs.lift_log_csv().append_distinct(entries)
+    """Add new entries to the log's CSV as they were typed, dropping only exact repeats, and return its rows."""
+    log, logged = outputs.lift_log_csv(), outputs.logged_entries()
+    is_resumed = log.exists() and logged.exists()
+    typed = log.append_distinct(entries.join(logged.read(), "entry_id", "left_anti") if is_resumed else entries)
+    logged.replace(_with_stored(entries.select("entry_id"), logged).distinct())
+    return typed
 
 
-def delete_lift_week(outputs: Outputs, week_num: int, year_num: int) -> DataFrame:
-    """Rewrite the CSV without the rows that were typed with this week and year, and return the rest."""
-    table = outputs.lift_log_csv()
-    is_that_week = F.col("week_num").eqNullSafe(week_num) & F.col("year_num").eqNullSafe(year_num)
-    return table.replace(table.read().where(~is_that_week))
+def read_lookup(outputs: Outputs) -> DataFrame:
+    """The stored lookup.
 
-
-def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.unionByName(table.read().select(*rows.columns)) if table.exists() else rows
+    Raises:
+        ValueError: If an edit by hand left a week twice in it, or a row that no valid entry could have given.
+    """
+    table = outputs.lift_lookup()
+    lookup = table.read()
+    weeks = check_entries(lookup.withColumn(WEEK, F.col(WEEK).cast("string"))).groupBy(WEEK)
+    fault = F.when(F.count("*") > 1, "repeated").otherwise(F.max("reason")).alias("fault")
+    if faulty := weeks.agg(fault).where(F.col("fault").isNotNull()).first():
+        raise ValueError(f"the week {faulty[WEEK]} in {table.folder()} is faulty: {faulty.fault}")
+    return lookup
+
+
+def current_lifts(entries: DataFrame, outputs: Outputs | None) -> DataFrame:
+    """Each week's lifts: those of the stored lookup, if there is one, unless an entry that it has not seen is later."""
+    latest = latest_per_week(valid_entries(entries))
+    if outputs is None or not outputs.lift_lookup().exists():
+        return latest
+    if outputs.merged_entries().exists():
+        seen = outputs.merged_entries().read().select(F.col(WEEK).alias("week"), F.col("entry_id").alias("seen_id"))
+        is_seen = (F.col(WEEK) == F.col("week")) & (F.col("entry_id") <= F.col("seen_id"))
+        latest = latest.join(seen, is_seen, "left_anti")
+    return _overlaid(read_lookup(outputs), latest)
 
 
 def merge_lifts(entries: DataFrame, outputs: Outputs) -> DataFrame:
@@ -58,6 +86,37 @@ def merge_lifts(entries: DataFrame, outputs: Outputs) -> DataFrame:
 
     The greatest entry id wins, so neither the order of entries nor their split into runs matters.
     """
-    lookup, quarantine = outputs.lift_lookup(), outputs.invalid_lifts()
+    merged, quarantine = outputs.merged_entries(), outputs.invalid_lifts()
     quarantine.replace(_with_stored(invalid_entries(entries), quarantine).distinct())
-    return lookup.replace(latest_per_week(_with_stored(valid_entries(entries), lookup)))
+    lookup = outputs.lift_lookup().replace(current_lifts(entries, outputs))
+    merged.replace(latest_per_week(_with_stored(valid_entries(entries), merged)))
+    return lookup
+
+
+def type_lift(outputs: Outputs, monday: date, pre_existing: float, new_pp: float) -> DataFrame:
+    """Put one week's lifts straight into the lookup, without an entry, and return the lookup."""
+    entry = _entry(outputs.spark, monday, pre_existing, new_pp)
+    row = entry.withColumns({WEEK: F.lit(monday), "entry_id": F.lit(None)})
+    return outputs.lift_lookup().replace(_overlaid(read_lookup(outputs), row))
+
+
+def delete_lift_week(entries: DataFrame, outputs: Outputs, week_num: int, year_num: int) -> None:
+    """Delete an ISO week from the lookup, and from the log's CSV the rows that were typed with its numbers.
+
+    The entries are merged first, so that none typed so far brings the week back.
+    """
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.where(~(F.col("week_num").eqNullSafe(week_num) & F.col("year_num").eqNullSafe(year_num)))
+
+    outputs.lift_lookup().replace(others(merge_lifts(entries, outputs).withColumns(iso_labels(WEEK))))
+    if (log := outputs.lift_log_csv()).exists():
+        log.replace(others(log.read()))
+
+
+def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
+    return rows.unionByName(table.read().select(*rows.columns)) if table.exists() else rows
+
+
+def _overlaid(lookup: DataFrame, weeks: DataFrame) -> DataFrame:
+    return lookup.join(weeks, WEEK, "left_anti").unionByName(weeks)

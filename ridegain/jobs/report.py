@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ridegain.jobs.forecasts import ensure_models, export_forecasts
 from ridegain.jobs.lifts import merge_lifts
+from ridegain.jobs.publishing import publish_outputs
 from ridegain.jobs.ride_fact import ensure_ride_fact
 from ridegain.operators.incrementality import unrounded_report, weekly_report, with_lifts_and_shares
 from ridegain.outputs import Outputs
@@ -29,13 +30,17 @@ def write_report(
     return report
 
 
-def run_report(study: Study, rounded: bool = True) -> DataFrame:
-    """Report through the Sunday before the run date, from the stored fact, the saved models and fresh lifts."""
+def run_report(study: Study, *, rounded: bool = True, retrain: bool = False) -> DataFrame:
+    """Report through the Sunday before the run date, and publish the tables that the settings name.
+
+    The stored fact and the lift lookup are brought up to date first. Saved models are kept, so that the
+    counterfactual stays put from week to week, unless `retrain` asks for new ones.
+    """
     outputs, settings = study.outputs, study.settings
     ensure_ride_fact(study)
 
     def forecast() -> DataFrame:
-        ensure_models(study)
+        ensure_models(study, retrain)
         return export_forecasts(study.activation_series, outputs, settings, rounded)
 
     weeks, lifts, excess = concurrently(
@@ -44,4 +49,6 @@ def run_report(study: Study, rounded: bool = True) -> DataFrame:
         lambda: merge_lifts(study.warehouse.read("lift_entries"), outputs),
         forecast,
     )
-    return write_report(weeks, lifts, excess, outputs, settings, rounded)
+    report = write_report(weeks, lifts, excess, outputs, settings, rounded)
+    publish_outputs(study)
+    return report

@@ -1,4 +1,8 @@
-"""Building the stored ride fact, and bringing it up to date."""
+"""Building the stored ride fact, and bringing it up to date.
+
+Beside its rides, each version of the fact keeps what they were derived from: the rider profiles, the program
+directory, and a signature of every load of the sources.
+"""
 
 import logging
 from datetime import date
@@ -8,9 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.errors import DuplicateKeyError
+from ridegain.operators.joins import and_input_split, lookup_join, union_all
+from ridegain.operators.programs import PROGRAM_USER
+from ridegain.population import RIDE_SOURCES, Population
+from ridegain.session import concurrently
 from ridegain.sources.scratch import stage
 from ridegain.sources.store import StoredTable
-from ridegain.study import Study
+from ridegain.study import LoadChanges, Study
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +31,9 @@ class FactSpan(NamedTuple):
     last_day: date | None
 
 
-def store_ride_fact(fact: DataFrame, table: StoredTable) -> FactSpan:
+def store_ride_fact(population: Population, table: StoredTable) -> FactSpan:
     """Replace the stored fact, unless a ride occurs twice in the new one, and report its span."""
-    with table.replacing(fact) as written:
+    with table.replacing(population.ride_fact(), _basis(population)) as written:
         rows, *measures = written.agg(F.count("*"), F.count_distinct("ride_id"), F.min("ds"), F.max("ds")).first()
         span = FactSpan(*measures)
         if rows != span.rides:
@@ -35,27 +43,32 @@ def store_ride_fact(fact: DataFrame, table: StoredTable) -> FactSpan:
 
 
 def ensure_ride_fact(study: Study) -> None:
-    """Build and store the ride fact if no earlier job has, and warn of one that ends before the report does."""
-    table, report_end = study.outputs.ride_fact(), study.settings.report_end
+    """Build the stored fact if there is none, and refresh it if its sources have changed since."""
+    table = study.outputs.ride_fact()
     if not table.exists():
-        store_ride_fact(study.population.ride_fact(), table)
-    elif table.read().where(F.col("ds") >= report_end).isEmpty():
-        log.warning("the stored ride fact ends before %s; build or refresh it", report_end)
+        store_ride_fact(study.population, table)
+    elif load_changes := study.load_changes():
+        refresh_ride_fact(study, load_changes)
 
 
-def refresh_ride_fact(fact: DataFrame, table: StoredTable) -> DataFrame:
-    """Make the stored fact equal a newly derived one by writing only the rides that differ, and list them.
+def refresh_ride_fact(study: Study, load_changes: LoadChanges | None = None) -> DataFrame:
+    """Make the stored fact equal a rebuild by deriving and writing only the rides that can differ, and list them.
 
-    One late row can change a rider's segment, or a program's activation, and with it rides of any age.
-    So the two facts are compared whole rather than by recent days. Readers merge the changes in as they
-    read; `table.compact()` does that once for all of them.
+    One late row can change a rider's segment, or a program's activation, and with it rides of any age. So the
+    profiles and the directory are derived anew and compared with the stored ones. The rides in question are those
+    of the riders and programs that differ, and those in the loads that changed. Readers merge the changes in as
+    they read; `table.compact()` does that once for all of them.
     """
+    population, table = study.population, study.outputs.ride_fact()
     stored = table.read()
+    load_changes = load_changes or study.load_changes()
+    suspects = stage(_suspect_rides(population, table, stored, load_changes), "suspect-rides")
     row = F.struct(*stored.columns)
+    old = stored.join(suspects, "ride_id", "left_semi").select("ride_id", row.alias("old"))
+    new = population.ride_fact(suspects).select("ride_id", row.alias("new"))
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     differences = (
-        fact.select("ride_id", row.alias("new"))
-        .join(stored.select("ride_id", row.alias("old")), "ride_id", "full")
+        new.join(old, "ride_id", "full")
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(
             "ride_id",
@@ -70,8 +83,40 @@ def refresh_ride_fact(fact: DataFrame, table: StoredTable) -> DataFrame:
     counts = dict(changes.groupBy("change_type").count().collect())
     if "delete" in counts:
         # Rides leave only when rows were removed from a source, which is rare enough for a rewrite.
-        store_ride_fact(fact, table)
-    elif counts:
-        table.upsert(changes.select("new.*"))
+        store_ride_fact(population, table)
+    elif counts or load_changes:
+        table.upsert(changes.select("new.*"), _basis(population))
     log.info("refreshed %s: %s", table.path, counts or "no changes")
     return changes.drop("new")
+
+
+def _basis(population: Population) -> dict[str, DataFrame]:
+    return {"profiles": population.fact_profiles, "programs": population.program_directory, "loads": population.loads()}
+
+
+def _suspect_rides(population: Population, table: StoredTable, fact: DataFrame, changes: LoadChanges) -> DataFrame:
+    """The ids of the rides that may have entered, left or changed. A load that lost rows puts all in question."""
+    profiles, programs = population.fact_profiles, population.program_directory
+    changed_riders, changed_programs = concurrently(
+        table.spark,
+        lambda: _changed_keys(table.read_beside("profiles"), profiles, "rider_id"),
+        lambda: _changed_keys(table.read_beside("programs"), programs, PROGRAM_USER),
+    )
+
+    def among(rides: DataFrame, keys: DataFrame) -> DataFrame:
+        narrow = rides.select("ride_id", *keys.columns)
+        return lookup_join(narrow, keys, keys.columns, "left_semi", spread_by=and_input_split("ride_id"))
+
+    suspects = [among(population.recent("rides"), changed_riders), among(fact, changed_programs)]
+    for source in RIDE_SOURCES:
+        gains = changes.get(source, {})
+        suspects.append(population.recent(source).where(F.col("ds").isin(list(gains))))
+        if min(gains.values(), default=0) < 0:
+            suspects.append(fact)
+    return union_all(rides.select("ride_id") for rides in suspects).distinct()
+
+
+def _changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    row = F.struct(*old.columns)
+    both = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), key, "full")
+    return stage(both.where(~F.col("old").eqNullSafe(F.col("new"))).select(key), "changed-keys")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.jobs.forecasts import export_forecasts
-from ridegain.jobs.lifts import merge_lifts
+from ridegain.jobs.lifts import merge_lifts, read_lookup
+from ridegain.jobs.publishing import publish_outputs
 from ridegain.jobs.report import write_report
 from ridegain.jobs.ride_fact import store_ride_fact
 from ridegain.jobs.training import fit_models
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 def _build_fact(study: Study, outputs: Outputs) -> None:
-    store_ride_fact(study.population.ride_fact(), outputs.ride_fact())
+    store_ride_fact(study.population, outputs.ride_fact())
 
 
 def _merge_lifts(study: Study, outputs: Outputs) -> None:
@@ -49,7 +50,7 @@ def _forecast(study: Study, outputs: Outputs) -> None:
 
 
 def _report(study: Study, outputs: Outputs) -> None:
-    lifts, excess = outputs.lift_lookup().read(), outputs.forecasts().read()
+    lifts, excess = read_lookup(outputs), outputs.forecasts().read()
     write_report(study.report_weeks(), lifts, excess, outputs, study.settings)
 
 
@@ -100,6 +101,7 @@ def run_week(study: Study, stop_after: str | None = None, redo_from: str | None
         if stage.name == stop_after:
             break
         previous_version = stage.table(outputs).version()
+    publish_outputs(study)
     return ran
 
 

@@ -31,6 +31,12 @@ def fit(series: DataFrame, by: Sequence[str], launch: date) -> DataFrame:
     return training.agg(*line, F.count("*").alias("train_weeks"), F.max("week").alias("last_train_week"))
 
 
+def apply(series: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every week with the prediction of a line that was fitted elsewhere; null where there is none."""
+    predicted = _predicted("organic").alias("predicted_managed")
+    return series.join(lines, list(by), "left").select(*by, "week", "managed", "organic", predicted)
+
+
 def predict(series: DataFrame, by: Sequence[str], launch: date) -> DataFrame:
     """Every week with the prediction and error of the line that `fit` gives; null where there is none.
 

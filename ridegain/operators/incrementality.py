@@ -99,9 +99,14 @@ def segments_side_by_side(weekly: DataFrame, launch: date) -> DataFrame:
     return with_week_labels(weekly.groupBy(WEEK).agg(*counts), launch)
 
 
+def is_reported(settings: Settings) -> Column:
+    """Whether the report shows a week: unless all are asked for, only if pre-existing riders rode in it."""
+    return F.lit(settings.report_every_week) | (F.col("num_rides_pre_existing") > 0)
+
+
 def reported_weeks(weeks: DataFrame, settings: Settings) -> DataFrame:
-    """The weeks that the report shows: unless all are asked for, those in which pre-existing riders rode."""
-    return weeks if settings.report_every_week else weeks.where(F.col("num_rides_pre_existing") > 0)
+    """The weeks that the report shows."""
+    return weeks.where(is_reported(settings))
 
 
 def with_pre_existing_increment(weeks: DataFrame) -> DataFrame:
@@ -148,14 +153,18 @@ def _with_totals(weeks: DataFrame, increments: Sequence[str], settings: Settings
     )
 
 
+def with_increments(weeks: DataFrame) -> DataFrame:
+    """Add all parts in whole rides, and the sum of the incremental ones as `total_incre_rides`."""
+    increments = ["pre_existing_incr_rides", *(part for part in PP_PARTS + NP_PARTS if "_incre_" in part)]
+    return with_new_rider_parts(with_pre_existing_increment(weeks)).withColumn("total_incre_rides", _total(increments))
+
+
 def weekly_report(weeks: DataFrame, settings: Settings) -> DataFrame:
     """The report in whole rides, from weeks that carry their segments' rides, lifts and shares.
 
     A week with a missing lift or share has a null total, which the running total then skips.
     """
-    increments = ["pre_existing_incr_rides", *(part for part in PP_PARTS + NP_PARTS if "_incre_" in part)]
-    parts = with_new_rider_parts(with_pre_existing_increment(weeks))
-    return _with_totals(parts, increments, settings).select(*REPORT_COLUMNS)
+    return _with_totals(with_increments(weeks), ["total_incre_rides"], settings).select(*REPORT_COLUMNS)
 
 
 def unrounded_report(weeks: DataFrame, settings: Settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """The hand-typed log of weekly experiment lifts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def valid_entries(entries: DataFrame) -> DataFrame:
     return valid.select(F.col("week").alias(WEEK), *LIFTS, "entry_id")
 
 
+def typed_through(entries: DataFrame, last_week: date) -> DataFrame:
+    """The valid entries that were typed before the first valid one for a week after `last_week`."""
+    valid = valid_entries(entries)
+    first_later = valid.where(F.col(WEEK) > last_week).agg(F.min("entry_id")).first()[0]
+    return valid if first_later is None else valid.where(F.col("entry_id") < first_later)
+
+
 def invalid_entries(entries: DataFrame) -> DataFrame:
     """The invalid entries as typed, each with its reason."""
     return check_entries(entries).where(F.col("reason").isNotNull()).drop("week")

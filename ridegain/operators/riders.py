@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import utc_date
+from ridegain.functions.calendar import RIDE_WEEK, utc_date, utc_week
 from ridegain.functions.rules import is_after_launch, is_valid_business_ride, loaded_since, sub_user_type, user_type
-from ridegain.operators.joins import lookup_join
+from ridegain.operators.joins import Probe, lookup_join
 from ridegain.operators.ordering import first_per_group
 from ridegain.operators.programs import PROGRAM_USER, with_program
 from ridegain.operators.rides import TAG_COLUMNS, business_rides
@@ -34,7 +34,7 @@ def first_business_rides(rides: DataFrame, since: date) -> DataFrame:
 
 
 def rider_profiles(
-    usage: DataFrame, first_rides: DataFrame, riders: DataFrame, directory: DataFrame, settings: Settings
+    usage: DataFrame, first_rides: DataFrame, riders: DataFrame, directory: DataFrame, settings: Settings, probe: Probe
 ) -> DataFrame:
     """The most used program, the first business ride and the segments of each known rider with any usage."""
     known = (
@@ -43,25 +43,26 @@ def rider_profiles(
         .join(first_rides, "rider_id", "left")
     )
     return (
-        with_program(known, directory, settings.program_types_since, spread_by="rider_id", probe=usage)
+        with_program(known, directory, settings.program_types_since, spread_by="rider_id", probe=probe)
         .withColumnsRenamed(AS_MOST_USED)
         .withColumn("user_type", user_type("user_first_bp_activated_at", "signed_up_at", settings.launch))
         .withColumn("sub_user_type", sub_user_type("user_type", "most_used_business_program_type_cleaned"))
     )
 
 
-def with_creation_time(profiles: DataFrame, created: DataFrame, usage: DataFrame) -> DataFrame:
+def with_creation_time(profiles: DataFrame, created: DataFrame, probe: Probe) -> DataFrame:
     """Add when each rider's most used program user was created."""
     names = AS_MOST_USED | {"created_at": "most_used_bp_created_at"}
-    times, probe = created.withColumnsRenamed(names), usage.withColumnsRenamed(names)
+    times = created.withColumnsRenamed(names)
     return lookup_join(profiles, times, names[PROGRAM_USER], spread_by="rider_id", probe=probe)
 
 
-def with_profiles(rides: DataFrame, profiles: DataFrame, launch: date, probe: DataFrame | None = None) -> DataFrame:
-    """The rides whose rider has a profile, with that profile, the ride's day and the two launch flags."""
+def with_profiles(rides: DataFrame, profiles: DataFrame, launch: date, probe: Probe | None = None) -> DataFrame:
+    """The rides whose rider has a profile, with that profile, the ride's day and week, and the launch flags."""
     return lookup_join(rides, profiles, "rider_id", "inner", spread_by="ride_id", probe=probe).withColumns(
         {
             "ds": utc_date("requested_at"),
+            RIDE_WEEK: utc_week("requested_at"),
             "has_signed_up_after_launch": is_after_launch("signed_up_at", launch),
             "has_requested_after_launch": is_after_launch("requested_at", launch),
         }

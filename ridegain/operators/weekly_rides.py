@@ -3,43 +3,57 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import WEEK, utc_midnight, utc_week, week_end, within_days
+from ridegain.functions.calendar import RIDE_WEEK, WEEK, monday_of, utc_midnight, utc_week, week_end, within_days
 from ridegain.functions.rules import MANAGED, NEW_NP, NEW_PP, PRE_EXISTING, USER_TYPES, loaded_since
 from ridegain.operators.joins import union_all
 from ridegain.operators.series import running_total, week_spine
 from ridegain.settings import Settings
 
 
-def _managed_rides(fact: DataFrame, launch: date, first: date, last: date, activated_by: Column | date) -> DataFrame:
+def managed(rides: DataFrame) -> DataFrame:
+    """The rides of riders whose most used program is managed."""
+    return rides.where(F.col("most_used_business_program_type_cleaned") == MANAGED)
+
+
+def _in_segments(fact: DataFrame, launch: date, activated_by: Column | date) -> DataFrame:
     segment = F.col("user_type")
     is_activated = F.col("most_used_bp_activated_at").between(utc_midnight(launch), utc_midnight(activated_by))
-    return fact.where(
-        F.col("has_requested_after_launch")
-        & within_days("requested_at", first, last)
-        & (F.col("most_used_business_program_type_cleaned") == MANAGED)
-        & ((segment == PRE_EXISTING) | (segment.isin(NEW_PP, NEW_NP) & is_activated))
-    ).withColumn(WEEK, utc_week("requested_at"))
+    counts = (segment == PRE_EXISTING) | (segment.isin(NEW_PP, NEW_NP) & is_activated)
+    return fact.where(counts).withColumn(WEEK, F.col(RIDE_WEEK))
 
 
-def counted_rides(fact: DataFrame, settings: Settings) -> DataFrame:
-    """The rides that the report counts, with their week, from the launch to the report's end.
+def segment_rides(fact: DataFrame, launch: date, last_week: date = date.max) -> DataFrame:
+    """The rides since the launch that count if their rider is managed, with their week.
 
     A new rider's rides count once their most used program has been activated, between the launch and
     the start of the week's Sunday. An activation later on that Sunday counts from the next week.
     """
-    sunday = week_end(utc_week("requested_at"))
-    return _managed_rides(fact, settings.launch, settings.launch, settings.report_end, activated_by=sunday)
+    return _in_segments(fact.where(F.col(RIDE_WEEK).between(launch, last_week)), launch, week_end(RIDE_WEEK))
+
+
+def counted_rides(fact: DataFrame, settings: Settings) -> DataFrame:
+    """The rides that the report counts, with their week, from the launch to the report's end."""
+    return managed(segment_rides(fact, settings.launch, settings.report_start))
 
 
 def window_rides(fact: DataFrame, launch: date, first: date, last: date) -> DataFrame:
-    """Managed riders' rides on any span of days since the launch, with their week.
+    """Managed riders' rides on any span of days, with their week.
 
     A new rider counts throughout if they were activated between the launch and the start of the last day.
     """
-    return _managed_rides(fact, launch, first, last, activated_by=last)
+    in_window = F.col(RIDE_WEEK).between(monday_of(first), last) & F.col("ds").between(first, last)
+    return managed(_in_segments(fact.where(in_window), launch, activated_by=last))
+
+
+def window_counts(fact: DataFrame, launch: date, first: date, last: date) -> DataFrame:
+    """Each segment's `window_rides` in every week that a span touches and in all, with the weeks' `days_covered`."""
+    counts = on_every_week(weekly_counts(window_rides(fact, launch, first, last)), monday_of(first), last)
+    days = F.datediff(F.least(week_end(WEEK), F.lit(last)), F.greatest(WEEK, F.lit(first))) + 1
+    total = F.sum("num_rides").over(Window.partitionBy("user_type"))
+    return counts.select("user_type", WEEK, days.alias("days_covered"), "num_rides", total.alias("window_rides"))
 
 
 def weekly_counts(counted: DataFrame) -> DataFrame:
@@ -47,10 +61,14 @@ def weekly_counts(counted: DataFrame) -> DataFrame:
     return counted.groupBy(WEEK, "user_type").agg(F.count("*").alias("num_rides"))
 
 
+def segment_weeks(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Each segment in every week from the Monday `first` through the day `last`."""
+    return week_spine(spark, first, last).withColumn("user_type", F.explode(F.lit(list(USER_TYPES))))
+
+
 def on_every_week(counts: DataFrame, first: date, last: date) -> DataFrame:
     """The counts for each segment and every week of a period, 0 where there are none, with `cum_rides`."""
-    spine = week_spine(counts.sparkSession, first, last)
-    zeros = spine.withColumns({"user_type": F.explode(F.lit(list(USER_TYPES))), "num_rides": F.lit(0)})
+    zeros = segment_weeks(counts.sparkSession, first, last).withColumn("num_rides", F.lit(0))
     return (
         counts.unionByName(zeros)
         .groupBy(WEEK, "user_type")

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from ridegain.functions.calendar import RIDE_WEEK
 from ridegain.models.autoregressive import MODEL_SCHEMA
 from ridegain.operators.incrementality import REPORT_COLUMNS
 from ridegain.sources.store import CsvTable, StoredTable
@@ -18,6 +19,21 @@ RIDE_FACT = """
     has_signed_up_after_launch boolean, has_requested_after_launch boolean, user_type string,
     sub_user_type string, user_first_bp_activated_at timestamp
 """
+MOST_USED_PROGRAM = """
+    most_used_business_program_user_id bigint, most_used_business_program_type string,
+    most_used_business_program_type_cleaned string
+"""
+FACT_BASIS = {
+    "profiles": f"""
+        rider_id bigint, {MOST_USED_PROGRAM}, most_used_bp_created_at timestamp, most_used_bp_activated_at timestamp,
+        signed_up_at timestamp, user_first_bp_activated_at timestamp, user_type string, sub_user_type string
+    """,
+    "programs": """
+        business_program_user_id bigint, first_activated_at timestamp, org_id bigint, bp_rewards_eligible string
+    """,
+    "loads": "source string, ds string, signature bigint",
+}
+PROGRAM_HISTORY = f"rider_id bigint, valid_from date, valid_to date, {MOST_USED_PROGRAM}, business_rides bigint"
 DROPPED_RIDES = "ride_id bigint, rider_id bigint, is_business_ride boolean, load_date date, outcome string"
 
 LIFTS = "pre_existing_rider_lift double, new_rider_pp_lift double"
@@ -31,6 +47,7 @@ LEDGER = "week_starting_date date, user_type string, num_rides bigint, first_num
 ACTIVATIONS = """
     activation_type string, week date, managed bigint, organic bigint, pre_btp bigint, other_types bigint
 """
+LINES = "activation_type string, slope double, intercept double, train_weeks bigint, last_train_week date"
 FORECAST = "week date, managed bigint, predicted_managed {predicted}"
 EXCESS = f"activation_type string, {FORECAST}, addl_activations bigint, perc_addl_activations double"
 
@@ -72,12 +89,16 @@ class Outputs:
     def ride_fact(self) -> StoredTable:
         """One row per ride of a business rider.
 
-        Its readers want the rides since the launch or the business rides, so it is partitioned by those
-        two flags, which takes no shuffle. Sorting by day lets Parquet skip within the files.
+        It is partitioned by `ride_week`, null for rides without a time, so a reader of some weeks opens only
+        those. Sorting by purpose and day lets Parquet skip within the files.
         """
-        flags = ["has_requested_after_launch", "is_business_ride"]
-        table = self.table("ride_fact", RIDE_FACT, keys=["ride_id"], partition_by=flags, order_by=["ds"])
-        return replace(table, definition=self.fact_definition)
+        layout = {"keys": ["ride_id"], "partition_by": [RIDE_WEEK], "order_by": ["is_business_ride", "ds"]}
+        table = self.table("ride_fact", f"{RIDE_FACT}, {RIDE_WEEK} date", **layout)
+        return replace(table, definition=self.fact_definition, beside=FACT_BASIS)
+
+    def program_history(self) -> StoredTable:
+        """The spans of days in which each rider's most used program stayed the same."""
+        return self.table("program_history", PROGRAM_HISTORY, order_by=["rider_id", "valid_from"])
 
     def dropped_rides(self) -> StoredTable:
         """The quarantine of rides since the cutoff that the fact leaves out."""
@@ -87,9 +108,17 @@ class Outputs:
         """Every distinct lift entry as it was typed."""
         return self.csv("lift_log", TYPED_LIFTS, "starting_week_date")
 
-    def lift_lookup(self) -> StoredTable:
-        """The current lifts of each week."""
-        return self.table("lift_lookup", LIFT_LOOKUP)
+    def logged_entries(self) -> StoredTable:
+        """The ids of the entries that the log has taken in."""
+        return self.table("logged_lift_entries", "entry_id bigint")
+
+    def lift_lookup(self) -> CsvTable:
+        """The current lifts of each week, which every report reads. It may be edited by hand."""
+        return self.csv("lift_lookup", LIFT_LOOKUP, "starting_week_date")
+
+    def merged_entries(self) -> StoredTable:
+        """The latest entry of each week that the lookup has taken in."""
+        return self.table("merged_lift_entries", LIFT_LOOKUP)
 
     def invalid_lifts(self) -> StoredTable:
         """The quarantine of lift entries that cannot be used."""
@@ -111,6 +140,10 @@ class Outputs:
         """The weekly activation series."""
         return self.table("activations", ACTIVATIONS)
 
+    def linear_models(self) -> StoredTable:
+        """The straight line of each activation type."""
+        return self.table("linear_models", LINES)
+
     def ar_models(self) -> StoredTable:
         """The autoregressive model of each activation type."""
         return self.table("ar_models", f"activation_type string, {MODEL_SCHEMA}")

@@ -25,7 +25,7 @@ def ride_financial_totals(spark: SparkSession, data_dir: str, settings: Settings
 def business_ride_enrichment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each business ride with its organisation, sales segment, billing account and money."""
     study = Study(spark, data_dir, settings)
-    read = study.warehouse.read
+    read, recent = study.population.read, study.population.recent
     # These three joins share one partitioning by ride, and the first also drops the unconfirmed rides.
     rides = (
         study.population.valid_rides()
@@ -36,8 +36,8 @@ def business_ride_enrichment(spark: SparkSession, data_dir: str, settings: Setti
     )
     segments = attribution.sales_segments(read("org_segments"))
     accounts = attribution.billing_accounts(read("program_users"))
-    rides = lookup_join(rides, segments, "org_id", spread_by="ride_id", probe=read("enterprise_rides"))
-    rides = lookup_join(rides, accounts, PROGRAM_USER, spread_by="ride_id", probe=read("program_rides"))
+    rides = lookup_join(rides, segments, "org_id", spread_by="ride_id", probe=recent("enterprise_rides"))
+    rides = lookup_join(rides, accounts, PROGRAM_USER, spread_by="ride_id", probe=recent("program_rides"))
     ids = ["ride_id", "rider_id", PROGRAM_USER, "org_id"]
     return rides.select(*ids, "sales_segment", "account_id", *attribution.AMOUNTS)
 
@@ -52,7 +52,7 @@ def org_incremental_rides(spark: SparkSession, data_dir: str, settings: Settings
     """The rides that the launch added per organisation, ranked within its sales segment."""
     study = Study(spark, data_dir, settings)
     segments = attribution.sales_segments(study.warehouse.read("org_segments"))
-    return attribution.rides_by_org(study.weighted_rides(), study.population.program_directory, segments)
+    return attribution.rides_by_org(study.weighted_rides(), study.program_directory(), segments)
 
 
 def incremental_financials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridegain.functions.calendar import WEEK
 from ridegain.jobs import ledgers, lifts
-from ridegain.operators.weekly_rides import counts_by_arrival
+from ridegain.jobs.ride_fact import ensure_ride_fact
+from ridegain.operators.weekly_rides import counts_by_arrival, on_every_week, window_counts
 from ridegain.settings import DEFAULTS, Settings
 from ridegain.sources.scratch import stage
 from ridegain.study import Study
@@ -28,12 +30,12 @@ def lift_lookup_append(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def lift_week_delete(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Delete what was typed under the report week's number and year from the lift CSV, so it can be retyped."""
+    """Delete the report week's lifts, so that they can be retyped, and return what is left of the typed ones."""
     study = Study(spark, data_dir, settings)
-    if not study.outputs.lift_log_csv().exists():
-        lifts.append_lifts(study.warehouse.read("lift_entries"), study.outputs)
-    report_week = settings.report_start.isocalendar()
-    return lifts.delete_lift_week(study.outputs, report_week.week, report_week.year)
+    entries, report_week = study.warehouse.read("lift_entries"), settings.report_start.isocalendar()
+    lifts.append_lifts(entries, study.outputs)
+    lifts.delete_lift_week(entries, study.outputs, report_week.week, report_week.year)
+    return study.outputs.lift_log_csv().read()
 
 
 def lift_lookup_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,4 +63,18 @@ def segment_ledger_upsert(spark: SparkSession, data_dir: str, settings: Settings
     study = Study(spark, data_dir, settings)
     first, latest = _first_and_latest_counts(study)
     ledgers.store_first_counts(first, study.outputs)
-    return ledgers.merge_later_counts(latest, study.outputs)
+    return ledgers.merge_later_counts(on_every_week(latest, settings.launch, settings.report_end), study.outputs)
+
+
+def picked_window_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each managed segment's rides between any two days, per week and in all, and add them to the CSV ledger.
+
+    The days are the settings' `window_first_day` and `window_last_day`. A week that the window cuts counts only
+    its days inside.
+    """
+    study = Study(spark, data_dir, settings)
+    ensure_ride_fact(study)
+    window = settings.window_first_day, settings.window_last_day
+    counts = stage(window_counts(study.stored_fact(), settings.launch, *window), "window-counts")
+    ledgers.append_counts(counts, study.outputs)
+    return counts.withColumnRenamed(WEEK, ledgers.LEDGER_WEEK)

@@ -1,8 +1,11 @@
 """Independent estimates of the launch's effect, from managed and organic riders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegain.causal import bootstrap, differences, matching, panel, propensity, rider_model, synthetic_control
+from ridegain.operators.joins import lookup_join
+from ridegain.operators.programs import PROGRAM_USER
 from ridegain.settings import DEFAULTS, Settings
 from ridegain.sources.scratch import stage
 from ridegain.study import Study
@@ -19,6 +22,15 @@ def launch_difference_in_differences(spark: SparkSession, data_dir: str, setting
     return differences.difference_in_differences(changes, settings)
 
 
+def org_clustered_launch_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The difference in differences with its error clustered by organisation, since whole ones join rewards."""
+    study = Study(spark, data_dir, settings)
+    totals = study.panel_totals(F.min(f"most_used_{PROGRAM_USER}").alias(PROGRAM_USER))
+    changes = stage(differences.rider_changes(totals, "rider_id", PROGRAM_USER), "rider-changes")
+    orgs = study.program_directory().select(PROGRAM_USER, "org_id")
+    return differences.clustered_difference(lookup_join(changes, orgs, PROGRAM_USER, spread_by="rider_id"), settings)
+
+
 def launch_event_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The gap between managed and organic riders week by week, to check for parallel trends."""
     weeks = panel.balanced_panel(Study(spark, data_dir, settings).panel_rides(), settings)

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegain.functions.calendar import RIDE_WEEK
+from ridegain.jobs.publishing import publish_outputs
 from ridegain.jobs.ride_fact import refresh_ride_fact, store_ride_fact
-from ridegain.operators import programs, riders, rides
+from ridegain.operators import program_rules, programs, riders, rides
 from ridegain.session import concurrently
 from ridegain.settings import DEFAULTS, Settings
 from ridegain.study import Study
@@ -49,7 +51,7 @@ def program_type_cleaning(spark: SparkSession, data_dir: str, settings: Settings
     """Whether each program user and raw type is managed, organic or pre-btp, with its number of rides."""
     population = Study(spark, data_dir, settings).population
     pairs = population.ride_union().groupBy(*rides.TAG_COLUMNS).agg(F.count("*").alias("num_rides"))
-    cleaned = population.with_program(pairs, spread_by="business_program_type", probe=population.program_usage)
+    cleaned = population.with_program(pairs, spread_by="business_program_type")
     return cleaned.select(*rides.TAG_COLUMNS, "business_program_type_cleaned", "num_rides")
 
 
@@ -74,8 +76,9 @@ def ride_fact_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     study = Study(spark, data_dir, settings)
     table = study.outputs.ride_fact()
-    store_ride_fact(study.population.ride_fact(), table)
-    return table.read()
+    store_ride_fact(study.population, table)
+    publish_outputs(study)
+    return table.read().drop(RIDE_WEEK)
 
 
 def ride_fact_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +91,19 @@ def ride_fact_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
 
     def ensure_last_weeks_fact() -> None:
         if not table.exists():
-            store_ride_fact(study.as_of(settings.report_start - timedelta(days=1)).population.ride_fact(), table)
+            store_ride_fact(study.as_of(settings.report_start - timedelta(days=1)).population, table)
 
-    fact, _ = concurrently(spark, study.population.ride_fact, ensure_last_weeks_fact)
-    return refresh_ride_fact(fact, table)
+    concurrently(spark, lambda: study.population.fact_profiles, ensure_last_weeks_fact)
+    changes = refresh_ride_fact(study)
+    publish_outputs(study)
+    return changes
+
+
+def rider_program_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the dated history of each rider's most used program, so that riders can be classed as of any day.
+
+    The fact classes a rider by all their rides, later ones included. Here a span runs from `valid_from` to just
+    before `valid_to`, which is null for the current one.
+    """
+    study = Study(spark, data_dir, settings)
+    return study.outputs.program_history().replace(program_rules.program_history(study.program_rides()))

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import utc_date
+from ridegain.jobs.forecasts import current_models
+from ridegain.models import autoregressive, linear
 from ridegain.operators import activations, audits, incrementality, lifts, weekly_rides
+from ridegain.operators.activations import BY_TYPE
 from ridegain.session import concurrently
 from ridegain.settings import DEFAULTS, Settings
+from ridegain.sources.scratch import stage
 from ridegain.sources.warehouse import SCHEMAS, Warehouse
 from ridegain.study import Study
 
@@ -57,9 +61,16 @@ def lift_entry_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def report_input_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The missing lifts and shares for which the linear report leaves a week out of its running total."""
+    """The missing lifts and shares for which the report, by either `model`, leaves a week out of its running total."""
     study = Study(spark, data_dir, settings)
-    return incrementality.missing_inputs(study.weekly_rides(), study.lifts(), study.linear_excess())
+    counts, lookup, series = stage(study.weekly_rides(), "weekly-rides"), study.lifts(), study.activation_series
+
+    def gaps(model: str, predictions: DataFrame) -> DataFrame:
+        excess = incrementality.excess_activations(predictions, BY_TYPE, settings.launch)
+        return incrementality.missing_inputs(counts, lookup, excess).select(F.lit(model).alias("model"), "*")
+
+    by_line = gaps("linear", linear.predict(series, BY_TYPE, settings.launch))
+    return by_line.union(gaps("ar", autoregressive.predict(series, current_models(study), BY_TYPE, settings.launch)))
 
 
 def segment_definition_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

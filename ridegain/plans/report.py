@@ -1,17 +1,19 @@
 """The weekly report of incremental rides, and each of its parts."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import WEEK, week_end
+from ridegain.functions.calendar import RIDE_WEEK, WEEK, week_end
 from ridegain.functions.rules import PRE_EXISTING
 from ridegain.jobs.forecasts import current_models
 from ridegain.jobs.report import run_report
+from ridegain.jobs.revisions import revision_breakdown
 from ridegain.jobs.weekly_run import describe_outputs, run_week
 from ridegain.models import autoregressive
-from ridegain.operators import incrementality, weekly_rides
+from ridegain.operators import incrementality, program_rules, weekly_rides
 from ridegain.operators.activations import BY_TYPE
 from ridegain.operators.incrementality import (
     NP_COUNTS,
@@ -49,9 +51,8 @@ def new_rider_weekly_rides(spark: SparkSession, data_dir: str, settings: Setting
 
 def report_window_ride_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each managed segment's rides in the last whole week before the run date."""
-    first, last = settings.report_start, settings.report_end
-    counted = weekly_rides.window_rides(Study(spark, data_dir, settings).rider_rides(), settings.launch, first, last)
-    return weekly_rides.on_every_week(weekly_rides.weekly_counts(counted), first, last).select(
+    fact = Study(spark, data_dir, settings).rider_rides()
+    return weekly_rides.window_counts(fact, settings.launch, settings.report_start, settings.report_end).select(
         "user_type", F.col(WEEK).alias("report_start"), week_end(WEEK).alias("report_end"), "num_rides"
     )
 
@@ -94,8 +95,8 @@ def incrementality_report_linear(spark: SparkSession, data_dir: str, settings: S
 def weekly_incrementality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Produce and store the weekly report of the rides that the launch added, cumulated against the target.
 
-    It runs from the launch through the Sunday before the run date. The lift lookup is brought up to date, the
-    stored fact and saved models are read, or made if missing, and forecasts and report are also written as CSV.
+    It runs from the launch through the Sunday before the run date. The lift lookup and the stored fact are
+    brought up to date, the saved models are read, or made if missing, and forecasts and report are also written as CSV.
     """
     return run_report(Study(spark, data_dir, settings))
 
@@ -123,3 +124,41 @@ def weekly_run_resume(spark: SparkSession, data_dir: str, settings: Settings = D
     run_week(study, stop_after="activations")
     run_week(Study(spark, data_dir, replace(settings, output_dir=study.outputs.root)))
     return describe_outputs(study.outputs)
+
+
+def report_catalog_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the fact and the report as of the earlier run date and then of the current one, and sum both up by week.
+
+    This is the drill for readers of the catalog: after each run the tables are read by name alone. The first run
+    sees only the rows loaded before its date; the second refreshes its fact and retrains its models. A scheduled
+    run calls `run_report` once, with `fact_table` and `report_table` in its settings.
+    """
+    places = {
+        "fact_table": settings.fact_table or "ridegain_ride_fact",
+        "report_table": settings.report_table or "ridegain_weekly_report",
+        "output_dir": Study(spark, data_dir, settings).outputs.root,
+    }
+    totals = ["total_observed_rides", "pre_existing_incr_rides", "total_incre_rides", "cum_total_incre_rides"]
+
+    def published(run_date: date, known_at: date | None) -> DataFrame:
+        run_report(Study(spark, data_dir, replace(settings, run_date=run_date, **places), known_at), retrain=True)
+        weeks = spark.table(places["fact_table"]).groupBy(F.col(RIDE_WEEK).alias(WEEK))
+        sizes = weeks.agg(F.count("*").alias("fact_rides"), F.count_distinct("rider_id").alias("fact_riders"))
+        both = sizes.join(spark.table(places["report_table"]).select(WEEK, *totals), WEEK, "full")
+        return stage(both.select(F.lit(run_date).alias("run_date"), "*"), "published-weeks")
+
+    earlier = published(settings.earlier_run_date, settings.earlier_run_date - timedelta(days=1))
+    return earlier.union(published(settings.run_date, None))
+
+
+def report_revision_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each week's change since the earlier run date into late rides, restated lifts and retrained models."""
+    return revision_breakdown(Study(spark, data_dir, settings), settings.earlier_run_date)
+
+
+def org_rule_change_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reported rides gained and lost by taking a program's organisation from its first ride, not the sales list."""
+    study = Study(spark, data_dir, settings)
+    rides = weekly_rides.segment_rides(study.rider_rides(), settings.launch, settings.report_start)
+    listed = program_rules.listed_as_eligible(study.warehouse.read("program_users"), study.warehouse.read("orgs"))
+    return program_rules.rule_change_impact(rides, listed, settings)

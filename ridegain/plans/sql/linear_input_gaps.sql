@@ -1,3 +1,4 @@
+-- The missing lifts and shares of the report by the linear model.
 -- uses: segment_weeks, weekly_effects
 SELECT starting_week_date, user_type, missing_input, num_rides
 FROM (

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegain.settings import DEFAULTS, Settings
-from ridegain.streaming import entities, rides, weeks
+from ridegain.streaming import entities, ledger, rides, weeks
 from ridegain.study import Study
 
 
 def stream_ride_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ingest the ride log into a table that holds each valid, complete ride once."""
     ingested = rides.ride_ingest(Study(spark, data_dir, settings)).catch_up()
-    return ingested.where(F.col("status") == rides.STORED).drop("status")
+    return ingested.where(F.col("status") == rides.STORED).drop("status", "ride_month")
 
 
 def stream_enterprise_ride_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_weekly_region_rides(spark: SparkSession, data_dir: str, settings: Set
 
 def stream_weekly_incremental_rides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each segment's observed and incremental rides current between report runs."""
-    return weeks.incremental_weeks(Study(spark, data_dir, settings)).catch_up()
+    return ledger.incremental_weeks(Study(spark, data_dir, settings)).catch_up()
 
 
 def stream_first_activation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,39 +1,57 @@
 """From the raw tables to the ride fact."""
 
+from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegain.functions.rules import loaded_since
 from ridegain.operators import programs, riders, rides
+from ridegain.operators.joins import Probe, and_input_split, lookup_join, probes, union_all
+from ridegain.operators.programs import PROGRAM_USER
 from ridegain.settings import Settings
 from ridegain.sources.scratch import stage
-from ridegain.sources.warehouse import Warehouse
 
-FACT_SOURCES = ("rides", "enterprise_rides", "program_rides", "riders", "orgs", "program_user_events")
+RIDE_SOURCES = ("rides", "enterprise_rides", "program_rides")
+DATED_SOURCES = (*RIDE_SOURCES, "program_user_events")
+FACT_SOURCES = (*DATED_SOURCES, "riders", "orgs")
 
 
 class Population:
-    """The rides, programs and riders that a study covers.
+    """The rides, programs and riders that a study covers, from a function that reads source tables by name.
 
-    The three properties feed several steps each, and are staged when first asked for; the methods are
-    lazy. Whatever describes a rider is put together at one row per rider, so the rides themselves pass
-    through only two more joins.
+    The properties feed several steps each, and are staged when first asked for; the methods are lazy.
+    Whatever describes a rider is put together at one row per rider, so the rides themselves pass through
+    only two more joins. Each table is searched for hot keys at most once, and only if a join needs them.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
+    def __init__(self, read: Callable[[str], DataFrame], settings: Settings) -> None:
         # Each source is listed once, so all steps see the same files even while new ones arrive.
-        self._read = cache(warehouse.read)
+        self.read = cache(read)
         self._settings = settings
         self._staged_rides: DataFrame | None = None
 
+    def recent(self, source: str) -> DataFrame:
+        """The rows of a dated source that were loaded since the ride cutoff."""
+        return self.read(source).where(loaded_since(self._settings.ride_cutoff))
+
+    def loads(self) -> DataFrame:
+        """A `signature` of what the sources hold: their rows per load day, or without `ds` a checksum."""
+
+        def signed(source: str) -> DataFrame:
+            day, term = (F.col("ds"), F.lit(1)) if source in DATED_SOURCES else (F.lit(""), F.hash("*"))
+            return self.read(source).select(F.lit(source).alias("source"), day.alias("ds"), term.alias("term"))
+
+        return union_all(map(signed, FACT_SOURCES)).groupBy("source", "ds").agg(F.sum("term").alias("signature"))
+
     def enterprise_ride_ids(self) -> DataFrame:
         """The rides that the business side has recorded since the cutoff."""
-        return rides.enterprise_ride_ids(self._read("enterprise_rides"), self._settings.ride_cutoff)
+        return rides.enterprise_ride_ids(self.read("enterprise_rides"), self._settings.ride_cutoff)
 
     def valid_rides(self) -> DataFrame:
         """The distinct valid rides since the cutoff."""
-        return rides.distinct_rides(rides.valid_deliveries(self._read("rides"), self._settings.ride_cutoff))
+        return rides.distinct_rides(rides.valid_deliveries(self.read("rides"), self._settings.ride_cutoff))
 
     def confirmed_rides(self) -> DataFrame:
         """The valid rides, less the business rides that the business side does not know."""
@@ -41,7 +59,7 @@ class Population:
 
     def program_tags(self) -> DataFrame:
         """The program user and type of each ride tagged since the cutoff."""
-        return rides.program_tags(self._read("program_rides"), self._settings.ride_cutoff)
+        return rides.program_tags(self.read("program_rides"), self._settings.ride_cutoff)
 
     def tagged_rides(self) -> DataFrame:
         """The confirmed rides with their program tags."""
@@ -60,33 +78,52 @@ class Population:
         tagged = self.tagged_rides() if self._staged_rides is None else self._staged_rides
         return stage(riders.program_usage(tagged), "program-usage")
 
+    @cached_property
+    def _ride_probes(self) -> dict[str, Probe]:
+        return probes(self.staged_rides, "rider_id", PROGRAM_USER)
+
+    @cached_property
+    def _usage_probe(self) -> Probe:
+        return probes(self.program_usage, PROGRAM_USER)[PROGRAM_USER]
+
+    @cached_property
+    def _record_probes(self) -> dict[str, Probe]:
+        history = self.read("enterprise_rides").where(loaded_since(self._settings.history_cutoff))
+        return probes(history, "passenger_key", "org_id")
+
     def program_activations(self) -> DataFrame:
         """Each program user's first activation and its organisation."""
-        eligible = self.program_usage.select("rider_id").distinct()
-        return programs.first_activations(
-            self._read("program_rides"), self._read("enterprise_rides"), eligible, self._settings.history_cutoff
-        )
+        tags, records = self.read("program_rides"), self.read("enterprise_rides")
+        eligible, probe = self.program_usage.select("rider_id").distinct(), self._record_probes["passenger_key"]
+        return programs.first_activations(tags, records, eligible, self._settings.history_cutoff, probe)
 
     @cached_property
     def program_directory(self) -> DataFrame:
         """The first activations with their organisation's reward eligibility."""
-        directory = programs.program_directory(
-            self.program_activations(), self._read("orgs"), probe=self._read("enterprise_rides")
-        )
-        return stage(directory, "program-directory")
+        probe = self._record_probes["org_id"]
+        return stage(programs.program_directory(self.program_activations(), self.read("orgs"), probe), "programs")
 
-    def with_program(self, rows: DataFrame, spread_by: str, probe: DataFrame | None = None) -> DataFrame:
-        """Add the activation time and the cleaned type of each row's program user and type."""
-        return programs.with_program(rows, self.program_directory, self._settings.program_types_since, spread_by, probe)
+    def with_program(self, rows: DataFrame, spread_by: str, probe: Probe | None = None) -> DataFrame:
+        """Add the activation time and cleaned type of each row's program. By default rows are skewed as the usage."""
+        since = self._settings.program_types_since
+        return programs.with_program(rows, self.program_directory, since, spread_by, probe or self._usage_probe)
 
     def first_business_rides(self) -> DataFrame:
         """Each rider's first business ride in the long history."""
-        return riders.first_business_rides(self._read("rides"), self._settings.history_cutoff)
+        return riders.first_business_rides(self.read("rides"), self._settings.history_cutoff)
 
     def rider_profiles(self) -> DataFrame:
         """The most used program and the segments of each known, eligible rider."""
-        usage, first_rides = self.program_usage, self.first_business_rides()
-        return riders.rider_profiles(usage, first_rides, self._read("riders"), self.program_directory, self._settings)
+        usage, first_rides, known = self.program_usage, self.first_business_rides(), self.read("riders")
+        directory = self.program_directory
+        return riders.rider_profiles(usage, first_rides, known, directory, self._settings, self._usage_probe)
+
+    @cached_property
+    def fact_profiles(self) -> DataFrame:
+        """All that the fact says about each rider."""
+        created = programs.creation_times(self.read("program_user_events"), self._settings.event_cutoff)
+        profiles = riders.with_creation_time(self.rider_profiles(), created, self._usage_probe)
+        return stage(profiles.drop("count_rides"), "rider-profiles")
 
     def ride_union(self) -> DataFrame:
         """The confirmed business rides, and the personal rides of eligible riders."""
@@ -94,22 +131,29 @@ class Population:
 
     def fact_rides(self) -> DataFrame:
         """The rides that the fact holds, with only their own columns and tags."""
-        known = rides.eligible_riders(self.staged_rides).join(self._read("riders"), "rider_id", "left_semi")
+        known = rides.eligible_riders(self.staged_rides).join(self.read("riders"), "rider_id", "left_semi")
         return rides.rides_of(self.staged_rides, known)
 
     def program_rides(self) -> DataFrame:
         """The fact's business rides with what it says about their own programs."""
-        known = rides.rides_of(rides.business_rides(self.staged_rides), self._read("riders"))
-        return self.with_program(known, spread_by="ride_id", probe=self.staged_rides)
+        known = rides.rides_of(rides.business_rides(self.staged_rides), self.read("riders"))
+        return self.with_program(known, "ride_id", self._ride_probes[PROGRAM_USER])
 
     def rider_rides(self) -> DataFrame:
         """The fact's rides with what it says about their riders, creation times aside."""
-        return riders.with_profiles(self.staged_rides, self.rider_profiles(), self._settings.launch)
-
-    def ride_fact(self) -> DataFrame:
-        """The whole ride fact. Both of its creation times are those of the rider's most used program."""
-        with_programs = self.with_program(self.staged_rides, spread_by="ride_id")
-        created = programs.creation_times(self._read("program_user_events"), self._settings.event_cutoff)
-        profiles = riders.with_creation_time(self.rider_profiles(), created, self.program_usage)
-        fact = riders.with_profiles(with_programs, profiles, self._settings.launch, probe=self.staged_rides)
+        tagged, probe = self.staged_rides, self._ride_probes["rider_id"]
+        return riders.with_profiles(tagged, self.rider_profiles(), self._settings.launch, probe)
+
+    def ride_fact(self, ride_ids: DataFrame | None = None) -> DataFrame:
+        """The ride fact, or its rows for some distinct rides. Both creation times are the most used program's."""
+        part = self if ride_ids is None else self._only(ride_ids)
+        with_programs = self.with_program(part.staged_rides, "ride_id", part._ride_probes[PROGRAM_USER])
+        probe = part._ride_probes["rider_id"]
+        fact = riders.with_profiles(with_programs, self.fact_profiles, self._settings.launch, probe)
         return fact.withColumn("bp_created_at", F.col("most_used_bp_created_at"))
+
+    def _only(self, ride_ids: DataFrame) -> "Population":
+        def read(source: str) -> DataFrame:
+            return lookup_join(self.recent(source), ride_ids, "ride_id", "left_semi", spread_by=and_input_split("ds"))
+
+        return Population(read, self._settings)

@@ -31,6 +31,11 @@ class Settings:
         panel_weeks: Weeks on either side of the launch over which its effect is cross-checked.
         first_placebo: The first Monday at which a launch is pretended.
         vintage_ages: How many weeks before the report's end the compared editions of the counts lie.
+        earlier_run_date: The run whose report the current one is compared with.
+        window_first_day: The first day of a hand-picked window, which need not be whole weeks.
+        window_last_day: Its last day.
+        fact_table: The name under which jobs that store the ride fact publish it in the catalog.
+        report_table: The same for the weekly report.
         output_dir: Where jobs keep their tables between runs. Without it, a query stores them in a
             new scratch folder that lasts as long as the Spark application.
     """
@@ -48,6 +53,11 @@ class Settings:
     panel_weeks: int = 22
     first_placebo: date = date(2023, 1, 2)
     vintage_ages: tuple[int, ...] = (9, 4, 0)
+    earlier_run_date: date = date(2025, 12, 10)
+    window_first_day: date = date(2025, 8, 25)
+    window_last_day: date = date(2025, 9, 1)
+    fact_table: str | None = None
+    report_table: str | None = None
     output_dir: str | None = None
 
     def __post_init__(self) -> None:
@@ -57,6 +67,8 @@ class Settings:
             raise ValueError(f"no whole week lies between the launch and the run date {self.run_date}")
         if self.target_rides <= 0 or self.panel_weeks <= 0:
             raise ValueError("target_rides and panel_weeks must be positive")
+        if self.window_last_day < self.window_first_day:
+            raise ValueError(f"the window cannot end on {self.window_last_day}, before its first day")
 
     @property
     def report_start(self) -> date:
@@ -72,7 +84,7 @@ class Settings:
     def fact_definition(self) -> str:
         """The dates that shape the ride fact, as text."""
         cutoffs = (self.ride_cutoff, self.history_cutoff, self.event_cutoff, self.program_types_since)
-        return f"launch_{self.launch}_cutoffs_{'_'.join(map(str, cutoffs))}"
+        return f"weeks_of_launch_{self.launch}_cutoffs_{'_'.join(map(str, cutoffs))}"
 
     @property
     def panel_start(self) -> date:

@@ -15,6 +15,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> str:
+        """This path with its file system, so that it means the same from anywhere."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._fs.exists(self._path)

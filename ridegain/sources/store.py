@@ -6,10 +6,10 @@ version are not disturbed, and object stores work as well as HDFS. A table has o
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from operator import and_
 from uuid import uuid4
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegain.errors import MissingTableError
+from ridegain.session import concurrently
 from ridegain.sources.files import Location
 
 VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|changes)(?:-(?P<label>.+))?")
@@ -39,6 +40,8 @@ WITHOUT_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": True,
 }
 
+Beside = Mapping[str, DataFrame] | None
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,6 +52,7 @@ class StoredTable:
         order_by: The order of the rows within each file.
         label: Recorded with every version written, so that a run can recognise its own work.
         definition: The parameters that shape the rows. A version written with others cannot be read.
+        beside: The names and schemas of small tables that are written with every version and finish with it.
     """
 
     spark: SparkSession
@@ -59,6 +63,7 @@ class StoredTable:
     order_by: Sequence[str] = ()
     label: str = ""
     definition: str = ""
+    beside: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> str | None:
         """The name of the latest finished version."""
@@ -80,54 +85,65 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to remove."""
         oldest_live = min(self._live_versions(), default="")
-        return [f"{self.path}/{name}" for name in self._all_versions() if name < oldest_live]
+        old = [name for name in self._all_versions() if name < oldest_live]
+        return [f"{self.path}/{name}" for name in old] + [self._beside_folder(name) for name in old if self.beside]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        versions = self._live_versions()
-        if not versions:
-            raise MissingTableError(f"no finished table in {self.path}")
-        if self.definition and not self._definition_file(f"{self.path}/{versions[-1]}").exists():
-            raise MissingTableError(f"{self.path} was not built for {self.definition}; build it again")
-        *changes, whole = (self._read_folder(f"{self.path}/{name}") for name in versions)
+        *changes, whole = (self._read_folder(f"{self.path}/{name}") for name in self._readable_versions())
         return self._merged(whole, changes) if changes else whole
 
+    def read_beside(self, name: str) -> DataFrame:
+        """One of the tables that were written with the current rows."""
+        folder = self._beside_folder(self._readable_versions()[0])
+        return self.spark.read.schema(self.beside[name]).parquet(f"{folder}/{name}")
+
     def create_if_missing(self) -> None:
         """Store the table without rows, unless it exists."""
         if not self.exists():
             self.replace(self.spark.range(0).select(*(F.lit(None).alias(name) for name in self._type().names)))
 
     @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def replacing(self, rows: DataFrame, beside: Beside = None) -> Iterator[DataFrame]:
         """Write new rows and yield them as read back. They become the table only if the block succeeds."""
-        folder = self._write_version(rows, "whole")
+        folder = self._write_version(rows, "whole", beside)
         yield self._read_folder(folder.path)
         (folder / MARKER).touch()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, beside: Beside = None) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
-        with self.replacing(rows) as written:
+        with self.replacing(rows, beside) as written:
             return written
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, beside: Beside = None) -> None:
         """Insert rows, one per key, in place of stored ones with the same keys. Only they are written."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        (self._write_version(rows, "changes" if self.exists() else "whole") / MARKER).touch()
+        (self._write_version(rows, "changes" if self.exists() else "whole", beside) / MARKER).touch()
         if len(self._live_versions()) > MAX_CHANGE_VERSIONS:
             self.compact()
 
     def compact(self) -> None:
         """Fold any changes into one whole version."""
         if len(self._live_versions()) != 1:
-            self.replace(self.read())
+            self.replace(self.read(), {name: self.read_beside(name) for name in self.beside})
 
     def publish(self, name: str) -> None:
-        """Point a view in the catalog at the current rows, for SQL users and dashboards."""
+        """Make the current rows an external table of the catalog, in place of an earlier one. No file is copied.
+
+        Raises:
+            ValueError: If the name is that of a view, or of a table whose files would go with it.
+        """
+        catalog, quoted = self.spark.catalog, ".".join(map(_quoted, name.split(".")))
+        if catalog.tableExists(quoted) and (kind := catalog.getTable(quoted).tableType) != "EXTERNAL":
+            raise ValueError(f"{name} is of the type {kind}; only an external table is replaced")
         self.compact()
-        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.read().dtypes)
-        view = ".".join(map(_quoted, name.split(".")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{_quoted(self.folder())}")
+        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        place = Location(self.spark, self.folder()).absolute().replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+        self.spark.sql(f"CREATE TABLE {quoted} ({self.schema}) USING parquet {partitions} LOCATION '{place}'")
+        if self.partition_by:
+            catalog.recoverPartitions(quoted)
 
     def _type(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -145,15 +161,31 @@ class StoredTable:
                     break
         return live
 
-    def _write_version(self, rows: DataFrame, kind: str) -> Location:
-        number = 1 + max((int(VERSION.fullmatch(name)["number"]) for name in self._all_versions()), default=0)
-        folder = Location(self.spark, self.path) / "-".join(filter(None, [f"{number:08d}", kind, self.label]))
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._type()))
-        self._write_folder(declared, folder.path)
+    def _readable_versions(self) -> list[str]:
+        versions = self._live_versions()
+        if not versions:
+            raise MissingTableError(f"no finished table in {self.path}")
+        if self.definition and not self._definition_file(f"{self.path}/{versions[-1]}").exists():
+            raise MissingTableError(f"{self.path} was not built for {self.definition}; build it again")
+        return versions
+
+    def _write_version(self, rows: DataFrame, kind: str, beside: Beside) -> Location:
+        begun = self._all_versions() + (Location(self.spark, self._beside_folder("")).names() if self.beside else [])
+        number = 1 + max((int(VERSION.fullmatch(name)["number"]) for name in begun), default=0)
+        version = "-".join(filter(None, [f"{number:08d}", kind, self.label]))
+        folder = Location(self.spark, self.path) / version
+        writes = [partial(self._write_folder, _declared(rows, self.schema), folder.path)]
+        for name, schema in self.beside.items():
+            writer = _declared(beside[name], schema).write
+            writes.append(partial(writer.parquet, f"{self._beside_folder(version)}/{name}"))
+        concurrently(self.spark, *writes)
         if self.definition:
             self._definition_file(folder.path).touch()
         return folder
 
+    def _beside_folder(self, version: str) -> str:
+        return f"{self.path}/beside/{version}"
+
     def _definition_file(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/_FOR_{self.definition}")
 
@@ -165,6 +197,9 @@ class StoredTable:
         return whole.join(latest, same_key, "left_anti").unionByName(latest.select("_row.*"))
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by:
+            # Gives few files per partition, and splits the partitions that are too large for one task.
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
@@ -199,5 +234,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, schema, mode="FAILFAST", **CSV_OPTIONS)
 
 
+def _declared(rows: DataFrame, schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    return rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in columns))
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

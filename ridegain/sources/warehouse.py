@@ -56,7 +56,7 @@ SCHEMAS = {
         "ds": "string",
     },
     "riders": {"rider_id": "bigint", "signup_at": "timestamp", "first_ride_finished_at": "timestamp"},
-    "program_users": {"bp_user_id": "bigint", "account_id": "bigint"},
+    "program_users": {"bp_user_id": "bigint", "org_id": "bigint", "account_id": "bigint"},
     "orgs": {"org_id": "bigint", "bp_rewards_eligible": "string"},
     "org_segments": {"org_id": "bigint", "sales_segment": "string"},
     "lift_entries": {

@@ -16,7 +16,7 @@ def ride_ingest(study: Study) -> StreamJob:
     """Append each valid ride once. Those without a rider, time or purpose go to quarantine.
 
     The stored rides and the quarantine are the two `status` partitions of one table, so the log is read
-    once and both advance in the same commit.
+    once and both advance in the same commit. Within each, rides are partitioned by their month.
     """
     is_incomplete = F.isnull("rider_id") | F.isnull("requested_at") | F.isnull("is_business_ride")
     valid = study.warehouse.stream("rides").where(is_valid_ride())
@@ -30,8 +30,9 @@ def ride_ingest(study: Study) -> StreamJob:
         utc_date("requested_at").alias("ride_date"),
         F.col("ds").cast("date").alias("load_date"),
         F.when(is_incomplete, QUARANTINED).otherwise(STORED).alias("status"),
+        F.trunc(utc_date("requested_at"), "month").alias("ride_month"),
     )
-    return appending(first_deliveries(rides, ["ride_id"]), study.outputs, "ingested_rides", partition_by=["status"])
+    return appending(first_deliveries(rides, ["ride_id"]), study.outputs, "ingested_rides", ["status", "ride_month"])
 
 
 def enterprise_matches(study: Study) -> StreamJob:

@@ -29,15 +29,18 @@ def _state_options(spark: SparkSession) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a way to `read` the table that it keeps."""
+    """A stream that is ready to start, a way to `read` the table that it keeps, and what to `prepare` first."""
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    prepare: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        if self.prepare:
+            self.prepare()
         # A query copies the session's options as it starts, so they can be taken back afterwards.
         supplied = supply_defaults(self.spark, _state_options(self.spark))
         try:

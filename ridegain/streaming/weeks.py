@@ -1,16 +1,9 @@
-"""Streams that keep weekly counts current."""
+"""A stream that keeps the weekly counts of each region current."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegain.functions.calendar import WEEK, utc_week, within_days
-from ridegain.functions.rules import MANAGED, is_valid_ride
-from ridegain.operators.attribution import with_weights
-from ridegain.operators.riders import with_profiles
-from ridegain.operators.rides import confirmed_rides, valid_deliveries
-from ridegain.operators.weekly_rides import counted_rides, weekly_counts
-from ridegain.session import concurrently
-from ridegain.sources.scratch import stage
+from ridegain.functions.calendar import WEEK, utc_week
+from ridegain.functions.rules import is_valid_ride
 from ridegain.streaming.repeats import first_deliveries
 from ridegain.streaming.sinks import StreamJob, upserting
 from ridegain.study import Study
@@ -19,7 +12,6 @@ REGION_WEEKS = """
     starting_week_date date, ride_request_region string, business_rides bigint, personal_rides bigint,
     active_riders bigint
 """
-INCREMENTAL_WEEKS = "starting_week_date date, user_type string, num_rides bigint, incremental_rides double"
 
 
 def region_weeks(study: Study) -> StreamJob:
@@ -42,35 +34,3 @@ def region_weeks(study: Study) -> StreamJob:
     firsts = first_deliveries(announcements, announcements.columns)
     counts = firsts.groupBy(*keys).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
     return upserting(counts, study.outputs.table("region_weeks", REGION_WEEKS, keys=keys))
-
-
-def incremental_weeks(study: Study) -> StreamJob:
-    """Keep the observed and incremental rides per week and segment.
-
-    Segments, enterprise matches, lifts and shares are staged when the job is set up, not once per batch.
-    The weeks are the report's, so a run date ahead of today lets the job follow the current week too.
-    """
-    settings, population = study.settings, study.population
-    managed = population.rider_profiles().where(F.col("most_used_business_program_type_cleaned") == MANAGED)
-    segments = managed.select(
-        "rider_id", "signed_up_at", "user_type", "most_used_business_program_type_cleaned", "most_used_bp_activated_at"
-    )
-    profiles, enterprise_ids, lifts, excess = concurrently(
-        study.spark,
-        lambda: stage(segments, "managed-riders"),
-        lambda: stage(population.enterprise_ride_ids(), "enterprise-ids"),
-        lambda: stage(study.lifts(), "lifts"),
-        lambda: stage(study.linear_excess(), "excess"),
-    )
-
-    def with_incremental_rides(weeks: DataFrame) -> DataFrame:
-        incremental = F.col("num_rides") * F.col("incremental_weight")
-        return with_weights(weeks, lifts, excess).withColumn("incremental_rides", incremental)
-
-    in_report = within_days("requested_at", settings.launch, settings.report_end)
-    arrivals = valid_deliveries(study.warehouse.stream("rides").where(in_report), settings.ride_cutoff)
-    confirmed = confirmed_rides(first_deliveries(arrivals, ["ride_id"]), enterprise_ids)
-    described = with_profiles(confirmed, profiles, settings.launch, probe=study.warehouse.read("rides"))
-    counts = weekly_counts(counted_rides(described, settings))
-    ledger = study.outputs.table("incremental_weeks", INCREMENTAL_WEEKS, keys=[WEEK, "user_type"])
-    return upserting(counts, ledger, with_incremental_rides)

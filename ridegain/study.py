@@ -4,25 +4,32 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegain.causal import panel
+from ridegain.errors import StaleTableError
+from ridegain.jobs.lifts import current_lifts
 from ridegain.models import linear
-from ridegain.operators import activations, attribution, incrementality, lifts, riders, rides, weekly_rides
+from ridegain.operators import activations, attribution, incrementality, riders, rides, weekly_rides
 from ridegain.operators.activations import BY_TYPE
 from ridegain.outputs import Outputs
-from ridegain.population import Population
+from ridegain.population import DATED_SOURCES, Population
 from ridegain.settings import DEFAULTS, Settings
 from ridegain.sources.scratch import scratch_folder, stage
 from ridegain.sources.warehouse import Warehouse
 
+# Per source and load day, how far the signature has moved; for a dated source, that is the rows gained.
+LoadChanges = dict[str, dict[str, int]]
+
 
 class Study:
     """Wires the operators to their inputs.
 
-    Analyses read the stored ride fact if the output folder has one. Otherwise they derive from the raw
-    tables only those of its columns that they need.
+    Analyses read the stored ride fact and lift lookup if the output folder has them. Otherwise they derive from
+    the raw tables only those of the fact's columns that they need.
     """
 
     def __init__(
@@ -31,18 +38,66 @@ class Study:
         self.spark = spark
         self.settings = settings
         self.warehouse = Warehouse(spark, str(data_dir).rstrip("/"), known_at)
-        self.population = Population(self.warehouse, settings)
-        output_dir = settings.output_dir or scratch_folder(spark, "outputs")
-        self.outputs = Outputs(spark, output_dir, fact_definition=settings.fact_definition)
+        self.population = Population(self.warehouse.read, settings)
+        self._output_dir = settings.output_dir
+        self._checked_facts: dict[str, DataFrame] = {}
+        self._lock = RLock()
+
+    @property
+    def outputs(self) -> Outputs:
+        """The stored tables. Without an output folder, a scratch folder is made when they are first asked for."""
+        with self._lock:
+            self._output_dir = self._output_dir or scratch_folder(self.spark, "outputs")
+        return Outputs(self.spark, self._output_dir, fact_definition=self.settings.fact_definition)
 
     def as_of(self, day: date, run_date: date | None = None) -> "Study":
-        """The study on the rows loaded through a day, with nothing stored yet."""
-        settings = replace(self.settings, run_date=run_date or self.settings.run_date, output_dir=None)
+        """The study on the rows loaded through a day, with nothing stored yet and nothing to publish."""
+        places = dict.fromkeys(["output_dir", "fact_table", "report_table"])
+        settings = replace(self.settings, run_date=run_date or self.settings.run_date, **places)
         return Study(self.spark, self.warehouse.root, settings, known_at=day)
 
-    def _stored_fact_or(self, derive: Callable[[], DataFrame]) -> DataFrame:
+    def load_changes(self) -> LoadChanges:
+        """How the sources differ from those of the stored fact. The calendar bounds the result."""
+        stored = self.outputs.ride_fact().read_beside("loads")
+        both = self.population.loads().unionByName(stored.withColumn("signature", -F.col("signature")))
+        moved = both.groupBy("source", "ds").agg(F.sum("signature").alias("change")).where(F.col("change") != 0)
+        changes: LoadChanges = {}
+        for source, day, change in moved.collect():
+            changes.setdefault(source, {})[day] = change
+        return changes
+
+    def has_stored_fact(self) -> bool:
+        """Whether a job has stored the ride fact."""
+        return self._output_dir is not None and self.outputs.ride_fact().exists()
+
+    def stored_fact(self) -> DataFrame:
+        """The stored ride fact.
+
+        Raises:
+            StaleTableError: If it was built before a source had loads past the report's end, and the sources
+                have changed since. Empty weeks alone do not make it stale.
+        """
         table = self.outputs.ride_fact()
-        return table.read() if table.exists() else derive()
+        with self._lock:
+            if (version := table.version()) not in self._checked_facts:
+                later = table.read_beside("loads").where(F.col("ds") > self.settings.report_end.isoformat())
+                covered = {source for source, _, _ in later.collect()}
+                if covered != set(DATED_SOURCES) and (changes := self.load_changes()):
+                    raise StaleTableError(
+                        f"{table.path} does not cover the report's end, {self.settings.report_end}, and "
+                        f"{', '.join(sorted(changes))} changed since it was stored; run ride_fact_refresh"
+                    )
+                self._checked_facts[version] = table.read()
+            return self._checked_facts[version]
+
+    def _stored_fact_or(self, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self.stored_fact() if self.has_stored_fact() else derive()
+
+    def program_directory(self) -> DataFrame:
+        """Each program user's activation and organisation, as of the same rows as the fact."""
+        if self.has_stored_fact():
+            return self.outputs.ride_fact().read_beside("programs")
+        return self.population.program_directory
 
     def fact_rides(self) -> DataFrame:
         """The fact's rides with their own columns."""
@@ -62,7 +117,7 @@ class Study:
 
     def latest_activations(self) -> DataFrame:
         """Each rider's most recently activated program."""
-        if self.outputs.ride_fact().exists():
+        if self.has_stored_fact():
             uses = self.program_rides()
         else:
             uses = self.population.with_program(self.population.program_usage, spread_by="rider_id")
@@ -90,8 +145,8 @@ class Study:
         return incrementality.excess_activations(self.linear_predictions(), BY_TYPE, self.settings.launch)
 
     def lifts(self) -> DataFrame:
-        """The current lifts of each week."""
-        return lifts.latest_per_week(lifts.valid_entries(self.warehouse.read("lift_entries")))
+        """The current lifts of each week, with any corrections that were made to the stored lookup."""
+        return current_lifts(self.warehouse.read("lift_entries"), self.outputs if self._output_dir else None)
 
     def counted_rides(self) -> DataFrame:
         """The rides that the report counts."""
@@ -114,6 +169,6 @@ class Study:
         """The rides of the riders who can be compared around the launch."""
         return panel.panel_rides(self.rider_rides(), self.settings)
 
-    def panel_totals(self) -> DataFrame:
-        """Each panel rider's rides before and after the launch."""
-        return panel.rider_totals(self.panel_rides(), self.settings)
+    def panel_totals(self, *further: Column) -> DataFrame:
+        """Each panel rider's rides before and after the launch, and any further aggregates."""
+        return panel.rider_totals(self.panel_rides(), self.settings, *further)

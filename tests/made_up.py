@@ -184,7 +184,8 @@ class _OddRows:
                 ids = {"event_id": 10 * user + number, "program_user_id": mostly(user)}
                 self.repeated("program_user_events", occurred_at=mostly(time), ds=self.load_day(time), **ids, **event)
             for _ in range(pick([0, 1, 1, 2])):
-                self.repeated("program_users", bp_user_id=user, account_id=mostly(self.random.randint(1, 50)))
+                account = mostly(self.random.randint(1, 50))
+                self.repeated("program_users", bp_user_id=user, org_id=account and account % 14, account_id=account)
 
     def add_org(self, org):
         eligibility = ["Eligible"] * 8 + ["eligible", "Ineligible", "Under review", None]

@@ -14,7 +14,7 @@ def test_list_describes_every_query(capsys):
 
 
 def test_run_takes_settings_and_publishes_the_report(spark, odd_dir, outputs, capsys):
-    flags = ["--run-date", "2025-09-03", "--target-rides", "100", "--publish-as", "launch_report"]
+    flags = ["--run-date", "2025-09-03", "--target-rides", "100", "--report-table", "launch_report"]
     assert main(["run", "--data", odd_dir, "--output", outputs.root, *flags]) == 0
     assert outputs.report_csv().folder() in capsys.readouterr().out
     weeks = tuples(spark.table("launch_report"), "starting_week_date", "cum_total_incre_rides", "progress_t_target")
@@ -43,7 +43,21 @@ def test_a_lift_can_be_added_restated_and_deleted(outputs, tmp_path, capsys):
 
     assert main(["query", "lift_lookup_append", *places]) == 0
     assert main(["delete-lift", *places, "--week-num", "1", "--year-num", "2026"]) == 0
-    assert outputs.lift_log_csv().read().isEmpty()
+    assert main(["query", "lift_lookup_append", *places]) == 0
+    assert outputs.lift_log_csv().read().isEmpty() and outputs.lift_lookup().read().isEmpty()
+
+
+def test_a_window_of_any_days_is_counted_into_the_ledger(spark, sample_dir, with_sample_fact, outputs, tmp_path):
+    flags = ["--data", sample_dir, "--output", outputs.root, "--save", str(tmp_path / "window")]
+    flags += ["--run-date", "2026-01-07", "--window-first-day", "2025-07-31", "--window-last-day", "2025-08-12"]
+    assert main(["query", "picked_window_backfill", *flags]) == 0
+    counts = spark.read.parquet(str(tmp_path / "window")).where("user_type = 'pre-existing-user'")
+    fact = tuples(by_sql("ride_fact_build", sample_dir), "ds", "sub_user_type")
+    days = [day for day, segment in fact if day and segment == "pre-existing-user-managed"]
+    total = sum(date(2025, 7, 31) <= day <= date(2025, 8, 12) for day in days)
+    assert tuples(counts, "days_covered", "window_rides") == [(2, total), (4, total), (7, total)]
+    entered = ("week_starting_date", "user_type", "num_rides")
+    assert set(tuples(counts, *entered)) <= set(tuples(outputs.ledger_csv().read(), *entered))
 
 
 def test_a_hand_kept_csv_starts_the_log_of_entries(outputs, tmp_path):

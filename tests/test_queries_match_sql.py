@@ -23,6 +23,8 @@ FACT_READERS = [
     "matched_rider_effect",
     "launch_event_study",
     "source_freshness",
+    "rider_program_history",
+    "org_clustered_launch_effect",
 ]
 # Between them, these take every lookup join.
 LOOKUP_USERS = [
@@ -63,7 +65,7 @@ def test_from_the_stored_fact(spark, sample_dir, with_sample_fact, name):
 
 
 def test_stored_fact_of_the_sample(sample_dir, with_sample_fact, outputs):
-    assert_same(outputs.ride_fact().read(), by_sql("ride_fact_build", sample_dir))
+    assert_same(outputs.ride_fact().read().drop("ride_week"), by_sql("ride_fact_build", sample_dir))
 
 
 @pytest.mark.parametrize("name", LOOKUP_USERS)
@@ -82,6 +84,8 @@ def test_when_no_lookup_can_be_broadcast(spark, odd_dir, name):
         ("bootstrap_launch_effect", 3),
         ("weekly_incrementality_report", 0),
         ("stream_ride_ingest", 0),
+        ("org_clustered_launch_effect", 3),
+        ("org_rule_change_impact", 66),
     ],
 )
 def test_on_empty_tables(spark, tmp_path, name, row_count):

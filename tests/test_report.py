@@ -3,20 +3,27 @@
 import csv
 from dataclasses import replace
 from datetime import date
+from itertools import product
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from ridegain import Settings
 from ridegain.errors import SchemaError
+from ridegain.jobs import lifts
+from ridegain.jobs.revisions import CAUSES, MODELS
 from ridegain.jobs.weekly_run import STAGE_NAMES, STAGES, run_week
 from ridegain.outputs import Outputs
 from ridegain.plans import report
 from ridegain.plans.catalog import plain_sql
 from ridegain.plans.counterfactuals import activation_forecast_export, ar_model_predictions
+from ridegain.plans.quality import report_input_gaps
 from ridegain.sources.store import CsvTable
+from ridegain.sources.warehouse import Warehouse
 from ridegain.study import Study
-from tests.support import assert_same, by_sql, duck, rows, tuples
+from tests.support import assert_same, by_sql, duck, rows, session_options, tuples
 
 WEEK = "starting_week_date"
 
@@ -66,8 +73,72 @@ def test_weekly_counts_scan_the_stored_fact_once_and_only_since_the_launch(spark
     plan = capsys.readouterr().out.splitlines()
     (partitions,) = (line for line in plan if line.startswith("PartitionFilters"))
     (columns,) = (line for line in plan if line.startswith("ReadSchema"))
-    assert "has_requested_after_launch" in partitions
-    assert len(columns.split(",")) == 4
+    assert ">= 2025-08-04" in partitions
+    assert len(columns.split(",")) == 3
+
+
+def test_the_report_week_is_read_from_its_own_partition(spark, sample_dir, with_sample_fact):
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts = report.report_window_ride_counts(spark, sample_dir, with_sample_fact)
+        counts.collect()
+    scan = counts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1
+
+
+def test_a_deleted_lift_stays_out_of_the_report_until_it_is_retyped(spark, sample_dir, with_sample_fact, outputs):
+    def last_week(query):
+        week = rows(query(spark, sample_dir, with_sample_fact), WEEK)[-1]
+        return week["pre_existing_rider_lift"], week["total_incre_rides"] is not None
+
+    lifts.delete_lift_week(Warehouse(spark, sample_dir).read("lift_entries"), outputs, 1, 2026)
+    assert last_week(report.weekly_incrementality_report) == (None, False)
+    assert last_week(report.incrementality_report_linear) == (None, False)
+    lifts.type_lift(outputs, date(2025, 12, 29), 0.5, 0.1)
+    assert last_week(report.weekly_incrementality_report) == (0.5, True)
+
+
+def test_the_gap_audit_explains_every_null_week_of_both_reports(spark, sample_dir, with_sample_fact, outputs):
+    report.weekly_incrementality_report(spark, sample_dir, with_sample_fact)
+    outputs.ar_models().replace(outputs.ar_models().read().withColumn("beta", F.lit(None)))
+    gaps = report_input_gaps(spark, sample_dir, with_sample_fact).toArrow()
+    for model, query in (("linear", report.incrementality_report_linear), ("ar", report.weekly_incrementality_report)):
+        null_weeks = tuples(query(spark, sample_dir, with_sample_fact).where("total_incre_rides IS NULL"), WEEK)
+        assert null_weeks and set(tuples(gaps.filter(pc.field("model") == model), WEEK)) == set(null_weeks)
+    by_line = gaps.filter(pc.field("model") == "linear").drop_columns("model")
+    assert_same(by_line, by_sql("linear_input_gaps", sample_dir))
+
+
+def test_readers_of_the_catalog_get_each_runs_rows(spark, sample_dir, with_sample_fact, outputs):
+    weeks = rows(report.report_catalog_publish(spark, sample_dir, Settings(fact_table="fact", report_table="weekly")))
+    assert_same(spark.table("weekly"), report.weekly_incrementality_report(spark, sample_dir, with_sample_fact))
+    assert_same(spark.table("fact"), outputs.ride_fact().read())
+    earlier = [week for week in weeks if week["run_date"] == date(2025, 12, 10)]
+    assert sum(week["fact_rides"] for week in earlier) == len(by_sql("ride_fact_build", sample_dir, date(2025, 12, 9)))
+    assert max(week[WEEK] for week in earlier if week["total_observed_rides"]) == date(2025, 12, 1)
+
+
+def test_the_causes_of_a_revision_lead_from_one_report_to_the_other(spark, sample_dir, with_sample_fact, outputs):
+    weeks = rows(report.report_revision_breakdown(spark, sample_dir, with_sample_fact), WEEK)
+
+    def totals(result):
+        return [week["total_incre_rides"] for week in rows(result, WEEK)[:18]]
+
+    connection = duck(sample_dir, date(2025, 12, 9))
+    first_later = f"""SELECT min(entry_id) FROM ({plain_sql("lift_entry_audit")})
+        WHERE verdict IN ('current', 'repeated', 'superseded') AND starting_week_date > '2025-12-01'"""
+    connection.execute(f"CREATE TABLE typed_then AS SELECT * FROM lift_entries WHERE entry_id < ({first_later})")
+    connection.execute("CREATE OR REPLACE VIEW lift_entries AS SELECT * FROM typed_then")
+    expected = {
+        "linear_old": totals(connection.sql(plain_sql("incrementality_report_linear")).to_arrow_table()),
+        "linear_new": totals(by_sql("incrementality_report_linear", sample_dir)),
+        "ar_new": totals(report.weekly_incrementality_report(spark, sample_dir, with_sample_fact)),
+    }
+    assert {name: [week[name] for week in weeks] for name in expected} == expected
+    for week, model in product(weeks, MODELS):
+        change = (week[f"{model}_new"] or 0) - (week[f"{model}_old"] or 0)
+        assert sum(week[f"{model}_{cause}"] for cause in CAUSES) == change
+    for run_date in ("2025-12-10", "2026-01-07"):
+        assert Outputs(spark, f"{outputs.root}/runs/{run_date}").ar_models().exists()
 
 
 def test_unrounded_report_keeps_fractions(spark, sample_dir, with_sample_fact, outputs):

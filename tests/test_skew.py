@@ -5,10 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridegain import Settings
+from ridegain.operators import joins
 from ridegain.operators.joins import _salts, and_input_split, fits_broadcast, lookup_join, probes
 from ridegain.operators.ordering import first_per_group, with_previous, with_rank
 from ridegain.operators.programs import first_activations
 from ridegain.sources.scratch import stage
+from ridegain.study import Study
 from tests.support import assert_same, frame, session_options, tuples, without_broadcasts
 
 ROWS = 60_000
@@ -111,3 +113,18 @@ def test_one_ride_with_very_many_tags_and_records_is_not_paired_out(spark, full_
     eligible = spark.range(5, ROWS).toDF("rider_id")
     activations = first_activations(tags, records, eligible, Settings().history_cutoff)
     assert tuples(activations.groupBy("org_id").count()) == [(5, ROWS)]
+
+
+def test_the_fact_probes_each_table_once_and_only_its_recent_loads(spark, odd_dir, monkeypatch):
+    plans, find = [], joins._hot_shares
+
+    def recording(rows, hashes):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return find(rows, hashes)
+
+    monkeypatch.setattr(joins, "_hot_shares", recording)
+    with without_broadcasts(spark):
+        Study(spark, odd_dir).population.ride_fact()
+    dated = [plan for plan in plans if "ds#" in plan]
+    assert (len(plans), len(dated)) == (4, 2)
+    assert all(">= 2021-05-01" in plan for plan in dated)

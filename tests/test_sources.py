@@ -72,6 +72,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
+def test_a_query_that_stages_nothing_needs_no_folder(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("ridegain.sources.scratch._shared_folder", pytest.fail)
+    assert_same(QUERIES["ride_program_tags"](spark, odd_dir), by_sql("ride_program_tags", odd_dir))
+
+
 def test_reading_a_table_that_was_never_finished_fails(table):
     with pytest.raises(MissingTableError):
         table.read()
@@ -105,13 +110,22 @@ def test_a_version_remembers_its_label(spark, table):
     assert not replace(table, label="2026-01-14").has_own_version()
 
 
-def test_a_published_view_shows_the_current_rows(spark, outputs):
+def test_a_published_table_shows_the_current_rows(spark, outputs):
     schema = "key string, flag boolean"
     table = outputs.table("flags", schema, keys=["key"], partition_by=["flag"])
-    table.upsert(frame(spark, schema, [("a", True), ("b", True)]))
-    table.upsert(frame(spark, schema, [("b", False)]))
-    table.publish("default.published_flags")
-    assert tuples(spark.table("published_flags")) == [("a", True), ("b", False)]
+    for batch in ([("a", True), ("b", True)], [("b", False), ("c", None)]):
+        table.upsert(frame(spark, schema, batch))
+        table.publish("default.published_flags")
+    assert tuples(spark.table("published_flags")) == [("a", True), ("b", False), ("c", None)]
+    assert spark.catalog.getTable("published_flags").tableType == "EXTERNAL"
+
+
+def test_publishing_leaves_a_managed_table_of_that_name_alone(spark, table):
+    spark.range(3).write.saveAsTable("someone_elses")
+    table.create_if_missing()
+    with pytest.raises(ValueError, match="MANAGED"):
+        table.publish("someone_elses")
+    assert spark.table("someone_elses").count() == 3
 
 
 def test_csv_returns_text_and_numbers_exactly(spark, outputs):

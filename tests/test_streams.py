@@ -2,6 +2,8 @@
 
 import os
 import random
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ STREAMED_TABLES = {
     "stream_ride_ingest": ["rides"],
     "stream_enterprise_ride_match": ["rides", "enterprise_rides"],
     "stream_weekly_region_rides": ["rides"],
+    "stream_weekly_incremental_rides": ["rides"],
     "stream_first_activation": ["rides"],
     "stream_program_user_state": ["program_user_events"],
 }
@@ -52,8 +55,21 @@ def test_restarts_between_deliveries(spark, tmp_path, tables, name):
         assert_same(result, by_sql(name, data_dir))
 
 
-@pytest.mark.parametrize("name", ["stream_weekly_incremental_rides", "stream_weekly_region_rides"])
-def test_a_stop_between_writing_and_committing_a_batch(spark, tmp_path, tables, monkeypatch, name):
+def test_a_resumed_ledger_follows_a_later_run_date_and_a_restated_lift(spark, tmp_path, tables):
+    name, settings = "stream_weekly_incremental_rides", Settings(output_dir=str(tmp_path / "outputs"))
+    data_dir = write_tables(tmp_path / "data", **tables)
+    earlier = QUERIES[name](spark, data_dir, replace(settings, run_date=date(2025, 12, 10)))
+    assert max(tuples(earlier, "starting_week_date")) == (date(2025, 12, 1),)
+    lift = {"entry_id": 999, "starting_week_date": "2025-12-01", "pre_existing_rider_lift": 0.77}
+    deliver(data_dir, "lift_entries", [lift])
+    assert_same(QUERIES[name](spark, data_dir, settings), by_sql(name, data_dir))
+
+
+# The ledger of incremental rides is restated when it starts, so it has no batch to write twice.
+@pytest.mark.parametrize(
+    ("name", "writes"), [("stream_weekly_incremental_rides", 3), ("stream_weekly_region_rides", 4)]
+)
+def test_a_stop_between_writing_and_committing_a_batch(spark, tmp_path, tables, monkeypatch, name, writes):
     data_dir, settings = tmp_path / "data", Settings(output_dir=str(tmp_path / "outputs"))
     for table, records in tables.items():
         for delivery in thirds(records) if table == "rides" else [records]:
@@ -70,7 +86,7 @@ def test_a_stop_between_writing_and_committing_a_batch(spark, tmp_path, tables,
     with pytest.raises(StreamingQueryException):
         QUERIES[name](spark, str(data_dir), settings)
     assert_same(QUERIES[name](spark, str(data_dir), settings), by_sql(name, data_dir))
-    assert len(batches) == 4
+    assert len(batches) == writes
 
 
 def test_ingest_quarantines_incomplete_rides_and_ignores_stray_files(spark, tmp_path):
@@ -83,7 +99,7 @@ def test_ingest_quarantines_incomplete_rides_and_ignores_stray_files(spark, tmp_
     rides.ride_ingest(study).catch_up()
 
     # A task that was lost before its batch committed would leave such a file.
-    written = next(Path(study.outputs.root).glob("ingested_rides/status=stored/*.parquet"))
+    written = next(Path(study.outputs.root).glob("ingested_rides/status=stored/*/*.parquet"))
     written.with_name("part-lost.parquet").write_bytes(written.read_bytes())
     ingested = tuples(rides.ride_ingest(study).catch_up(), "ride_id", "status")
     assert ingested == [(complete, rides.STORED), (no_rider, rides.QUARANTINED), (no_time, rides.QUARANTINED)]

@@ -2,17 +2,22 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridegain import Settings
-from ridegain.errors import DuplicateKeyError, MissingTableError
+from ridegain.errors import DuplicateKeyError, MissingTableError, StaleTableError
 from ridegain.jobs import ledgers, lifts
-from ridegain.jobs.ride_fact import refresh_ride_fact, store_ride_fact
-from ridegain.plans.population import ride_fact_refresh
+from ridegain.jobs.ride_fact import ensure_ride_fact, store_ride_fact
+from ridegain.outputs import TYPED_LIFTS
+from ridegain.plans.catalog import QUERIES
+from ridegain.plans.population import ride_fact_build, ride_fact_refresh
+from ridegain.population import Population
 from ridegain.sources.warehouse import Warehouse
 from ridegain.study import Study
+from tests.made_up import Scenario, at, deliver
 from tests.support import assert_same, by_sql, frame, rows, tuples
 
 FIRST, SECOND = date(2025, 12, 22), date(2025, 12, 29)
@@ -39,23 +44,58 @@ def test_refresh_lists_the_changes_and_equals_a_rebuild(spark, odd_dir, outputs)
     version = outputs.ride_fact().version()
     assert ride_fact_refresh(spark, odd_dir, settings).isEmpty()
     assert outputs.ride_fact().version() == version
-    assert_same(outputs.ride_fact().read(), new)
+    assert_same(outputs.ride_fact().read().drop("ride_week"), new)
 
 
-def test_refresh_drops_the_rides_of_an_erased_rider(with_sample_fact, outputs):
-    table = outputs.ride_fact()
-    remaining = table.read().where(F.col("rider_id") != table.read().first().rider_id)
-    assert set(tuples(refresh_ride_fact(remaining, table), "change_type")) == {("delete",)}
-    assert_same(table.read(), remaining)
+def test_refresh_follows_late_rides_eligibility_and_erasure(spark, tmp_path, outputs, monkeypatch):
+    scenario = Scenario()
+    for rider in (1, 2, 3):
+        scenario.rider(rider)
+        scenario.ride(rider, "2025-09-01T08:00", user=rider, kind="autopay", org=rider)
+    data_dir, settings = scenario.write(tmp_path / "data"), Settings(output_dir=outputs.root)
+    ride_fact_build(spark, data_dir, settings)
+    derive, derived = Population.ride_fact, []
+    monkeypatch.setattr(Population, "ride_fact", lambda own, ids=None: derived.append(ids) or derive(own, ids))
 
+    def refreshed():
+        changes = tuples(ride_fact_refresh(spark, data_dir, settings), "ride_id", "change_type", "new_sub_user_type")
+        assert_same(outputs.ride_fact().read().drop("ride_week"), by_sql("ride_fact_build", data_dir))
+        return changes
 
-def test_a_fact_with_a_repeated_ride_is_not_stored(with_sample_fact, outputs):
-    table = outputs.ride_fact()
+    late = scenario.tables["rides"][0] | {"ride_id": 9, "requested_at": at("2024-05-01"), "ds": "2025-12-01"}
+    deliver(data_dir, "rides", [late])
+    deliver(data_dir, "orgs", [{"org_id": 2, "bp_rewards_eligible": "Eligible"}])
+    assert refreshed() == [(1, "update", "pre-existing-user-organic"), (2, "update", "new-user-PP-managed")]
+    assert [tuples(ids) for ids in derived] == [[(1,), (2,), (9,)]]
+
+    scenario.tables["rides"].pop()
+    data_dir = scenario.write(tmp_path / "erased")
+    assert (3, "delete", None) in refreshed()
+
+
+def test_a_stale_fact_is_refused_by_analyses_and_refreshed_by_the_report(spark, sample_dir, outputs):
+    settings = Settings(output_dir=outputs.root)
+    ensure_ride_fact(Study(spark, sample_dir, settings, known_at=date(2025, 12, 7)))
+    for name in ("report_window_ride_counts", "launch_difference_in_differences"):
+        with pytest.raises(StaleTableError, match="2026-01-04"):
+            QUERIES[name](spark, sample_dir, settings)
+    covered = Study(spark, sample_dir, replace(settings, run_date=date(2025, 12, 3)))
+    assert covered.stored_fact().count() == len(by_sql("ride_fact_build", sample_dir, date(2025, 12, 7)))
+    assert covered.program_directory().count() == len(by_sql("program_first_activation", sample_dir, date(2025, 12, 7)))
+
+    assert QUERIES["weekly_incrementality_report"](spark, sample_dir, settings).count() == 22
+    name = "report_window_ride_counts"
+    assert_same(QUERIES[name](spark, sample_dir, settings), by_sql(name, sample_dir))
+
+
+def test_a_fact_with_a_repeated_ride_is_not_stored(spark, sample_dir, with_sample_fact, outputs, monkeypatch):
+    table, population = outputs.ride_fact(), Study(spark, sample_dir).population
     fact = table.read()
-    span = store_ride_fact(fact, table)
+    span = store_ride_fact(population, table)
     assert span == tuple(fact.agg(F.count("*"), F.min("ds"), F.max("ds")).first())
+    monkeypatch.setattr(population, "ride_fact", lambda: fact.unionByName(fact.limit(1)))
     with pytest.raises(DuplicateKeyError):
-        store_ride_fact(fact.unionByName(fact.limit(1)), table)
+        store_ride_fact(population, table)
     assert table.read().count() == span.rides
 
 
@@ -77,7 +117,28 @@ def test_lifts_do_not_depend_on_how_entries_arrive(spark, odd_dir, outputs):
     assert tuples(outputs.invalid_lifts().read(), "entry_id", "reason") == invalid
 
     for week in ((1, 2026), (1, 2026), (30, 1999)):
-        assert_same(lifts.delete_lift_week(outputs, *week), by_sql("lift_week_delete", odd_dir))
+        lifts.delete_lift_week(entries, outputs, *week)
+        assert_same(outputs.lift_log_csv().read(), by_sql("lift_week_delete", odd_dir))
+
+
+def test_edits_by_hand_last_until_their_week_is_typed_anew(spark, outputs):
+    def merged(*entries):
+        typed = [(entry_id, None, None, str(week), lift, None) for entry_id, week, lift in entries]
+        lookup = lifts.merge_lifts(frame(spark, f"entry_id bigint, {TYPED_LIFTS}", typed), outputs)
+        return tuples(lookup, "starting_week_date", "pre_existing_rider_lift")
+
+    def edit(change):
+        (file,) = Path(outputs.lift_lookup().folder()).glob("*.csv")
+        file.write_text("".join(change(*file.read_text().splitlines(keepends=True))))
+
+    typed_so_far = [(1, FIRST, 0.1), (2, SECOND, 0.2)]
+    merged(*typed_so_far)
+    edit(lambda header, first, second: [header, second.replace("0.2", "0.25")])
+    assert merged(*typed_so_far) == [(SECOND, 0.25)]
+    assert merged(*typed_so_far, (3, FIRST, 0.3), (4, SECOND, 0.4)) == [(FIRST, 0.3), (SECOND, 0.4)]
+    edit(lambda header, first, second: [header, first, first])
+    with pytest.raises(ValueError, match="2025-12-22.*repeated"):
+        merged()
 
 
 def test_csv_ledger_keeps_each_distinct_count_once(spark, outputs):
@@ -92,3 +153,9 @@ def test_current_ledger_remembers_the_first_count(spark, outputs):
         ledgers.store_first_counts(counts(spark, (FIRST, 5), (SECOND, 0)), outputs)
         ledger = ledgers.merge_later_counts(counts(spark, (FIRST, 6), (SECOND, 2)), outputs)
         assert tuples(ledger.drop("user_type")) == [(FIRST, 6, 5, True), (SECOND, 2, None, True)]
+
+
+def test_a_count_that_falls_to_zero_leaves_the_ledger(spark, outputs):
+    ledgers.store_first_counts(counts(spark, (FIRST, 5), (SECOND, 3)), outputs)
+    ledger = ledgers.merge_later_counts(counts(spark, (FIRST, 0)), outputs)
+    assert tuples(ledger.drop("user_type")) == [(SECOND, 3, 3, False)]
