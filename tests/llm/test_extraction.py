@@ -71,7 +71,9 @@ def test_odd_pages(spark, weights):
         "": "",
         "<nav>only a menu</nav><script>a = '<p>b</p>'": "",
         "plain 1 < 2 text": "plain 1 < 2 text",
-        "<article><P title='a>b'>a&amp;b &#233;&lt;p&gt;\n <b>c</b>d<br>e<!-- <p>f --><p hidden>g<p>h": "a&b é<p> cd\ne\nh",
+        "<article><P title='a>b'>a&amp;b &#233;&lt;p&gt;\n <b>c</b>d<br>e<!-- <p>f --><p hidden>g<p>h": (
+            "a&b é<p> cd\ne\nh"
+        ),
         "<p>&#" + "9" * 5_000 + ";": "�",
         "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
         "<article>" + "<p>a b</p>" * 50_000: "\n".join(["a b"] * 50_000),

@@ -110,7 +110,8 @@ def test_codings_and_odd_responses(spark):
 
 
 def test_repeats_and_empty_tables(spark, tmp_path):
-    twice = frame(spark, RECORDS, [("WARC/1.1\r\nwarc-type: Response", http(b"<p>x"))] * 2).selectExpr("*", "1 AS value")
+    without_id = ("WARC/1.1\r\nwarc-type: Response", http(b"<p>x"))
+    twice = frame(spark, RECORDS, [without_id] * 2).selectExpr("*", "1 AS value")
     found = tuples(warc.derive(twice))
     assert len(found) == 4 and len(set(found)) == 2
     warc.write(twice.limit(0), str(tmp_path / "out"))
