@@ -2,8 +2,9 @@
 
 import re
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -42,6 +43,17 @@ def supply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[st
     return open_options
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Supply options for the length of a block."""
+    supplied = supply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for option in supplied:
+            spark.conf.unset(option)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

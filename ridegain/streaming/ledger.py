@@ -16,7 +16,7 @@ from ridegain.functions.rules import MANAGED, is_after_launch
 from ridegain.operators.attribution import with_weights
 from ridegain.operators.joins import probes
 from ridegain.operators.riders import with_profiles
-from ridegain.operators.rides import confirmed_rides, valid_deliveries
+from ridegain.operators.rides import valid_deliveries
 from ridegain.operators.weekly_rides import managed, segment_rides, weekly_counts
 from ridegain.session import concurrently
 from ridegain.sources.files import Location
@@ -89,9 +89,11 @@ class _Ledger:
         return [name.removesuffix(FINISHED) for name in self._batches.names() if name.endswith(FINISHED)]
 
     def _counts(self, rides: DataFrame) -> DataFrame:
-        launch = self._settings.launch
-        described = with_profiles(confirmed_rides(rides, self._enterprise_ids), self._profiles, launch, self._probe)
-        return weekly_counts(managed(segment_rides(described, launch)))
+        """Both joins are inner ones, so a small batch is broadcast and the static tables are only scanned."""
+        business = rides.where("is_business_ride").join(self._enterprise_ids, "ride_id")
+        confirmed = business.unionByName(rides.where(~F.col("is_business_ride")))
+        described = with_profiles(confirmed, self._profiles, self._settings.launch, self._probe)
+        return weekly_counts(managed(segment_rides(described, self._settings.launch)))
 
     def _valued(self, counts: DataFrame) -> DataFrame:
         weighted = with_weights(counts, self._lifts, self._excess)

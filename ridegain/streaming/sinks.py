@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegain.outputs import Outputs
-from ridegain.session import is_local, supply_defaults
+from ridegain.session import is_local, with_defaults
 from ridegain.sources.store import StoredTable
 
 # State grows with the history, so it belongs on disk rather than on the heap.
@@ -42,12 +42,8 @@ class StreamJob:
         if self.prepare:
             self.prepare()
         # A query copies the session's options as it starts, so they can be taken back afterwards.
-        supplied = supply_defaults(self.spark, _state_options(self.spark))
-        try:
+        with with_defaults(self.spark, _state_options(self.spark)):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for option in supplied:
-                self.spark.conf.unset(option)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
