@@ -19,7 +19,7 @@ from ridegain.llm.jaccard.index import candidate_pairs, leader_pairs
 from ridegain.llm.jaccard.rule import Rule
 from ridegain.llm.jaccard.shingles import shingle
 from ridegain.llm.keys import match_keys
-from ridegain.operators.joins import lookup_join
+from ridegain.operators.joins import lookup_join, probes
 from ridegain.sources.scratch import stage
 
 # What is kept of the links between two families: two columns of numbers.
@@ -91,9 +91,10 @@ def _with_components(documents: DataFrame, families: DataFrame, rule: Rule) -> D
 def _compare(pairs: DataFrame, families: DataFrame, rule: Rule, summarise: Summary, *names: str) -> DataFrame:
     """Bring the two families of each pair together, and keep a summary of their links."""
     pairs = fetched = stage(pairs, "family-pairs")
+    hot = probes(pairs, "left", "right")
     for side, other in (("left", "right"), ("right", "left")):
         contents = families.select(F.col("family").alias(side), F.struct(*FAMILY_FIELDS).alias(f"{side}_family"))
-        fetched = lookup_join(fetched, contents, side, "inner", spread_by=other, probe=pairs)
+        fetched = lookup_join(fetched, contents, side, "inner", spread_by=other, probe=hot[side])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -16,7 +16,7 @@ from ridegain.llm.keys import match_keys
 from ridegain.llm.ragged import find, from_lists, offsets_of, ranges, runs, to_lists
 from ridegain.llm.words import BETWEEN_SPACES, hash_ngrams, hash_words, scramble
 from ridegain.operators.joins import lookup_join
-from ridegain.session import concurrently, shuffle_partitions
+from ridegain.session import concurrently, shuffle_partitions, with_defaults
 from ridegain.sources.scratch import stage
 
 POSTINGS_PER_BUCKET = 1_000_000
@@ -25,6 +25,8 @@ BUCKETS_PER_PARTITION = 4
 # and how late it is ordered, never which links are found.
 RECURRING_IN_BATCH, HOT_COUNT, MAX_HOT_SHINGLES = 3, 256, 1_000_000
 AFTER_ALL_OTHERS = 1 << 40
+# The postings are the join's one large shuffle. This frees their disk when they are used, not at some later time.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SKETCH = "doc_id long, text_key long, size long, digest binary, recurring array<long>, recurrences array<long>"
 
@@ -84,7 +86,8 @@ def shingle(docs: DataFrame, rule: Rule) -> ShingledCorpus:
         .where(rule.suffices(F.size("shared").cast("long"), F.col("size")))
         .select("set_id", "size", "copies", F.array_distinct(F.sort_array("shared")["shingle"]).alias("shingles"))
     )
-    return ShingledCorpus(documents.drop("text_keys"), stage(sets, "shared-sets"))
+    with with_defaults(spark, FREE_SHUFFLES):
+        return ShingledCorpus(documents.drop("text_keys"), stage(sets, "shared-sets"))
 
 
 def _sketch(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
