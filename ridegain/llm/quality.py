@@ -44,7 +44,7 @@ class HashedNgrams:
         return 1 << self.bits
 
     def of(self, texts: pa.Array) -> SparseRows:
-        """Each text's logarithmic n-gram counts at unit length, and three markers of value 1.
+        """Each text's n-gram counts at unit length, and three markers of value 1.
 
         Unit length hides how long and how repetitive a text is. So beside the intercept, one marker stands for the
         octave of its word count and one for the tenth in which its share of distinct n-grams falls.
@@ -55,8 +55,7 @@ class HashedNgrams:
         starts, counts = runs(cells)
         rows, features = cells[starts] >> self.bits, cells[starts] & (self.size - 1)
         per_text = partial(np.bincount, rows, minlength=len(texts))
-        values = np.log1p(counts)
-        values /= np.sqrt(per_text(values**2))[rows]
+        values = counts / np.sqrt(per_text(counts**2))[rows]
 
         tenth = 10 * per_text() // np.maximum(per_text(counts), 1)
         markers = np.column_stack([np.zeros(len(texts)), 1 + tenth, 12 + np.log2(word_counts + 1)]).astype(np.int64)
@@ -79,9 +78,9 @@ class Ftrl:
     The state is `z`, each feature's adjusted sum of gradients, and `n`, its sum of squared gradients.
     """
 
-    alpha: float = 1.0
-    beta: float = 0.05
-    l1: float = 0.02
+    alpha: float = 4.0
+    beta: float = 1.0
+    l1: float = 0.05
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
