@@ -70,7 +70,7 @@ def on_every_week(counts: DataFrame, first: date, last: date) -> DataFrame:
     """The counts for each segment and every week of a period, 0 where there are none, with `cum_rides`."""
     zeros = segment_weeks(counts.sparkSession, first, last).withColumn("num_rides", F.lit(0))
     return (
-        counts.unionByName(zeros)
+        zeros.unionByName(counts.select(*zeros.columns))
         .groupBy(WEEK, "user_type")
         .agg(F.sum("num_rides").alias("num_rides"))
         .withColumn("cum_rides", running_total("num_rides", by=["user_type"]))
