@@ -20,7 +20,6 @@ from ridegain.plans import report
 from ridegain.plans.catalog import plain_sql
 from ridegain.plans.counterfactuals import activation_forecast_export, ar_model_predictions
 from ridegain.plans.quality import report_input_gaps
-from ridegain.sources.store import CsvTable
 from ridegain.sources.warehouse import Warehouse
 from ridegain.study import Study
 from tests.support import assert_same, by_sql, duck, rows, session_options, tuples
@@ -81,7 +80,7 @@ def test_the_report_week_is_read_from_its_own_partition(spark, sample_dir, with_
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         counts = report.report_window_ride_counts(spark, sample_dir, with_sample_fact)
         counts.collect()
-    scan = counts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    scan = counts._jdf.queryExecution().executedPlan().collectLeaves().last()
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
@@ -180,9 +179,9 @@ def test_run_resumes_after_a_stop_inside_a_stage(spark, odd_dir, tmp_path, monke
     def stop(*_):
         raise KeyboardInterrupt
 
-    # The forecast table is written before the first CSV, so this stops the run with that table unfinished.
+    # The forecast table is written before its CSVs, so this stops the run with that table unfinished.
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(CsvTable, "replace", stop)
+        patch.setattr(Outputs, "forecast_csv", stop)
         run_week(study())
     assert list((tmp_path / "stopped" / "forecasts").glob("*/*.parquet"))
     assert run_week(study()) == ["forecasts", "report"]
