@@ -15,27 +15,23 @@ from pyspark.sql import functions as F
 from ridegain.llm.batches import per_row
 from ridegain.llm.layout import (
     ARTICLE,
-    CONTAINER,
+    BESIDE,
     FURNITURE_WORD,
     LINK_WORD,
     OUTSIDE,
-    UNMARKED,
+    PROSE,
+    TEXT_ELEMENTS,
     WORD,
     Token,
     lines,
     read_page,
 )
-from ridegain.llm.markup import INLINE_ELEMENTS
 
-# Elements that occur within running text.
-TEXT_ELEMENTS = INLINE_ELEMENTS.union(
-    "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
 # The chances assumed before any page is seen, by zone, and how many observed tokens they are worth.
 PRIORS = {
     ARTICLE: {WORD: 0.99, LINK_WORD: 0.9, FURNITURE_WORD: 0.001, "text tag": 0.999, "other tag": 0.999},
-    CONTAINER: {WORD: 0.95, LINK_WORD: 0.05, FURNITURE_WORD: 0.001, "text tag": 0.98, "other tag": 0.8},
-    UNMARKED: {WORD: 0.9, LINK_WORD: 0.05, FURNITURE_WORD: 0.001, "text tag": 0.96, "other tag": 0.3},
+    PROSE: {WORD: 0.95, LINK_WORD: 0.05, FURNITURE_WORD: 0.001, "text tag": 0.98, "other tag": 0.8},
+    BESIDE: {WORD: 0.15, LINK_WORD: 0.01, FURNITURE_WORD: 0.001, "text tag": 0.96, "other tag": 0.3},
     OUTSIDE: {WORD: 0.01, LINK_WORD: 0.001, FURNITURE_WORD: 0.001, "text tag": 0.01, "other tag": 0.01},
 }
 PRIOR_TOKENS = 20
@@ -123,15 +119,15 @@ def _declared_article(page: str | None) -> str | None:
 
 
 def _count_tokens(page: str | None, main_text: str | None) -> list[dict]:
-    """Each page is also counted as if it declared nothing, which is how pages that do not get their weights."""
+    """Each page is also counted as if it did not declare its content, which teaches the weights for such pages."""
     if page is None or main_text is None:
         return []
     tokens = read_page(page)
     region = _labelled_region(tokens, main_text)
     inside, total = Counter(), Counter()
-    for place, token in enumerate(tokens):
+    for place, (token, undeclared) in enumerate(zip(tokens, read_page(page, trusting=False))):
         amount = token.words if token.text else 1
-        for zone in {token.zone, UNMARKED}:
+        for zone in {token.zone, undeclared.zone}:
             total[zone, token.name] += amount
             inside[zone, token.name] += amount * (place in region and token.name != FURNITURE_WORD)
     return [{"zone": zone, "name": name, "inside": inside[zone, name], "total": n} for (zone, name), n in total.items()]

@@ -2,17 +2,26 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from ridegain.llm import markup
 from ridegain.llm.markup import CLOSE, INLINE_ELEMENTS, OPEN, TEXT, VOID_ELEMENTS
 
-# Zones: in a declared article, in a looser container of content, beside a declared one, or with nothing to go by.
-ARTICLE, CONTAINER, OUTSIDE, UNMARKED = "article", "container", "outside", "unmarked"
-MAIN, FURNITURE, LINK = "main", "furniture", "link"
+# Zones, from within: the declared article, the box with most prose, beside that, and outside the declared content.
+ZONES = ARTICLE, PROSE, BESIDE, OUTSIDE = "article", "prose", "beside", "outside"
+# Further roles of elements.
+MAIN, CONTAINER, FURNITURE, LINK = "main", "container", "furniture", "link"
 WORD, LINK_WORD, FURNITURE_WORD = "word", "link word", "furniture word"
 
+# Elements that occur within running text. All others are boxes.
+TEXT_ELEMENTS = INLINE_ELEMENTS.union(
+    "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+)
+# How many times the words of a box count if it holds a headline, and if it calls itself content.
+HEADLINE_FACTOR, NAME_FACTOR = 4, 1.5
+
 # Elements, ARIA roles and words of class names by which a page declares its parts.
 ELEMENT_ROLES = {"article": ARTICLE, "main": MAIN} | dict.fromkeys(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split(), FURNITURE
@@ -46,20 +55,33 @@ class Token(NamedTuple):
     text: str = ""
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
-    """`roles` are its own and its ancestors'. It `is_settled` once it is known to wrap the main content."""
+    """`roles` are its own and its ancestors'. `box` is the nearest box around it, or itself."""
 
     name: str
     parent: "_Element | None"
     role: str | None
     in_content: bool = False
-    is_settled: bool = False
+    holds_headline: bool = False
     roles: frozenset = frozenset()
+    zone: str = BESIDE
+
+    def __post_init__(self) -> None:
+        self.box = self.parent.box if self.name in TEXT_ELEMENTS else self
+
+    def upwards(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
-def read_page(page: str) -> list[Token]:
-    """The tokens of a page in order. Of a piece of furniture, such as a menu, only the outermost tags are given."""
+def read_page(page: str, *, trusting: bool = True) -> list[Token]:
+    """The tokens of a page in order. Of a piece of furniture, such as a menu, only the outermost tags are given.
+
+    Unless `trusting`, the zones are those that the page would have if it did not declare its content.
+    """
     outline = _Outline()
     for kind, name, data in markup.tokens(page):
         if kind == OPEN:
@@ -68,7 +90,7 @@ def read_page(page: str) -> list[Token]:
             outline.close(name)
         elif kind == TEXT:
             outline.text(markup.decoded(data))
-    return outline.tokens()
+    return outline.tokens(trusting)
 
 
 def lines(tokens: list[Token]) -> dict[int, str]:
@@ -88,7 +110,7 @@ class _Outline:
         self._stack = self._elements[:]
         self._open_blocks = self._elements[:]
         self._open_names: Counter = Counter()
-        self._events: list[tuple[_Element, str, str]] = []
+        self._events: list[tuple[_Element, str, str, int]] = []
 
     def open(self, name: str, data: str) -> None:
         is_block = name not in INLINE_ELEMENTS
@@ -100,9 +122,9 @@ class _Outline:
         role = _role(name, data, parent.in_content)
         element = _Element(name, parent, role, parent.in_content or role in (ARTICLE, MAIN, CONTAINER))
         self._elements.append(element)
-        self._events.append((element, name, ""))
-        if role == MAIN or (name == "h1" and parent.in_content):
-            self._acquit_wrappers(element)
+        self._events.append((element, name, "", 0))
+        if role == MAIN or name == "h1":
+            _mark_wrappers(element)
         if name not in VOID_ELEMENTS and not (data.endswith("/") and (name == "svg" or self._open_names["svg"])):
             self._stack.append(element)
             self._open_names[name] += 1
@@ -121,39 +143,64 @@ class _Outline:
                 self._open_blocks.pop()
             if element.name == name:
                 break
-        self._events.append((element, f"/{name}", ""))
+        self._events.append((element, f"/{name}", "", 0))
 
     def text(self, text: str) -> None:
-        self._events.append((self._stack[-1], "", text))
+        self._events.append((self._stack[-1], "", text, _count_words(text)))
 
-    def tokens(self) -> list[Token]:
+    def tokens(self, trusting: bool) -> list[Token]:
         for element in self._elements[1:]:
             own = element.role or (LINK if element.name == "a" else None)
             element.roles = element.parent.roles | {own} if own else element.parent.roles
-        places = {element.roles for element in self._elements}
-        declared = {role for roles in places if FURNITURE not in roles for role in roles}
-        zones = {roles: _zone(roles, declared) for roles in places}
+        self._assign_zones(trusting)
 
         found, block = [], 0
-        for element, tag, text in self._events:
+        for element, tag, text, words in self._events:
             if text:
-                roles = element.roles
-                name = FURNITURE_WORD if FURNITURE in roles else LINK_WORD if LINK in roles else WORD
-                found.append(Token(zones[roles], name, block, _count_words(text), text))
+                name = FURNITURE_WORD if FURNITURE in element.roles else LINK_WORD if LINK in element.roles else WORD
+                found.append(Token(element.zone, name, block, words, text))
             elif tag and FURNITURE not in element.parent.roles:
                 block += element.name not in INLINE_ELEMENTS
                 name = FURNITURE if element.role == FURNITURE else tag
-                found.append(Token(zones[element.parent.roles], f"<{name}>", block))
+                found.append(Token(max(element.zone, element.parent.zone, key=ZONES.index), f"<{name}>", block))
         return found
 
-    @staticmethod
-    def _acquit_wrappers(element: _Element) -> None:
-        """What wraps the main content or the headlined article is no furniture, whatever it calls itself."""
-        while element and not element.is_settled and not (element.in_content and element.role == FURNITURE):
-            element.is_settled = True
-            if element.role == FURNITURE and element.name in ("div", "section", "form"):
-                element.role = None
-            element = element.parent
+    def _assign_zones(self, trusting: bool) -> None:
+        """Of several articles, the one with the box of most prose is the page's; the others lie beside it."""
+        prose = self._prose_by_box()
+        declared = [role for role in (ARTICLE, MAIN) if trusting and any(role in box.roles for box in prose)][:1]
+        best = max((box for box in prose if box.roles.issuperset(declared)), key=prose.get, default=self._elements[0])
+        zones = {self._elements[0]: OUTSIDE if declared else BESIDE, best: PROSE}
+        zones |= {each: BESIDE for each in self._elements if each.role in declared and each is not best}
+        if declared == [ARTICLE]:
+            zones |= {each: ARTICLE for each in best.upwards() if ARTICLE in each.roles}
+        for element in self._elements:
+            element.zone = zones.get(element) or element.parent.zone
+
+    def _prose_by_box(self) -> dict[_Element, float]:
+        """The plain words in each box, and half of those in the boxes right within it."""
+        prose: Counter = Counter()
+        for element, _, _, words in self._events:
+            if words and element.roles.isdisjoint((FURNITURE, LINK)):
+                prose[element.box] += words
+                if element.box.parent:
+                    prose[element.box.parent.box] += words / 2
+        return {
+            box: words * (HEADLINE_FACTOR if box.holds_headline else 1) * (NAME_FACTOR if box.role else 1)
+            for box, words in prose.items()
+        }
+
+
+def _mark_wrappers(headline: _Element) -> None:
+    """A plain wrapper of declared content with a headline is no furniture, whatever it calls itself."""
+    for element in headline.upwards():
+        if element.role == FURNITURE:
+            if element.in_content or not headline.in_content or element.name not in ("div", "section", "form"):
+                return
+            element.role = None
+        if element.holds_headline:
+            return
+        element.holds_headline = True
 
 
 def _role(name: str, data: str, in_content: bool) -> str | None:
@@ -165,24 +212,15 @@ def _role(name: str, data: str, in_content: bool) -> str | None:
     if "hidden" in said or said.get("aria-hidden") == "true" or HIDING_STYLE.search(said.get("style", "")):
         return FURNITURE
     # The id of a heading is made from its words.
-    own_names = f"{said.get('class', '')} {'' if name[1:].isdigit() else said.get('id', '')}"
+    naming = ("class",) if name[1:].isdigit() else ("class", "id", "itemprop")
+    own_names = " ".join(said.get(attribute, "") for attribute in naming)
     names = {part.lower() for part in NAME_PART.findall(DESCRIBING_NAME.sub("", own_names))}
     is_container = bool(names & CONTAINER_NAMES)
     if names & FURNITURE_NAMES or ("header" in names and not (in_content or is_container)):
         return FURNITURE
-    if said.get("itemprop") == "articleBody":
-        return ARTICLE
     return ARIA_ROLES.get(said.get("role")) or by_name or (CONTAINER if is_container and name != "a" else None)
 
 
-def _zone(roles: frozenset, declared: set) -> str:
-    if ARTICLE in declared:
-        return ARTICLE if ARTICLE in roles else OUTSIDE
-    if MAIN in declared:
-        return CONTAINER if MAIN in roles else OUTSIDE
-    return CONTAINER if CONTAINER in roles else UNMARKED
-
-
 def _count_words(text: str) -> int:
     """Scripts without spaces get a word for every few characters."""
     words = text.split()

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridegain.llm import extraction
-from ridegain.llm.layout import UNMARKED
+from ridegain.llm.layout import BESIDE, PROSE
 from tests.llm.made_up import column, prose, words
 from tests.support import frame
 
@@ -21,6 +21,10 @@ LAYOUTS = {
         <article><h1>{title}</h1>{first}{rest}<form><p>{short}</p></form></article></div></form>""",
     "bare": """<table><tr><td><ul>{menu}</ul></td><td><div>{short}</div><div><h1>{title}</h1>{first}{rest}</div>
         </td></tr></table><div>{short}</div><ul>{menu}</ul>""",
+    "nameless": """<div class="x1">{reply}</div><div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div>
+        <div><div><b>{short}</b><p>{reply}</p></div><div><b>{short}</b><p>{reply}</p></div></div></div>{reply}""",
+    "teasers": """<article><h2>{short}</h2><p>{reply}</p></article><article><h1>{title}</h1><div>{first}{rest}</div>
+        <section><article><p>{reply}</p></article></section></article><article><p>{reply}</p></article>""",
 }
 
 
@@ -31,7 +35,7 @@ def pages(layout, count, seed):
         menu = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in words(rng, 6))
         first, *rest = (f"<p>{paragraph}</p>" for paragraph in body)
         parts = {"short": prose(rng, 5), "long": prose(rng, 200), "menu": menu, "first": first, "rest": "".join(rest)}
-        yield number, LAYOUTS[layout].format(title=title, **parts), "\n".join([title, *body])
+        yield number, LAYOUTS[layout].format(title=title, reply=prose(rng, 30), **parts), "\n".join([title, *body])
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +58,7 @@ def test_held_out_pages(weights, layout):
 
 def test_words_score_positive_and_tags_negative(weights):
     assert all((weights.weight(zone, name) < 0) == name.startswith("<") for zone, name in weights.counts)
-    assert weights.weight(UNMARKED, "<furniture>") < weights.weight(UNMARKED, "<p>")
+    assert weights.weight(BESIDE, "<furniture>") < weights.weight(PROSE, "<p>")
 
 
 def test_labelled_pages_change_the_region(spark):
