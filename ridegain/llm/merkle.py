@@ -1,42 +1,45 @@
-"""Document fingerprints as Merkle trees: a root over sections, and sections over paragraphs.
+"""Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, and those over sentences.
 
 A paragraph is a line with the line breaks after it, so the leaves cover the text exactly, and two roots are equal
 only if the texts are. A section ends at a blank line, or after a paragraph whose digest says so. Its ends thus
-depend on content and not on position, and an insertion leaves the other sections as they were. A stored tree is
-enough to compare a text with a later version of it.
+depend on content and not on position, and an insertion leaves the other sections as they were. The sentences
+narrow an edit down in texts that are one long paragraph. A stored tree is enough to compare a text with a later
+version of it.
 """
 
-import hashlib
 import re
 from collections import Counter
-from itertools import accumulate
+from collections.abc import Iterable
+from hashlib import sha256
+from itertools import accumulate, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 
 from ridegain.llm.batches import per_row
 
 PARAGRAPH = re.compile(r"[^\n]+(?:\n[\r\n]*)?|\n[\r\n]*")
+SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
 BLANK_LINES = ("\n\n", "\n\r\n")
 MEAN_PARAGRAPHS_PER_SECTION = 8
 DIGEST_BYTES = 16
 
-TREE = """struct<root: string, section_digests: array<binary>, section_paragraphs: array<int>,
-    paragraph_digests: array<binary>, paragraph_chars: array<int>>"""
+# A level holds its nodes' digests end to end, and their sizes: the number of children, or a leaf's code points.
+TREE = "struct<root: string, levels: array<struct<digests: binary, sizes: array<int>>>>"
 SPANS = "array<struct<start: long, end: long>>"
 DIFFERENCE = f"struct<likeness: double, removed: {SPANS}, added: {SPANS}>"
 
 
 def tree(text: Column | str) -> Column:
-    """The `TREE` of a whole text: its root in hex, and its levels in text order. Null has the tree of empty text."""
+    """The `TREE` of a whole text: its root in hex, and its levels from the top. Null has the tree of empty text."""
     return per_row(_build, TREE, once=True)(text)
 
 
 def difference(old_tree: Column | str, new_tree: Column | str) -> Column:
-    """Compare two trees, opening only the sections that differ. Null if either is null.
+    """Compare two trees, opening only the branches that differ. Null if either is null.
 
-    `removed` and `added` are the code point spans, ends exclusive, of the paragraphs that only the old or only the
-    new text has. A paragraph that moved is no edit, and repeated ones are matched one to one. `likeness` is the
-    share of both texts outside those spans: 1 for equal texts, also empty ones, and 0 without a common paragraph.
+    `removed` and `added` are the code point spans, ends exclusive, of the sentences that only the old or only the
+    new text has. What merely moved is no edit, and repeats are matched one to one. `likeness` is the share of both
+    texts outside those spans: 1 for equal texts, also empty ones, and 0 without a common sentence.
     """
     return per_row(_compare, DIFFERENCE)(old_tree, new_tree)
 
@@ -47,49 +50,53 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return with_trees.withColumn("fingerprint", with_trees["tree"]["root"])
 
 
-def _digest(level: bytes, content: bytes) -> bytes:
-    """The level is hashed too, so that no paragraph can pass for a list of digests."""
-    return hashlib.sha256(level + content).digest()[:DIGEST_BYTES]
+def _parents(children: list[bytes], sizes: list[int]) -> list[bytes]:
+    """Nodes and leaves are hashed under different prefixes, so that no text can pass for a list of digests."""
+    groups = (children[start:end] for start, end in pairwise(accumulate(sizes, initial=0)))
+    return [sha256(b"node" + b"".join(group)).digest()[:DIGEST_BYTES] for group in groups]
 
 
 def _build(text: str | None) -> dict:
-    paragraphs = PARAGRAPH.findall(text or "")
-    leaves = [_digest(b"P", paragraph.encode()) for paragraph in paragraphs]
+    sentences = list(map(SENTENCE.findall, PARAGRAPH.findall(text or "")))
+    leaves = [sha256(b"leaf" + sentence.encode()).digest()[:DIGEST_BYTES] for sentence in chain(*sentences)]
+    paragraph_sizes = list(map(len, sentences))
+    paragraphs = _parents(leaves, paragraph_sizes)
     ends = [
         number
-        for number, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), start=1)
-        if leaf[0] % MEAN_PARAGRAPHS_PER_SECTION == 0 or paragraph.endswith(BLANK_LINES) or number == len(leaves)
+        for number, (digest, own) in enumerate(zip(paragraphs, sentences), start=1)
+        if digest[0] % MEAN_PARAGRAPHS_PER_SECTION == 0 or own[-1].endswith(BLANK_LINES) or number == len(paragraphs)
     ]
-    sections = [leaves[start:end] for start, end in zip([0, *ends], ends)]
-    section_digests = [_digest(b"S", b"".join(section)) for section in sections]
+    section_sizes = [end - start for start, end in pairwise([0, *ends])]
+    sections = _parents(paragraphs, section_sizes)
+    levels = [(sections, section_sizes), (paragraphs, paragraph_sizes), (leaves, list(map(len, chain(*sentences))))]
     return {
-        "root": _digest(b"R", b"".join(section_digests)).hex(),
-        "section_digests": section_digests,
-        "section_paragraphs": list(map(len, sections)),
-        "paragraph_digests": leaves,
-        "paragraph_chars": list(map(len, paragraphs)),
+        "root": _parents(sections, [len(sections)])[0].hex(),
+        "levels": [{"digests": b"".join(digests), "sizes": sizes} for digests, sizes in levels],
     }
 
 
 def _compare(old: dict | None, new: dict | None) -> dict | None:
+    """Descend level by level. What is left open below the leaves are runs of code points."""
     if old is None or new is None:
         return None
     if old["root"] == new["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-    old_leaves, new_leaves = _opened_leaves(old, new), _opened_leaves(new, old)
-    removed = _spans(old, _unmatched(old_leaves, Counter(new_leaves.values())))
-    added = _spans(new, _unmatched(new_leaves, Counter(old_leaves.values())))
-    edited = sum(span["end"] - span["start"] for span in removed + added)
-    total = sum(old["paragraph_chars"]) + sum(new["paragraph_chars"])
-    return {"likeness": 1 - edited / total, "removed": removed, "added": added}
+    removed, added = ([range(len(each["levels"][0]["sizes"]))] for each in (old, new))
+    for old_level, new_level in zip(old["levels"], new["levels"]):
+        old_nodes, new_nodes = _nodes(old_level, removed), _nodes(new_level, added)
+        removed = _children(old_level, _unmatched(old_nodes, Counter(new_nodes.values())))
+        added = _children(new_level, _unmatched(new_nodes, Counter(old_nodes.values())))
+    total = sum(old["levels"][-1]["sizes"]) + sum(new["levels"][-1]["sizes"])
+    return {
+        "likeness": 1 - sum(map(len, removed + added)) / total,
+        "removed": [{"start": run.start, "end": run.stop} for run in removed],
+        "added": [{"start": run.start, "end": run.stop} for run in added],
+    }
 
 
-def _opened_leaves(own: dict, other: dict) -> dict[int, bytes]:
-    """The digests, by paragraph number, under the sections that the other tree lacks."""
-    bounds = [0, *accumulate(own["section_paragraphs"])]
-    differing = _unmatched(dict(enumerate(own["section_digests"])), Counter(other["section_digests"]))
-    leaves = own["paragraph_digests"]
-    return {number: leaves[number] for section in differing for number in range(bounds[section], bounds[section + 1])}
+def _nodes(level: dict, opened: list[range]) -> dict[int, bytes]:
+    digests = level["digests"]
+    return {number: digests[number * DIGEST_BYTES : (number + 1) * DIGEST_BYTES] for number in chain(*opened)}
 
 
 def _unmatched(nodes: dict[int, bytes], partners: Counter) -> list[int]:
@@ -103,12 +110,12 @@ def _unmatched(nodes: dict[int, bytes], partners: Counter) -> list[int]:
     return alone
 
 
-def _spans(own: dict, paragraphs: list[int]) -> list[dict]:
-    """The paragraphs as spans, with neighbours merged."""
-    offsets = [0, *accumulate(own["paragraph_chars"])]
-    spans: list[dict] = []
-    for number in paragraphs:
-        if not spans or spans[-1]["end"] != offsets[number]:
-            spans.append({"start": offsets[number]})
-        spans[-1]["end"] = offsets[number + 1]
-    return spans
+def _children(level: dict, numbers: Iterable[int]) -> list[range]:
+    """What lies under some ascending nodes, with neighbouring runs merged."""
+    bounds, cuts = list(accumulate(level["sizes"], initial=0)), []
+    for number in numbers:
+        if cuts and cuts[-1] == bounds[number]:
+            cuts[-1] = bounds[number + 1]
+        else:
+            cuts += bounds[number : number + 2]
+    return list(map(range, cuts[::2], cuts[1::2]))

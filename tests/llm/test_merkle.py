@@ -1,10 +1,11 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from ridegain.llm import merkle
-from tests.llm.made_up import column, prose, texts
+from tests.llm.made_up import column, prose, texts, words
 from tests.support import frame
 
 
@@ -27,7 +28,7 @@ def test_roots_are_equal_exactly_when_texts_are(spark):
 
 def test_edits_are_located_in_a_long_text(spark):
     rng = random.Random(1)
-    lines = [f"{prose(rng, 12)} 😀\n" for _ in range(20_000)]
+    lines = [f"{' '.join(words(rng, 12))} 😀\n" for _ in range(20_000)]
     changed = ["inserted\n", *lines[:7_000], "rewritten\n", *lines[7_002:-1]]
     old, new = "".join(lines), "".join(changed)
     (edit,) = differences(spark, [(old, new)])
@@ -37,17 +38,24 @@ def test_edits_are_located_in_a_long_text(spark):
 
 def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     text = "".join(f"line {number}\n" for number in range(500))
-    old, new = column(merkle.fingerprint(texts(spark, [text, "first\n" + text])), "tree")
-    assert len(old["section_digests"]) > 30
-    assert len(set(new["section_digests"]) - set(old["section_digests"])) == 1
+    trees = column(merkle.fingerprint(texts(spark, [text, "first\n" + text])), "tree")
+    old, new = (set(re.findall(b"(?s).{16}", tree["levels"][0]["digests"])) for tree in trees)
+    assert len(old) > 30 and len(new - old) == 1
 
 
-def test_likeness_equals_that_of_the_paragraphs(spark):
+def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark):
+    old, new = "One. Two? Three!\nFour", "One. Deux. Three!\nFour"
+    (edit,) = differences(spark, [(old, new)])
+    assert (cut_out(old, edit["removed"]), cut_out(new, edit["added"])) == (["Two? "], ["Deux. "])
+
+
+def test_likeness_equals_that_of_all_leaves(spark):
     rng = random.Random(2)
     pool = [prose(rng, rng.randint(1, 9)) + rng.choice(["\n", "\n", "\n\n"]) for _ in range(12)]
     pairs = [[rng.choices(pool, k=rng.randint(1, 40)) for _ in range(2)] for _ in range(60)]
     for (old, new), edit in zip(pairs, differences(spark, [map("".join, pair) for pair in pairs])):
-        common = sum(map(len, (Counter(old) & Counter(new)).elements()))
+        one, other = (Counter(leaf for line in text for leaf in merkle.SENTENCE.findall(line)) for text in (old, new))
+        common = sum(map(len, (one & other).elements()))
         assert edit["likeness"] == pytest.approx(2 * common / len("".join(old + new)))
 
 
