@@ -118,16 +118,19 @@ class Index:
         code = per_batch(lambda lists: pa.array(coder.of_indexed(_matrix(lists, dimension)).view(np.int64)), "long")
         return cls(stage(distinct.withColumn("code", code("embedding")), "vector-index"), coder)
 
-    def search(
-        self, queries: DataFrame, k: int, radius: int, *, shard_rows: int = 32_768, block_queries: int = 512
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, radius: int, *, tile_rows: int = 32_768) -> DataFrame:
         """Each query's `k` best rows among those within the radius: query_id, rank, vec_id, score, distance.
 
         Ties go to the smaller id. The radius is widened for a query that would get fewer than `k` rows.
+
+        Args:
+            tile_rows: About the most rows in a shard, and queries in a block. Every shard is sent to every block,
+                so blocks are made smaller only as far as it takes to keep all cores busy.
         """
         queries = stage(self._queries(queries), "vector-queries")
-        shards = max(1, math.ceil(self.rows.count() / max(shard_rows, 8 * k)))
-        blocks = max(1, math.ceil(queries.count() / block_queries))
+        shards = max(1, math.ceil(self.rows.count() / max(tile_rows, 8 * k)))
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(queries.count() / tile_rows, cores / shards))
 
         def in_tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
             tiles = rows.withColumn("shard", shard).withColumn("block", block)

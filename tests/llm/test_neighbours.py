@@ -26,7 +26,7 @@ def test_recall_on_vectors_of_unequal_norms(spark, dimension):
     vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
     queries, index = vectors.where("vec_id % 20 = 0"), neighbours.Index.build(vectors, max_sample=1_000)
     radius = index.radius_for(queries, 10)
-    found = index.search(queries, 10, radius, shard_rows=700, block_queries=40)
+    found = index.search(queries, 10, radius, tile_rows=700)
 
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)

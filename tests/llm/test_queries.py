@@ -47,8 +47,9 @@ def test_quality_scores(spark, sample_dir, stored):
 
 
 def test_secret_findings(spark, sample_dir, stored):
-    planted = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|\bAKIA[0-9A-Z]{16}')
-    expected = [[match.start() for match in planted.finditer(text)] for text in stored("documents", "text").values()]
+    known_forms = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|\bAKIA[0-9A-Z]{16}')
+    texts = stored("documents", "text").values()
+    expected = [[match.start() for match in known_forms.finditer(text)] for text in texts]
     found = column(queries.secret_findings(spark, sample_dir), "secrets")
     assert any(expected) and [[secret["start"] for secret in secrets] for secrets in found] == expected
 
