@@ -63,23 +63,7 @@ def refresh_ride_fact(study: Study, load_changes: LoadChanges | None = None) ->
     stored = table.read()
     load_changes = load_changes or study.load_changes()
     suspects = stage(_suspect_rides(population, table, stored, load_changes), "suspect-rides")
-    row = F.struct(*stored.columns)
-    old = stored.join(suspects, "ride_id", "left_semi").select("ride_id", row.alias("old"))
-    new = population.ride_fact(suspects).select("ride_id", row.alias("new"))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differences = (
-        new.join(old, "ride_id", "full")
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(
-            "ride_id",
-            F.coalesce("new.rider_id", "old.rider_id").alias("rider_id"),
-            change_type.alias("change_type"),
-            F.col("old.sub_user_type").alias("old_sub_user_type"),
-            F.col("new.sub_user_type").alias("new_sub_user_type"),
-            "new",
-        )
-    )
-    changes = stage(differences, "fact-changes")
+    changes = stage(_differences(stored, population.ride_fact(suspects), suspects), "fact-changes")
     counts = dict(changes.groupBy("change_type").count().collect())
     if "delete" in counts:
         # Rides leave only when rows were removed from a source, which is rare enough for a rewrite.
@@ -116,6 +100,27 @@ def _suspect_rides(population: Population, table: StoredTable, fact: DataFrame,
     return union_all(rides.select("ride_id") for rides in suspects).distinct()
 
 
+def _differences(stored: DataFrame, derived: DataFrame, ride_ids: DataFrame) -> DataFrame:
+    """Those of some rides that differ, each with its `new` row. The stored rows travel only as a hash."""
+    content = F.xxhash64(*(part for column in stored.columns for part in (F.isnull(column), column)))
+    summary = F.struct("rider_id", "sub_user_type", content.alias("content"))
+    old = stored.select("ride_id", summary.alias("old")).join(ride_ids, "ride_id")
+    new = derived.select("ride_id", content.alias("content"), F.struct(*stored.columns).alias("new"))
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        new.join(old, "ride_id", "full")
+        .where(~F.col("content").eqNullSafe(F.col("old.content")))
+        .select(
+            "ride_id",
+            F.coalesce("new.rider_id", "old.rider_id").alias("rider_id"),
+            change_type.alias("change_type"),
+            F.col("old.sub_user_type").alias("old_sub_user_type"),
+            F.col("new.sub_user_type").alias("new_sub_user_type"),
+            "new",
+        )
+    )
+
+
 def _changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     row = F.struct(*old.columns)
     both = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), key, "full")

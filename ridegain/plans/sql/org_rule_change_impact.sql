@@ -1,5 +1,5 @@
 -- uses: described_rides, segment_weeks
-WITH judged AS (
+WITH classed AS (
     SELECT *, most_used_business_program_type_cleaned IS NOT DISTINCT FROM 'managed' AS is_current,
            CASE WHEN most_used_business_program_type IN ('autopay', 'manual expense')
                 THEN EXISTS (
@@ -18,5 +18,5 @@ SELECT user_type, starting_week_date,
        count(DISTINCT ride_id) FILTER (is_earlier AND NOT is_current) AS lost_rides,
        count(DISTINCT rider_id) FILTER (is_earlier <> is_current) AS moved_riders
 FROM segment_weeks
-LEFT JOIN judged USING (user_type, starting_week_date)
+LEFT JOIN classed USING (user_type, starting_week_date)
 GROUP BY user_type, starting_week_date
