@@ -1,7 +1,8 @@
 """Operators that prepare text corpora for training language models. Nothing else in the library depends on them.
 
 All of them read only the columns that they name. Those that add columns replace existing ones of the same
-name and pass the others through.
+name and pass the others through. Texts are read whole, however long. An empty table gives an empty result with the
+usual columns, and a repeated row its result again, unless an operator says that it merges repeats.
 """
 
 from ridegain.session import ship_with_tasks

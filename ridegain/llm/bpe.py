@@ -81,7 +81,10 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add to every row the `token_ids` of its whole `text`. Null and empty texts have none."""
+    """Add to every row, or replace, the `token_ids` of its whole `text`.
+
+    Null and empty texts get an empty array. Repeated rows stay, and an empty table stays empty.
+    """
     return docs.withColumn("token_ids", per_batch(tokenizer.encode, "array<int>")("text"))
 
 

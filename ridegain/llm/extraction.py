@@ -105,7 +105,8 @@ def extract(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFra
     """Add to every row the main `text` of its whole `html`; it is empty for null and for a page without any.
 
     Character references are decoded, white space within a block becomes one space, and blocks are parted by a
-    line break. This is one scan without a shuffle.
+    line break. Of equally good regions the first is taken. This is one scan without a shuffle, which gives one row
+    per row, repeats included, and replaces any column `text`.
     """
     return pages.withColumn("text", per_row(weights.main_text, "string")("html"))
 

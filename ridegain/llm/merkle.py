@@ -45,7 +45,10 @@ def difference(old_tree: Column | str, new_tree: Column | str) -> Column:
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
-    """Add to every row the `tree` of its `text`, and that tree's root as `fingerprint`."""
+    """Add to every row, or replace, the `tree` of its whole `text`, and that tree's root as `fingerprint`.
+
+    Null and empty texts share the root of a tree without leaves. Repeated rows stay, and an empty table stays empty.
+    """
     with_trees = docs.withColumn("tree", tree("text"))
     return with_trees.withColumn("fingerprint", with_trees["tree"]["root"])
 

@@ -162,7 +162,10 @@ def personal_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS
 
 
 def find(docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS) -> DataFrame:
-    """Add to every row the `personal_spans` of its `text` as `pii`, whatever their scores."""
+    """Add to every row, or replace, `pii`: the `personal_spans` of its whole `text`, whatever their scores.
+
+    Null and empty texts get an empty array. Repeated rows stay, and an empty table stays empty.
+    """
     return docs.withColumn("pii", personal_spans(F.col("text"), recognisers))
 
 

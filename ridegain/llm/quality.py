@@ -145,7 +145,10 @@ def train(
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add to every row `score`, from 0 to 1, and `predicted`, 1 from 0.5 up. A null `text` scores as an empty one."""
+    """Add to every row, or replace, the `score` of its whole `text`, from 0 to 1, and `predicted`, 1 from 0.5 up.
+
+    A null text scores as an empty one, by its markers alone. Repeated rows stay, and an empty table stays empty.
+    """
     scored = docs.withColumn("score", per_batch(model.probabilities, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

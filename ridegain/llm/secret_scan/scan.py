@@ -32,10 +32,11 @@ def train(findings: DataFrame, *, max_examples: int = 50_000, trees: int = 31, d
 
 
 def find(docs: DataFrame, forest: Forest, path: str | None = None) -> DataFrame:
-    """Add to every row the `candidates` of its whole `text`, in order; none for null and empty texts.
+    """Add to every row, or replace, the `candidates` of its whole `text`, in order; none for null and empty texts.
 
     Each is a struct of `start`, `end`, `value`, `before`, `after` and `score`, the share of trees that take it for
-    a secret. Once labelled, they are findings to `train` on.
+    a secret. Once labelled, they are findings to `train` on. A null path is no hint. Repeated rows stay, and an
+    empty table stays empty.
 
     Args:
         path: The column that says where a text comes from, such as a file's path or a page's address.
