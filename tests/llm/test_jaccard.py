@@ -1,6 +1,4 @@
 import random
-import re
-from itertools import combinations
 
 import pytest
 
@@ -8,28 +6,12 @@ from ridegain.llm import jaccard, keys
 from ridegain.llm.components import smallest_reachable
 from ridegain.llm.jaccard import families, index, join, shingles
 from tests.llm.made_up import texts, words
+from tests.llm.plain import brute_force
 from tests.support import frame, tuples, without_broadcasts
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def shingle_set(text, size):
-    found = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-    return {tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, bool(found)))}
-
-
-def brute_force(values, rule=jaccard.Rule()):
-    sets = [shingle_set(text, rule.words) for text in values]
-    components, links = list(range(len(sets))), [0] * len(sets)
-    for one, other in combinations(range(len(sets)), 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= rule.percent * len(sets[one] | sets[other]):
-            links[one] += 1
-            links[other] += 1
-            low, high = sorted([components[one], components[other]])
-            components = components if low == high else [low if each == high else each for each in components]
-    return list(zip(range(len(sets)), map(len, sets), components, links))
-
-
 def edited(rng, base, edits):
     copy = list(base)
     for _ in range(edits):

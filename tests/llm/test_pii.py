@@ -5,28 +5,7 @@ import re
 
 from ridegain.llm import pii
 from tests.llm.made_up import column, texts
-
-
-def luhn(digits):
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
-
-
-PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value, digits: 12 <= len(digits) <= 19 and luhn(digits)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 9 <= len(digits) <= 15),
-}
-
-
-def plain_spans(text):
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
-    ]
-    return sorted(found, key=lambda span: span[1])
+from tests.llm.plain import PLAIN, plain_spans
 
 
 def spans_of(spark, values):

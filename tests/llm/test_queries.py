@@ -11,8 +11,7 @@ import pytest
 
 from ridegain.llm import queries
 from tests.llm.made_up import column
-from tests.llm.test_jaccard import brute_force
-from tests.llm.test_pii import plain_spans
+from tests.llm.plain import brute_force, plain_spans
 from tests.support import rows, tuples
 
 
