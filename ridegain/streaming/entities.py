@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.functions.rules import activation_type, is_valid_business_ride, loaded_since
+from ridegain.operators.joins import fits_broadcast
 from ridegain.operators.programs import known_events
+from ridegain.sources.scratch import stage
 from ridegain.streaming.sinks import StreamJob, upserting
 from ridegain.study import Study
 
@@ -32,8 +34,12 @@ def first_activations(study: Study) -> StreamJob:
     )
 
     def with_activation_type(changed: DataFrame) -> DataFrame:
-        kind = activation_type("first_ride_finished_at", "activated_at")
-        return changed.join(study.warehouse.read("riders"), "rider_id", "left").withColumn("activation_type", kind)
+        riders, kind = study.warehouse.read("riders"), activation_type("first_ride_finished_at", "activated_at")
+        if not fits_broadcast(riders):
+            # Once its size is known, a small batch is broadcast to a scan of the riders, which are then not shuffled.
+            changed = stage(changed, "changed-riders")
+            riders = riders.join(changed, "rider_id", "left_semi")
+        return changed.join(riders, "rider_id", "left").withColumn("activation_type", kind)
 
     table = study.outputs.table("first_activations", FIRST_ACTIVATIONS, keys=["rider_id"])
     return upserting(earliest, table, with_activation_type)

@@ -34,6 +34,8 @@ LOOKUP_USERS = [
     "ride_exclusion_audit",
     "matched_rider_effect",
     "stream_weekly_incremental_rides",
+    "stream_first_activation",
+    "org_rule_change_impact",
 ]
 
 
