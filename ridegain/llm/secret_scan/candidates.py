@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridegain.llm.spans import any_word, let, matches
+from ridegain.llm.spans import any_word, chunks, let, matches
 
 TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
@@ -69,7 +69,7 @@ def features(candidate: Column, path: Column) -> Column:
         length,
         # Characters and their transitions.
         share(F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))),
-        share(let(F.split(value, ""), _predictable_steps)),
+        share(_predictable_steps(value)),
         share_of("[0-9]"),
         share_of("[A-Z]"),
         share_of("[^A-Za-z0-9]"),
@@ -88,10 +88,13 @@ def features(candidate: Column, path: Column) -> Column:
     return F.array(*(feature.cast("double") for feature in described))
 
 
-def _predictable_steps(characters: Column) -> Column:
+def _predictable_steps(value: Column) -> Column:
     """How many characters repeat or count on from the one before, as in 'xxxx' and '1234'."""
 
-    def follows(character: Column, place: Column) -> Column:
-        return (F.ascii(character) - F.ascii(F.get(characters, place - 1))).between(0, 1)
+    def among(characters: Column) -> Column:
+        def follows(character: Column, place: Column) -> Column:
+            return (F.ascii(character) - F.ascii(F.get(characters, place - 1))).between(0, 1)
 
-    return F.size(F.filter(characters, follows))
+        return F.size(F.filter(characters, follows))
+
+    return F.aggregate(chunks(value, overlap=1), F.lit(0), lambda total, piece: total + let(F.split(piece, ""), among))

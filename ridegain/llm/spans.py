@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
+CHUNK_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,23 +63,34 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(numbers.cast("array<int>"), scan)
 
 
+def chunks(text: Column, overlap: int = 0) -> Column:
+    """A text in pieces of `CHUNK_CHARS`, each with so many more characters from the next.
+
+    Spark finds an offset in a string only by reading up to it, and an array of single characters takes some sixty
+    bytes for each. Pieces can be indexed too, and take little more than the text.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{CHUNK_CHARS + overlap}}})).{{1,{CHUNK_CHARS}}}"), 1)
+
+
 def masked(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
     """The text with each span, given in order of `start`, replaced by its mask. Overlapping spans share the first."""
 
-    def rebuilt(found: Column, characters: Column, covered_to: Column) -> Column:
+    def rebuilt(found: Column, pieces: Column, covered_to: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((offset / CHUNK_CHARS).cast("int") for offset in (start, end))
+            around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substr(around, start % CHUNK_CHARS + 1, end - start)
 
         def up_to(span: Column, number: Column) -> Column:
             done = F.coalesce(F.get(covered_to, number - 1), F.lit(0))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask(span)))
 
-        rest = between(F.array_max(covered_to), F.size(characters))
+        rest = between(F.array_max(covered_to), F.size(pieces) * CHUNK_CHARS)
         return F.concat(F.array_join(F.transform(found, up_to), ""), rest)
 
     def unless_none(found: Column) -> Column:
         ends = running(found["end"], F.greatest)
-        changed = let(F.split(text, ""), lambda characters: let(ends, lambda to: rebuilt(found, characters, to)))
+        changed = let(chunks(text), lambda pieces: let(ends, lambda to: rebuilt(found, pieces, to)))
         return F.when(F.size(found) > 0, changed).otherwise(text)
 
     return let(spans, unless_none)
