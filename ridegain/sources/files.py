@@ -37,6 +37,14 @@ class Location:
         """Create this file, empty. It must not exist yet."""
         self._fs.create(self._path, False).close()
 
+    def rename(self, name: str) -> None:
+        """Give this file another name within its folder. That name must be free."""
+        target = Location(self._spark, self._path.getParent().toString()) / name
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application exits."""
         if self.exists():

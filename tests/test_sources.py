@@ -12,6 +12,7 @@ from ridegain.errors import MissingTableError, RideGainError, SchemaError
 from ridegain.outputs import TYPED_LIFTS
 from ridegain.plans.catalog import QUERIES
 from ridegain.sources import store
+from ridegain.sources.files import Location
 from ridegain.sources.scratch import CHECKPOINT_DIR, scratch_folder, stage
 from ridegain.sources.warehouse import SCHEMAS, Warehouse
 from tests.support import assert_same, by_sql, frame, tuples
@@ -149,3 +150,13 @@ def test_rows_typed_into_a_csv_by_hand_are_kept(spark, outputs):
     table.append_distinct(frame(spark, SCHEMA, [("b", 2), ("c", 3)]))
     (file,) = Path(table.folder()).glob("*.csv")
     assert file.read_text() == "key,value\na,1\nb,2\nc,3\n"
+
+
+def test_renaming_never_replaces_a_file(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    first = Location(spark, str(tmp_path)) / "a"
+    with pytest.raises(FileExistsError):
+        first.rename("b")
+    first.rename("c")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"b": "b", "c": "a"}
