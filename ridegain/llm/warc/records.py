@@ -5,9 +5,11 @@ A record is a row of `head`, its version line and named fields exactly as stored
 streamed, never loaded whole, and may lie on any file system, plain or gzipped.
 """
 
+import gzip
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -16,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegain.llm.batches import use_small_batches
+from ridegain.llm.batches import per_row, use_small_batches
+from ridegain.sources.files import Location
 
 RECORD = "head string, block binary, problem string"
 ARROW_RECORD = pa.schema([("head", pa.string()), ("block", pa.binary()), ("problem", pa.string())])
@@ -27,6 +30,9 @@ FOLD = re.compile(r"\r?\n[ \t]+")
 BATCH_BYTES = 2 << 20
 # A wrong length must not make a task hold the rest of its file while it looks for the record's end.
 MAX_LOOKAHEAD_BYTES = 128 << 20
+SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
+GZIP_LEVEL = 6
+PARALLEL_RENAMES = 32
 
 
 class Record(NamedTuple):
@@ -65,11 +71,23 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 def write(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write one file per partition into a new folder. Rows without a head are skipped; a null block is empty.
 
-    A gzipped file is one stream, not a member per record, so it can be read through but not entered at an offset.
+    With "gzip" every record is a member of its own, as the standard recommends, so that indexers and replay tools
+    can enter a file at any record. Spark commits the files, and only then do they get their suffix: a folder in
+    which some name still ends in `.txt` is unfinished.
+
+    Raises:
+        ValueError: If the compression is neither "gzip" nor "none".
     """
+    if compression not in SUFFIXES:
+        raise ValueError(f"compression must be one of {list(SUFFIXES)}, not {compression!r}")
     record = F.concat(F.col("head").cast("binary"), F.lit(BLANK_LINE), F.coalesce("block", F.lit(b"")))
-    stored = records.where(F.col("head") != "").select(record.cast("string").alias("value"))
-    stored.write.text(path, compression=compression, lineSep=BLANK_LINE.decode())
+    line, ending = (per_row(_member_line, "binary")(record), b"\0") if compression == "gzip" else (record, BLANK_LINE)
+    records.where(F.col("head") != "").select(line.cast("string")).write.text(path, "none", lineSep=ending.decode())
+
+    folder = Location(records.sparkSession, path)
+    stems = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda stem: (folder / f"{stem}.txt").rename(stem + SUFFIXES[compression]), stems))
 
 
 def named_fields(head: str) -> list[tuple[str, str]]:
@@ -96,6 +114,15 @@ def batches_of(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*held))), ARROW_RECORD)
 
 
+def _member_line(record: bytes) -> bytes:
+    """A record as a gzip member, less the final zero byte, which the text sink adds as its line separator.
+
+    That byte is the highest of the record's size. From 16 MiB on it is not zero, so an empty member follows.
+    """
+    member = gzip.compress(record + BLANK_LINE, GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def _assemble(cut: Iterator[bytes]) -> Iterator[Record]:
     """The records in the pieces of one file or split, once each piece has back what the cuts took from it."""
     pieces = ((MAGIC if number or piece[:1].isdigit() else b"") + piece + b"\n" for number, piece in enumerate(cut))

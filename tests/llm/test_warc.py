@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -47,6 +48,20 @@ def test_records_make_a_round_trip_through_files(spark, tmp_path, compression):
     assert tuples(warc.read(spark, str(tmp_path / "out"))) == [(*each, None) for each in records]
 
 
+def test_a_gzipped_file_can_be_entered_at_every_record(spark, tmp_path):
+    records = [record("a", b""), record("huge", b"x" * (17 << 20)), record("b", bytes(range(256)))]
+    warc.write(frame(spark, RECORDS, records).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("part-*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert list(filter(None, members)) == [stored(*each) for each in records]
+    assert tuples(warc.read(spark, str(file)), "head", "problem") == sorted((head, None) for head, _ in records)
+
+
 def test_damaged_records_are_reported_and_the_others_read(spark, tmp_path):
     whole = [record(name, b"content") for name in "abc"]
     head, block = record("cut", b"x" * 150)
