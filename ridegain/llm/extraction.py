@@ -27,12 +27,14 @@ from ridegain.llm.layout import (
     read_page,
 )
 
+TEXT_TAG, TABLE_TAG, BOX_TAG = "text tag", "table tag", "box tag"
+TABLE_ELEMENTS = frozenset("caption col colgroup table tbody td tfoot th thead tr".split())
 # The chances assumed before any page is seen, by zone, and how many observed tokens they are worth.
 PRIORS = {
-    ARTICLE: {WORD: 0.99, LINK_WORD: 0.9, FURNITURE_WORD: 0.001, "text tag": 0.999, "other tag": 0.999},
-    PROSE: {WORD: 0.95, LINK_WORD: 0.05, FURNITURE_WORD: 0.001, "text tag": 0.98, "other tag": 0.8},
-    BESIDE: {WORD: 0.15, LINK_WORD: 0.01, FURNITURE_WORD: 0.001, "text tag": 0.96, "other tag": 0.3},
-    OUTSIDE: {WORD: 0.01, LINK_WORD: 0.001, FURNITURE_WORD: 0.001, "text tag": 0.01, "other tag": 0.01},
+    ARTICLE: {WORD: 0.99, LINK_WORD: 0.9, FURNITURE_WORD: 0.001, TEXT_TAG: 0.999, TABLE_TAG: 0.999, BOX_TAG: 0.999},
+    PROSE: {WORD: 0.95, LINK_WORD: 0.05, FURNITURE_WORD: 0.001, TEXT_TAG: 0.98, TABLE_TAG: 0.98, BOX_TAG: 0.8},
+    BESIDE: {WORD: 0.15, LINK_WORD: 0.01, FURNITURE_WORD: 0.001, TEXT_TAG: 0.96, TABLE_TAG: 0.3, BOX_TAG: 0.3},
+    OUTSIDE: {WORD: 0.01, LINK_WORD: 0.001, FURNITURE_WORD: 0.001, TEXT_TAG: 0.01, TABLE_TAG: 0.01, BOX_TAG: 0.01},
 }
 PRIOR_TOKENS = 20
 MAX_TOKEN_KINDS = 10_000
@@ -53,7 +55,7 @@ class TokenWeights:
     def weight(self, zone: str, name: str) -> float:
         """The score of one word, always positive, or of one tag, always negative."""
         is_tag = name.startswith("<")
-        kind = ("text tag" if _is_text_tag(name) else "other tag") if is_tag else name
+        kind = _tag_kind(name) if is_tag else name
         inside, total = self.counts.get((zone, name), (0, 0))
         chance = (inside + PRIOR_TOKENS * PRIORS[zone][kind]) / (total + PRIOR_TOKENS)
         return self.tag_cost * (chance - 1) if is_tag else chance
@@ -115,6 +117,10 @@ def _is_text_tag(name: str) -> bool:
     return name.startswith("<") and name.strip("</>") in TEXT_ELEMENTS
 
 
+def _tag_kind(name: str) -> str:
+    return TEXT_TAG if _is_text_tag(name) else TABLE_TAG if name.strip("</>") in TABLE_ELEMENTS else BOX_TAG
+
+
 def _declared_article(page: str | None) -> str | None:
     return "\n".join(lines([token for token in read_page(page or "") if token.zone == ARTICLE]).values()) or None
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from ridegain.llm import markup
@@ -13,6 +14,7 @@ from ridegain.llm.markup import CLOSE, INLINE_ELEMENTS, OPEN, TEXT, VOID_ELEMENT
 ZONES = ARTICLE, PROSE, BESIDE, OUTSIDE = "article", "prose", "beside", "outside"
 # Further roles of elements.
 MAIN, CONTAINER, FURNITURE, LINK = "main", "container", "furniture", "link"
+CONTENT_ROLES = (ARTICLE, MAIN, CONTAINER)
 WORD, LINK_WORD, FURNITURE_WORD = "word", "link word", "furniture word"
 
 # Elements that occur within running text. All others are boxes.
@@ -21,6 +23,13 @@ TEXT_ELEMENTS = INLINE_ELEMENTS.union(
 )
 # How many times the words of a box count if it holds a headline, and if it calls itself content.
 HEADLINE_FACTOR, NAME_FACTOR = 4, 1.5
+# An article without a headline is a teaser if named content with one has so many times its words.
+TEASER_FACTOR = 3
+# Elements that can announce the content, the surest first, and those that can wrap it under any name.
+LANDMARKS = ("main", "h1", "h2", "h3")
+WRAPPERS = ("div", "section", "form", "article")
+# With no more words than these, a heading in furniture is the name of the site.
+MASTHEAD_WORDS = 20
 
 # Elements, ARIA roles and words of class names by which a page declares its parts.
 ELEMENT_ROLES = {"article": ARTICLE, "main": MAIN} | dict.fromkeys(
@@ -57,12 +66,17 @@ class Token(NamedTuple):
 
 @dataclass(eq=False)
 class _Element:
-    """`roles` are its own and its ancestors'. `box` is the nearest box around it, or itself."""
+    """`roles` are its own and its ancestors'. `box` is the nearest box around it, or itself.
+
+    `in_furniture` is set within furniture that no wrapper could be mistaken for, such as a `nav` or a hidden box.
+    """
 
     name: str
     parent: "_Element | None"
     role: str | None
+    attributes: str = ""
     in_content: bool = False
+    in_furniture: bool = False
     holds_headline: bool = False
     roles: frozenset = frozenset()
     zone: str = BESIDE
@@ -119,12 +133,15 @@ class _Outline:
                 if self._open_blocks[-1].name == ended:
                     self.close(ended)
         parent = self._stack[-1]
-        role = _role(name, data, parent.in_content)
-        element = _Element(name, parent, role, parent.in_content or role in (ARTICLE, MAIN, CONTAINER))
+        # The class names within code are those of its syntax, such as 'comment'.
+        is_code = not is_block and (self._open_names["pre"] or self._open_names["code"])
+        role = None if is_code else _role(name, data, parent.in_content)
+        is_certain = role == FURNITURE and (name not in WRAPPERS or _is_hidden(markup.attributes(data)))
+        element = _Element(
+            name, parent, role, data, parent.in_content or role in CONTENT_ROLES, parent.in_furniture or is_certain
+        )
         self._elements.append(element)
         self._events.append((element, name, "", 0))
-        if role == MAIN or name == "h1":
-            _mark_wrappers(element)
         if name not in VOID_ELEMENTS and not (data.endswith("/") and (name == "svg" or self._open_names["svg"])):
             self._stack.append(element)
             self._open_names[name] += 1
@@ -149,9 +166,12 @@ class _Outline:
         self._events.append((self._stack[-1], "", text, _count_words(text)))
 
     def tokens(self, trusting: bool) -> list[Token]:
-        for element in self._elements[1:]:
-            own = element.role or (LINK if element.name == "a" else None)
-            element.roles = element.parent.roles | {own} if own else element.parent.roles
+        self._inherit_roles()
+        self._unmask_wrappers(LANDMARKS[:1])
+        self._unmask_wrappers(LANDMARKS[1:])
+        for element in reversed(self._elements[1:]):
+            element.holds_headline |= element.name in LANDMARKS[:2] and FURNITURE not in element.roles
+            element.parent.holds_headline |= element.holds_headline
         self._assign_zones(trusting)
 
         found, block = [], 0
@@ -165,11 +185,52 @@ class _Outline:
                 found.append(Token(max(element.zone, element.parent.zone, key=ZONES.index), f"<{name}>", block))
         return found
 
+    def _inherit_roles(self) -> None:
+        for element in self._elements[1:]:
+            own = element.role or (LINK if element.name == "a" else None)
+            element.roles = element.parent.roles | {own} if own else element.parent.roles
+
+    def _plain_runs(self) -> Iterator[tuple[_Element, int]]:
+        """The element and the number of words of each text outside furniture and links."""
+        runs = ((element, words) for element, _, _, words in self._events if words)
+        return ((element, words) for element, words in runs if element.roles.isdisjoint((FURNITURE, LINK)))
+
+    def _unmask_wrappers(self, names: tuple[str, ...]) -> None:
+        """Around the page's foremost landmark, a 'sidebar-layout' or a form is no furniture.
+
+        Nor are its namesakes within the content, as where every paragraph is a 'widget'. Unless the landmark lies
+        in content that is declared inside them, they must hold most of the page's words.
+        """
+        landmarks = (each for each in self._elements if each.name in names and not each.in_furniture)
+        landmark = min(landmarks, key=lambda each: (names.index(each.name), FURNITURE in each.roles), default=None)
+        if not landmark or FURNITURE not in landmark.roles:
+            return
+        enclosed = takewhile(lambda each: each.role != FURNITURE, landmark.upwards())
+        is_declared = any(each.role in CONTENT_ROLES for each in enclosed)
+        if not is_declared and landmark.name != "h1":
+            return
+        wrappers = {each for each in landmark.upwards() if each.role == FURNITURE}
+        misnomers = set().union(*map(_furniture_classes, wrappers))
+        within = (each for each in self._elements if each.role == FURNITURE and each.in_content)
+        wrappers.update(each for each in within if not each.in_furniture and misnomers & _furniture_classes(each))
+
+        def words_if(masked: bool) -> int:
+            for wrapper in wrappers:
+                wrapper.role = FURNITURE if masked else ARTICLE if wrapper.name == "article" else None
+            self._inherit_roles()
+            return sum(words for _, words in self._plain_runs())
+
+        outside = words_if(masked=True)
+        if words_if(masked=False) - outside <= (0 if is_declared else max(outside, MASTHEAD_WORDS)):
+            words_if(masked=True)
+
     def _assign_zones(self, trusting: bool) -> None:
         """Of several articles, the one with the box of most prose is the page's; the others lie beside it."""
         prose = self._prose_by_box()
         declared = [role for role in (ARTICLE, MAIN) if trusting and any(role in box.roles for box in prose)][:1]
         best = max((box for box in prose if box.roles.issuperset(declared)), key=prose.get, default=self._elements[0])
+        if declared == [ARTICLE] and _is_teaser(best, prose):
+            declared, best = [], max(prose, key=prose.get)
         zones = {self._elements[0]: OUTSIDE if declared else BESIDE, best: PROSE}
         zones |= {each: BESIDE for each in self._elements if each.role in declared and each is not best}
         if declared == [ARTICLE]:
@@ -178,29 +239,48 @@ class _Outline:
             element.zone = zones.get(element) or element.parent.zone
 
     def _prose_by_box(self) -> dict[_Element, float]:
-        """The plain words in each box, and half of those in the boxes right within it."""
+        """The plain words in each box, and half of those in the boxes right within it or in their bare wrappers."""
+        runs, held, outer = list(self._plain_runs()), Counter(), {}
+        for element, words in runs:
+            held[element] += words
+        for element in reversed(self._elements[1:]):
+            held[element.parent] += held[element]
+        for box in (each for each in self._elements[1:] if each.box is each):
+            around = box.parent.box
+            outer[box] = outer.get(around, around) if held[around] == held[box] and not box.holds_headline else around
+
         prose: Counter = Counter()
-        for element, _, _, words in self._events:
-            if words and element.roles.isdisjoint((FURNITURE, LINK)):
-                prose[element.box] += words
-                if element.box.parent:
-                    prose[element.box.parent.box] += words / 2
-        return {
-            box: words * (HEADLINE_FACTOR if box.holds_headline else 1) * (NAME_FACTOR if box.role else 1)
-            for box, words in prose.items()
-        }
-
-
-def _mark_wrappers(headline: _Element) -> None:
-    """A plain wrapper of declared content with a headline is no furniture, whatever it calls itself."""
-    for element in headline.upwards():
-        if element.role == FURNITURE:
-            if element.in_content or not headline.in_content or element.name not in ("div", "section", "form"):
-                return
-            element.role = None
-        if element.holds_headline:
-            return
-        element.holds_headline = True
+        for element, words in runs:
+            prose[element.box] += words
+            if element.box.parent:
+                prose[outer[element.box]] += words / 2
+        return {box: words * _emphasis(box) for box, words in prose.items()}
+
+
+def _emphasis(box: _Element) -> float:
+    return (HEADLINE_FACTOR if box.holds_headline else 1) * (NAME_FACTOR if box.role else 1)
+
+
+def _is_teaser(box: _Element, prose: dict[_Element, float]) -> bool:
+    """Whether the best box of any article only points to another page, beside content that is no article."""
+    rival = max(prose, key=prose.get)
+    if any(each.role == ARTICLE and each.holds_headline for each in box.upwards()):
+        return False
+    is_longer = prose[rival] / _emphasis(rival) > TEASER_FACTOR * prose[box] / _emphasis(box)
+    return is_longer and rival.role == CONTAINER and rival.holds_headline
+
+
+def _name_parts(names: str) -> set[str]:
+    return {part.lower() for part in NAME_PART.findall(DESCRIBING_NAME.sub("", names))}
+
+
+def _furniture_classes(element: _Element) -> set[str]:
+    classes = markup.attributes(element.attributes).get("class", "").split()
+    return {name for name in classes if _name_parts(name) & FURNITURE_NAMES}
+
+
+def _is_hidden(said: dict[str, str]) -> bool:
+    return "hidden" in said or said.get("aria-hidden") == "true" or bool(HIDING_STYLE.search(said.get("style", "")))
 
 
 def _role(name: str, data: str, in_content: bool) -> str | None:
@@ -209,12 +289,11 @@ def _role(name: str, data: str, in_content: bool) -> str | None:
     if by_name in (MAIN, FURNITURE) or name in ("html", "body") or not TELLING_ATTRIBUTE.search(data):
         return by_name
     said = markup.attributes(data)
-    if "hidden" in said or said.get("aria-hidden") == "true" or HIDING_STYLE.search(said.get("style", "")):
+    if _is_hidden(said):
         return FURNITURE
     # The id of a heading is made from its words.
     naming = ("class",) if name[1:].isdigit() else ("class", "id", "itemprop")
-    own_names = " ".join(said.get(attribute, "") for attribute in naming)
-    names = {part.lower() for part in NAME_PART.findall(DESCRIBING_NAME.sub("", own_names))}
+    names = _name_parts(" ".join(said.get(attribute, "") for attribute in naming))
     is_container = bool(names & CONTAINER_NAMES)
     if names & FURNITURE_NAMES or ("header" in names and not (in_content or is_container)):
         return FURNITURE

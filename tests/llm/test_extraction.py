@@ -25,7 +25,30 @@ LAYOUTS = {
         <div><div><b>{short}</b><p>{reply}</p></div><div><b>{short}</b><p>{reply}</p></div></div></div>{reply}""",
     "teasers": """<article><h2>{short}</h2><p>{reply}</p></article><article><h1>{title}</h1><div>{first}{rest}</div>
         <section><article><p>{reply}</p></article></section></article><article><p>{reply}</p></article>""",
+    "misnamed article": """<nav>{menu}</nav><article class="post comments-open"><h1>{title}</h1>{first}{rest}
+        <div class="comments">{long}</div></article><footer>{long}</footer>""",
+    "misnamed wrapper": """<ul>{menu}</ul><div class="content-sidebar-wrap"><div><h1>{title}</h1>{first}{rest}</div>
+        <div class="sidebar">{long}</div></div>""",
+    "wrapper within main": """<main><div class="layout-sidebar"><article><h1>{title}</h1>{first}{rest}</article>
+        <aside>{long}</aside></div></main>""",
+    "one form": """<form><ul>{menu}</ul><div><h1>{title}</h1>{first}{rest}</div></form>""",
+    "lesser headline": """<div class="widget"><div class="post"><h3>{title}</h3>{first}{rest}</div></div>
+        <div class="widget"><h3>{short}</h3>{long}</div>""",
+    "widgets": """<main><div class="x-widget"><h1>{title}</h1></div><div class="x-widget">{first}{rest}</div>
+        <div class="x-widget" hidden>{long}</div></main><div class="x-widget">{long}</div>""",
+    "nested boxes": """<main><h1>{title}</h1><div><div>{first}</div></div><div><div>{rest}</div></div></main>""",
+    "only a teaser declared": """<div class="content"><h1>{title}</h1>{first}{rest}</div>
+        <div><article><p>{short}</p></article></div>""",
+    "headlines in furniture": """<article><h1>{title}</h1>{first}{rest}</article>
+        <div class="related-posts"><article><h1>{short}</h1><p>{long} {long}</p></article></div>""",
+    "site name as headline": """<div id="header"><h1>{short}</h1></div><div><h2>{title}</h2>{first}{rest}</div>
+        <div id="footer">{long}</div>""",
 }
+SOUP = [
+    *[" {} "] * 8,
+    *(f"<{slash}{name}>" for name in "a article div form h1 h2 li main nav p pre td".split() for slash in ("", "/")),
+    *(f"<div class={name}>" for name in ("content", "sidebar", "x-widget")),
+]
 
 
 def pages(layout, count, seed):
@@ -56,6 +79,13 @@ def test_held_out_pages(weights, layout):
         assert weights.main_text(html) == text
 
 
+def test_a_table_does_not_end_an_undeclared_article(weights):
+    rng = random.Random(3)
+    before, after = prose(rng, 60), prose(rng, 20)
+    page = f"<div><p>{before}</p><table>{'<tr><td>a</td><td>b</td></tr>' * 20}</table><p>{after}</p></div>"
+    assert weights.main_text(page) == "\n".join([before, *"ab" * 20, after])
+
+
 def test_words_score_positive_and_tags_negative(weights):
     assert all((weights.weight(zone, name) < 0) == name.startswith("<") for zone, name in weights.counts)
     assert weights.weight(BESIDE, "<furniture>") < weights.weight(PROSE, "<p>")
@@ -74,6 +104,8 @@ def test_odd_pages(spark, weights):
         None: "",
         "": "",
         "<nav>only a menu</nav><script>a = '<p>b</p>'": "",
+        "<div id=header><h1>a site</h1></div><main><div class=comments><h2>a</h2><p>b</div></main>": "",
+        "<article><pre>x = 1 <span class='token comment'># one</span></pre>": "x = 1 # one",
         "plain 1 < 2 text": "plain 1 < 2 text",
         "<article><P title='a>b'>a&amp;b &#233;&lt;p&gt;\n <b>c</b>d<br>e<!-- <p>f --><p hidden>g<p>h": (
             "a&b é<p> cd\ne\nh"
@@ -86,6 +118,14 @@ def test_odd_pages(spark, weights):
     assert column(extraction.extract(table.union(table), weights), "text", "page_id")[::2] == list(cases.values())
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), max_size=40))
+def test_any_soup_of_tags_gives_its_own_words_in_order(parts):
+    page = "".join(part.format(number) for number, part in enumerate(parts))
+    found = list(map(int, extraction.TokenWeights().main_text(page).split()))
+    assert found == sorted(set(found)) and all(parts[number] == " {} " for number in found)
+
+
 def test_empty_table(spark):
     none = frame(spark, PAGES, [])
     assert extraction.extract(none, extraction.train(extraction.self_labelled(none))).collect() == []
