@@ -8,7 +8,11 @@ from ridegain.llm.spans import any_word, chunks, let, matches
 TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
 URL_PASSWORD = r"(?<=:)[^\s:@/]++(?=@)"
-ASSIGNED_VALUE = r"""(?<=[=:]["' ]{0,2})(?!//)[^\s"'`,;()=][^\s"'`,;()]{5,}+"""
+# What follows an assignment or the word 'password', up to a quote, a separator or the next parameter of an address.
+ASSIGNED_VALUE = (
+    r"""(?:(?<=(?:[=:]|=>)[ \t]{0,8}["'`]?)|(?<=(?i:-password|password is) ["'`]?))(?!//|Bearer )"""
+    r"""[^\s"'`,;()=>](?:[^\s"'`,;()&]|&(?!\w++=)){5,}+"""
+)
 # A long run that is neither an ordinary word nor the name in an assignment, with the dotted parts of a web token.
 LONG_TOKEN = (
     rf"(?<!{TOKEN_CHAR})(?={TOKEN_CHAR}{{16}})(?![A-Z]?[a-z]++(?!{TOKEN_CHAR}))(?![A-Za-z_-]++[\"']? ?[:=])"
@@ -25,7 +29,7 @@ ISSUER_PREFIXES = (
 # Words near a candidate that name a credential, a public identifier, or an illustration.
 SECRET_WORDS = (
     "password", "passwd", "passphrase", "pwd", "secret", "token", "key", "credential", "credentials", "auth",
-    "authorization", "bearer",
+    "authorization", "bearer", "authorization: basic",
 )
 PUBLIC_WORDS = (
     "commit", "revision", "sha", "md", "hash", "digest", "checksum", "integrity", "etag", "uuid", "guid", "id",
@@ -58,6 +62,7 @@ def features(candidate: Column, path: Column) -> Column:
     value, before, after = (F.coalesce(candidate[name], F.lit("")) for name in ("value", "before", "after"))
     path, around, length = F.coalesce(path, F.lit("")), F.concat_ws(" ", before, after), F.length(value)
     secret_word = f"(?i)(?:{'|'.join(SECRET_WORDS)})"
+    in_address = before.rlike(r"://[^\s/]+:\z") & after.startswith("@")
 
     def share(count: Column) -> Column:
         return count / F.greatest(length, F.lit(1))
@@ -80,7 +85,7 @@ def features(candidate: Column, path: Column) -> Column:
         path.rlike(any_word(EXAMPLE_PATHS)),
         path.rlike(any_word(CONFIG_PATHS)),
         # Neighbouring words.
-        before.rlike(rf"{secret_word}(?: is)?\W{{1,6}}\z") | (before.rlike(r"://[^\s/]+:\z") & after.startswith("@")),
+        before.rlike(rf"{secret_word}(?: is|_\w+)?\W{{1,20}}\z") | in_address,
         around.rlike(secret_word),
         before.rlike(rf"{any_word(PUBLIC_WORDS)}.{{0,12}}\z"),
         around.rlike(rf"{any_word(EXAMPLE_WORDS)}(?!\.\w)"),

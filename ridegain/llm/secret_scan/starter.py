@@ -76,6 +76,8 @@ def _cases(draw: _Draws) -> list[tuple[int, str, str, str, str]]:
     uuid = _joined(*(f"{draw.run(HEX, size, size)}, '-'" for size in (8, 4, 4, 4)), draw.run(HEX, 12, 12))
     slugs = (draw.run(DICTIONARY + SYLLABLES, 4, 8, joiner) for joiner in "/-_")
     shouted = f"upper({draw.run(SYLLABLES, 6, 12)})"
+    sentence_end = _joined(draw.either(word, f"initcap({word})"), draw.run(("", ".", "!", "?")))
+    identifier = _joined(word, draw.run("_-"), draw.run(DICTIONARY + SYLLABLES))
     return [
         (1, live, as_secret, random, nearby),
         (1, live, as_secret, _joined(digest, draw.run(("", "", ".", "!!", "###"))), nearby),
@@ -87,6 +89,7 @@ def _cases(draw: _Draws) -> list[tuple[int, str, str, str, str]]:
         (1, anywhere, nearby, private_key, nearby),
         (0, anywhere, as_secret, placeholder, nearby),
         (0, live, as_secret, draw.either(placeholder, camel), nearby),
+        (0, live, as_secret, draw.either(sentence_end, identifier), nearby),
         (0, anywhere, draw.either(nearby, as_secret), _joined(prefix, draw.either(filler, snake)), nearby),
         (0, test, draw.either(as_secret, as_example), draw.either(random, password), nearby),
         (0, anywhere, as_public, draw.either(random, uuid), nearby),

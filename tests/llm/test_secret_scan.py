@@ -47,6 +47,17 @@ def test_held_out_secrets_go_and_look_alikes_stay(spark, forest):
     assert len(wrong) <= len(cases) // 100, wrong
 
 
+def test_ways_of_writing_a_secret_down(spark, forest):
+    forms = ["https://a.invalid/?token={}&page=2", "https://a.invalid/?page=2&api_key={}", "SECRET_KEY_BASE={}"]
+    forms += ["password    =    {}", "password:\t{}", "'password' => '{}'", "secret=`{}`"]
+    forms += ["my password is {} today", "--password {} --host here"]
+    cases = [(form, "d0nO7Sis4jLz") for form in forms]
+    cases += [(f"Authorization: {scheme} {{}}", "q8Ezt9ErDh3MBsWZa7Hq5Wpqj9sL") for scheme in ("Bearer", "Basic")]
+    harmless = ["key=customer_id", "The secret: Patience.", "token_count=1500000"]
+    docs = texts(spark, [form.format(value) for form, value in cases] + harmless)
+    assert column(secret_scan.redact(docs, forest), "text") == [form.format("<SECRET>") for form, _ in cases] + harmless
+
+
 def test_the_path_counts(spark, forest):
     line = 'password = "q8Zr2LmX0vTn4Kc7"'
     docs = frame(spark, "doc_id long, text string, file string", [(0, line, "tests/a.py"), (1, line, None)])
