@@ -17,6 +17,27 @@ CONTEXT_BONUS = 0.35
 CONTEXT_PENALTY = 0.2
 # Words that announce a number which identifies a thing rather than a person.
 IMPERSONAL_WORDS = ("version", "release", "build", "order", "invoice", "serial", "tracking", "isbn", "sku", "part")
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +72,7 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def passes_mod_97(account: Column) -> Column:
-    """Whether an account number of capitals and digits has the check digits of ISO 13616."""
+    """Whether an account number of letters and digits has the check digits of ISO 13616."""
 
     def carry(remainder: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
@@ -73,6 +94,11 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(?:1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$"))
 
 
+def _is_ipv6(value: Column) -> Column:
+    groups, gaps = (F.regexp_count(value, F.lit(pattern)) for pattern in ("[^:]+", ":(?=:)"))
+    return value.rlike("[0-9]") & F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
 def _is_card(value: Column) -> Column:
     return F.length(_digits(value)).between(12, 19) & passes_luhn(_digits(value))
 
@@ -81,6 +107,16 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    """The length of a known country tells where its number ends. Elsewhere it ends with the last group of digits."""
+    known = (
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    other = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})"
+    return rf"(?=[A-Za-z]{{2}}[0-9]{{2}})\b(?:(?i:{'|'.join(known)})|{other})\b"
+
+
 def _is_iban(value: Column) -> Column:
     account = F.replace(value, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -126,8 +162,8 @@ PHONE = Recogniser(
 )
 IBAN = Recogniser(
     "iban",
-    r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})\b",
-    hint="[A-Z][0-9]{2}",
+    _iban_pattern(),
+    hint="[A-Za-z][0-9]{2}",
     confirms=_is_iban,
     score=0.85,
     context=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -148,7 +184,24 @@ LOCAL_PHONE = Recogniser(
     score=0.4,
     context=PHONE_WORDS,
 )
-RECOGNISERS = (EMAIL, IP, CARD, PHONE, IBAN, SSN, LOCAL_PHONE)
+IPV6 = Recogniser(
+    "ipv6",
+    r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?<!:)(?![\w:])",
+    hint=":[0-9A-Fa-f]{0,4}:",
+    confirms=_is_ipv6,
+    score=0.7,
+    context=IP.context,
+)
+# `CARD` takes the month of an expiry date for two more digits of the number.
+DATED_CARD = Recogniser(
+    "dated_card",
+    r"[0-9](?<![0-9][ -]?[0-9])(?:[ -]?[0-9]){11,18}(?= [01][0-9]/[0-9]{2})",
+    hint="/[0-9]{2}",
+    confirms=_is_card,
+    score=0.85,
+    context=CARD.context,
+)
+RECOGNISERS = (EMAIL, IP, CARD, PHONE, IBAN, SSN, LOCAL_PHONE, IPV6, DATED_CARD)
 
 
 def personal_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS) -> Column:

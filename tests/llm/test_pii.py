@@ -45,6 +45,12 @@ def test_redaction(spark):
         "Call (415) 555-0132 today": "Call <LOCAL_PHONE> today",
         "lot 415-555-0132": "lot 415-555-0132",
         "SSN: 123-45-6789.": "SSN: <SSN>.",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "<IBAN>",
+        "BE68 5390 0754 7034 2024": "<IBAN> 2024",
+        "de89370400440532013000": "<IBAN>",
+        "2001:db8::8a2e:370:7334, 2001:db8:0:0:0:0:2:1": "<IPV6>, <IPV6>",
+        "at 12:30:45 in a::b::c1, 00:00:5e:00:53:01": "at 12:30:45 in a::b::c1, 00:00:5e:00:53:01",
+        "4111 1111 1111 1111 12/27": "<DATED_CARD> 12/27",
     }
     assert column(pii.redact(texts(spark, cases)), "text") == list(cases.values())
 
