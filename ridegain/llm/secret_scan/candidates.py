@@ -13,9 +13,12 @@ ASSIGNED_VALUE = (
     r"""(?:(?<=(?:[=:]|=>)[ \t]{0,8}["'`]?)|(?<=(?i:-password|password is) ["'`]?))(?!//|Bearer )"""
     r"""[^\s"'`,;()=>](?:[^\s"'`,;()&]|&(?!\w++=)){5,}+"""
 )
+# Letters alone, or joined words of one case that hold at most a short number each, as in OAUTH2_CLIENT_SECRET.
+NAME_WORDS = ("[A-Z]*+[0-9]{0,3}+[A-Z]*+", "[a-z]*+[0-9]{0,3}+[a-z]*+")
+NAME = "|".join(["[A-Za-z_-]++", *(f"{word}(?:[_-]{word})++" for word in NAME_WORDS)])
 # A long run that is neither an ordinary word nor the name in an assignment, with the dotted parts of a web token.
 LONG_TOKEN = (
-    rf"(?<!{TOKEN_CHAR})(?={TOKEN_CHAR}{{16}})(?![A-Z]?[a-z]++(?!{TOKEN_CHAR}))(?![A-Za-z_-]++[\"']? ?[:=])"
+    rf"(?<!{TOKEN_CHAR})(?={TOKEN_CHAR}{{16}})(?![A-Z]?[a-z]++(?!{TOKEN_CHAR}))(?!(?:{NAME})[\"']? ?[:=])"
     rf"{TOKEN_CHAR}++(?:\.{TOKEN_CHAR}{{10,}}+)*+={{0,2}}"
 )
 # The two tests in front turn most positions away before any alternative is tried.

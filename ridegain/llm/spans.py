@@ -26,25 +26,32 @@ def any_word(words: Iterable[str]) -> str:
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty string; none in null.
 
-    Each is a struct of `start`, `end`, `value`, and the text `before` and `after` it as far as the next match or
-    `CONTEXT_CHARS`.
+    Each is a struct of `start`, `end`, `value`, and the `CONTEXT_CHARS` of the text `before` and `after` it, whether
+    or not they belong to other matches.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, pieces: Column) -> Column:
+        def context(start: Column, length: Column) -> Column:
+            piece = F.coalesce(F.get(pieces, (start / CHUNK_CHARS).cast("int")), F.lit(""))
+            return F.substr(piece, start % CHUNK_CHARS + 1, length)
+
         def described(end: Column, number: Column) -> Column:
+            start = end - F.length(values[number])
+            lead = F.least(start, F.lit(CONTEXT_CHARS))
             return F.struct(
-                (end - F.length(values[number])).alias("start"),
+                start.alias("start"),
                 end.alias("end"),
                 values[number].alias("value"),
-                F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                context(start - lead, lead).alias("before"),
+                context(end, F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
         steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
         return F.transform(running(steps, lambda left, right: left + right), described)
 
     def unless_none(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        overlapping = chunks(text, overlap=CONTEXT_CHARS)
+        found = let(F.split(text, pattern), lambda gaps: let(overlapping, lambda pieces: located(values, gaps, pieces)))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), unless_none)

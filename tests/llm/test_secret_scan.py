@@ -58,6 +58,14 @@ def test_ways_of_writing_a_secret_down(spark, forest):
     assert column(secret_scan.redact(docs, forest), "text") == [form.format("<SECRET>") for form, _ in cases] + harmless
 
 
+@pytest.mark.parametrize("form", ["OAUTH2_CLIENT_SECRET={}", "AWS_SECRET_ACCESS_KEY = {}", "Note: password = {}"])
+def test_a_name_that_looks_like_a_candidate_still_names_the_secret(spark, forest, form):
+    rng = random.Random(2)
+    values = ["".join(rng.choices(alphabet, k=length)) for alphabet in (BASE62, HEX) for length in (20, 32, 40)]
+    docs = texts(spark, [form.format(value) for value in values])
+    assert column(secret_scan.redact(docs, forest), "text") == [form.format("<SECRET>")] * len(values)
+
+
 def test_the_path_counts(spark, forest):
     line = 'password = "q8Zr2LmX0vTn4Kc7"'
     docs = frame(spark, "doc_id long, text string, file string", [(0, line, "tests/a.py"), (1, line, None)])

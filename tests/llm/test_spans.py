@@ -4,7 +4,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from ridegain.llm.spans import CHUNK_CHARS, chunks, masked, matches
+from ridegain.llm.spans import CHUNK_CHARS, CONTEXT_CHARS, chunks, masked, matches
 from tests.llm.made_up import column, texts
 
 LENGTHS = [0, 1, *(whole * CHUNK_CHARS + step for whole in (1, 2, 5) for step in (-1, 0, 1))]
@@ -22,6 +22,16 @@ def test_masking_equals_substitution_wherever_spans_meet_chunks(spark):
     assert column(result, "text") == [re.sub("x+", "<>", value) for value in values]
 
 
+def test_context_reaches_across_other_matches_and_chunks(spark):
+    values = drawn(seed=2)
+    found = column(texts(spark, values).withColumn("found", matches(F.col("text"), "x+")), "found")
+    for value, own in zip(values, found, strict=True):
+        assert [tuple(match.values()) for match in own] == [
+            (start, end, value[start:end], value[:start][-CONTEXT_CHARS:], value[end:][:CONTEXT_CHARS])
+            for start, end in (match.span() for match in re.finditer("x+", value))
+        ]
+
+
 def test_overlapping_chunks_hold_every_pair_of_neighbours_once(spark):
     values = drawn(seed=1)
     pieces = column(texts(spark, values).withColumn("pieces", chunks(F.col("text"), overlap=1)), "pieces")
