@@ -17,6 +17,8 @@ CONTEXT_BONUS = 0.35
 CONTEXT_PENALTY = 0.2
 # Words that announce a number which identifies a thing rather than a person.
 IMPERSONAL_WORDS = ("version", "release", "build", "order", "invoice", "serial", "tracking", "isbn", "sku", "part")
+# Such a word speaks of the next number and those listed with it, not of the card in 'order 12345 paid with ...'.
+ANNOUNCED = rf"{any_word(IMPERSONAL_WORDS)}[^0-9]*+(?:\P{{L}}|and|or)*+\z"
 # The countries of the IBAN registry, by the length of their account numbers.
 IBAN_COUNTRIES = {
     15: "NO",
@@ -232,7 +234,7 @@ def redact(docs: DataFrame, threshold: float = THRESHOLD, recognisers: Sequence[
 def _confirmed(text: Column, recogniser: Recogniser, rank: int) -> Column:
     def scored(match: Column) -> Column:
         supported = F.concat_ws(" ", match["before"], match["after"]).rlike(any_word(recogniser.context))
-        doubted = match["before"].rlike(any_word(IMPERSONAL_WORDS))
+        doubted = match["before"].rlike(ANNOUNCED)
         score = recogniser.score + CONTEXT_BONUS * supported.cast("int") - CONTEXT_PENALTY * doubted.cast("int")
         return F.struct(
             match["start"].alias("start"),

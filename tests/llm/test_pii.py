@@ -36,6 +36,25 @@ def test_context_moves_the_score(spark):
     assert raised[0]["score"] > neutral[0]["score"] >= pii.THRESHOLD > lowered[0]["score"]
 
 
+def test_a_context_word_counts_for_every_number_within_reach(spark):
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: <SSN>, <SSN>",
+        "Call 415-555-0132 or 415-555-0199": "Call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "415-555-0132 or 415-555-0199 (mobile)": "<LOCAL_PHONE> or <LOCAL_PHONE> (mobile)",
+        f"SSN: 123-45-6789,{' ' * 40}234-56-7890": f"SSN: <SSN>,{' ' * 40}234-56-7890",
+    }
+    assert column(pii.redact(texts(spark, cases)), "text") == list(cases.values())
+
+
+def test_an_impersonal_word_spares_only_the_numbers_that_it_announces(spark):
+    cases = {
+        "version 1.2.3.4, 1.2.3.5 or 1.2.3.6": "version 1.2.3.4, 1.2.3.5 or 1.2.3.6",
+        "version 1.2.3.4 from 10.0.0.1": "version 1.2.3.4 from <IP>",
+        "Order 12345 paid with 4111 1111 1111 1111": "Order 12345 paid with <CARD>",
+    }
+    assert column(pii.redact(texts(spark, cases)), "text") == list(cases.values())
+
+
 def test_redaction(spark):
     cases = {
         None: None,
