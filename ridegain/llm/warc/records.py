@@ -15,7 +15,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegain.llm.batches import per_row, use_small_batches
@@ -23,6 +23,7 @@ from ridegain.sources.files import Location
 
 RECORD = "head string, block binary, problem string"
 ARROW_RECORD = pa.schema([("head", pa.string()), ("block", pa.binary()), ("problem", pa.string())])
+SPLIT = ["file", "split"]
 MAGIC = b"WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})", re.IGNORECASE)
@@ -53,19 +54,33 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, folder or pattern. Damaged ones are kept, with a `problem`.
 
     Files are cut where a line begins like a record, and a block that holds such a line is put together again by its
-    length. Spark splits large plain files among tasks; should a split fall inside such a block, the record is
-    reported as having the wrong length. Gzipped files are never split.
+    length. Spark splits large plain files among tasks, so these are scanned once more to find the splits that such a
+    block crosses. Only those are shuffled, into one task, and the records are the same wherever a file is split.
+    Gzipped files are never split.
     """
     use_small_batches(spark)
     pieces = spark.read.text(path, lineSep=f"\n{MAGIC.decode()}").select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"), F.col("value").cast("binary")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary"),
+    )
+    is_gzipped = F.col("file").endswith(".gz")
+    plain = pieces.where(~is_gzipped)
+    # At most a row per split. A broadcast join also leaves the pieces in their order.
+    linked = F.broadcast(_linked_splits(plain))
+    in_place = pieces.where(is_gzipped).unionByName(plain.join(linked, SPLIT, "left_anti"))
+    gathered = (
+        plain.withColumn("place", F.monotonically_increasing_id())
+        .join(linked, SPLIT)
+        .repartition("file", "first_split")
+        .sortWithinPartitions(*SPLIT, "place")
+        .select("file", "first_split", "value")
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splits = groupby(rows_of(batches), key=itemgetter(0))
-        return batches_of(record for _, rows in splits for record in _assemble(map(itemgetter(1), rows)))
+        return batches_of(record for _, own in _splits(batches) for record in _assemble(own))
 
-    return pieces.mapInArrow(assemble, RECORD)
+    return in_place.mapInArrow(assemble, RECORD).union(gathered.mapInArrow(assemble, RECORD))
 
 
 def write(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -123,18 +138,59 @@ def _member_line(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _assemble(cut: Iterator[bytes]) -> Iterator[Record]:
-    """The records in the pieces of one file or split, once each piece has back what the cuts took from it."""
-    pieces = ((MAGIC if number or piece[:1].isdigit() else b"") + piece + b"\n" for number, piece in enumerate(cut))
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[bytes]]]:
+    """The file and start of each split, and its pieces, which get back what the cuts took from them."""
+    for (file, start), rows in groupby(rows_of(batches), key=itemgetter(0, 1)):
+        yield (file, start), ((MAGIC if start or number else b"") + row[2] + b"\n" for number, row in enumerate(rows))
+
+
+def _linked_splits(pieces: DataFrame) -> DataFrame:
+    """The splits that a declared length ties to a neighbour, each with the `first_split` of its chain.
+
+    No length reaches into a first split from before, so its first piece is not part of an earlier record.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, start), own in _splits(batches):
+            size = reach = 0
+            for piece in own:
+                _, rest, length = _opened(piece)
+                size += len(piece)
+                if length is not None and length <= MAX_LOOKAHEAD_BYTES:
+                    reach = max(reach, size - len(rest) + length)
+            yield pa.RecordBatch.from_pylist([{"file": file, "split": start, "size": size, "reach": reach}])
+
+    so_far = Window.partitionBy("file").orderBy("split")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    is_first = F.coalesce(F.max(F.col("offset") + F.col("reach")).over(earlier), F.lit(-1)) < F.col("offset")
+    return (
+        pieces.mapInArrow(measure, "file string, split long, size long, reach long")
+        .withColumn("offset", F.sum("size").over(so_far) - F.col("size"))
+        .withColumn("is_first", is_first)
+        .withColumn("first_split", F.max(F.when(F.col("is_first"), F.col("split"))).over(so_far))
+        .withColumn("n_splits", F.count("*").over(Window.partitionBy("file", "first_split")))
+        .where(F.col("n_splits") > 1)
+        .select(*SPLIT, "first_split")
+    )
+
+
+def _opened(piece: bytes) -> tuple[bytes, bytes, int | None]:
+    """A piece's head, what follows it, and the length that it declares, if it begins like a record."""
+    head, _, rest = piece.partition(BLANK_LINE)
+    declared = CONTENT_LENGTH.search(head)
+    return head, rest, int(declared[1]) if declared and head.startswith(MAGIC) else None
+
+
+def _assemble(pieces: Iterator[bytes]) -> Iterator[Record]:
+    """The records in consecutive pieces of a file."""
     ahead: deque[bytes] = deque()
     while (piece := ahead.popleft() if ahead else next(pieces, None)) is not None:
-        head, _, rest = piece.partition(BLANK_LINE)
-        declared = CONTENT_LENGTH.search(head)
-        if not (head.startswith(MAGIC) and declared):
+        head, rest, length = _opened(piece)
+        if length is None:
             if piece.strip():
                 yield Record("", piece, "not a record")
             continue
-        length, parts, size = int(declared[1]), [rest], len(rest)
+        parts, size = [rest], len(rest)
         while size <= length <= MAX_LOOKAHEAD_BYTES and (more := ahead.popleft() if ahead else next(pieces, None)):
             parts.append(more)
             size += len(more)

@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from ridegain.llm import warc
+from ridegain.session import with_defaults
 from tests.support import frame, rows, tuples
 
 RECORDS = "head string, block binary"
@@ -48,6 +49,22 @@ def test_records_make_a_round_trip_through_files(spark, tmp_path, compression):
     assert tuples(warc.read(spark, str(tmp_path / "out"))) == [(*each, None) for each in records]
 
 
+@pytest.mark.parametrize("split_bytes", [97, 400, 1_500])
+def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    quoting = b"before\r\n" + stored(*record("inner", b"x" * 50)) * 6 + b"WARC/1.x is prose\n" * 9 + b"\xff after"
+    whole = [record(number, block) for number, block in enumerate([b"first", quoting, b"", b"y" * 500, quoting])]
+    head, block = record("cut", b"x" * 300)
+    content = b"".join(stored(*each) for each in [*whole[:3], (head, block[:9]), *whole[3:]])
+    files = {"a.warc": content, "b.warc": b"\r\n" * 20 + content, "c.warc.gz": gzip.compress(content)}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert spark.read.text(str(tmp_path / "a.warc")).rdd.getNumPartitions() > 1
+        found = tuples(warc.read(spark, str(tmp_path)))
+    expected = [*((*each, None) for each in whole), (head, block[:9], "wrong length")]
+    assert found == [each for each in expected for _ in files]
+
+
 def test_a_gzipped_file_can_be_entered_at_every_record(spark, tmp_path):
     records = [record("a", b""), record("huge", b"x" * (17 << 20)), record("b", bytes(range(256)))]
     warc.write(frame(spark, RECORDS, records).coalesce(1), str(tmp_path / "out"))
