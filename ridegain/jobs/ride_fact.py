@@ -8,15 +8,15 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.errors import DuplicateKeyError
-from ridegain.operators.joins import and_input_split, lookup_join, union_all
+from ridegain.operators.joins import among, and_input_split, sift, union_all
 from ridegain.operators.programs import PROGRAM_USER
-from ridegain.population import RIDE_SOURCES, Population
-from ridegain.session import concurrently
-from ridegain.sources.scratch import stage
+from ridegain.population import RIDE_SOURCES, Earlier, Population
+from ridegain.session import COMPACT_TIMESTAMPS, concurrently, with_defaults
+from ridegain.sources.scratch import DENSE, stage
 from ridegain.sources.store import StoredTable
 from ridegain.study import LoadChanges, Study
 
@@ -33,7 +33,10 @@ class FactSpan(NamedTuple):
 
 def store_ride_fact(population: Population, table: StoredTable) -> FactSpan:
     """Replace the stored fact, unless a ride occurs twice in the new one, and report its span."""
-    with table.replacing(population.ride_fact(), _basis(population)) as written:
+    with (
+        with_defaults(table.spark, COMPACT_TIMESTAMPS),
+        table.replacing(population.ride_fact(), _basis(population)) as written,
+    ):
         rows, *measures = written.agg(F.count("*"), F.count_distinct("ride_id"), F.min("ds"), F.max("ds")).first()
         span = FactSpan(*measures)
         if rows != span.rides:
@@ -57,19 +60,23 @@ def refresh_ride_fact(study: Study, load_changes: LoadChanges | None = None) ->
     One late row can change a rider's segment, or a program's activation, and with it rides of any age. So the
     profiles and the directory are derived anew and compared with the stored ones. The rides in question are those
     of the riders and programs that differ, and those in the loads that changed. Readers merge the changes in as
-    they read; `table.compact()` does that once for all of them.
+    they read; `table.compact()` does that once for all of them. A fact that the settings publish is compacted in
+    the same write, since the catalog needs it whole.
     """
     population, table = study.population, study.outputs.ride_fact()
     stored = table.read()
     load_changes = load_changes or study.load_changes()
-    suspects = stage(_suspect_rides(population, table, stored, load_changes), "suspect-rides")
-    changes = stage(_differences(stored, population.ride_fact(suspects), suspects), "fact-changes")
-    counts = dict(changes.groupBy("change_type").count().collect())
-    if "delete" in counts:
-        # Rides leave only when rows were removed from a source, which is rare enough for a rewrite.
-        store_ride_fact(population, table)
-    elif counts or load_changes:
-        table.upsert(changes.select("new.*"), _basis(population))
+    if new_days := _added_days(table, load_changes):
+        population.build_on(Earlier(table.read_beside("programs"), table.read_beside("profiles"), new_days))
+    with with_defaults(study.spark, COMPACT_TIMESTAMPS):
+        suspects = stage(_suspect_rides(population, table, stored, load_changes), "suspect-rides")
+        changes = stage(_differences(stored, population.ride_fact(suspects), suspects), "fact-changes", DENSE)
+        counts = dict(changes.groupBy("change_type").count().collect())
+        if "delete" in counts:
+            # Rides leave only when rows were removed from a source, which is rare enough for a rewrite.
+            store_ride_fact(population, table)
+        elif counts or load_changes:
+            table.upsert(changes.select("new.*"), _basis(population), compact=bool(study.settings.fact_table))
     log.info("refreshed %s: %s", table.path, counts or "no changes")
     return changes.drop("new")
 
@@ -78,6 +85,13 @@ def _basis(population: Population) -> dict[str, DataFrame]:
     return {"profiles": population.fact_profiles, "programs": population.program_directory, "loads": population.loads()}
 
 
+def _added_days(table: StoredTable, changes: LoadChanges) -> list[str]:
+    """The days of the loads that the ride sources have gained; none if a load that they already had has changed."""
+    changed = {(source, day) for source in RIDE_SOURCES for day in changes.get(source, {}) if day is not None}
+    known = {(source, day) for source, day, _ in table.read_beside("loads").collect()}
+    return [] if changed & known else sorted({day for _, day in changed})
+
+
 def _suspect_rides(population: Population, table: StoredTable, fact: DataFrame, changes: LoadChanges) -> DataFrame:
     """The ids of the rides that may have entered, left or changed. A load that lost rows puts all in question."""
     profiles, programs = population.fact_profiles, population.program_directory
@@ -87,11 +101,10 @@ def _suspect_rides(population: Population, table: StoredTable, fact: DataFrame,
         lambda: _changed_keys(table.read_beside("programs"), programs, PROGRAM_USER),
     )
 
-    def among(rides: DataFrame, keys: DataFrame) -> DataFrame:
-        narrow = rides.select("ride_id", *keys.columns)
-        return lookup_join(narrow, keys, keys.columns, "left_semi", spread_by=and_input_split("ride_id"))
+    def having(rides: DataFrame, keys: DataFrame) -> DataFrame:
+        return among(rides.select("ride_id", *keys.columns), keys, spread_by=and_input_split("ride_id"))
 
-    suspects = [among(population.recent("rides"), changed_riders), among(fact, changed_programs)]
+    suspects = [having(population.recent("rides"), changed_riders), having(fact, changed_programs)]
     for source in RIDE_SOURCES:
         gains = changes.get(source, {})
         suspects.append(population.recent(source).where(F.col("ds").isin(list(gains))))
@@ -102,9 +115,9 @@ def _suspect_rides(population: Population, table: StoredTable, fact: DataFrame,
 
 def _differences(stored: DataFrame, derived: DataFrame, ride_ids: DataFrame) -> DataFrame:
     """Those of some rides that differ, each with its `new` row. The stored rows travel only as a hash."""
-    content = F.xxhash64(*(part for column in stored.columns for part in (F.isnull(column), column)))
+    content = _content(stored)
     summary = F.struct("rider_id", "sub_user_type", content.alias("content"))
-    old = stored.select("ride_id", summary.alias("old")).join(ride_ids, "ride_id")
+    old = sift(stored, ride_ids).possible.select("ride_id", summary.alias("old")).join(ride_ids, "ride_id")
     new = derived.select("ride_id", content.alias("content"), F.struct(*stored.columns).alias("new"))
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
@@ -121,7 +134,11 @@ def _differences(stored: DataFrame, derived: DataFrame, ride_ids: DataFrame) ->
     )
 
 
+def _content(rows: DataFrame) -> Column:
+    return F.xxhash64(*(part for column in rows.columns for part in (F.isnull(column), column)))
+
+
 def _changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    row = F.struct(*old.columns)
+    row = _content(old)
     both = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), key, "full")
     return stage(both.where(~F.col("old").eqNullSafe(F.col("new"))).select(key), "changed-keys")

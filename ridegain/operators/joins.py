@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,21 @@ PROBE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MIN_SALTS_FOR_ALL_ROWS = 128
 SALT = "_salt"
+# A Bloom filter of this many 64-bit words lets about one in twenty other rows through at ten million keys.
+FILTER_WORDS = 2**20
+FILTER_BITS_PER_KEY = 4
 
 # Gives the share of the rows that each hot key holds, by the key's hash.
 Probe = Callable[[], dict[int, float]]
 
 
+class Sifted(NamedTuple):
+    """The rows that may have one of some keys, and those that certainly have none of them."""
+
+    possible: DataFrame
+    absent: DataFrame
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)
@@ -53,7 +64,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     shares = probe() if callable(probe) else _hot_shares(rows if probe is None else probe, [key_hash])[0]
     if not shares:
         return rows.join(lookup, keys, how)
@@ -63,6 +74,37 @@ def lookup_join(
     return rows.withColumn(SALT, F.pmod(F.hash(spread_by), salts)).join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> Sifted:
+    """Part rows by a Bloom filter of some keys, without shuffling them. Null is a key like any other.
+
+    Only the filter is broadcast, and its size is bounded. More keys make more rows `possible`, and never lose one.
+    Follow it with an inner or outer join: Spark would move a semi or anti join ahead of the filter.
+    """
+    key_hash = _key_hash(rows, keys.columns)
+    # The hash's low bits pick the word, and each six of its high bits one place within it.
+    word = F.pmod("_hash", F.lit(FILTER_WORDS))
+    places = (f"int(shiftright(_hash, {58 - 6 * number}) & 63)" for number in range(FILTER_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.withColumn("_hash", key_hash).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.withColumn("_hash", key_hash).join(F.broadcast(words), word == F.col("_word"), "left")
+    is_possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return Sifted(*(marked.where(side).drop("_hash", "_word", "_bits") for side in (is_possible, ~is_possible)))
+
+
+def among(rows: DataFrame, keys: DataFrame, *, spread_by: Column | str) -> DataFrame:
+    """The rows that have one of some distinct keys. Few of the others are shuffled."""
+    candidates = rows if fits_broadcast(keys) else sift(rows, keys).possible
+    return lookup_join(candidates, keys, keys.columns, "inner", spread_by=spread_by)
+
+
+def mostly_among(rows: DataFrame, keys: DataFrame, *, spread_by: Column | str, probe: Probe | None = None) -> DataFrame:
+    """The same rows as `among`, for when they are most of all. Few of them are shuffled; `rows` is read three times."""
+    if fits_broadcast(keys):
+        return among(rows, keys, spread_by=spread_by)
+    doubtful, certain = sift(rows, rows.select(*keys.columns).distinct().join(keys, keys.columns, "left_anti"))
+    return certain.unionByName(lookup_join(doubtful, keys, keys.columns, "inner", spread_by=spread_by, probe=probe))
+
+
 def and_input_split(column: str) -> Column:
     """A `spread_by` for rows straight from a scan that also parts exact copies, by the split they are read from."""
     return F.hash(column, F.spark_partition_id())
@@ -84,6 +126,10 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= broadcast_limit(lookup.sparkSession)
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def _hot_shares(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, float]]:
     """For each hash, the values that would fill over half an average partition, so fewer than two per partition.
 

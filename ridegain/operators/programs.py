@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import hours_between, utc_midnight, utc_week
 from ridegain.functions.rules import FINISHED, clean_program_type, loaded_since
-from ridegain.operators.joins import Probe, and_input_split, lookup_join
+from ridegain.operators.joins import Probe, and_input_split, lookup_join, mostly_among, union_all
 from ridegain.operators.ordering import first_per_group
 
 PROGRAM_USER = "business_program_user_id"
@@ -27,11 +27,9 @@ def first_activations(
     """
     records = enterprise_rides.withColumnRenamed("passenger_key", "rider_id")
     finished = records.where(loaded_since(since) & (F.col("status") == FINISHED))
-    of_eligible = lookup_join(
+    of_eligible = mostly_among(
         finished.select("ride_id", "rider_id", "requested_at", "org_id"),
         eligible.select("rider_id"),
-        "rider_id",
-        "left_semi",
         spread_by=and_input_split("ride_id"),
         probe=probe,
     )
@@ -45,6 +43,12 @@ def first_activations(
     )
 
 
+def earliest_activations(*found: DataFrame) -> DataFrame:
+    """The `first_activations` of all rides, from those of some parts of them. The parts may overlap."""
+    activations = union_all(part.select(PROGRAM_USER, "first_activated_at", "org_id") for part in found)
+    return first_per_group(activations, [PROGRAM_USER], order_by=["first_activated_at", "org_id"])
+
+
 def program_directory(activations: DataFrame, orgs: DataFrame, probe: Probe | None = None) -> DataFrame:
     """First activations with their organisation's reward eligibility."""
     return lookup_join(activations, orgs, "org_id", spread_by=PROGRAM_USER, probe=probe)

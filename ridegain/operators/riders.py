@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.functions.calendar import RIDE_WEEK, utc_date, utc_week
-from ridegain.functions.rules import is_after_launch, is_valid_business_ride, loaded_since, sub_user_type, user_type
+from ridegain.functions.rules import (
+    clean_program_type,
+    is_after_launch,
+    is_valid_business_ride,
+    loaded_since,
+    sub_user_type,
+    user_type,
+)
 from ridegain.operators.joins import Probe, lookup_join
 from ridegain.operators.ordering import first_per_group
 from ridegain.operators.programs import PROGRAM_USER, with_program
@@ -69,6 +76,27 @@ def with_profiles(rides: DataFrame, profiles: DataFrame, launch: date, probe: Pr
     )
 
 
+def with_own_program(rides: DataFrame, directory: DataFrame, types_since: date, probe: Probe) -> DataFrame:
+    """`with_program` for rides that carry their rider's profile.
+
+    The profile already describes the most used program, so only the rides of another one are looked up.
+    """
+    is_most_used = F.struct(*TAG_COLUMNS) == F.struct(*(F.col(AS_MOST_USED[tag]).alias(tag) for tag in TAG_COLUMNS))
+    # As one expression, no part of it moves below the join with the profiles, so both branches share that shuffle.
+    is_other = F.when(~is_most_used, F.col(PROGRAM_USER)).isNotNull()
+    looked_up = with_program(rides.where(is_other), directory, types_since, spread_by="ride_id", probe=probe)
+
+    without_user = clean_program_type("business_program_type", "bp_activated_at", "bp_rewards_eligible", types_since)
+    cleaned = F.when(is_most_used, F.col("most_used_business_program_type_cleaned")).otherwise(without_user)
+    known = (
+        rides.where(~is_other)
+        .withColumn("bp_activated_at", F.when(is_most_used, F.col("most_used_bp_activated_at")))
+        .withColumn("bp_rewards_eligible", F.lit(None).cast("string"))
+        .withColumn("business_program_type_cleaned", cleaned)
+    )
+    return known.select(*looked_up.columns).unionByName(looked_up)
+
+
 def home_regions(rides: DataFrame) -> DataFrame:
     """The region with most of each rider's business rides; ties go to the least name."""
     located = business_rides(rides).where(F.col("ride_request_region").isNotNull())

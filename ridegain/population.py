@@ -2,22 +2,31 @@
 
 from collections.abc import Callable
 from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegain.functions.rules import loaded_since
 from ridegain.operators import programs, riders, rides
-from ridegain.operators.joins import Probe, and_input_split, lookup_join, probes, union_all
+from ridegain.operators.joins import Probe, among, and_input_split, probes, sift, union_all
 from ridegain.operators.programs import PROGRAM_USER
 from ridegain.settings import Settings
-from ridegain.sources.scratch import stage
+from ridegain.sources.scratch import DENSE, stage
 
 RIDE_SOURCES = ("rides", "enterprise_rides", "program_rides")
 DATED_SOURCES = (*RIDE_SOURCES, "program_user_events")
 FACT_SOURCES = (*DATED_SOURCES, "riders", "orgs")
 
 
+class Earlier(NamedTuple):
+    """What was derived when the ride sources lacked the loads of some `new_days`, and were otherwise the same."""
+
+    directory: DataFrame
+    profiles: DataFrame
+    new_days: list[str]
+
+
 class Population:
     """The rides, programs and riders that a study covers, from a function that reads source tables by name.
 
@@ -31,6 +40,11 @@ class Population:
         self.read = cache(read)
         self._settings = settings
         self._staged_rides: DataFrame | None = None
+        self._earlier: Earlier | None = None
+
+    def build_on(self, earlier: Earlier) -> None:
+        """Find the first activations from earlier ones and what has come since, instead of from the whole history."""
+        self._earlier = earlier
 
     def recent(self, source: str) -> DataFrame:
         """The rows of a dated source that were loaded since the ride cutoff."""
@@ -69,14 +83,14 @@ class Population:
     def staged_rides(self) -> DataFrame:
         """The tagged rides. A step that needs them asks for them first, so that the usage is counted from them."""
         if self._staged_rides is None:
-            self._staged_rides = stage(self.tagged_rides(), "tagged-rides")
+            self._staged_rides = stage(self.tagged_rides(), "tagged-rides", DENSE)
         return self._staged_rides
 
     @cached_property
     def program_usage(self) -> DataFrame:
         """Each rider's business rides per program: all that the rider-level steps need of the recent rides."""
         tagged = self.tagged_rides() if self._staged_rides is None else self._staged_rides
-        return stage(riders.program_usage(tagged), "program-usage")
+        return stage(riders.program_usage(tagged), "program-usage", DENSE)
 
     @cached_property
     def _ride_probes(self) -> dict[str, Probe]:
@@ -95,13 +109,28 @@ class Population:
         """Each program user's first activation and its organisation."""
         tags, records = self.read("program_rides"), self.read("enterprise_rides")
         eligible, probe = self.program_usage.select("rider_id").distinct(), self._record_probes["passenger_key"]
-        return programs.first_activations(tags, records, eligible, self._settings.history_cutoff, probe)
+        since = self._settings.history_cutoff
+        if self._earlier is None:
+            return programs.first_activations(tags, records, eligible, since, probe)
+        # A ride that is searched again changes nothing, so those that slip through the filter need no removing.
+        ride_ids = stage(self._unsearched_rides(self._earlier, eligible), "unsearched-rides", DENSE)
+        tags, records = sift(tags, ride_ids).possible, sift(records, ride_ids).possible
+        added = programs.first_activations(tags, records, eligible, since, probe)
+        return programs.earliest_activations(self._earlier.directory, added)
+
+    def _unsearched_rides(self, earlier: Earlier, eligible: DataFrame) -> DataFrame:
+        """At least the rides that can move an activation: those with a new tag or record, or a newly eligible rider."""
+        tags, records = self.read("program_rides"), self.read("enterprise_rides")
+        newcomers = eligible.join(earlier.profiles, "rider_id", "left_anti").toDF("passenger_key")
+        is_new = F.col("ds").isin(earlier.new_days)
+        parts = [tags.where(is_new), records.where(is_new), sift(records, newcomers).possible]
+        return union_all(part.select("ride_id") for part in parts).distinct()
 
     @cached_property
     def program_directory(self) -> DataFrame:
         """The first activations with their organisation's reward eligibility."""
-        probe = self._record_probes["org_id"]
-        return stage(programs.program_directory(self.program_activations(), self.read("orgs"), probe), "programs")
+        activations, probe = self.program_activations(), self._record_probes["org_id"]
+        return stage(programs.program_directory(activations, self.read("orgs"), probe), "programs", DENSE)
 
     def with_program(self, rows: DataFrame, spread_by: str, probe: Probe | None = None) -> DataFrame:
         """Add the activation time and cleaned type of each row's program. By default rows are skewed as the usage."""
@@ -123,7 +152,7 @@ class Population:
         """All that the fact says about each rider."""
         created = programs.creation_times(self.read("program_user_events"), self._settings.event_cutoff)
         profiles = riders.with_creation_time(self.rider_profiles(), created, self._usage_probe)
-        return stage(profiles.drop("count_rides"), "rider-profiles")
+        return stage(profiles.drop("count_rides"), "rider-profiles", DENSE)
 
     def ride_union(self) -> DataFrame:
         """The confirmed business rides, and the personal rides of eligible riders."""
@@ -147,13 +176,13 @@ class Population:
     def ride_fact(self, ride_ids: DataFrame | None = None) -> DataFrame:
         """The ride fact, or its rows for some distinct rides. Both creation times are the most used program's."""
         part = self if ride_ids is None else self._only(ride_ids)
-        with_programs = self.with_program(part.staged_rides, "ride_id", part._ride_probes[PROGRAM_USER])
-        probe = part._ride_probes["rider_id"]
-        fact = riders.with_profiles(with_programs, self.fact_profiles, self._settings.launch, probe)
+        tagged, probe, settings = part.staged_rides, part._ride_probes, self._settings
+        fact = riders.with_profiles(tagged, self.fact_profiles, settings.launch, probe["rider_id"])
+        fact = riders.with_own_program(fact, self.program_directory, settings.program_types_since, probe[PROGRAM_USER])
         return fact.withColumn("bp_created_at", F.col("most_used_bp_created_at"))
 
     def _only(self, ride_ids: DataFrame) -> "Population":
         def read(source: str) -> DataFrame:
-            return lookup_join(self.recent(source), ride_ids, "ride_id", "left_semi", spread_by=and_input_split("ds"))
+            return among(self.recent(source), ride_ids, spread_by=and_input_split("ds"))
 
         return Population(read, self._settings)

@@ -18,12 +18,13 @@ STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+COMPACT_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **COMPACT_TIMESTAMPS,
 }
 
 

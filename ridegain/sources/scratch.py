@@ -10,6 +10,8 @@ from ridegain.session import is_local
 from ridegain.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Spark's default codec hardly shrinks columns of ids and times.
+DENSE = "zstd"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute rows once, as a Parquet table that several later steps can read.
 
     Unlike cached blocks, the table survives lost executors. Its readers also get column pruning and
@@ -37,5 +39,5 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegain.errors import MissingTableError
+from ridegain.operators.joins import fits_broadcast, sift, union_all
 from ridegain.session import concurrently
 from ridegain.sources.files import Location
+from ridegain.sources.scratch import DENSE
 
 VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|changes)(?:-(?P<label>.+))?")
 MARKER = "_FINISHED"
@@ -90,8 +92,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        *changes, whole = (self._read_folder(f"{self.path}/{name}") for name in self._readable_versions())
-        return self._merged(whole, changes) if changes else whole
+        *changes, whole = self._read_versions()
+        return union_all(self._merged(whole, changes)) if changes else whole
 
     def read_beside(self, name: str) -> DataFrame:
         """One of the tables that were written with the current rows."""
@@ -106,7 +108,7 @@ class StoredTable:
     @contextmanager
     def replacing(self, rows: DataFrame, beside: Beside = None) -> Iterator[DataFrame]:
         """Write new rows and yield them as read back. They become the table only if the block succeeds."""
-        folder = self._write_version(rows, "whole", beside)
+        folder = self._write_version(self._gathered(rows), "whole", beside)
         yield self._read_folder(folder.path)
         (folder / MARKER).touch()
 
@@ -115,18 +117,24 @@ class StoredTable:
         with self.replacing(rows, beside) as written:
             return written
 
-    def upsert(self, rows: DataFrame, beside: Beside = None) -> None:
-        """Insert rows, one per key, in place of stored ones with the same keys. Only they are written."""
+    def upsert(self, rows: DataFrame, beside: Beside = None, *, compact: bool = False) -> None:
+        """Insert rows, one per key, in place of stored ones with the same keys.
+
+        Only they are written, unless `compact` asks to fold them into a whole version in the same write.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        (self._write_version(rows, "changes" if self.exists() else "whole", beside) / MARKER).touch()
+        if compact and self.exists():
+            self._fold([_declared(rows, self.schema), *self._read_versions()], beside)
+            return
+        (self._write_version(self._gathered(rows), "changes" if self.exists() else "whole", beside) / MARKER).touch()
         if len(self._live_versions()) > MAX_CHANGE_VERSIONS:
             self.compact()
 
     def compact(self) -> None:
         """Fold any changes into one whole version."""
         if len(self._live_versions()) != 1:
-            self.replace(self.read(), {name: self.read_beside(name) for name in self.beside})
+            self._fold(self._read_versions(), {name: self.read_beside(name) for name in self.beside})
 
     def publish(self, name: str) -> None:
         """Make the current rows an external table of the catalog, in place of an earlier one. No file is copied.
@@ -169,14 +177,32 @@ class StoredTable:
             raise MissingTableError(f"{self.path} was not built for {self.definition}; build it again")
         return versions
 
-    def _write_version(self, rows: DataFrame, kind: str, beside: Beside) -> Location:
+    def _read_versions(self) -> list[DataFrame]:
+        return [self._read_folder(f"{self.path}/{name}") for name in self._readable_versions()]
+
+    def _fold(self, latest_first: Sequence[DataFrame], beside: Beside) -> None:
+        """Write a whole version. Untouched rows already lie by partition, so they go from file to file.
+
+        That adds files to the changed partitions, so once in `MAX_CHANGE_VERSIONS` versions all rows are gathered.
+        """
+        *changes, whole = latest_first
+        untouched, moved = self._merged(whole, changes)
+        if _number(self._live_versions()[-1]) // MAX_CHANGE_VERSIONS == self._next_number() // MAX_CHANGE_VERSIONS:
+            rows = untouched.unionByName(self._gathered(moved))
+        else:
+            rows = self._gathered(untouched.unionByName(moved))
+        (self._write_version(rows, "whole", beside) / MARKER).touch()
+
+    def _next_number(self) -> int:
         begun = self._all_versions() + (Location(self.spark, self._beside_folder("")).names() if self.beside else [])
-        number = 1 + max((int(VERSION.fullmatch(name)["number"]) for name in begun), default=0)
-        version = "-".join(filter(None, [f"{number:08d}", kind, self.label]))
+        return 1 + max(map(_number, begun), default=0)
+
+    def _write_version(self, rows: DataFrame, kind: str, beside: Beside) -> Location:
+        version = "-".join(filter(None, [f"{self._next_number():08d}", kind, self.label]))
         folder = Location(self.spark, self.path) / version
         writes = [partial(self._write_folder, _declared(rows, self.schema), folder.path)]
         for name, schema in self.beside.items():
-            writer = _declared(beside[name], schema).write
+            writer = _declared(beside[name], schema).write.option("compression", DENSE)
             writes.append(partial(writer.parquet, f"{self._beside_folder(version)}/{name}"))
         concurrently(self.spark, *writes)
         if self.definition:
@@ -189,20 +215,33 @@ class StoredTable:
     def _definition_file(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/_FOR_{self.definition}")
 
-    def _merged(self, whole: DataFrame, latest_first: Sequence[DataFrame]) -> DataFrame:
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(latest_first))
-        changes = reduce(DataFrame.unionByName, aged)
-        latest = changes.groupBy(*self.keys).agg(F.min_by(F.struct(*whole.columns), "_age").alias("_row"))
-        same_key = reduce(and_, (whole[key].eqNullSafe(latest[key]) for key in self.keys))
-        return whole.join(latest, same_key, "left_anti").unionByName(latest.select("_row.*"))
+    def _merged(self, whole: DataFrame, latest_first: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those that come from the whole version without a shuffle, and the rest."""
+
+        def latest(rows: DataFrame) -> DataFrame:
+            newest = F.min_by(F.struct(*whole.columns), "_age")
+            return rows.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+
+        changes = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(latest_first))
+        keys = changes.select(*self.keys)
+        changed = keys.toDF(*(f"_changed_{key}" for key in self.keys)).withColumn("_changed", F.lit(True))
+        same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys))
+        if fits_broadcast(keys):
+            return whole.join(F.broadcast(changed), same_key, "left_anti"), latest(changes)
+        doubtful, untouched = sift(whole, keys)
+        kept = doubtful.join(changed, same_key, "left").where(F.isnull("_changed")).select(*whole.columns)
+        repeats = keys.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+        repeated, single = sift(changes, repeats)
+        return untouched, union_all([kept, latest(repeated), single.drop("_age")])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Gives few files per partition, and splits the partitions that are too large for one task.
+        return _declared(rows, self.schema).hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            # Gives few files per partition, and splits the partitions that are too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder, compression=DENSE)
 
     def _read_folder(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder).select(*self._type().names)
@@ -239,5 +278,9 @@ def _declared(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in columns))
 
 
+def _number(version: str) -> int:
+    return int(VERSION.fullmatch(version)["number"])
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
