@@ -177,7 +177,8 @@ class Population:
         """The ride fact, or its rows for some distinct rides. Both creation times are the most used program's."""
         part = self if ride_ids is None else self._only(ride_ids)
         tagged, probe, settings = part.staged_rides, part._ride_probes, self._settings
-        fact = riders.with_profiles(tagged, self.fact_profiles, settings.launch, probe["rider_id"])
+        profiles = self.fact_profiles if part is self else sift(self.fact_profiles, tagged.select("rider_id")).possible
+        fact = riders.with_profiles(tagged, profiles, settings.launch, probe["rider_id"])
         fact = riders.with_own_program(fact, self.program_directory, settings.program_types_since, probe[PROGRAM_USER])
         return fact.withColumn("bp_created_at", F.col("most_used_bp_created_at"))
 

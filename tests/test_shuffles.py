@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridegain import Settings
 from ridegain.jobs.ride_fact import ensure_ride_fact
 from ridegain.operators import joins, programs
+from ridegain.plans.population import ride_fact_refresh
 from ridegain.sources import store
 from ridegain.study import Study
 from tests.made_up import Scenario
@@ -111,3 +112,10 @@ def test_a_published_fact_is_refreshed_in_one_write_from_the_new_rides(spark, la
     assert outputs.ride_fact().version() == "00000002-whole"
     assert searched == [[1, 2, 3, 4, 5, 7], [5, 6, 7, 8]]
     assert_same(outputs.ride_fact().read().drop("ride_week"), by_sql("ride_fact_build", late_rows_dir))
+
+
+def test_a_first_refresh_searches_the_whole_history_only_once(spark, late_rows_dir, outputs, searched):
+    changes = ride_fact_refresh(spark, late_rows_dir, Settings(output_dir=outputs.root))
+    assert tuples(changes, "ride_id", "change_type") == [(1, "update"), (2, "update"), (3, "update"), (8, "insert")]
+    assert searched == [[1, 2, 3, 4, 5, 7], [5, 6, 7, 8]]
+    assert_same(outputs.ride_fact().read().drop("ride_week"), by_sql("ride_fact_build", late_rows_dir))
